@@ -1,0 +1,42 @@
+"""Running a stream over stored tables, to rebuild its result or to rehearse it before it goes live."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from typing import TypeVar
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from duetlens.sources.inputs import Inputs
+from duetlens.sources.scratch import scratch_folder
+from duetlens.streaming.runner import Landing
+from duetlens.tables import Table
+
+Result = TypeVar("Result")
+
+
+def replay(
+    stored: Inputs, units: Mapping[Table, Column], run: Callable[[Landing], Result], deliveries: int = 3
+) -> Result:
+    """Land every row of the tables, unchanged, in several deliveries, and ``run`` the stream after each.
+
+    Rows that agree on their table's ``units`` expression land together. Units are dealt out by hash, so they
+    come out of order, and every run but the first resumes from saved progress. Returns the last run's result.
+    """
+    if deliveries < 1:
+        raise ValueError("at least one delivery is needed")
+    folder = scratch_folder(stored.spark, "replay")
+    landing = Landing(stored.spark, (folder / "landing").path)
+    for table, unit in units.items():
+        dealt = stored.read(table).withColumn("delivery", F.pmod(F.xxhash64(unit), F.lit(deliveries)))
+        dealt.write.partitionBy("delivery").parquet((folder / table.name).path)
+        landing.location(table).create()
+
+    for number in range(deliveries):
+        for table in units:
+            delivery = folder / table.name / f"delivery={number}"
+            if delivery.exists():
+                delivery.move_to(landing.location(table) / str(number))
+        result = run(landing)
+    return result
