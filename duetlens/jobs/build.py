@@ -22,9 +22,10 @@ def publish_silver(warehouse: Warehouse, model: SilverModel) -> DataFrame:
 
 
 def rebuild_gold(warehouse: Warehouse) -> int:
-    """Publish silver, replace the engagement fact in full from it, and return the fact's number of rows."""
-    totals = gold.daily_totals(publish_silver(warehouse, silver.ENGAGEMENT))
-    return warehouse.replace(tables.FACT_CONTENT_ENGAGEMENT, gold.with_deltas(totals))
+    """Publish silver, replace the engagement fact in full from its rows, and return the fact's number of rows."""
+    publish_silver(warehouse, silver.ENGAGEMENT)
+    fact = gold.content_engagement(warehouse.read(BRONZE_ENGAGEMENT))
+    return warehouse.replace(tables.FACT_CONTENT_ENGAGEMENT, fact)
 
 
 # The other derived tables, each from the warehouse's bronze logs and the catalog in the input folder.

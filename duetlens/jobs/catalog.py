@@ -6,10 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from duetlens import tables
 from duetlens.jobs import rejections
 from duetlens.plans.catalog import documents
+from duetlens.sources.inputs import Inputs
 from duetlens.sources.scratch import staged
 from duetlens.sources.warehouse import Warehouse
 
@@ -45,6 +47,16 @@ def merge_catalog(warehouse: Warehouse, pairings: DataFrame, files: DataFrame) -
         return CatalogReport({tables.MERGED_PAIRINGS.name: written}, turned_away)
 
 
+def import_catalog(file: DataFrame, target: Inputs) -> None:
+    """Make one catalog file the label and pairing tables of an input folder that has none yet."""
+    with staged(documents.decode(file)) as decoded:
+        if decoded.count() != 1 or not _unreadable(decoded).isEmpty():
+            raise ValueError("expected exactly one readable catalog file")
+        pairings = documents.pairing_entries(decoded).withColumnRenamed("entry_position", "catalog_position")
+        for table, rows in ((tables.MEDIA_LABELS, documents.label_entries(decoded)), (tables.PAIRINGS, pairings)):
+            rows.to(StructType.fromDDL(table.schema)).write.parquet(target.location(table).path)
+
+
 def _unreadable(decoded: DataFrame) -> DataFrame:
     unreadable = decoded.where(F.col("pairings").isNull())
     return rejections.describe(unreadable, "document_id", F.lit(None), F.lit("unreadable_document"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from duetlens.jobs import build, ingest
 from duetlens.jobs.arguments import as_date
-from duetlens.operators.joins import join_on
 from duetlens.plans.models import gold, silver
 from duetlens.sources.scratch import materialize, staged
 from duetlens.sources.warehouse import Warehouse
@@ -24,7 +23,7 @@ def gold_changes(warehouse: Warehouse, appended: DataFrame) -> DataFrame:
     """
     warehouse.recover(FACT_CONTENT_ENGAGEMENT)
     touched = appended.select("snapshot_date", "pairing_id").distinct()
-    snapshots = join_on(warehouse.read_partitions_of(BRONZE_ENGAGEMENT, appended), touched, touched.columns, "left_semi")
+    snapshots = warehouse.read_matching(BRONZE_ENGAGEMENT, touched)
     return gold.changes(warehouse.read(FACT_CONTENT_ENGAGEMENT), gold.daily_totals(silver.ENGAGEMENT.latest(snapshots)))
 
 

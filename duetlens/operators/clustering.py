@@ -1,34 +1,35 @@
-"""k-means for points whose coordinates rise and fall together, such as samples of a cumulative curve."""
+"""k-means for shares that rise and fall together, such as a few samples of a cumulative curve."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Shares lie between 0 and 1, so four of them fall into at most 21 ** 4 cells, whatever the number of points.
+_GRID_STEPS = 20
+_SEEDING_PASSES = 100
 
-def fit_kmeans(points: DataFrame, columns: Sequence[str], clusters: int, tolerance: float = 0.01) -> Column:
+
+def fit_kmeans(points: DataFrame, shares: Sequence[str], clusters: int, tolerance: float = 0.01) -> Column:
     """The number of each point's cluster, such that at most ``tolerance`` of them lie nearer another's mean.
 
-    The centres start at evenly spaced quantiles of the coordinates. MLlib's random start would sometimes
-    spend a cluster on a few outliers, and would number the clusters anew on every run. Each of Lloyd's
-    passes is one aggregation that returns a row per cluster, so ``points`` should be materialized.
+    Each of Lloyd's passes is one aggregation that returns a row per cluster, so ``points`` should be
+    materialized. The start is deterministic and numbers the clusters from high shares to low. MLlib's random
+    start would sometimes spend a cluster on a few outliers, and would number them anew on every run.
     """
-    levels = [(2 * place + 1) / (2 * clusters) for place in reversed(range(clusters))]
-    quantiles = points.agg(*(F.percentile_approx(column, levels) for column in columns)).first()
-    if quantiles[0] is None:
-        return F.lit(0)
-    centres = list(zip(*quantiles, strict=True))
+    centres = _seed_centres(points, shares, clusters)
     previous = F.lit(-1)
     while True:
-        nearest = _nearest(columns, centres)
+        nearest = _nearest(shares, centres.tolist())
         summary = (
             points.groupBy(nearest.alias("cluster"))
             .agg(
                 F.count("*").alias("size"),
                 F.count_if(nearest != previous).alias("moved"),
-                F.array(*map(F.avg, columns)).alias("mean"),
+                F.array(*map(F.avg, shares)).alias("mean"),
             )
             .collect()
         )
@@ -39,9 +40,28 @@ def fit_kmeans(points: DataFrame, columns: Sequence[str], clusters: int, toleran
         previous = nearest
 
 
-def _nearest(columns: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    def squared_distance(centre: Sequence[float]) -> str:
-        return " + ".join(f"pow({name} - double({value!r}), 2)" for name, value in zip(columns, centre, strict=True))
+def _seed_centres(points: DataFrame, shares: Sequence[str], clusters: int) -> np.ndarray:
+    """Cluster a coarse histogram of the points, which leaves only a few passes over the points themselves."""
+    cells = (
+        points.groupBy(*(F.floor(F.col(share) * _GRID_STEPS) for share in shares))
+        .agg(F.count("*").alias("size"), *(F.avg(share).alias(share) for share in shares))
+        .toPandas()
+    )
+    cells = cells.iloc[np.argsort(cells[list(shares)].sum(axis=1))]
+    means, sizes = cells[list(shares)].to_numpy(float), cells["size"].to_numpy(int)
+
+    centres = np.zeros((clusters, len(shares)))
+    assigned = clusters - 1 - (sizes.cumsum() - sizes) * clusters // max(sizes.sum(), 1)
+    for _ in range(_SEEDING_PASSES):
+        for cluster in np.unique(assigned):
+            centres[cluster] = np.average(means[assigned == cluster], axis=0, weights=sizes[assigned == cluster])
+        assigned = ((means[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    return centres[np.argsort(-centres.sum(axis=1), kind="stable")]
+
+
+def _nearest(shares: Sequence[str], centres: list[list[float]]) -> Column:
+    def squared_distance(centre: list[float]) -> str:
+        return " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(shares, centre, strict=True))
 
     distances = F.expr(f"array({', '.join(map(squared_distance, centres))})")
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

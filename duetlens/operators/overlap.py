@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetlens.operators.joins import join_on
+from duetlens.operators.spread import shuffle_partitions
 
 
 def set_overlaps(memberships: DataFrame, owner: str, member: str, block_size: int = 256) -> DataFrame:
@@ -34,9 +35,8 @@ def set_overlaps(memberships: DataFrame, owner: str, member: str, block_size: in
         return F.collect_list(F.when(F.col("block") == F.col(side), F.struct(F.col(owner).alias("id"), "size")))
 
     # Tiles are small going in and large coming out, so their partitions must not be coalesced by input size.
-    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     meetings = (
-        placed.repartition(tasks, member, "row", "column")
+        placed.repartition(shuffle_partitions(placed), member, "row", "column")
         .groupBy(member, "row", "column")
         .agg(owners_of("row").alias("down"), owners_of("column").alias("across"))
         .withColumn("x", F.explode("down"))

@@ -9,6 +9,7 @@ from duetlens import tables
 from duetlens.functions import strict_json
 from duetlens.functions.predicates import present
 from duetlens.operators.joins import join_on
+from duetlens.operators.spread import spread_if_small
 from duetlens.plans.models import silver
 
 # The fields that arrive as text and are converted. All others must be JSON strings and are kept as they are.
@@ -37,7 +38,8 @@ def decode(records: DataFrame) -> DataFrame:
         *(F.when(is_wrong(field), f"bad_{field}") for field in _FIELDS),
     )
     return (
-        records.withColumn("payload", strict_json.parse_object("payload", _PAYLOAD))
+        spread_if_small(records, "load_id", "line_no")
+        .withColumn("payload", strict_json.parse_object("payload", _PAYLOAD))
         .withColumns({field: value(field) for field in _FIELDS})
         .withColumn("fault", fault)
         .drop("payload")

@@ -16,6 +16,7 @@ from duetlens.functions.predicates import present
 from duetlens.functions.statistics import or_zero
 from duetlens.functions.strict_json import integer_or_null, parse_object
 from duetlens.operators.joins import join_on, lookup
+from duetlens.operators.spread import spread_if_small
 from duetlens.plans.catalog import entries
 
 # The service's names for the three counters.
@@ -53,7 +54,8 @@ def decode(responses: DataFrame) -> DataFrame:
         .when(F.exists("body.items", has_bad_counter), "bad_counter")
     )
     return (
-        responses.withColumn("body", parse_object("body", _BODY))
+        spread_if_small(responses, "run_id", "pairing_id", "batch_no")
+        .withColumn("body", parse_object("body", _BODY))
         .withColumns({"items": F.transform("body.items", typed), "fault": fault})
         .drop("body")
     )

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +29,12 @@ def market_day_effects(daily_gains: DataFrame) -> DataFrame:
     coupling[place(cells["day"]), place(cells["other_day"])] = cells["coupling"]
     effects = _solve_centred(np.diag(days["pairings"].to_numpy(float)) - coupling, days["excess"].to_numpy(float))
 
-    solved = zip(days["day"].tolist(), days["pairings"].tolist(), np.exp(effects).tolist(), strict=True)
-    result = daily_gains.sparkSession.createDataFrame(list(solved), "day int, pairing_count bigint, day_factor double")
-    return result.select(F.date_from_unix_date("day").alias("snapshot_date"), "pairing_count", "day_factor")
+    solved = {
+        "snapshot_date": pa.array(days["day"].to_numpy("int32")).cast(pa.date32()),
+        "pairing_count": days["pairings"].to_numpy("int64"),
+        "day_factor": np.exp(effects),
+    }
+    return daily_gains.sparkSession.createDataFrame(pa.table(solved))
 
 
 def _normal_equations(gains: DataFrame) -> DataFrame:

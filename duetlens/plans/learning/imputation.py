@@ -57,15 +57,23 @@ def impute(daily_scores: DataFrame, held_out_days: Sequence[int] = HELD_OUT_DAYS
 
 
 def _with_neighbourhoods(days: DataFrame) -> DataFrame:
-    """``days`` has a row for every calendar day, so frames of rows are frames of days."""
+    """``days`` has a row for every calendar day, so a neighbourhood is the difference of two running sums."""
     in_order = in_date_order("pairing_id")
-    mean = F.avg("visible").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own = {"score": or_zero("visible"), "days": F.col("visible").isNotNull().cast("int")}
+    running = {f"{name}_so_far": F.sum(value).over(so_far) for name, value in own.items()}
+    overall = {f"{name}_in_all": F.sum(value).over(whole) for name, value in own.items()}
+    mean = F.try_divide("score_in_all", "days_in_all")
+
+    def around(name: str, reach: int) -> Column:
+        until_end = F.coalesce(F.lead(f"{name}_so_far", reach).over(in_order), f"{name}_in_all")
+        return until_end - F.lag(f"{name}_so_far", reach + 1, 0).over(in_order) - own[name]
 
     def deviation_within(reach: int) -> Column:
-        around = in_order.rowsBetween(-reach, reach)
-        total = or_zero(F.sum("visible").over(around)) - or_zero("visible")
-        others = F.count("visible").over(around) - F.col("visible").isNotNull().cast("int")
         # One more day at the pairing's mean steadies a thin neighbourhood.
-        return (total - others * mean) / (others + 1)
+        return (around("score", reach) + mean) / (around("days", reach) + 1) - mean
 
-    return days.withColumns({"baseline_score": mean, **{f"within_{r}": deviation_within(r) for r in _REACHES}})
+    features = {f"within_{reach}": deviation_within(reach) for reach in _REACHES}
+    summed = days.withColumns(running | overall)
+    return summed.withColumns({"baseline_score": mean, **features}).drop(*running, *overall)

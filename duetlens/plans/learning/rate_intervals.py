@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duetlens.functions.predicates import present
 from duetlens.functions.statistics import or_zero
 from duetlens.operators.joins import lookup
+from duetlens.operators.spread import shuffle_partitions
 from duetlens.settings import FOCUS_GENRE
 from duetlens.sources.scratch import materialize
 
@@ -65,9 +66,8 @@ def _resampled_sums(sharded: DataFrame, resamples: int) -> DataFrame:
         return sums.assign(label_id=shard["label_id"].iat[0], resample=range(resamples))
 
     # Shards are few bytes and much work, so their partitions must not be coalesced by size.
-    tasks = int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sharded.repartition(tasks, "label_id", "shard")
+        sharded.repartition(shuffle_partitions(sharded), "label_id", "shard")
         .groupBy("label_id", "shard")
         .applyInPandas(resample, "views bigint, reactions bigint, label_id string, resample bigint")
     )

@@ -35,7 +35,9 @@ _PRIOR_RELEASES = 5
 _WEEKDAYS = range(1, 8)
 
 
-def recommend(engagement: DataFrame, search_interest: DataFrame, pairings: DataFrame, horizon_days: int = 14) -> DataFrame:
+def recommend(
+    engagement: DataFrame, search_interest: DataFrame, pairings: DataFrame, horizon_days: int = 14
+) -> DataFrame:
     """For each catalog pairing with gains in the last week, its best day and its rank within its label.
 
     ``is_recommended`` marks the pairings that are heating up and have a better than ordinary day ahead.
@@ -105,7 +107,7 @@ def _relative_pace(daily_gains: DataFrame) -> DataFrame:
         logarithm = F.when(F.col(gain) > 0, F.log(gain))
         return _within_swing(F.exp(logarithm - F.avg(logarithm).over(Window.partitionBy("pairing_id")))).alias(gain)
 
-    return daily_gains.select("snapshot_date", "pairing_id", "label_id", relative("view_gain"), relative("comment_gain"))
+    return daily_gains.select("snapshot_date", "pairing_id", "label_id", *map(relative, ["view_gain", "comment_gain"]))
 
 
 def _heat(pace: DataFrame, daily_scores: DataFrame, today: date | None) -> DataFrame:

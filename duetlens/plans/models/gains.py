@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetlens.functions.predicates import present
 from duetlens.operators.latest import latest_per_key
 from duetlens.operators.series import change, in_date_order
+from duetlens.operators.spread import spread_if_small
 from duetlens.plans.models import gold, silver
 
 # A video seen within this many days of the start of tracking may be old; one that appears later is new.
@@ -51,7 +54,7 @@ def daily_gains(bronze: DataFrame) -> DataFrame:
 def video_gains(bronze: DataFrame) -> DataFrame:
     """One row per video and observed day, however many pairings share it, with its age and gains per day."""
     age = F.datediff("snapshot_date", F.first("snapshot_date").over(in_date_order("video_id")))
-    days = latest_per_key(video_rows(bronze), _VIDEO_DAY, _VIDEO_PRECEDENCE).select(
+    days = _best_video_rows(bronze, _VIDEO_DAY).select(
         *_VIDEO_DAY, "label_id", "genre", *silver.COUNTERS, age.alias("age_days")
     )
     return _with_gains(days, "video_id", "view_count", "comment_count")
@@ -59,12 +62,12 @@ def video_gains(bronze: DataFrame) -> DataFrame:
 
 def latest_videos(bronze: DataFrame) -> DataFrame:
     """The bronze row behind each video's last row of :func:`video_gains`."""
-    return latest_per_key(video_rows(bronze), ["video_id"], ["snapshot_date", *_VIDEO_PRECEDENCE])
+    return _best_video_rows(bronze, ["video_id"], "snapshot_date")
 
 
 def launches(bronze: DataFrame) -> DataFrame:
     """The videos that were released while being tracked, with the date, label and genre of their first row."""
-    first_rows = latest_per_key(video_rows(bronze), ["video_id"], ["-unix_date(snapshot_date)", *_VIDEO_PRECEDENCE])
+    first_rows = _best_video_rows(bronze, ["video_id"], "-unix_date(snapshot_date)")
     dated = first_rows.select("video_id", F.col("snapshot_date").alias("first_date"), "label_id", "genre")
     return dated.where(_is_launch(bronze))
 
@@ -81,6 +84,10 @@ def video_rows(bronze: DataFrame) -> DataFrame:
     return bronze.where(present(*_VIDEO_DAY))
 
 
+def _best_video_rows(bronze: DataFrame, keys: Sequence[str], *leading: str) -> DataFrame:
+    return latest_per_key(spread_if_small(video_rows(bronze), "video_id"), keys, [*leading, *_VIDEO_PRECEDENCE])
+
+
 def _is_launch(bronze: DataFrame) -> Column:
     tracking_start = video_rows(bronze).select(F.min("snapshot_date")).scalar()
     return F.datediff("first_date", tracking_start) >= LAUNCH_GRACE_DAYS

@@ -16,6 +16,7 @@ from duetlens.functions.clock import wall_clock_sql
 from duetlens.functions.predicates import change_outcome, present
 from duetlens.operators.joins import join_on
 from duetlens.operators.latest import latest_per_key, precedence_rank_sql
+from duetlens.operators.spread import spread_if_small
 from duetlens.settings import HOME_TIME_ZONE
 from duetlens.tables import Table
 
@@ -37,7 +38,7 @@ class SilverModel:
 
     def latest(self, bronze: DataFrame) -> DataFrame:
         """The winning rows, still in bronze's schema."""
-        return latest_per_key(bronze, self.key, self.precedence)
+        return latest_per_key(spread_if_small(bronze, "snapshot_date", "pairing_id"), self.key, self.precedence)
 
     def rows(self, bronze: DataFrame) -> DataFrame:
         """The winning rows as published, with the ingest time on the home market's clock."""
@@ -113,7 +114,8 @@ def with_outcome(merged: DataFrame, changes: DataFrame) -> DataFrame:
 def compaction_report(bronze: DataFrame, compacted: DataFrame) -> DataFrame:
     """Per day, how many bronze rows were exact repeats, were superseded, or made it into ``compacted``."""
     before = (
-        bronze.groupBy(*tables.BRONZE_ENGAGEMENT.columns)
+        spread_if_small(bronze, "snapshot_date")
+        .groupBy(*tables.BRONZE_ENGAGEMENT.columns)
         .count()
         .groupBy("snapshot_date")
         .agg(F.sum("count").alias("rows_before"), F.count("*").alias("distinct_rows"))

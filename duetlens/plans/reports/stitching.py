@@ -22,11 +22,12 @@ _ORDER = ["fetched_at", "run_id"]
 
 def stitch(monthly_points: DataFrame) -> DataFrame:
     """Per keyword, chain and day, the mean rescaled score. A series without a usable overlap opens a chain."""
-    series = monthly_points.groupBy("keyword", "run_id", "attempt", "fetched_at").agg(
-        F.map_from_entries(F.collect_list(F.struct("point_ts", "score"))).alias("scores")
+    series = materialize(
+        monthly_points.groupBy("keyword", "run_id", "attempt", "fetched_at")
+        .agg(F.map_from_entries(F.collect_list(F.struct("point_ts", "score"))).alias("scores"))
+        .select("keyword", utc_date("fetched_at").alias("fetch_date"), *_ORDER, "scores")
     )
-    steps = _with_step(series.select("keyword", utc_date("fetched_at").alias("fetch_date"), *_ORDER, "scores"))
-    within_day = materialize(_chained(steps, _DAY, _ORDER))
+    within_day = materialize(_chained(_with_step(series), _DAY, _ORDER))
 
     day_ends = within_day.groupBy(*_DAY).agg(
         F.max("chain_no").alias("breaks"), F.max_by("factor", F.struct(*_ORDER)).alias("step")
@@ -59,19 +60,24 @@ def _with_step(series: DataFrame) -> DataFrame:
         .where(present("fetch_date"))
         .select(*_DAY, "last.*", F.lit(True).alias("is_lent"))
     )
-    step = F.nullif(F.try_divide(_overlap_sum("earlier", "scores"), _overlap_sum("scores", "earlier")), F.lit(0.0))
     return (
         series.unionByName(lent, allowMissingColumns=True)
         .withColumn("earlier", F.lag("scores").over(Window.partitionBy(*_DAY).orderBy(*_ORDER)))
         .where(F.col("is_lent").isNull())
-        .select(*series.columns, step.alias("step"))
+        .select(*series.columns, _overlap_ratio("earlier", "scores").alias("step"))
         .withColumns({"breaks": F.col("step").isNull().cast("int"), "step": F.coalesce("step", F.lit(1.0))})
     )
 
 
-def _overlap_sum(scores: str, other: str) -> Column:
-    common = F.map_filter(scores, lambda day, _: F.map_contains_key(other, day))
-    return F.aggregate(F.map_values(common), F.lit(0).cast("bigint"), lambda total, score: total + score)
+def _overlap_ratio(earlier: str, later: str) -> Column:
+    """The ratio of two series' score sums over their common days, or null if either sum is 0."""
+    common = F.map_zip_with(earlier, later, lambda _, a, b: F.when(a.isNotNull() & b.isNotNull(), F.array(a, b)))
+    return F.aggregate(
+        F.array_compact(F.map_values(common)),
+        F.lit([0, 0]).cast("array<bigint>"),
+        lambda sums, pair: F.array(sums[0] + pair[0], sums[1] + pair[1]),
+        lambda sums: F.when(sums[0] != 0, F.try_divide(sums[0], sums[1])),
+    )
 
 
 def _chained(steps: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -20,10 +20,12 @@ log = logging.getLogger(__name__)
 
 APPEND_ID = "append_id"
 
-# An overwrite of a log can only reach the partitions of one append, and an empty append leaves no file.
-_LOG_OPTIONS = (
-    "OPTIONS ('partitionOverwriteMode' = 'dynamic', 'mapreduce.fileoutputcommitter.marksuccessfuljobs' = 'false')"
-)
+# Set on each table so that no session default can change them. An overwrite of a log reaches only the
+# partitions of one append, and an empty append leaves no file. A derived table is replaced whole and marked.
+_LOG_OPTIONS = "partitionOverwriteMode = 'dynamic', mapreduce.fileoutputcommitter.marksuccessfuljobs = 'false'"
+_DERIVED_OPTIONS = "partitionOverwriteMode = 'static', mapreduce.fileoutputcommitter.marksuccessfuljobs = 'true'"
+
+_FOLDER_PROPERTY = "duetlens.folder"
 
 
 class Warehouse:
@@ -32,7 +34,8 @@ class Warehouse:
     ``history`` attaches the bronze tables of an input folder, read-only and without copying them: a log
     then reads as that history followed by the warehouse's own appends.
 
-    Plain Parquet has no transactions, so each table must have one writer at a time.
+    Several writers may append to a log at once, as each append has partitions of its own. Plain Parquet has
+    no transactions, so a derived table must have one writer at a time.
     """
 
     def __init__(
@@ -57,7 +60,7 @@ class Warehouse:
     def ensure(self, table: Table) -> str:
         """Create the table if it is absent, keeping any rows in its folder, and return its full name."""
         if table.name not in self._sources:
-            self._sources[table.name] = [self._register(table), *self._register_history(table)]
+            self._sources[table.name] = [self._register_own(table), *self._register_history(table)]
         return self.qualify(table.name)
 
     def select_sql(self, table: Table) -> str:
@@ -75,6 +78,10 @@ class Warehouse:
         values = [row[0] for row in rows.select(table.partition_by).distinct().collect()]
         return self.read(table).where(one_of(table.partition_by, values))
 
+    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The stored rows that match one of the ``keys``, which must hold the partition column."""
+        return join_on(self.read_partitions_of(table, keys), keys, keys.columns, "left_semi")
+
     def read_append(self, table: Table, append_id: str) -> DataFrame:
         """The rows that one append added to a log."""
         return self.spark.table(self.ensure(table)).where(F.col(APPEND_ID) == append_id).select(table.columns)
@@ -88,21 +95,20 @@ class Warehouse:
         return self.spark.table(self.qualify(name))
 
     def append(self, table: Table, rows: DataFrame, append_id: str | None = None) -> int:
-        """Add the rows to a log in one commit and return their number.
+        """Add the rows to a log and return their number. The rows of one date appear all at once.
 
         Appending under an ``append_id`` that was used before takes the place of that earlier append, which
         makes the replay of a stream's batch harmless. Without one, every call adds its rows.
         """
         if not table.append_only:
             raise ValueError(f"{table.name} is not a log")
-        stamped = rows.withColumn(APPEND_ID, F.lit(append_id or new_append_id()))
-        return self._insert(table, stamped, overwrite=append_id is not None)
+        return self._insert(table, rows.withColumn(APPEND_ID, F.lit(append_id or new_append_id())))
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Rebuild a derived table in full and return its number of rows."""
         _require_derived(table)
         self.recover(table)
-        return self._insert(table, rows, overwrite=True)
+        return self._insert(table, rows)
 
     def merge(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that match ``keys``, rewriting only their partitions.
@@ -115,13 +121,15 @@ class Warehouse:
         self.recover(table)
         kept = join_on(self.read_partitions_of(table, keys), keys, keys.columns, "left_anti")
         pending = OwnFolder.create_in(self._pending(table), "merge")
-        self._swap_in(table, write_and_read(kept.unionByName(rows.select(table.columns)), pending / "rows"))
-        pending.remove(first="rows/_SUCCESS")
+        partitions = write_and_read(kept.unionByName(rows.select(table.columns)), pending / "rows")
+        (pending / "ready").create()
+        self._swap_in(table, partitions)
+        pending.remove(first="ready")
 
     def recover(self, table: Table) -> None:
         """Finish a merge that an earlier run wrote down but did not apply. Call before reading to merge."""
         for pending in self._pending(table).subfolders():
-            if (pending / "rows" / "_SUCCESS").exists() and not (pending / "applied").exists():
+            if (pending / "ready").exists() and not (pending / "applied").exists():
                 log.warning("%s: finishing the interrupted merge in %s", table.name, pending.path)
                 self._swap_in(table, self.spark.read.schema(table.schema).parquet((pending / "rows").path))
                 (pending / "applied").create()
@@ -129,43 +137,56 @@ class Warehouse:
     def _pending(self, table: Table) -> Folder:
         return self.root / "pending" / table.name
 
-    def _register(self, table: Table) -> str:
-        name, folder = self.qualify(table.name), self.root / table.name
-        if self.spark.catalog.tableExists(name):
-            return name
-        partitions = _partition_columns(table)
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name}
-            ({table.schema}{f", {APPEND_ID} string" if table.append_only else ""})
-            USING parquet {_LOG_OPTIONS if table.append_only else ""}
-            {f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""}
-            LOCATION {_quoted(folder.path)}"""
-        )
-        if not folder.exists():
-            folder.create()
-        elif partitions:
+    def _register_own(self, table: Table) -> str:
+        name, folder, partitions = self.qualify(table.name), self.root / table.name, _partition_columns(table)
+        if table.append_only:
+            definition = f"({table.schema}, {APPEND_ID} string) USING parquet OPTIONS ({_LOG_OPTIONS})"
+        else:
+            definition = f"({table.schema}) USING parquet OPTIONS ({_DERIVED_OPTIONS})"
+        if partitions:
+            definition += f" PARTITIONED BY ({', '.join(partitions)})"
+
+        had_folder = folder.exists()
+        if self._create_table(name, definition, folder) and had_folder and partitions:
             self.spark.catalog.recoverPartitions(name)
-        return name
+        folder.create()
+        # Only under a partition filter does the planner size a partitioned table by its files.
+        return f"{name} WHERE {APPEND_ID} IS NOT NULL" if table.append_only else name
 
     def _register_history(self, table: Table) -> list[str]:
         if self._history is None or not table.append_only or not self._history.location(table).exists():
             return []
-        name, path = self.qualify(f"{table.name}_history"), self._history.location(table).qualified().path
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet LOCATION {_quoted(path)}")
+        name = self.qualify(f"{table.name}_history")
+        self._create_table(name, f"({table.schema}) USING parquet", self._history.location(table).qualified())
         return [name]
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> int:
+    def _create_table(self, name: str, definition: str, folder: Folder) -> bool:
+        """Return whether the table had to be created. Someone else's table of that name is never adopted."""
+        if self.spark.catalog.tableExists(name):
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+            if properties.get(_FOLDER_PROPERTY) != folder.path:
+                raise ValueError(f"{name} already exists and is not the table in {folder.path}")
+            return False
+        path = _quoted(folder.path)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} {definition} "
+            f"LOCATION {path} TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {path})"
+        )
+        return True
+
+    def _insert(self, table: Table, rows: DataFrame) -> int:
         name, written = self.ensure(table), Observation()
-        _laid_out(table, rows).observe(written, F.count("*").alias("rows")).write.insertInto(name, overwrite)
+        counted = _laid_out(table, rows).observe(written, F.count("*").alias("rows"))
+        counted.write.insertInto(name, overwrite=True)
+        # A stream's batch is written by a session of its own, which does not update this one's file listing.
         self.spark.catalog.refreshTable(name)
         log.info("%s: wrote %d rows", table.name, written.get["rows"])
         return written.get["rows"]
 
     def _swap_in(self, table: Table, partitions: DataFrame) -> None:
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.ensure(table)} WITH (partitionOverwriteMode = 'dynamic') TABLE {{rows}}",
-            rows=_laid_out(table, partitions),
-        )
+        name, writer = self.ensure(table), _laid_out(table, partitions).write.partitionBy(table.partition_by)
+        writer.option("partitionOverwriteMode", "dynamic").parquet((self.root / table.name).path, mode="overwrite")
+        self.spark.catalog.recoverPartitions(name)
 
 
 def new_append_id() -> str:

@@ -57,7 +57,7 @@ def combine_signals(warehouse: Warehouse, landing: Landing) -> DataFrame:
         for feed in _FEEDS:
             warehouse.append(feed, rows.where(F.col("feed") == feed.name), batch_id)
         with staged(rows.where(present(*PAIRING_DAY)).select(*PAIRING_DAY).distinct(), warehouse.spark) as days:
-            snapshots = (join_on(warehouse.read_partitions_of(f, days), days, PAIRING_DAY, "left_semi") for f in _FEEDS)
+            snapshots = (warehouse.read_matching(feed, days) for feed in _FEEDS)
             # A correction can take away a day's only score. The day then stays as an empty row, hidden by the view.
             restated = join_on(days, timelines.engagement_beside_interest(*snapshots), PAIRING_DAY, "left")
             warehouse.merge(PAIRING_DAY_SIGNALS, restated, days)

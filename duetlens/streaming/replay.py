@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from duetlens.operators.spread import spread_if_small
 from duetlens.sources.inputs import Inputs
 from duetlens.sources.scratch import scratch_folder
 from duetlens.streaming.runner import Landing
@@ -29,7 +30,8 @@ def replay(
     folder = scratch_folder(stored.spark, "replay")
     landing = Landing(stored.spark, (folder / "landing").path)
     for table, unit in units.items():
-        dealt = stored.read(table).withColumn("delivery", F.pmod(F.xxhash64(unit), F.lit(deliveries)))
+        rows = spread_if_small(stored.read(table), unit)
+        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(unit), F.lit(deliveries)))
         dealt.write.partitionBy("delivery").parquet((folder / table.name).path)
         landing.location(table).create()
 

@@ -33,7 +33,8 @@ class Landing(Inputs):
         reader = reader.option("maxFileAge", "36500d")
         if self.max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.location(table).path)
+        # As a pattern, the path may match nothing yet: a feed that has never delivered holds nobody up.
+        return reader.parquet(f"{self.data_dir}/{{{self.location(table).name}}}")
 
 
 def consume(
