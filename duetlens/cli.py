@@ -30,16 +30,16 @@ from duetlens.sources.warehouse import Warehouse
 from duetlens.sources.yaml_catalog import read_yaml_catalog
 from duetlens.streaming import facts, monitors
 from duetlens.streaming import ingest as streamed
-from duetlens.streaming.runner import Landing
-
-_STREAMS: dict[str, Callable[[Warehouse, Landing], object]] = {
-    "ingest-engagement": lambda warehouse, landing: streamed.ingest_engagement(warehouse, landing, landing),
-    "ingest-interest": lambda warehouse, landing: streamed.ingest_search_interest(warehouse, landing, landing),
-    "gold": facts.refresh_gold,
-    "current-counters": facts.track_current_counters,
-    "engagement-with-interest": facts.combine_signals,
-    "ingest-volume": monitors.count_ingest_volume,
-    "blocked-spells": monitors.detect_blocked_spells,
+
+# Each stream, with those of its parameters that take the input folder. The others follow bronze.
+_STREAMS = {
+    "ingest-engagement": (streamed.ingest_engagement, ["landing", "static"]),
+    "ingest-interest": (streamed.ingest_search_interest, ["landing", "static"]),
+    "blocked-spells": (monitors.detect_blocked_spells, ["landing"]),
+    "ingest-volume": (monitors.count_ingest_volume, []),
+    "gold": (facts.refresh_gold, []),
+    "current-counters": (facts.track_current_counters, []),
+    "engagement-with-interest": (facts.combine_signals, []),
 }
 
 
@@ -142,7 +142,8 @@ def _spot_check(call: Invocation) -> None:
 
 def _stream(call: Invocation) -> None:
     """Run a stream over what has landed since its last run."""
-    _STREAMS[call.args.name](call.warehouse, Landing(call.spark, call.args.data, call.args.max_files))
+    stream, folders = _STREAMS[call.args.name]
+    stream(call.warehouse, max_files=call.args.max_files, **dict.fromkeys(folders, call.inputs))
 
 
 def _query(call: Invocation) -> None:

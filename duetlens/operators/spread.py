@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
+SMALL_INPUT_SETTING = "spark.duetlens.smallInputBytes"
+_DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
+_MAX_TASKS = 32
 
 
 def spread_if_small(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal the rows out by ``keys`` if Spark estimates them at no more than :data:`SMALL_INPUT_BYTES`.
+    """Deal the rows out by ``keys`` if Spark estimates them at no more than :data:`SMALL_INPUT_SETTING`.
 
     Such an input is often one Parquet row group, so a single core would do all the parsing or sorting that
     precedes the first shuffle. It would also fit in one task whole, so a hot key cannot hurt. Anything
     larger, or of unknown size, is returned as it is, to be reduced where it lies before it is shuffled.
     """
-    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > SMALL_INPUT_BYTES:
+    spark = rows.sparkSession
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimated_bytes > int(spark.conf.get(SMALL_INPUT_SETTING, str(_DEFAULT_SMALL_INPUT_BYTES))):
         return rows
-    return rows.repartition(min(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism, 32), *keys)
+    return rows.repartition(min(shuffle_partitions(rows), spark.sparkContext.defaultParallelism, _MAX_TASKS), *keys)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -30,10 +30,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
-    def subfolders(self) -> list[Folder]:
-        """The folders directly inside, by name; none if this one does not exist."""
-        entries = self._file_system.listStatus(self._handle) if self.exists() else []
-        return [self / name for name in sorted(e.getPath().getName() for e in entries if e.isDirectory())]
+    def glob(self, pattern: str) -> list[Folder]:
+        """What matches the pattern inside this folder, by path; nothing if the folder does not exist."""
+        matches = self._file_system.globStatus((self / pattern)._handle) or []
+        return [Folder(self.spark, path) for path in sorted(match.getPath().toString() for match in matches)]
 
     def create(self) -> None:
         if not self._file_system.mkdirs(self._handle):

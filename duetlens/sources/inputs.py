@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from duetlens import tables
+from duetlens.sources.file_stream import stream_folder
 from duetlens.sources.folders import Folder
 from duetlens.tables import Table
 
@@ -27,6 +28,10 @@ class Inputs:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.location(table).path).select(table.columns)
 
+    def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
+        """A table that is a directory, as a stream of the files that land in it."""
+        return stream_folder(self.location(table), table.schema, max_files).select(table.columns)
+
     @property
     def labels(self) -> DataFrame:
         return self.read(tables.MEDIA_LABELS)

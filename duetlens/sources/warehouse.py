@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from duetlens.functions.predicates import one_of
 from duetlens.operators.joins import join_on
+from duetlens.sources.file_stream import stream_folder
 from duetlens.sources.folders import Folder, OwnFolder
 from duetlens.sources.inputs import Inputs
 from duetlens.sources.scratch import scratch_folder, write_and_read
@@ -20,8 +21,8 @@ log = logging.getLogger(__name__)
 
 APPEND_ID = "append_id"
 
-# Set on each table so that no session default can change them. An overwrite of a log reaches only the
-# partitions of one append, and an empty append leaves no file. A derived table is replaced whole and marked.
+# Set on each table so that no session default can change them. A log's new partitions are staged apart and
+# renamed into place, and an empty append leaves no file. A derived table is replaced whole and marked.
 _LOG_OPTIONS = "partitionOverwriteMode = 'dynamic', mapreduce.fileoutputcommitter.marksuccessfuljobs = 'false'"
 _DERIVED_OPTIONS = "partitionOverwriteMode = 'static', mapreduce.fileoutputcommitter.marksuccessfuljobs = 'true'"
 
@@ -86,6 +87,18 @@ class Warehouse:
         """The rows that one append added to a log."""
         return self.spark.table(self.ensure(table)).where(F.col(APPEND_ID) == append_id).select(table.columns)
 
+    def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
+        """A log as a stream of its files, those of an attached history included."""
+        stored_schema = self.spark.table(self.ensure(table)).schema
+        own = stream_folder(self.root / table.name, stored_schema, max_files).select(table.columns)
+        return own.union(self._history.stream(table, max_files)) if self._has_history(table) else own
+
+    def rescan(self, table: Table) -> None:
+        """Take in the files that other sessions and outside writers have added to a log."""
+        self.spark.catalog.recoverPartitions(self.ensure(table))
+        if self._has_history(table):
+            self.spark.catalog.refreshTable(self._history_name(table))
+
     def is_built(self, table: Table) -> bool:
         """Whether the latest :meth:`replace` of the table ran to its end."""
         return (self.root / table.name / "_SUCCESS").exists()
@@ -97,12 +110,17 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, append_id: str | None = None) -> int:
         """Add the rows to a log and return their number. The rows of one date appear all at once.
 
-        Appending under an ``append_id`` that was used before takes the place of that earlier append, which
+        Under an ``append_id`` that was used before, only the dates that it did not get to are added, which
         makes the replay of a stream's batch harmless. Without one, every call adds its rows.
         """
         if not table.append_only:
             raise ValueError(f"{table.name} is not a log")
-        return self._insert(table, rows.withColumn(APPEND_ID, F.lit(append_id or new_append_id())))
+        stamped, partitions = rows.withColumn(APPEND_ID, F.lit(append_id or new_append_id())), _partition_columns(table)
+        if append_id and (self.root / table.name).glob("*/" * (len(partitions) - 1) + f"{APPEND_ID}={append_id}"):
+            self.rescan(table)
+            done = self.spark.table(self.ensure(table)).where(F.col(APPEND_ID) == append_id)
+            stamped = join_on(stamped, done.select(partitions).distinct(), partitions, "left_anti")
+        return self._insert(table, stamped)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Rebuild a derived table in full and return its number of rows."""
@@ -128,7 +146,7 @@ class Warehouse:
 
     def recover(self, table: Table) -> None:
         """Finish a merge that an earlier run wrote down but did not apply. Call before reading to merge."""
-        for pending in self._pending(table).subfolders():
+        for pending in self._pending(table).glob("*"):
             if (pending / "ready").exists() and not (pending / "applied").exists():
                 log.warning("%s: finishing the interrupted merge in %s", table.name, pending.path)
                 self._swap_in(table, self.spark.read.schema(table.schema).parquet((pending / "rows").path))
@@ -137,6 +155,12 @@ class Warehouse:
     def _pending(self, table: Table) -> Folder:
         return self.root / "pending" / table.name
 
+    def _history_name(self, table: Table) -> str:
+        return self.qualify(f"{table.name}_history")
+
+    def _has_history(self, table: Table) -> bool:
+        return self._history_name(table) in self._sources[table.name]
+
     def _register_own(self, table: Table) -> str:
         name, folder, partitions = self.qualify(table.name), self.root / table.name, _partition_columns(table)
         if table.append_only:
@@ -156,7 +180,7 @@ class Warehouse:
     def _register_history(self, table: Table) -> list[str]:
         if self._history is None or not table.append_only or not self._history.location(table).exists():
             return []
-        name = self.qualify(f"{table.name}_history")
+        name = self._history_name(table)
         self._create_table(name, f"({table.schema}) USING parquet", self._history.location(table).qualified())
         return [name]
 

@@ -1,13 +1,13 @@
-"""Tables that follow the bronze feeds.
+"""Tables that follow the warehouse's bronze logs, whichever job or outside writer adds to them.
 
-A late snapshot retracts the one it supersedes, which a chain of streaming aggregations cannot express. The
-daily facts therefore keep their state in the bronze logs and recompute just the days that a batch touches.
+A late snapshot retracts the one it supersedes, which a chain of streaming aggregations cannot express. For
+the daily facts a batch therefore only says which pairings and days to look at again. Their state is bronze
+itself, so nothing is stored twice and no row can be too late.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duetlens.functions.predicates import present
 from duetlens.jobs import refresh
@@ -16,23 +16,23 @@ from duetlens.plans.models import silver, timelines
 from duetlens.plans.models.timelines import PAIRING_DAY
 from duetlens.sources.scratch import staged
 from duetlens.sources.warehouse import Warehouse
-from duetlens.streaming.runner import Landing, bucket_of, consume
+from duetlens.streaming.runner import bucket_of, consume
 from duetlens.tables import BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST, CURRENT_COUNTERS, PAIRING_DAY_SIGNALS
 
-_FEEDS = (BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST)
+_LOGS = (BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST)
 
 
-def refresh_gold(warehouse: Warehouse, landing: Landing) -> None:
-    """Add landed engagement rows to bronze and bring stored gold up to date after each batch."""
+def refresh_gold(warehouse: Warehouse, max_files: int | None = None) -> None:
+    """Bring stored gold up to date after each batch of new bronze files."""
 
-    def absorb(rows: DataFrame, batch_id: str) -> None:
-        warehouse.append(BRONZE_ENGAGEMENT, rows, batch_id)
+    def absorb(rows: DataFrame, _: str) -> None:
+        warehouse.rescan(BRONZE_ENGAGEMENT)
         refresh.refresh_gold(warehouse, rows)
 
-    consume(landing.stream(BRONZE_ENGAGEMENT), warehouse, "refresh_gold", absorb)
+    consume(warehouse.stream(BRONZE_ENGAGEMENT, max_files).select(*PAIRING_DAY), warehouse, "refresh_gold", absorb)
 
 
-def track_current_counters(warehouse: Warehouse, landing: Landing) -> DataFrame:
+def track_current_counters(warehouse: Warehouse, max_files: int | None = None) -> DataFrame:
     """Keep and return the table of each pairing's videos with their counters of the latest snapshot date.
 
     The state store holds one row per pairing and video, and only the changed ones leave it.
@@ -42,28 +42,27 @@ def track_current_counters(warehouse: Warehouse, landing: Landing) -> DataFrame:
         with staged(changed.withColumn("bucket", bucket_of("pairing_id")), warehouse.spark) as rows:
             warehouse.merge(CURRENT_COUNTERS, rows, rows.select("bucket", "pairing_id", "video_id"))
 
-    counters = silver.current_counters(landing.stream(BRONZE_ENGAGEMENT))
+    counters = silver.current_counters(warehouse.stream(BRONZE_ENGAGEMENT, max_files))
     consume(counters, warehouse, "current_counters", upsert, output_mode="update")
     return warehouse.read(CURRENT_COUNTERS).drop("bucket")
 
 
-def combine_signals(warehouse: Warehouse, landing: Landing) -> DataFrame:
-    """Keep and return the view ``engagement_with_interest``: both feeds side by side, per pairing and day.
+def combine_signals(warehouse: Warehouse, max_files: int | None = None) -> DataFrame:
+    """Keep and return the view ``engagement_with_interest``: both logs side by side, per pairing and day.
 
-    The feeds are stacked into one stream rather than joined, so neither ever waits for the other.
+    The logs are stacked into one stream rather than joined, so neither ever waits for the other.
     """
 
-    def absorb(rows: DataFrame, batch_id: str) -> None:
-        for feed in _FEEDS:
-            warehouse.append(feed, rows.where(F.col("feed") == feed.name), batch_id)
-        with staged(rows.where(present(*PAIRING_DAY)).select(*PAIRING_DAY).distinct(), warehouse.spark) as days:
-            snapshots = (warehouse.read_matching(feed, days) for feed in _FEEDS)
+    def absorb(rows: DataFrame, _: str) -> None:
+        for log in _LOGS:
+            warehouse.rescan(log)
+        with staged(rows.distinct(), warehouse.spark) as days:
+            combined = timelines.engagement_beside_interest(*(warehouse.read_matching(log, days) for log in _LOGS))
             # A correction can take away a day's only score. The day then stays as an empty row, hidden by the view.
-            restated = join_on(days, timelines.engagement_beside_interest(*snapshots), PAIRING_DAY, "left")
-            warehouse.merge(PAIRING_DAY_SIGNALS, restated, days)
+            warehouse.merge(PAIRING_DAY_SIGNALS, join_on(days, combined, PAIRING_DAY, "left"), days)
 
     visible = f"{warehouse.select_sql(PAIRING_DAY_SIGNALS)} WHERE has_engagement OR has_interest"
     warehouse.publish_view("engagement_with_interest", visible)
-    engagement, interest = (landing.stream(feed).withColumn("feed", F.lit(feed.name)) for feed in _FEEDS)
-    consume(engagement.unionByName(interest, allowMissingColumns=True), warehouse, "combine_signals", absorb)
+    engagement, interest = (warehouse.stream(log, max_files).select(*PAIRING_DAY) for log in _LOGS)
+    consume(engagement.union(interest).where(present(*PAIRING_DAY)), warehouse, "combine_signals", absorb)
     return warehouse.spark.sql(visible)

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from duetlens.operators.joins import join_on
 from duetlens.plans.ingest import blocking
 from duetlens.plans.quality import monitoring
+from duetlens.sources.inputs import Inputs
 from duetlens.sources.warehouse import Warehouse
-from duetlens.streaming.runner import Landing, bucket_of, consume
+from duetlens.streaming.runner import bucket_of, consume
 from duetlens.tables import BLOCKED_SPELLS, BRONZE_ENGAGEMENT, FAILED_ATTEMPTS, INGEST_VOLUME, INTEREST_ATTEMPTS
 
 
-def count_ingest_volume(warehouse: Warehouse, landing: Landing) -> DataFrame:
+def count_ingest_volume(warehouse: Warehouse, max_files: int | None = None) -> DataFrame:
     """Keep and return the table of engagement rows per hour of ingest and label.
 
     The state is three counts per hour and label whatever the feed's size, so it is published whole.
@@ -23,12 +24,14 @@ def count_ingest_volume(warehouse: Warehouse, landing: Landing) -> DataFrame:
     def publish(counts: DataFrame, _: str) -> None:
         warehouse.replace(INGEST_VOLUME, counts)
 
-    counts = monitoring.hourly_volume(landing.stream(BRONZE_ENGAGEMENT))
+    counts = monitoring.hourly_volume(warehouse.stream(BRONZE_ENGAGEMENT, max_files))
     consume(counts, warehouse, "ingest_volume", publish, output_mode="complete")
     return warehouse.read(INGEST_VOLUME)
 
 
-def detect_blocked_spells(warehouse: Warehouse, landing: Landing, gap: timedelta = blocking.SPELL_GAP) -> DataFrame:
+def detect_blocked_spells(
+    warehouse: Warehouse, landing: Inputs, max_files: int | None = None, gap: timedelta = blocking.SPELL_GAP
+) -> DataFrame:
     """Keep and return the table of spells in which a search poller was blocked.
 
     Failures are logged, and the spells of a batch's runs are worked out anew, since a late failure may join
@@ -41,5 +44,6 @@ def detect_blocked_spells(warehouse: Warehouse, landing: Landing, gap: timedelta
         spells = blocking.blocked_spells(join_on(warehouse.read(FAILED_ATTEMPTS), runs, ["run_id"], "left_semi"), gap)
         warehouse.merge(BLOCKED_SPELLS, spells.withColumn("bucket", bucket_of("run_id")), runs)
 
-    consume(blocking.failed_attempts(landing.stream(INTEREST_ATTEMPTS)), warehouse, "blocked_spells", absorb)
+    attempts = landing.stream(INTEREST_ATTEMPTS, max_files)
+    consume(blocking.failed_attempts(attempts), warehouse, "blocked_spells", absorb)
     return warehouse.read(BLOCKED_SPELLS).drop("bucket")

@@ -2,66 +2,60 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetlens import tables
 from duetlens.functions.clock import utc_date
 from duetlens.sources.inputs import Inputs
-from duetlens.sources.warehouse import Warehouse
 from duetlens.streaming import facts, ingest, monitors
-from duetlens.streaming.replay import replay
-from duetlens.tables import Table
+from duetlens.streaming.replay import Replay
+from duetlens.tables import BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST, Table
 
 
 def stream_ingest_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze engagement after all statistics responses have streamed in, run by run."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    run = partial(ingest.ingest_engagement, warehouse, static=inputs)
-    replay(inputs, {tables.STATISTICS_RESPONSES: F.col("run_id")}, run)
-    return warehouse.read(tables.BRONZE_ENGAGEMENT)
+    inputs = Inputs(spark, data_dir)
+    replay = Replay(inputs, {tables.STATISTICS_RESPONSES: F.col("run_id")})
+    replay.run(ingest.ingest_engagement, replay.landing, inputs)
+    return replay.warehouse.read(BRONZE_ENGAGEMENT)
 
 
 def stream_ingest_search_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze interest after all search attempts have streamed in, run by run."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    run = partial(ingest.ingest_search_interest, warehouse, static=inputs)
-    replay(inputs, {tables.INTEREST_ATTEMPTS: F.col("run_id")}, run)
-    return warehouse.read(tables.BRONZE_SEARCH_INTEREST)
+    inputs = Inputs(spark, data_dir)
+    replay = Replay(inputs, {tables.INTEREST_ATTEMPTS: F.col("run_id")})
+    replay.run(ingest.ingest_search_interest, replay.landing, inputs)
+    return replay.warehouse.read(BRONZE_SEARCH_INTEREST)
 
 
 def stream_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored gold after it was refreshed batch by batch from the engagement feed."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    replay(inputs, _by_ingest_day(tables.BRONZE_ENGAGEMENT), partial(facts.refresh_gold, warehouse))
-    return warehouse.read(tables.FACT_CONTENT_ENGAGEMENT)
+    """Stored gold after it was refreshed batch by batch as bronze grew."""
+    replay = _by_ingest_day(spark, data_dir, BRONZE_ENGAGEMENT)
+    replay.run(facts.refresh_gold)
+    return replay.warehouse.read(tables.FACT_CONTENT_ENGAGEMENT)
 
 
 def stream_current_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of every pairing's videos with their current counters."""
-    run = partial(facts.track_current_counters, Warehouse.temporary(spark))
-    return replay(Inputs(spark, data_dir), _by_ingest_day(tables.BRONZE_ENGAGEMENT), run)
+    return _by_ingest_day(spark, data_dir, BRONZE_ENGAGEMENT).run(facts.track_current_counters)
 
 
 def stream_engagement_with_interest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both feeds combined into one row per pairing and day."""
-    feeds = _by_ingest_day(tables.BRONZE_ENGAGEMENT, tables.BRONZE_SEARCH_INTEREST)
-    return replay(Inputs(spark, data_dir), feeds, partial(facts.combine_signals, Warehouse.temporary(spark)))
+    """Both bronze logs combined into one row per pairing and day as they grew."""
+    return _by_ingest_day(spark, data_dir, BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST).run(facts.combine_signals)
 
 
 def stream_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The engagement feed's rows per hour and label, with reruns and rows that fail the null tests."""
-    run = partial(monitors.count_ingest_volume, Warehouse.temporary(spark))
-    return replay(Inputs(spark, data_dir), _by_ingest_day(tables.BRONZE_ENGAGEMENT), run)
+    """Bronze engagement's rows per hour and label, with reruns and rows that fail the null tests."""
+    return _by_ingest_day(spark, data_dir, BRONZE_ENGAGEMENT).run(monitors.count_ingest_volume)
 
 
 def stream_blocked_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which a search poller was being blocked."""
-    run = partial(monitors.detect_blocked_spells, Warehouse.temporary(spark))
-    return replay(Inputs(spark, data_dir), {tables.INTEREST_ATTEMPTS: F.col("keyword")}, run)
+    replay = Replay(Inputs(spark, data_dir), {tables.INTEREST_ATTEMPTS: F.col("keyword")})
+    return replay.run(monitors.detect_blocked_spells, replay.landing)
 
 
-def _by_ingest_day(*feeds: Table) -> dict[Table, Column]:
-    return dict.fromkeys(feeds, utc_date("ingested_at"))
+def _by_ingest_day(spark: SparkSession, data_dir: str, *logs: Table) -> Replay:
+    return Replay(Inputs(spark, data_dir), dict.fromkeys(logs, utc_date("ingested_at")))

@@ -1,4 +1,4 @@
-"""Running a stream over stored tables, to rebuild its result or to rehearse it before it goes live."""
+"""Running a stream over stored tables, to rehearse it before it goes live."""
 
 from __future__ import annotations
 
@@ -11,34 +11,39 @@ from pyspark.sql import functions as F
 from duetlens.operators.spread import spread_if_small
 from duetlens.sources.inputs import Inputs
 from duetlens.sources.scratch import scratch_folder
-from duetlens.streaming.runner import Landing
+from duetlens.sources.warehouse import Warehouse
 from duetlens.tables import Table
 
 Result = TypeVar("Result")
 
 
-def replay(
-    stored: Inputs, units: Mapping[Table, Column], run: Callable[[Landing], Result], deliveries: int = 3
-) -> Result:
-    """Land every row of the tables, unchanged, in several deliveries, and ``run`` the stream after each.
+class Replay:
+    """A temporary ``landing`` folder that stored tables are delivered to, and a ``warehouse`` that follows it.
 
-    Rows that agree on their table's ``units`` expression land together. Units are dealt out by hash, so they
-    come out of order, and every run but the first resumes from saved progress. Returns the last run's result.
+    Every row is delivered, unchanged. Rows that agree on their table's ``units`` expression land together,
+    and the units are dealt to the deliveries by hash, so they come out of order.
     """
-    if deliveries < 1:
-        raise ValueError("at least one delivery is needed")
-    folder = scratch_folder(stored.spark, "replay")
-    landing = Landing(stored.spark, (folder / "landing").path)
-    for table, unit in units.items():
-        rows = spread_if_small(stored.read(table), unit)
-        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(unit), F.lit(deliveries)))
-        dealt.write.partitionBy("delivery").parquet((folder / table.name).path)
-        landing.location(table).create()
-
-    for number in range(deliveries):
-        for table in units:
-            delivery = folder / table.name / f"delivery={number}"
-            if delivery.exists():
-                delivery.move_to(landing.location(table) / str(number))
-        result = run(landing)
-    return result
+
+    def __init__(self, stored: Inputs, units: Mapping[Table, Column], deliveries: int = 3) -> None:
+        if deliveries < 1:
+            raise ValueError("at least one delivery is needed")
+        self._folder = scratch_folder(stored.spark, "replay")
+        self._tables, self._deliveries = list(units), deliveries
+        self.landing = Inputs(stored.spark, (self._folder / "landing").path)
+        self.warehouse = Warehouse.temporary(stored.spark, history=self.landing)
+
+        for table, unit in units.items():
+            rows = spread_if_small(stored.read(table), unit)
+            dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(unit), F.lit(deliveries)))
+            dealt.write.partitionBy("delivery").parquet((self._folder / table.name).path)
+            self.landing.location(table).create()
+
+    def run(self, stream: Callable[..., Result], *arguments: object) -> Result:
+        """After each delivery, resume ``stream(warehouse, *arguments)``. Returns its last result."""
+        for number in range(self._deliveries):
+            for table in self._tables:
+                delivery = self._folder / table.name / f"delivery={number}"
+                if delivery.exists():
+                    delivery.move_to(self.landing.location(table) / delivery.name)
+            result = stream(self.warehouse, *arguments)
+        return result

@@ -1,42 +1,19 @@
-"""What all streams share: landing folders, saved progress, and batches that can be replayed."""
+"""What all streams share: saved progress, and batches that can be replayed."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetlens.sources.inputs import Inputs
 from duetlens.sources.warehouse import Warehouse
-from duetlens.tables import Table
 
 # Live tables without a natural date are cut into this many hash buckets, the unit in which they are
 # rewritten. A bucket may hold any number of files. Stored tables depend on this value.
 _BUCKETS = 16
 
 
-@dataclass(frozen=True)
-class Landing(Inputs):
-    """An input folder whose tables grow by new files, which must appear whole and never change.
-
-    By default a batch takes everything that is new. Set ``max_files_per_batch`` to work off a backlog in
-    steps; for the two ingest streams, only if no run is spread over several files.
-    """
-
-    max_files_per_batch: int | None = None
-
-    def stream(self, table: Table) -> DataFrame:
-        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        # By default Spark would ignore a file that was written a week before the newest and moved in late.
-        reader = reader.option("maxFileAge", "36500d")
-        if self.max_files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        # As a pattern, the path may match nothing yet: a feed that has never delivered holds nobody up.
-        return reader.parquet(f"{self.data_dir}/{{{self.location(table).name}}}")
-
-
 def consume(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -20,9 +19,8 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order. Doubles may differ by rounding."""
-    found = actual.toArrow()
     assert _fields(found) == _fields(expected)
     assert found.num_rows == expected.num_rows
     for mine, theirs in zip(_sorted_rows(found), _sorted_rows(expected), strict=True):

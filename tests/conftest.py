@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from duetlens.operators import spread
 from duetlens.session import local_session
 from duetlens.sources.warehouse import Warehouse
 from tests import odd_tables
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -54,8 +53,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Plan as for a huge input: nothing counts as small, so nothing is spread early or broadcast."""
-    monkeypatch.setattr(spread, "SMALL_INPUT_BYTES", -1)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with session_settings(spark, AS_IF_LARGE):
         yield

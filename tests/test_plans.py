@@ -30,7 +30,7 @@ def test_gold_shrinks_its_rows_before_every_shuffle(spark, odd_dir, as_if_large)
 
 
 def test_only_an_input_of_checked_size_is_spread_early(spark, odd_dir):
-    small, large = Inputs(spark, odd_dir).engagement, spark.range(spread.SMALL_INPUT_BYTES)
+    small, large = Inputs(spark, odd_dir).engagement, spark.range(10**7)
     assert spread.spread_if_small(small, "pairing_id") is not small
     assert spread.spread_if_small(large, "id") is large
 

@@ -3,39 +3,64 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from duetlens import plain_sql
 from duetlens.registry import QUERIES
 from tests.comparison import assert_same_table, run_sql
+from tests.support import AS_IF_LARGE, session_settings
 
 STATED_IN_SQL = [name for name in QUERIES if plain_sql.has_statement(name)]
 
 
-def assert_matches_sql(spark, name, data_dir):
-    expected = run_sql(plain_sql.statement(name), data_dir)
-    assert_same_table(QUERIES[name](spark, str(data_dir)), expected)
-    return expected
+def run_side_by_side(request, spark, data_dir) -> dict[str, Future]:
+    """Run the queries of a class's selected tests at once. On tiny tables, one alone leaves the cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(lambda n=name: QUERIES[n](spark, str(data_dir)).toArrow()) for name in names[::-1]}
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_sample_tables(spark, data_root, name):
-    assert_matches_sql(spark, name, data_root / "sf0.001")
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, data_root):
+        return run_side_by_side(request, spark, data_root / "sf0.001")
 
+    @pytest.mark.parametrize("name", STATED_IN_SQL)
+    def test_matches_sql(self, results, data_root, name):
+        assert_same_table(results[name].result(), run_sql(plain_sql.statement(name), data_root / "sf0.001"))
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_odd_rows_under_the_plans_for_large_input(spark, odd_dir, as_if_large, name):
-    assert assert_matches_sql(spark, name, odd_dir).num_rows > 0
 
+class TestOddRowsUnderThePlansForLargeInput:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, odd_dir):
+        with session_settings(spark, AS_IF_LARGE):
+            return run_side_by_side(request, spark, odd_dir)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    if name in STATED_IN_SQL:
-        assert_matches_sql(spark, name, empty_dir)
-    else:
+    @pytest.mark.parametrize("name", STATED_IN_SQL)
+    def test_matches_sql(self, results, odd_dir, name):
+        expected = run_sql(plain_sql.statement(name), odd_dir)
+        assert expected.num_rows > 0
+        assert_same_table(results[name].result(), expected)
+
+
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, empty_dir):
+        return run_side_by_side(request, spark, empty_dir)
+
+    @pytest.mark.parametrize("name", STATED_IN_SQL)
+    def test_matches_sql(self, results, empty_dir, name):
+        assert_same_table(results[name].result(), run_sql(plain_sql.statement(name), empty_dir))
+
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])
+    def test_has_nothing_to_estimate(self, results, name):
         grand_total = [(None, None, 0, 0)] if name == "approx_tracked_videos" else []
-        assert QUERIES[name](spark, empty_dir).collect() == grand_total
+        assert [tuple(row.values()) for row in results[name].result().to_pylist()] == grand_total
 
 
 def test_every_query_says_what_it_is_for():

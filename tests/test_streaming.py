@@ -10,14 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from duetlens import tables
+from duetlens.sources.inputs import Inputs
+from duetlens.sources.warehouse import Warehouse
 from duetlens.streaming import facts, ingest, monitors
-from duetlens.streaming.runner import Landing
 from duetlens.tables import BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST
 from tests.support import (
     arrow_table,
     bag,
     day,
     entry,
+    frame,
     instant,
     response,
     score,
@@ -29,7 +31,13 @@ from tests.support import (
 
 @pytest.fixture
 def landing(spark, tmp_path):
-    return Landing(spark, tmp_path / "landing")
+    return Inputs(spark, tmp_path / "landing")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path, landing):
+    """Bronze files that land are part of this warehouse's logs, as are its own appends."""
+    return Warehouse(spark, tmp_path / "warehouse", history=landing)
 
 
 @pytest.fixture
@@ -54,7 +62,7 @@ def test_each_run_reaches_bronze_once_and_the_catalog_is_read_anew(warehouse, la
     land(tables.PAIRINGS, entry(1, "p", ["w"]))
     land(tables.STATISTICS_RESPONSES, response("failed", 6, "p", {"v": 9}, status=None))
     land(tables.STATISTICS_RESPONSES, response("rerun", 1, "p", {"w": 3}))
-    ingest.ingest_engagement(warehouse, Landing(landing.spark, landing.data_dir, max_files_per_batch=1), landing)
+    ingest.ingest_engagement(warehouse, landing, landing, max_files=1)
     assert bag(warehouse.read(BRONZE_ENGAGEMENT), "view_count") == Counter({(1,): 2, (3,): 1})
     assert bag(warehouse.read(tables.REJECTIONS), "unit") == Counter([("failed",)])
 
@@ -76,44 +84,49 @@ def test_a_late_row_corrects_gold_and_the_next_delta(warehouse, landing, land):
         return bag(warehouse.read(tables.FACT_CONTENT_ENGAGEMENT), "label_id", "views_delta_1d")
 
     land(BRONZE_ENGAGEMENT, snapshot(1, "p", "v", 500), snapshot(2, "p", "v", 560), snapshot(3, "p", "v", 600))
-    facts.refresh_gold(warehouse, landing)
+    facts.refresh_gold(warehouse)
     assert stored() == Counter([("la", None), ("la", 60), ("la", 40)])
 
-    land(BRONZE_ENGAGEMENT, snapshot(2, "p", "v", 550, label="lb", at=instant(400)))
+    # The correction is appended by another writer, with a catalog of its own.
+    late = frame(warehouse.spark, BRONZE_ENGAGEMENT, [snapshot(2, "p", "v", 550, label="lb", at=instant(400))])
+    Warehouse(warehouse.spark, warehouse.root.path, database="backup_writer").append(BRONZE_ENGAGEMENT, late)
     with stop_during_swap():
-        facts.refresh_gold(warehouse, landing)
-    facts.refresh_gold(warehouse, landing)
+        facts.refresh_gold(warehouse)
+    facts.refresh_gold(warehouse)
     assert stored() == Counter([("la", None), ("lb", 50), ("la", 50)])
 
 
 def test_a_rerun_cannot_set_current_counters_back_nor_a_restart_count_twice(warehouse, landing, land):
     land(BRONZE_ENGAGEMENT, snapshot(5, "p", "v", 50), snapshot(5, "p", "untouched", 7))
-    facts.track_current_counters(warehouse, landing)
+    facts.track_current_counters(warehouse)
     land(BRONZE_ENGAGEMENT, snapshot(1, "p", "v", 99, at=instant(30)))
     with stop_during_swap():
-        facts.track_current_counters(warehouse, landing)
-    current = facts.track_current_counters(warehouse, landing)
+        facts.track_current_counters(warehouse)
+    current = facts.track_current_counters(warehouse)
     assert bag(current, "view_count", "first_date", "rows_seen") == Counter([(50, day(1), 2), (7, day(5), 1)])
 
 
 def test_engagement_does_not_wait_for_interest_and_a_withdrawn_score_disappears(warehouse, landing, land):
     def combined():
-        return bag(facts.combine_signals(warehouse, landing), "snapshot_date", "total_views", "interest_score")
+        return bag(facts.combine_signals(warehouse), "snapshot_date", "total_views", "interest_score")
+
+    def add_scores(*rows):
+        warehouse.append(BRONZE_SEARCH_INTEREST, frame(warehouse.spark, BRONZE_SEARCH_INTEREST, rows))
 
     land(BRONZE_ENGAGEMENT, snapshot(1, "p", "v", 10))
     assert combined() == Counter([(day(1), 10, None)])
-    land(BRONZE_SEARCH_INTEREST, score(1, "p", 0), score(2, "p", 80))
+    add_scores(score(1, "p", 0), score(2, "p", 80))
     assert combined() == Counter([(day(1), 10, 0), (day(2), None, 80)])
-    land(BRONZE_SEARCH_INTEREST, score(2, "p", None, at=instant(9)))
+    add_scores(score(2, "p", None, at=instant(9)))
     assert combined() == Counter([(day(1), 10, 0)])
 
 
 def test_volume_counts_old_hours_and_nothing_twice(warehouse, landing, land):
     land(BRONZE_ENGAGEMENT, snapshot(90, "p", "v", 1))
     with stop_after("replace"):
-        monitors.count_ingest_volume(warehouse, landing)
+        monitors.count_ingest_volume(warehouse)
     land(BRONZE_ENGAGEMENT, snapshot(1, "p", None, 1, at=instant(2, 23.99)))
-    assert bag(monitors.count_ingest_volume(warehouse, landing)) == Counter(
+    assert bag(monitors.count_ingest_volume(warehouse)) == Counter(
         [(instant(90, 1), instant(90, 2), "la", 1, 0, 0), (instant(2, 23), instant(3, 0), "la", 1, 1, 1)]
     )
 

@@ -26,11 +26,19 @@ TOTALS = [(day(1), "a", 1), (day(2), "a", 2), (day(2), "b", 3), (None, None, 4)]
 
 def test_an_append_adds_its_rows_again_unless_it_is_a_replay(spark, warehouse):
     rows = frame(spark, LOG, EVENTS)
-    assert [warehouse.append(LOG, rows, append_id) for append_id in (None, None, "x", "x")] == [3] * 4
+    assert [warehouse.append(LOG, rows, append_id) for append_id in (None, None, "x", "x")] == [3, 3, 3, 0]
     assert bag(warehouse.read(LOG)) == Counter(EVENTS * 3)
     assert bag(warehouse.read_append(LOG, "x")) == Counter(EVENTS)
 
 
+def test_a_replay_completes_a_partial_append_without_touching_its_files(spark, warehouse, tmp_path):
+    warehouse.append(LOG, frame(spark, LOG, EVENTS[:1]), "x")
+    before = data_files(tmp_path)
+    assert warehouse.append(LOG, frame(spark, LOG, EVENTS), "x") == 2
+    assert bag(warehouse.read(LOG)) == Counter(EVENTS)
+    assert before < data_files(tmp_path)
+
+
 def test_two_writers_can_append_at_once(spark, warehouse):
     warehouse.ensure(LOG)
     with ThreadPoolExecutor() as writers:
