@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from duetlens import tables
-from duetlens.jobs import audit, build, catalog, compaction, daily, ingest, refresh
+from duetlens.jobs import audit, build, catalog, compaction, daily, dashboard, ingest, refresh
 from duetlens.jobs.arguments import as_date
 from duetlens.plans.ingest import records
 from duetlens.plans.quality import checks
@@ -110,6 +110,11 @@ def _build(call: Invocation) -> None:
     _print_rows_written(build.rebuild_all(call.warehouse, call.inputs))
 
 
+def _dashboard(call: Invocation) -> None:
+    """Store the tables behind the dashboard's pages."""
+    _print_rows_written(dashboard.publish(call.warehouse, call.inputs))
+
+
 def _test(call: Invocation) -> int:
     """Run the not-null, uniqueness and relationship tests."""
     layers, listed = audit.stored_layers(call.warehouse), (call.inputs.labels, call.inputs.pairings)
@@ -209,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("load-catalog", _load_catalog)
     command("build", _build)
+    command("dashboard", _dashboard)
     command("test", _test)
     command("backfill", _backfill)("--date", type=as_date, required=True, help="the date (YYYY-MM-DD)")
     command("compact", _compact, data=False)("--output", required=True, help="the new folder")

@@ -167,9 +167,7 @@ def late_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     build.rebuild_gold(warehouse)
     lines = _accepted_lines(inputs)
     warehouse.append(tables.BRONZE_ENGAGEMENT, lines)
-    changes = materialize(refresh.gold_changes(warehouse, lines))
-    refresh.apply_gold_changes(warehouse, changes)
-    return changes
+    return refresh.refresh_gold(warehouse, lines)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

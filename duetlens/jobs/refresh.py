@@ -10,38 +10,28 @@ from pyspark.sql import functions as F
 from duetlens.jobs import build, ingest
 from duetlens.jobs.arguments import as_date
 from duetlens.plans.models import gold, silver
-from duetlens.sources.scratch import materialize, staged
+from duetlens.sources.scratch import materialize
 from duetlens.sources.warehouse import Warehouse
 from duetlens.tables import BRONZE_ENGAGEMENT, FACT_CONTENT_ENGAGEMENT, STORED_SILVER_ENGAGEMENT
 
 
-def gold_changes(warehouse: Warehouse, appended: DataFrame) -> DataFrame:
-    """How stored gold must change now that ``appended`` is in bronze.
-
-    Only the appended rows' dates are read from bronze, and of those only their pairings are deduplicated.
-    The neighbouring days, which the deltas need, come from gold itself.
-    """
-    warehouse.recover(FACT_CONTENT_ENGAGEMENT)
-    touched = appended.select("snapshot_date", "pairing_id").distinct()
-    snapshots = warehouse.read_matching(BRONZE_ENGAGEMENT, touched)
-    return gold.changes(warehouse.read(FACT_CONTENT_ENGAGEMENT), gold.daily_totals(silver.ENGAGEMENT.latest(snapshots)))
-
-
-def apply_gold_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Write materialized :func:`gold_changes` to stored gold. Dates without a change keep their files."""
-    warehouse.merge(FACT_CONTENT_ENGAGEMENT, changes.where(F.col("outcome") != "removed"), changes.select(*gold.KEY))
-
-
-def refresh_gold(warehouse: Warehouse, appended: DataFrame) -> None:
+def refresh_gold(warehouse: Warehouse, appended: DataFrame) -> DataFrame:
     """Make stored gold equal to a full rebuild after ``appended`` was added to bronze. Safe to repeat.
 
-    Gold that was never built, or whose last rebuild was cut short, is built in full.
+    Only the appended rows' dates are read from bronze. The neighbouring days, which the deltas need, come
+    from gold itself, and dates without a change keep their files. Gold that was never built, or whose last
+    rebuild was cut short, is built in full. Returns the rows that changed, with their ``outcome``.
     """
+    warehouse.recover(FACT_CONTENT_ENGAGEMENT)
     if not warehouse.is_built(FACT_CONTENT_ENGAGEMENT):
         build.rebuild_gold(warehouse)
-        return
-    with staged(gold_changes(warehouse, appended)) as changes:
-        apply_gold_changes(warehouse, changes)
+        return warehouse.read(FACT_CONTENT_ENGAGEMENT).withColumn("outcome", F.lit("added"))
+
+    touched = appended.select("snapshot_date", "pairing_id").distinct()
+    fresh_totals = gold.daily_totals(warehouse.read_covering(BRONZE_ENGAGEMENT, touched))
+    changes = materialize(gold.changes(warehouse.read(FACT_CONTENT_ENGAGEMENT), fresh_totals))
+    warehouse.merge(FACT_CONTENT_ENGAGEMENT, changes.where(F.col("outcome") != "removed"), changes.select(*gold.KEY))
+    return changes
 
 
 def upsert_silver(warehouse: Warehouse, new_bronze: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetlens.operators.joins import join_on
-from duetlens.operators.spread import shuffle_partitions
+from duetlens.operators.sizing import shuffle_partitions
 
 
 def set_overlaps(memberships: DataFrame, owner: str, member: str, block_size: int = 256) -> DataFrame:

@@ -1,0 +1,63 @@
+"""Shortcuts for small data. Each checks the size first, and leaves larger data to the general plan."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from duetlens.operators.joins import join_on
+from duetlens.sources.scratch import materialize
+
+SMALL_INPUT_SETTING = "spark.duetlens.smallInputBytes"
+_DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
+_MAX_TASKS = 32
+
+# What a row costs in a broadcast hash table beyond the text of its keys.
+_ROW_OVERHEAD_BYTES = 64
+
+
+def spread_if_small(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal the rows out by ``keys`` if Spark estimates them at no more than :data:`SMALL_INPUT_SETTING`.
+
+    Such an input is often one Parquet row group, so a single core would do all the parsing or sorting that
+    precedes the first shuffle. It would also fit in one task whole, so a hot key cannot hurt. Anything
+    larger, or of unknown size, is returned as it is, to be reduced where it lies before it is shuffled.
+    """
+    if not _looks_small(rows):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(shuffle_partitions(rows), cores, _MAX_TASKS), *keys)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows, written down first if they come from a large table, so that Spark knows their true size.
+
+    Spark takes a few rows picked from a huge table to be huge themselves, and starts shuffling the other side
+    of a join before it learns better. With the size known, it broadcasts them if they are few and not otherwise.
+    """
+    return rows if _looks_small(rows) else materialize(rows)
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that match one of the distinct ``keys``, without a shuffle.
+
+    Keys that are measured to be small are broadcast as a filter. Otherwise all rows are returned, since
+    shuffling raw rows just to drop some of them would cost more than reducing them all.
+    """
+    key_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
+    if (keys.agg(F.sum(key_bytes)).first()[0] or 0) > _small_bytes(rows):
+        return rows
+    return join_on(rows, F.broadcast(keys), keys.columns, "left_semi")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it in ``repartition`` keeps them from being merged."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _looks_small(rows: DataFrame) -> bool:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _small_bytes(rows)
+
+
+def _small_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_DEFAULT_SMALL_INPUT_BYTES)))

@@ -9,7 +9,7 @@ from duetlens import tables
 from duetlens.functions import strict_json
 from duetlens.functions.predicates import present
 from duetlens.operators.joins import join_on
-from duetlens.operators.spread import spread_if_small
+from duetlens.operators.sizing import measured, spread_if_small
 from duetlens.plans.models import silver
 
 # The fields that arrive as text and are converted. All others must be JSON strings and are kept as they are.
@@ -53,7 +53,8 @@ def bad_lines(decoded: DataFrame) -> DataFrame:
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The lines of the loads that have no bad one, repeats included."""
-    return join_on(decoded, bad_lines(decoded).select("load_id").distinct(), ["load_id"], "left_anti").drop("fault")
+    rejected_loads = measured(bad_lines(decoded).select("load_id").distinct())
+    return join_on(decoded, rejected_loads, ["load_id"], "left_anti").drop("fault")
 
 
 def reconcile_writers(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from duetlens.functions.predicates import present
 from duetlens.functions.statistics import or_zero
 from duetlens.functions.strict_json import integer_or_null, parse_object
 from duetlens.operators.joins import join_on, lookup
-from duetlens.operators.spread import spread_if_small
+from duetlens.operators.sizing import measured, spread_if_small
 from duetlens.plans.catalog import entries
 
 # The service's names for the three counters.
@@ -64,7 +64,7 @@ def decode(responses: DataFrame) -> DataFrame:
 def runs_stamped(responses: DataFrame, snapshot_date: date) -> DataFrame:
     """All responses of the runs that have any for the date, since a run is judged as a whole."""
     runs = responses.where(F.col("snapshot_date") == snapshot_date).select("run_id").distinct()
-    return join_on(responses, runs, ["run_id"], "left_semi")
+    return join_on(responses, measured(runs), ["run_id"], "left_semi")
 
 
 def bad_responses(decoded: DataFrame) -> DataFrame:
@@ -73,8 +73,9 @@ def bad_responses(decoded: DataFrame) -> DataFrame:
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
-    """The responses of runs that have no bad one."""
-    return join_on(decoded, bad_responses(decoded).select("run_id").distinct(), ["run_id"], "left_anti")
+    """The responses of runs that have no bad one. ``decoded`` is read twice and should be materialized."""
+    failed_runs = measured(bad_responses(decoded).select("run_id").distinct())
+    return join_on(decoded, failed_runs, ["run_id"], "left_anti")
 
 
 def returned_items(decoded: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ def backtest(daily_gains: DataFrame, test_days: int = 14) -> Fitted:
     One linear model on the log scale serves all pairings. The summary holds its root mean squared error on
     that scale, beside the error of simply repeating the previous gain.
     """
-    examples = materialize(_with_past(daily_gains.where(present("view_gain"))).where(present("naive_gain")))
-    latest = examples.agg(F.max("snapshot_date")).first()[0]
+    days = materialize(_with_past(daily_gains.where(present("view_gain"))))
+    latest, examples = days.agg(F.max("snapshot_date")).first()[0], days.where(present("naive_gain"))
     is_test = F.datediff(F.lit(latest), "snapshot_date") < test_days
 
     actual, naive = log_gain(F.col("view_gain")), log_gain(F.col("naive_gain"))

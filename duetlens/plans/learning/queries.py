@@ -16,17 +16,18 @@ from duetlens.plans.learning import (
     recommendation,
 )
 from duetlens.plans.models import gains, interest
+from duetlens.plans.models.queries import daily_gains
 from duetlens.sources.inputs import Inputs
 
 
 def market_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each day was for the whole market, whichever pairings were polled on it."""
-    return day_effects.market_day_effects(gains.daily_gains(Inputs(spark, data_dir).engagement))
+    return day_effects.market_day_effects(daily_gains(spark, data_dir))
 
 
 def comment_lead_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label, whether past comments predict view gains beyond what past views already do."""
-    return comment_lead.compare_models(gains.daily_gains(Inputs(spark, data_dir).engagement))
+    return comment_lead.compare_models(daily_gains(spark, data_dir))
 
 
 def label_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def label_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_gain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pairing's view gains of the last two weeks, as predicted the day before."""
-    return forecast.backtest(gains.daily_gains(Inputs(spark, data_dir).engagement)).reported()
+    return forecast.backtest(daily_gains(spark, data_dir)).reported()
 
 
 def hit_video_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +60,5 @@ def interest_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best day in the next two weeks for each active pairing to release, and whether it should."""
     inputs = Inputs(spark, data_dir)
-    return recommendation.recommend(inputs.engagement, inputs.interest, inputs.pairings)
+    scores, launches = interest.daily_scores(inputs.interest), gains.launches(inputs.engagement)
+    return recommendation.recommend(daily_gains(spark, data_dir), scores, launches, inputs.pairings)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duetlens.functions.predicates import present
 from duetlens.functions.statistics import or_zero
 from duetlens.operators.joins import lookup
-from duetlens.operators.spread import shuffle_partitions
+from duetlens.operators.sizing import shuffle_partitions
 from duetlens.settings import FOCUS_GENRE
 from duetlens.sources.scratch import materialize
 

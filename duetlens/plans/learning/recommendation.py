@@ -23,7 +23,6 @@ from duetlens.functions.statistics import clamp, or_zero
 from duetlens.operators.joins import lookup
 from duetlens.operators.order_statistics import with_descending_rank
 from duetlens.plans.catalog import entries
-from duetlens.plans.models import gains, interest
 from duetlens.plans.reports import lead_lag, momentum
 from duetlens.sources.scratch import materialize
 
@@ -36,18 +35,18 @@ _WEEKDAYS = range(1, 8)
 
 
 def recommend(
-    engagement: DataFrame, search_interest: DataFrame, pairings: DataFrame, horizon_days: int = 14
+    daily_gains: DataFrame, daily_scores: DataFrame, launches: DataFrame, pairings: DataFrame, horizon_days: int = 14
 ) -> DataFrame:
     """For each catalog pairing with gains in the last week, its best day and its rank within its label.
 
     ``is_recommended`` marks the pairings that are heating up and have a better than ordinary day ahead.
     """
-    pace = materialize(_relative_pace(gains.daily_gains(engagement)))
-    today = engagement.agg(F.max("snapshot_date")).first()[0]
+    pace = materialize(_relative_pace(daily_gains))
+    today = pace.agg(F.max("snapshot_date")).first()[0]
     roster = entries.current_pairings(pairings).where(present("label_id")).select("pairing_id", "label_id", "genre")
 
-    candidates = roster.join(_heat(pace, interest.daily_scores(search_interest), today), "pairing_id")
-    releases = materialize(_releases_by_weekday(engagement))
+    candidates = roster.join(_heat(pace, daily_scores, today), "pairing_id")
+    releases = materialize(_releases_by_weekday(launches))
     for facts, keys in (
         (_lead_days(pace), ["label_id"]),
         (_weekday_rhythm(pace), ["label_id"]),
@@ -144,12 +143,9 @@ def _weekday_rhythm(pace: DataFrame) -> DataFrame:
     return _weekly_array(momentum.weekday_seasonality(pace), ["label_id"], "seasonal_index", "rhythm")
 
 
-def _releases_by_weekday(engagement: DataFrame) -> DataFrame:
-    return (
-        gains.launches(engagement)
-        .groupBy("genre", "label_id", iso_weekday("first_date").alias("iso_weekday"))
-        .agg(F.count("*").alias("releases"))
-    )
+def _releases_by_weekday(launches: DataFrame) -> DataFrame:
+    weekday = iso_weekday("first_date").alias("iso_weekday")
+    return launches.groupBy("genre", "label_id", weekday).agg(F.count("*").alias("releases"))
 
 
 def _weekly_array(by_weekday: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duetlens.functions.predicates import present
 from duetlens.operators.latest import latest_per_key
 from duetlens.operators.series import change, in_date_order
-from duetlens.operators.spread import spread_if_small
+from duetlens.operators.sizing import spread_if_small
 from duetlens.plans.models import gold, silver
 
 # A video seen within this many days of the start of tracking may be old; one that appears later is new.
@@ -22,14 +22,14 @@ _VIDEO_DAY = ("snapshot_date", "video_id")
 _VIDEO_PRECEDENCE = ("ingested_at", "pairing_id", *silver.ENGAGEMENT.tie_break)
 
 
-def pairing_days(bronze: DataFrame) -> DataFrame:
-    """One row of totals per pairing and observed day, under the greatest label and genre it had that day.
+def pairing_days(totals: DataFrame) -> DataFrame:
+    """One row per pairing and observed day, under the greatest label and genre it had that day.
 
-    The result is partitioned by pairing, so windows and aggregates along a pairing add no shuffle.
+    ``totals`` is stored gold or the daily totals behind it. The result is partitioned by pairing, so windows
+    and aggregates along a pairing add no shuffle.
     """
-    dated = bronze.where(present("snapshot_date", "pairing_id"))
     return (
-        gold.daily_totals(silver.ENGAGEMENT.latest(dated))
+        totals.where(present("snapshot_date", "pairing_id"))
         .repartition("pairing_id")
         .groupBy("pairing_id", "snapshot_date")
         .agg(
@@ -41,14 +41,14 @@ def pairing_days(bronze: DataFrame) -> DataFrame:
     )
 
 
-def latest_pairing_days(bronze: DataFrame) -> DataFrame:
+def latest_pairing_days(totals: DataFrame) -> DataFrame:
     """Each pairing's last row of :func:`pairing_days`, however old."""
-    return latest_per_key(pairing_days(bronze), ["pairing_id"], ["snapshot_date"])
+    return latest_per_key(pairing_days(totals), ["pairing_id"], ["snapshot_date"])
 
 
-def daily_gains(bronze: DataFrame) -> DataFrame:
+def daily_gains(totals: DataFrame) -> DataFrame:
     """:func:`pairing_days` with the view and comment gain per day since the pairing's previous row."""
-    return _with_gains(pairing_days(bronze), "pairing_id", "total_views", "total_comments")
+    return _with_gains(pairing_days(totals), "pairing_id", "total_views", "total_comments")
 
 
 def video_gains(bronze: DataFrame) -> DataFrame:

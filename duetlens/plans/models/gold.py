@@ -17,9 +17,10 @@ TOTALS = {"total_views": "view_count", "total_likes": "like_count", "total_comme
 DELTAS = {"views_delta_1d": "total_views", "comments_delta_1d": "total_comments"}
 
 
-def daily_totals(snapshots: DataFrame) -> DataFrame:
-    """Sum deduplicated snapshots over each pairing's videos. A shared video counts in full for each."""
-    return snapshots.groupBy(*KEY).agg(*(F.sum(counter).alias(total) for total, counter in TOTALS.items()))
+def daily_totals(bronze: DataFrame) -> DataFrame:
+    """Sum silver's snapshots over each pairing's videos. A shared video counts in full for each."""
+    sums = (F.sum(counter).alias(total) for total, counter in TOTALS.items())
+    return silver.ENGAGEMENT.latest(bronze).groupBy(*KEY).agg(*sums)
 
 
 def with_deltas(totals: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def content_engagement(bronze: DataFrame) -> DataFrame:
     Rows shrink before each of the three shuffles, and only the last is by pairing alone. By then a pairing
     is down to about a row a day, so the busiest one weighs no more than any other.
     """
-    return with_deltas(daily_totals(silver.ENGAGEMENT.latest(bronze)))
+    return with_deltas(daily_totals(bronze))
 
 
 def changes(stored: DataFrame, fresh_totals: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def as_of(bronze: DataFrame, instant: datetime | None = None, hours_back: int =
     """
     cutoff = _before_latest_ingest(bronze, hours_back) if instant is None else F.lit(instant)
     then = content_engagement(bronze.where(F.col("ingested_at") <= cutoff))
-    now = daily_totals(silver.ENGAGEMENT.latest(bronze)).select(*KEY, F.struct(*TOTALS).alias("now"))
+    now = daily_totals(bronze).select(*KEY, F.struct(*TOTALS).alias("now"))
     restated = ~F.struct(*TOTALS).eqNullSafe(F.col("now"))
     return join_on(then, now, KEY, "left").select(*then.columns, restated.alias("restated"))
 

@@ -15,7 +15,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, likes and comments per day, pairing, label and genre, summed over the pairing's videos."""
-    return gold.daily_totals(latest_snapshot(spark, data_dir))
+    return gold.daily_totals(Inputs(spark, data_dir).engagement)
 
 
 def fact_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def fact_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pairing's view and comment gain per day, corrected for missed days."""
-    return gains.daily_gains(Inputs(spark, data_dir).engagement)
+    return gains.daily_gains(daily_totals(spark, data_dir))
 
 
 def video_daily_gains(spark: SparkSession, data_dir: str) -> DataFrame:

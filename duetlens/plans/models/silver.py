@@ -16,7 +16,7 @@ from duetlens.functions.clock import wall_clock_sql
 from duetlens.functions.predicates import change_outcome, present
 from duetlens.operators.joins import join_on
 from duetlens.operators.latest import latest_per_key, precedence_rank_sql
-from duetlens.operators.spread import spread_if_small
+from duetlens.operators.sizing import spread_if_small
 from duetlens.settings import HOME_TIME_ZONE
 from duetlens.tables import Table
 

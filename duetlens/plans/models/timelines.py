@@ -46,7 +46,7 @@ def pairing_history(bronze: DataFrame) -> DataFrame:
     all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     state = F.struct("label_id", "genre")
     first_days = (
-        gains.pairing_days(bronze)
+        gains.pairing_days(gold.daily_totals(bronze))
         .withColumns(
             {
                 "day_no": F.row_number().over(in_order),
@@ -73,7 +73,7 @@ def pairing_history(bronze: DataFrame) -> DataFrame:
 def gap_aware_series(engagement: DataFrame, search_interest: DataFrame) -> DataFrame:
     """A row for every day of each pairing's life: totals carried over gaps, gains and scores never."""
     so_far = in_date_order("pairing_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = gains.daily_gains(engagement).withColumns(
+    carried = gains.daily_gains(gold.daily_totals(engagement)).withColumns(
         {total: F.last(total, ignorenulls=True).over(so_far) for total in gold.TOTALS}
     )
     filled = fill_days(carried, "pairing_id").select(
@@ -98,7 +98,8 @@ def engagement_with_latest_interest(engagement: DataFrame, search_interest: Data
 
 def engagement_beside_interest(engagement: DataFrame, search_interest: DataFrame) -> DataFrame:
     """One row per pairing and day that either source has. The absent side is null, never 0."""
-    totals = gains.pairing_days(engagement).select(*PAIRING_DAY, F.lit(True).alias("has_engagement"), *gold.TOTALS)
+    days = gains.pairing_days(gold.daily_totals(engagement))
+    totals = days.select(*PAIRING_DAY, F.lit(True).alias("has_engagement"), *gold.TOTALS)
     scores = interest.daily_scores(search_interest).select(*PAIRING_DAY, "keyword", "interest_score")
     return join_on(totals, scores, PAIRING_DAY, "full").select(
         *PAIRING_DAY,

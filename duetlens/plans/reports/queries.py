@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duetlens.plans.ingest import searches
 from duetlens.plans.models import gains, interest, silver
+from duetlens.plans.models.queries import daily_gains, daily_totals, latest_snapshot, video_daily_gains
 from duetlens.plans.reports import (
     attribution,
     comparison,
@@ -21,28 +22,27 @@ from duetlens.sources.inputs import Inputs
 
 def overview_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairings' latest totals by label and genre, by label, and overall."""
-    return rankings.overview(gains.latest_pairing_days(Inputs(spark, data_dir).engagement))
+    return rankings.overview(gains.latest_pairing_days(daily_totals(spark, data_dir)))
 
 
 def top_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's four most viewed pairings, the ones worth tracking."""
-    return rankings.top_pairings(gains.latest_pairing_days(Inputs(spark, data_dir).engagement))
+    return rankings.top_pairings(gains.latest_pairing_days(daily_totals(spark, data_dir)))
 
 
 def weekly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's pairings ranked by the views they gained in a week, with their previous rank."""
-    return rankings.weekly_leaderboard(gains.pairing_days(Inputs(spark, data_dir).engagement))
+    return rankings.weekly_leaderboard(gains.pairing_days(daily_totals(spark, data_dir)))
 
 
 def label_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's daily reach and engagement rate in the focus genre, counting a shared video once."""
-    return comparison.by_label(silver.ENGAGEMENT.latest(Inputs(spark, data_dir).engagement))
+    return comparison.by_label(latest_snapshot(spark, data_dir))
 
 
 def mascot_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily reach and engagement rate of the labels with a mascot program and of those without."""
-    inputs = Inputs(spark, data_dir)
-    return comparison.by_mascot_program(silver.ENGAGEMENT.latest(inputs.engagement), inputs.labels)
+    return comparison.by_mascot_program(latest_snapshot(spark, data_dir), Inputs(spark, data_dir).labels)
 
 
 def country_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,38 +52,37 @@ def country_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's monthly share of each genre's new views, including the genres in which it has nothing."""
-    inputs = Inputs(spark, data_dir)
-    return comparison.market_whitespace(gains.video_gains(inputs.engagement), inputs.labels)
+    return comparison.market_whitespace(video_daily_gains(spark, data_dir), Inputs(spark, data_dir).labels)
 
 
 def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's weekly rhythm of view gains."""
-    return momentum.weekday_seasonality(gains.daily_gains(Inputs(spark, data_dir).engagement))
+    return momentum.weekday_seasonality(daily_gains(spark, data_dir))
 
 
 def rolling_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a pairing is heating up: its last week's gains against its last four weeks'."""
-    return momentum.rolling_momentum(gains.daily_gains(Inputs(spark, data_dir).engagement))
+    return momentum.rolling_momentum(daily_gains(spark, data_dir))
 
 
 def comment_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a pairing's comments jump far above its usual pace."""
-    return momentum.comment_spikes(gains.daily_gains(Inputs(spark, data_dir).engagement))
+    return momentum.comment_spikes(daily_gains(spark, data_dir))
 
 
 def spike_view_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast and how far each label's views rise in the week after a burst of comments."""
-    return momentum.spike_view_response(gains.daily_gains(Inputs(spark, data_dir).engagement))
+    return momentum.spike_view_response(daily_gains(spark, data_dir))
 
 
 def lead_lag_by_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pairing, how comment gain correlates with view gain up to a week earlier or later."""
-    return lead_lag.comments_by_pairing(gains.daily_gains(Inputs(spark, data_dir).engagement))
+    return lead_lag.comments_by_pairing(daily_gains(spark, data_dir))
 
 
 def lead_lag_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label, how comment gain correlates with view gain up to a week earlier or later."""
-    return lead_lag.comments_by_label(gains.daily_gains(Inputs(spark, data_dir).engagement))
+    return lead_lag.comments_by_label(daily_gains(spark, data_dir))
 
 
 def release_timing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,16 +92,14 @@ def release_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interest_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pairing, how search interest correlates with view gain up to a week earlier or later."""
-    inputs = Inputs(spark, data_dir)
-    scores = interest.daily_scores(inputs.interest)
-    return lead_lag.searches_by_pairing(scores, gains.daily_gains(inputs.engagement))
+    scores = interest.daily_scores(Inputs(spark, data_dir).interest)
+    return lead_lag.searches_by_pairing(scores, daily_gains(spark, data_dir))
 
 
 def interest_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly and how soon each label turns search popularity into views."""
-    inputs = Inputs(spark, data_dir)
-    scores = interest.daily_scores(inputs.interest)
-    return lead_lag.search_elasticity(scores, gains.daily_gains(inputs.engagement))
+    scores = interest.daily_scores(Inputs(spark, data_dir).interest)
+    return lead_lag.search_elasticity(scores, daily_gains(spark, data_dir))
 
 
 def interest_series_stitch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,4 +140,4 @@ def video_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_gain_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the exceptional daily view gain of a video, per label and genre."""
-    return estimates.gain_quantiles(gains.video_gains(Inputs(spark, data_dir).engagement))
+    return estimates.gain_quantiles(video_daily_gains(spark, data_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from duetlens.functions.predicates import one_of
 from duetlens.operators.joins import join_on
+from duetlens.operators.sizing import narrow_to
 from duetlens.sources.file_stream import stream_folder
 from duetlens.sources.folders import Folder, OwnFolder
 from duetlens.sources.inputs import Inputs
@@ -79,9 +80,9 @@ class Warehouse:
         values = [row[0] for row in rows.select(table.partition_by).distinct().collect()]
         return self.read(table).where(one_of(table.partition_by, values))
 
-    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows that match one of the ``keys``, which must hold the partition column."""
-        return join_on(self.read_partitions_of(table, keys), keys, keys.columns, "left_semi")
+    def read_covering(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The stored rows of the distinct ``keys`` if those are few, or else their whole partitions."""
+        return narrow_to(self.read_partitions_of(table, keys), keys)
 
     def read_append(self, table: Table, append_id: str) -> DataFrame:
         """The rows that one append added to a log."""

@@ -57,7 +57,7 @@ def combine_signals(warehouse: Warehouse, max_files: int | None = None) -> DataF
         for log in _LOGS:
             warehouse.rescan(log)
         with staged(rows.distinct(), warehouse.spark) as days:
-            combined = timelines.engagement_beside_interest(*(warehouse.read_matching(log, days) for log in _LOGS))
+            combined = timelines.engagement_beside_interest(*(warehouse.read_covering(log, days) for log in _LOGS))
             # A correction can take away a day's only score. The day then stays as an empty row, hidden by the view.
             warehouse.merge(PAIRING_DAY_SIGNALS, join_on(days, combined, PAIRING_DAY, "left"), days)
 

@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duetlens.operators.spread import spread_if_small
+from duetlens.operators.sizing import spread_if_small
 from duetlens.sources.inputs import Inputs
 from duetlens.sources.scratch import scratch_folder
 from duetlens.sources.warehouse import Warehouse

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from duetlens.operators.spread import SMALL_INPUT_SETTING
+from duetlens.operators.sizing import SMALL_INPUT_SETTING
 from duetlens.sources.warehouse import Warehouse
 from duetlens.tables import Table
 

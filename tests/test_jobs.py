@@ -7,14 +7,15 @@ from collections import Counter
 import pytest
 from pyspark.errors import AnalysisException
 
-from duetlens import tables
-from duetlens.jobs import audit, build, compaction, daily, refresh
+from duetlens import plain_sql, tables
+from duetlens.jobs import audit, build, compaction, daily, dashboard, refresh
 from duetlens.plans.models import gold, silver
 from duetlens.plans.quality import checks
 from duetlens.sources.inputs import Inputs
 from duetlens.sources.warehouse import Warehouse
 from duetlens.tables import BRONZE_ENGAGEMENT, FACT_CONTENT_ENGAGEMENT, STORED_SILVER_ENGAGEMENT
 from tests import odd_tables
+from tests.comparison import assert_same_table, run_sql
 from tests.support import (
     bag,
     data_files,
@@ -143,3 +144,18 @@ def test_every_check_gets_a_verdict(spark, inputs):
         report = audit.run_suite(suite)
         assert not report.passed and len(report.failures) == 5
         assert {check for check, failures in report.failures.items() if failures} == failing
+
+
+def test_the_dashboard_pages_equal_their_reports(spark, odd_dir, tmp_path):
+    inputs = Inputs(spark, odd_dir)
+    warehouse = Warehouse(spark, tmp_path, history=inputs)
+    build.rebuild_gold(warehouse)
+    assert dashboard.publish(warehouse, inputs)["page_recommendation"] > 0
+    for page, report in {
+        "page_overview": "overview_rollup",
+        "page_lead_lag": "lead_lag_by_label",
+        "page_comparison": "label_comparison",
+        "page_global_reach": "country_reach",
+        "page_mascot": "mascot_comparison",
+    }.items():
+        assert_same_table(spark.table(warehouse.qualify(page)).toArrow(), run_sql(plain_sql.statement(report), odd_dir))

@@ -20,7 +20,7 @@ from duetlens.plans.learning import (
     rate_intervals,
     recommendation,
 )
-from duetlens.plans.models import gains, interest
+from duetlens.plans.models import gains, gold, interest
 from duetlens.plans.reports import estimates, lead_lag
 from duetlens.registry import QUERIES
 from duetlens.sources.inputs import Inputs
@@ -136,7 +136,7 @@ class TestForecast:
         assert np.linalg.norm(predicted - actual) <= 0.9 * np.linalg.norm(naive - actual)
 
     def test_it_knows_nothing_of_the_day_that_it_predicts(self, spark, odd_dir):
-        honest = gains.daily_gains(Inputs(spark, odd_dir).engagement)
+        honest = QUERIES["daily_gains"](spark, odd_dir)
         factor = F.when(F.col("snapshot_date") >= "2025-12-31", 1000).otherwise(1)
         tampered = honest.withColumns({gain: F.col(gain) * factor for gain in ("view_gain", "comment_gain")})
         first, second = (
@@ -310,9 +310,14 @@ class TestRecommendation:
         scores = [score(number, "searched", 60 if number > 49 else 40) for number in range(1, 57)]
         catalog = [entry(n, pairing) for n, pairing in enumerate(["rising", "fading", "searched", "silent", None])]
 
-        content = {tables.BRONZE_ENGAGEMENT: rows, tables.BRONZE_SEARCH_INTEREST: scores, tables.PAIRINGS: catalog}
-        frames = (frame(spark, *table) for table in content.items())
-        advice = recommendation.recommend(*frames).orderBy("label_rank").collect()
+        bronze = frame(spark, tables.BRONZE_ENGAGEMENT, rows)
+        proposals = recommendation.recommend(
+            gains.daily_gains(gold.daily_totals(bronze)),
+            interest.daily_scores(frame(spark, tables.BRONZE_SEARCH_INTEREST, scores)),
+            gains.launches(bronze),
+            frame(spark, tables.PAIRINGS, catalog),
+        )
+        advice = proposals.orderBy("label_rank").collect()
         verdicts = [(row.pairing_id, row.is_recommended) for row in advice]
         assert verdicts == [("rising", True), ("searched", True), ("fading", False)]
         assert {row.release_date.strftime("%a") for row in advice} == {"Sun"}

@@ -58,7 +58,7 @@ def test_gold_as_of_a_moment_marks_what_a_late_row_restated(bronze):
 
 
 def test_a_gain_is_spread_over_the_days_of_a_gap(bronze):
-    last = gains.daily_gains(bronze).where("pairing_id = 'pa' AND gap_days > 1")
+    last = gains.daily_gains(gold.daily_totals(bronze)).where("pairing_id = 'pa' AND gap_days > 1")
     assert bag(last, "gap_days", "view_gain") == Counter([(3, -350.0)])
 
 
@@ -127,7 +127,7 @@ def test_applying_the_changes_gives_a_full_rebuild(spark, old, late):
     stored = gold.content_engagement(frame(spark, BRONZE_ENGAGEMENT, old))
 
     table = {row[:4]: row for row in bag(stored)}
-    for *values, outcome in bag(gold.changes(stored, gold.daily_totals(silver.ENGAGEMENT.latest(restated)))):
+    for *values, outcome in bag(gold.changes(stored, gold.daily_totals(restated))):
         key, row = tuple(values[:4]), tuple(values)
         before = table.pop(key, None)
         assert outcome == ("added" if before is None else "removed" if before == row else "replaced")

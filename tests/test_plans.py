@@ -7,7 +7,7 @@ import re
 import pytest
 
 from duetlens.jobs import build
-from duetlens.operators import spread
+from duetlens.operators import sizing
 from duetlens.operators.joins import lookup
 from duetlens.plans.models import gold, silver
 from duetlens.registry import QUERIES
@@ -31,8 +31,8 @@ def test_gold_shrinks_its_rows_before_every_shuffle(spark, odd_dir, as_if_large)
 
 def test_only_an_input_of_checked_size_is_spread_early(spark, odd_dir):
     small, large = Inputs(spark, odd_dir).engagement, spark.range(10**7)
-    assert spread.spread_if_small(small, "pairing_id") is not small
-    assert spread.spread_if_small(large, "id") is large
+    assert sizing.spread_if_small(small, "pairing_id") is not small
+    assert sizing.spread_if_small(large, "id") is large
 
 
 def test_key_filters_on_the_silver_view_reach_the_files(spark, warehouse):
