@@ -1,7 +1,7 @@
 """The command line: one subcommand per job, for a scheduler or an operator to call.
 
-A command exits with 0 if it did its work, even if it turned some input away. Only ``test`` exits with 1 for
-what it finds in the data.
+A command exits with 0 if it did its work, even if it turned some input away. It exits with 1 if ``test`` finds
+a failure, or if an ingest that was given ``--strict`` rejected anything.
 """
 
 from __future__ import annotations
@@ -55,6 +55,8 @@ class Invocation:
 
     @cached_property
     def inputs(self) -> Inputs:
+        if self.args.data is None:
+            raise SystemExit("duetlens: this command needs --data")
         return Inputs(self.spark, self.args.data)
 
     @cached_property
@@ -70,19 +72,19 @@ def _daily(call: Invocation) -> None:
     _print_verdicts(report.tests)
 
 
-def _ingest_engagement(call: Invocation) -> None:
+def _ingest_engagement(call: Invocation) -> int:
     """Append landed statistics responses to bronze."""
-    inputs = call.inputs
-    _print_ingest(ingest.ingest_engagement(call.warehouse, inputs.responses, inputs.pairings, call.args.date))
+    landed = (call.inputs.responses, call.inputs.pairings)
+    return _conclude(call, ingest.ingest_engagement(call.warehouse, *landed, call.args.date))
 
 
-def _ingest_interest(call: Invocation) -> None:
+def _ingest_interest(call: Invocation) -> int:
     """Append landed search answers to bronze."""
     landed = (call.inputs.attempts, call.inputs.points, call.inputs.pairings)
-    _print_ingest(ingest.ingest_search_interest(call.warehouse, *landed, call.args.date, call.args.attempts))
+    return _conclude(call, ingest.ingest_search_interest(call.warehouse, *landed, call.args.date, call.args.attempts))
 
 
-def _load_records(call: Invocation) -> None:
+def _load_records(call: Invocation) -> int:
     """Append the writers' JSON lines to bronze, and refresh gold for the days they touch."""
     lines = read_record_files(call.spark, call.args.files) if call.args.files else call.inputs.records
     with staged(records.decode(lines)) as decoded:
@@ -90,12 +92,13 @@ def _load_records(call: Invocation) -> None:
     refresh.refresh_gold(call.warehouse, report.appended)
     if call.args.stored_silver:
         refresh.upsert_silver(call.warehouse, report.appended)
-    _print_ingest(report)
+    return _conclude(call, report)
 
 
 def _load_catalog(call: Invocation) -> None:
-    """Store the landed catalog files as typed tables and apply them to the pairings."""
-    files = call.inputs.catalog_documents
+    """Store catalog files as typed tables and apply them to the pairings."""
+    yaml_file = call.args.yaml and read_yaml_catalog(call.spark, call.args.yaml, call.args.video_field)
+    files = yaml_file or call.inputs.catalog_documents
     _print_rows_written(catalog.load_catalog(call.warehouse, files).rows_written)
     _print_rows_written(catalog.merge_catalog(call.warehouse, call.inputs.pairings, files).rows_written)
 
@@ -148,7 +151,7 @@ def _spot_check(call: Invocation) -> None:
 def _stream(call: Invocation) -> None:
     """Run a stream over what has landed since its last run."""
     stream, folders = _STREAMS[call.args.name]
-    stream(call.warehouse, max_files=call.args.max_files, **dict.fromkeys(folders, call.inputs))
+    stream(call.warehouse, max_files=call.args.max_files, **{name: call.inputs for name in folders})
 
 
 def _query(call: Invocation) -> None:
@@ -171,8 +174,11 @@ def _print_rows_written(rows_written: dict[str, int]) -> None:
         print(f"{table}: {rows} rows written")
 
 
-def _print_ingest(report: ingest.IngestReport) -> None:
+def _conclude(call: Invocation, report: ingest.IngestReport) -> int:
     print(f"{report.rows_appended} rows appended, {report.rejection_count} rejections")
+    if report.rejection_count:
+        report.rejections.show(truncate=False)
+    return 1 if call.args.strict and report.rejection_count else 0
 
 
 def _print_verdicts(report: audit.AuditReport) -> None:
@@ -198,21 +204,32 @@ def _parser() -> argparse.ArgumentParser:
 
     only_date = {"type": as_date, "help": "only this snapshot date (YYYY-MM-DD); by default all that landed"}
     command("daily", _daily)("--date", **only_date)
-    command("ingest-engagement", _ingest_engagement)("--date", **only_date)
+
+    strict = {"action": "store_true", "help": "exit with 1 if anything is rejected; the rest is still appended"}
+    option = command("ingest-engagement", _ingest_engagement)
+    option("--date", **only_date)
+    option("--strict", **strict)
 
     option = command("ingest-interest", _ingest_interest)
     option("--date", **only_date)
+    option("--strict", **strict)
     option("--attempts", type=int, default=DAILY_ATTEMPT_LIMIT, help="attempts allowed per keyword")
 
-    option = command("load-records", _load_records)
-    option("--files", help="read JSON-lines files from FILES/<writer>/ instead of the landed table")
+    option = command("load-records", _load_records, data=False)
+    option("--data", help="the input folder with the landed lines")
+    option("--files", help="read JSON-lines files from FILES/<writer>/ instead")
+    option("--strict", **strict)
     option("--stored-silver", action="store_true", help="also merge the rows into stored silver")
 
+    video_field = {"default": "video_ids", "help": "the key under which the YAML file lists a pairing's videos"}
     option = command("import-catalog", _import_catalog, warehouse=False)
     option("file", help="the YAML file")
-    option("--video-field", default="video_ids", help="the key under which it lists a pairing's videos")
+    option("--video-field", **video_field)
+
+    option = command("load-catalog", _load_catalog)
+    option("--yaml", help="read this YAML file instead of the landed files")
+    option("--video-field", **video_field)
 
-    command("load-catalog", _load_catalog)
     command("build", _build)
     command("dashboard", _dashboard)
     command("test", _test)
@@ -220,8 +237,9 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, data=False)("--output", required=True, help="the new folder")
     command("spot-check", _spot_check, data=False)
 
-    option = command("stream", _stream)
+    option = command("stream", _stream, data=False)
     option("name", choices=_STREAMS)
+    option("--data", help="the input folder, for the streams of landed answers")
     option("--max-files", type=int, help="files per batch; by default all that are new")
 
     option = command("query", _query, warehouse=False)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from duetlens.operators.sizing import group_into_files
 from duetlens.plans.models import silver
 from duetlens.sources.inputs import Inputs
 from duetlens.tables import BRONZE_ENGAGEMENT
@@ -16,6 +17,6 @@ def compact_bronze(bronze: DataFrame, target_dir: str) -> DataFrame:
     a warehouse's history, and gives the same silver and gold as the original.
     """
     target = Inputs(bronze.sparkSession, target_dir)
-    kept = silver.ENGAGEMENT.latest(bronze).hint("rebalance", "snapshot_date")
+    kept = group_into_files(silver.ENGAGEMENT.latest(bronze), "snapshot_date")
     kept.write.partitionBy("snapshot_date").parquet(target.location(BRONZE_ENGAGEMENT).path)
     return silver.compaction_report(bronze, target.engagement)

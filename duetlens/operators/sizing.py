@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,20 @@ def spread_if_small(rows: DataFrame, *keys: Column | str) -> DataFrame:
     precedes the first shuffle. It would also fit in one task whole, so a hot key cannot hurt. Anything
     larger, or of unknown size, is returned as it is, to be reduced where it lies before it is shuffled.
     """
-    if not _looks_small(rows):
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(shuffle_partitions(rows), cores, _MAX_TASKS), *keys)
+    return _deal_out(rows, keys) if _looks_small(rows) else rows
+
+
+def gather_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle once by ``keys``, for several steps that all work within a key. A key's rows must be bounded.
+
+    Adaptive execution would merge a small shuffle into a task or two, however much work each row means.
+    """
+    return _deal_out(rows, keys) if _looks_small(rows) else rows.repartition(*keys)
+
+
+def group_into_files(rows: DataFrame, partition: str) -> DataFrame:
+    """Arrange the rows for a partitioned write: a small partition becomes one file, and a large one many."""
+    return _deal_out(rows, [partition]) if _looks_small(rows) else rows.hint("rebalance", partition)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -55,6 +67,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _deal_out(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(shuffle_partitions(rows), cores, _MAX_TASKS), *keys)
+
+
 def _looks_small(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _small_bytes(rows)
 

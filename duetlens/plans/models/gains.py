@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duetlens.functions.predicates import present
 from duetlens.operators.latest import latest_per_key
 from duetlens.operators.series import change, in_date_order
-from duetlens.operators.sizing import spread_if_small
+from duetlens.operators.sizing import gather_by, spread_if_small
 from duetlens.plans.models import gold, silver
 
 # A video seen within this many days of the start of tracking may be old; one that appears later is new.
@@ -29,8 +29,7 @@ def pairing_days(totals: DataFrame) -> DataFrame:
     and aggregates along a pairing add no shuffle.
     """
     return (
-        totals.where(present("snapshot_date", "pairing_id"))
-        .repartition("pairing_id")
+        gather_by(totals.where(present("snapshot_date", "pairing_id")), "pairing_id")
         .groupBy("pairing_id", "snapshot_date")
         .agg(
             F.max("label_id").alias("label_id"),

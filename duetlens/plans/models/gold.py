@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duetlens.functions.predicates import change_outcome
 from duetlens.operators.joins import join_on
 from duetlens.operators.series import change
+from duetlens.operators.sizing import gather_by, spread_if_small
 from duetlens.plans.models import silver
 
 KEY = ("snapshot_date", "pairing_id", "label_id", "genre")
@@ -28,8 +29,7 @@ def with_deltas(totals: DataFrame) -> DataFrame:
 
     A video that appears or vanishes moves a delta by its whole count, and nothing is clamped.
     """
-    in_order = Window.partitionBy("pairing_id").orderBy("snapshot_date", "label_id", "genre")
-    return totals.withColumns({delta: change(total, in_order) for delta, total in DELTAS.items()})
+    return spread_if_small(totals, "pairing_id").withColumns(_deltas("pairing_id"))
 
 
 def content_engagement(bronze: DataFrame) -> DataFrame:
@@ -44,21 +44,19 @@ def content_engagement(bronze: DataFrame) -> DataFrame:
 def changes(stored: DataFrame, fresh_totals: DataFrame) -> DataFrame:
     """The rows of ``stored`` gold that change when ``fresh_totals`` restate whole days of some pairings.
 
-    Besides those days, this finds the following rows whose deltas move. ``outcome`` is 'added', 'replaced'
-    or 'removed'; a removed row shows its old values and the others their new ones.
+    ``stored`` must hold all rows of those pairings. Besides the restated days, this finds the following rows
+    whose deltas move. ``outcome`` is 'added', 'replaced' or 'removed'; a removed row shows its old values.
     """
-    before = join_on(stored, fresh_totals.select("pairing_id").distinct(), ["pairing_id"], "left_semi")
     measures = F.struct(*TOTALS, *DELTAS)
-    old = before.select(*KEY, *TOTALS, measures.alias("old"), F.lit(False).alias("is_fresh"))
+    old = stored.select(*KEY, *TOTALS, measures.alias("old"), F.lit(False).alias("is_fresh"))
     stacked = old.unionByName(fresh_totals.withColumn("is_fresh", F.lit(True)), allowMissingColumns=True)
 
     # Every step from here on works within a pairing, so they share one shuffle.
     day_restated = F.max("is_fresh").over(Window.partitionBy("pairing_id", "snapshot_date"))
-    in_order = Window.partitionBy("pairing_id", "survives").orderBy("snapshot_date", "label_id", "genre")
     return (
-        stacked.repartition("pairing_id")
+        gather_by(stacked, "pairing_id")
         .withColumn("survives", F.col("is_fresh") | ~day_restated)
-        .withColumns({delta: change(total, in_order) for delta, total in DELTAS.items()})
+        .withColumns(_deltas("pairing_id", "survives"))
         .groupBy(*KEY)
         .agg(F.max("old").alias("old"), F.max(F.when(F.col("survives"), measures)).alias("new"))
         .withColumns({"outcome": change_outcome(F.col("old"), F.col("new")), "shown": F.coalesce("new", "old")})
@@ -79,6 +77,11 @@ def as_of(bronze: DataFrame, instant: datetime | None = None, hours_back: int =
     return join_on(then, now, KEY, "left").select(*then.columns, restated.alias("restated"))
 
 
+def _deltas(*series: str) -> dict[str, Column]:
+    in_order = Window.partitionBy(*series).orderBy("snapshot_date", "label_id", "genre")
+    return {delta: change(total, in_order) for delta, total in DELTAS.items()}
+
+
 def _before_latest_ingest(bronze: DataFrame, hours: int) -> Column:
     latest = F.unix_micros(F.max("ingested_at"))
     return bronze.select(F.timestamp_micros(latest - hours * 3_600_000_000)).scalar()

@@ -9,6 +9,7 @@ from duetlens.functions.predicates import present
 from duetlens.functions.statistics import or_zero, ratio_if_positive, sum_if
 from duetlens.operators.joins import join_on
 from duetlens.operators.series import calendar_days, in_date_order
+from duetlens.operators.sizing import gather_by
 
 _VIDEO = ("video_id", "pairing_id")
 
@@ -28,7 +29,7 @@ def delta_breakdown(view_snapshots: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("videos"), F.sum("view_count").alias("views"), F.sum("former").alias("former"))
     )
     days = (
-        by_last_seen.repartition("pairing_id")
+        gather_by(by_last_seen, "pairing_id")
         .groupBy("pairing_id", "snapshot_date")
         .agg(
             F.sum("videos").alias("videos"),

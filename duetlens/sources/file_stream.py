@@ -11,11 +11,15 @@ from duetlens.sources.folders import Folder
 def stream_folder(folder: Folder, schema: StructType | str, max_files: int | None = None) -> DataFrame:
     """The folder's files, which must appear whole and never change, at most ``max_files`` to a batch.
 
-    The folder is created if need be, so that a feed that has never delivered holds up no other.
+    A missing folder is created, so that a feed that has never delivered holds up no other. A single file in
+    its place is a stream of one delivery.
     """
-    folder.create()
     # By default Spark would ignore a file that was written a week before the newest and moved in late.
     reader = folder.spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if folder.is_file():
+        # Spark streams folders and patterns only, so the file is named by a pattern that matches nothing else.
+        return reader.parquet(f"{folder.path.removesuffix(folder.name)}{{{folder.name}}}")
+    folder.create()
     return reader.parquet(folder.path)

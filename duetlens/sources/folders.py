@@ -30,13 +30,17 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._file_system.getFileStatus(self._handle).isFile()
+
     def glob(self, pattern: str) -> list[Folder]:
         """What matches the pattern inside this folder, by path; nothing if the folder does not exist."""
         matches = self._file_system.globStatus((self / pattern)._handle) or []
         return [Folder(self.spark, path) for path in sorted(match.getPath().toString() for match in matches)]
 
     def create(self) -> None:
-        if not self._file_system.mkdirs(self._handle):
+        """Make the folder and its parents, unless it exists."""
+        if not self.exists() and not self._file_system.mkdirs(self._handle):
             raise OSError(f"cannot create {self.path}")
 
     def move_to(self, target: Folder) -> None:

@@ -29,7 +29,7 @@ class Inputs:
         return self.spark.read.schema(table.schema).parquet(self.location(table).path).select(table.columns)
 
     def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
-        """A table that is a directory, as a stream of the files that land in it."""
+        """The table as a stream of the files that land in it."""
         return stream_folder(self.location(table), table.schema, max_files).select(table.columns)
 
     @property

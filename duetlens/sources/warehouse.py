@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duetlens.functions.predicates import one_of
 from duetlens.operators.joins import join_on
-from duetlens.operators.sizing import narrow_to
+from duetlens.operators.sizing import group_into_files, narrow_to
 from duetlens.sources.file_stream import stream_folder
 from duetlens.sources.folders import Folder, OwnFolder
 from duetlens.sources.inputs import Inputs
@@ -172,11 +172,13 @@ class Warehouse:
             definition += f" PARTITIONED BY ({', '.join(partitions)})"
 
         had_folder = folder.exists()
+        folder.create()
         if self._create_table(name, definition, folder) and had_folder and partitions:
             self.spark.catalog.recoverPartitions(name)
-        folder.create()
+        if not partitions:
+            return name
         # Only under a partition filter does the planner size a partitioned table by its files.
-        return f"{name} WHERE {APPEND_ID} IS NOT NULL" if table.append_only else name
+        return f"(SELECT * FROM {name} WHERE {partitions[-1]} IS NULL OR {partitions[-1]} IS NOT NULL)"
 
     def _register_history(self, table: Table) -> list[str]:
         if self._history is None or not table.append_only or not self._history.location(table).exists():
@@ -228,10 +230,10 @@ def _partition_columns(table: Table) -> list[str]:
 
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows in stored column order, spread so that a small partition is one file and a large one many."""
+    """The rows in stored column order, ready to be written."""
     partitions = _partition_columns(table)
     ordered = rows.select(*(name for name in table.columns if name not in partitions), *partitions)
-    return ordered.hint("rebalance", table.partition_by) if table.partition_by else ordered
+    return group_into_files(ordered, table.partition_by) if table.partition_by else ordered
 
 
 def _quoted(text: str) -> str:

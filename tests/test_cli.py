@@ -50,6 +50,15 @@ def test_a_warehouse_from_start_to_finish(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "requests")).first().id_list == "v"
 
 
+def test_only_a_strict_ingest_fails_for_a_failed_run(spark, tmp_path, capsys):
+    landed = {tables.PAIRINGS: [], tables.STATISTICS_RESPONSES: [response("r", 1, "p", {}, status=403)]}
+    arguments = ["--data", odd_tables.write(tmp_path / "data", landed), "--warehouse", str(tmp_path / "warehouse")]
+    assert main(["stream", "ingest-engagement", *arguments]) == 0
+    assert main(["ingest-engagement", *arguments]) == 0
+    assert main(["ingest-engagement", "--strict", *arguments]) == 1
+    assert "failed_request" in capsys.readouterr().out
+
+
 def test_the_queries_are_listed(capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)

@@ -14,6 +14,7 @@ from duetlens.sources.inputs import Inputs
 from duetlens.sources.warehouse import Warehouse
 from duetlens.streaming import facts, ingest, monitors
 from duetlens.tables import BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST
+from tests import odd_tables
 from tests.support import (
     arrow_table,
     bag,
@@ -96,6 +97,13 @@ def test_a_late_row_corrects_gold_and_the_next_delta(warehouse, landing, land):
     assert stored() == Counter([("la", None), ("lb", 50), ("la", 50)])
 
 
+def test_a_stream_covers_a_single_file_history_and_the_appends_after_it(spark, warehouse, tmp_path):
+    odd_tables.write(tmp_path / "landing", {BRONZE_ENGAGEMENT: [snapshot(1, "p", "v", 1)]})
+    assert bag(monitors.count_ingest_volume(warehouse), "row_count", "null_key_rows") == Counter([(1, 0)])
+    warehouse.append(BRONZE_ENGAGEMENT, frame(spark, BRONZE_ENGAGEMENT, [snapshot(1, "q", "v", 1)]))
+    assert bag(monitors.count_ingest_volume(warehouse), "row_count", "null_key_rows") == Counter([(2, 0)])
+
+
 def test_a_rerun_cannot_set_current_counters_back_nor_a_restart_count_twice(warehouse, landing, land):
     land(BRONZE_ENGAGEMENT, snapshot(5, "p", "v", 50), snapshot(5, "p", "untouched", 7))
     facts.track_current_counters(warehouse)
