@@ -143,6 +143,12 @@ def _compact(call: Invocation) -> None:
     report.groupBy().sum().show()
 
 
+def _superseded(call: Invocation) -> None:
+    """List the folders of old table versions, which may be removed once no running query reads them."""
+    for path in call.warehouse.superseded_folders():
+        print(path)
+
+
 def _spot_check(call: Invocation) -> None:
     """Show the most recently ingested search-interest rows."""
     audit.spot_check_interest(call.warehouse.read(tables.BRONZE_SEARCH_INTEREST)).show(truncate=False)
@@ -235,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     command("test", _test)
     command("backfill", _backfill)("--date", type=as_date, required=True, help="the date (YYYY-MM-DD)")
     command("compact", _compact, data=False)("--output", required=True, help="the new folder")
+    command("superseded", _superseded, data=False)
     command("spot-check", _spot_check, data=False)
 
     option = command("stream", _stream, data=False)

@@ -20,10 +20,10 @@ def refresh_gold(warehouse: Warehouse, appended: DataFrame) -> DataFrame:
     """Make stored gold equal to a full rebuild after ``appended`` was added to bronze. Safe to repeat.
 
     Only the appended rows' dates are read from bronze. The neighbouring days, which the deltas need, come
-    from gold itself, and dates without a change keep their files. Gold that was never built, or whose last
-    rebuild was cut short, is built in full. Returns the rows that changed, with their ``outcome``.
+    from gold itself, and dates without a change keep their files. Gold that was never built is built in
+    full. Returns the rows that changed, with their ``outcome``.
     """
-    warehouse.recover(FACT_CONTENT_ENGAGEMENT)
+    warehouse.rescan(FACT_CONTENT_ENGAGEMENT)
     if not warehouse.is_built(FACT_CONTENT_ENGAGEMENT):
         build.rebuild_gold(warehouse)
         return warehouse.read(FACT_CONTENT_ENGAGEMENT).withColumn("outcome", F.lit("added"))
@@ -41,7 +41,7 @@ def upsert_silver(warehouse: Warehouse, new_bronze: DataFrame) -> DataFrame:
 
     An older row never overwrites a newer one, and dates without a change keep their files.
     """
-    warehouse.recover(STORED_SILVER_ENGAGEMENT)
+    warehouse.rescan(STORED_SILVER_ENGAGEMENT)
     if not warehouse.is_built(STORED_SILVER_ENGAGEMENT):
         warehouse.replace(STORED_SILVER_ENGAGEMENT, silver.ENGAGEMENT.rows(warehouse.read(BRONZE_ENGAGEMENT)))
     stored = warehouse.read_partitions_of(STORED_SILVER_ENGAGEMENT, new_bronze)

@@ -21,7 +21,7 @@ class Folder:
 
     @property
     def name(self) -> str:
-        return self._handle.getName()
+        return self.path.rstrip("/").rpartition("/")[2]
 
     def qualified(self) -> Folder:
         """The same folder under its absolute path, scheme included."""
@@ -65,10 +65,7 @@ class OwnFolder(Folder):
         folder.create()
         return folder
 
-    def remove(self, first: str | None = None) -> None:
-        """Remove the folder and its content, starting with the entry ``first`` if the order matters."""
-        if first is not None:
-            self._file_system.delete((self / first)._handle, True)
+    def remove(self) -> None:
         self._file_system.delete(self._handle, True)
 
     def remove_at_exit(self) -> None:

@@ -1,0 +1,67 @@
+"""A table's entry in the session's catalog. Entries are external, so no change to one touches any file."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from duetlens.sources.folders import Folder
+
+_FOLDER_PROPERTY = "duetlens.folder"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class NamedTable:
+    spark: SparkSession
+    name: str
+
+    def create(self, definition: str, folder: Folder) -> bool:
+        """Return whether the entry had to be created. Someone else's table of that name is never adopted."""
+        if self.spark.catalog.tableExists(self.name):
+            if self.get_property(_FOLDER_PROPERTY) != folder.path:
+                raise ValueError(f"{self.name} already exists and is not the table in {folder.path}")
+            return False
+        path = sql_string(folder.path)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} {definition} "
+            f"LOCATION {path} TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {path})"
+        )
+        return True
+
+    def get_property(self, key: str) -> str | None:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
+
+    def set_property(self, key: str, value: str) -> None:
+        self._alter(f"SET TBLPROPERTIES ({sql_string(key)} = {sql_string(value)})")
+
+    def point_at(self, folder: Folder) -> None:
+        self._alter(f"SET LOCATION {sql_string(folder.path)}")
+
+    def point_partitions_at(self, folders: Mapping[str, Folder], unchanged: Collection[str]) -> None:
+        """Leave the table with these partitions and the ``unchanged`` ones, all by :func:`partition_name`."""
+        listed = (row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
+        if outdated := [name for name in listed if name not in unchanged]:
+            self._alter("DROP " + ", ".join(map(_partition_clause, outdated)))
+        if folders:
+            added = (f"{_partition_clause(name)} LOCATION {sql_string(at.path)}" for name, at in folders.items())
+            self._alter("ADD " + " ".join(added))
+
+    def _alter(self, action: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {action}")
+
+
+def partition_name(column: str, value: object) -> str:
+    """The name that Spark gives the folder of a date or integer partition."""
+    return f"{column}={_NULL_PARTITION if value is None else value}"
+
+
+def sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition_clause(name: str) -> str:
+    column, _, value = name.partition("=")
+    return f"PARTITION ({column} = {'null' if value == _NULL_PARTITION else sql_string(value)})"

@@ -21,7 +21,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back, for a result that several branches of a plan use."""
     spark = rows.sparkSession
-    return write_and_read(rows, scratch_folder(spark, "rows") / "data")
+    return _write_and_read(rows, scratch_folder(spark, "rows") / "data")
 
 
 @contextmanager
@@ -29,13 +29,12 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
     """Like :func:`materialize`, but only for the ``with`` block, and optionally read by another session."""
     folder = OwnFolder.create_in(_shared_root(spark or rows.sparkSession), "stage")
     try:
-        yield write_and_read(rows, folder / "data")
+        yield _write_and_read(rows, folder / "data")
     finally:
         folder.remove()
 
 
-def write_and_read(rows: DataFrame, target: Folder) -> DataFrame:
-    """Write the rows to a folder that does not exist yet and return a scan of it."""
+def _write_and_read(rows: DataFrame, target: Folder) -> DataFrame:
     rows.write.parquet(target.path)
     return target.spark.read.schema(rows.schema).parquet(target.path)
 

@@ -1,0 +1,61 @@
+"""The folders of a derived table.
+
+A table's files are never overwritten. Each write goes to a new numbered folder, which counts once it is marked
+complete: a ``full`` one takes the place of all before it, and a ``patch`` only of the partitions that it has.
+A write that is cut short therefore changes nothing, and running queries keep their files.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from duetlens.sources.folders import Folder
+
+FULL, PATCH = "full", "patch"
+_COMPLETE = "_complete"
+
+
+@dataclass(frozen=True)
+class Versions:
+    folder: Folder
+
+    @contextmanager
+    def writing(self, kind: str) -> Iterator[Folder]:
+        """The next version's folder, which is marked complete if the ``with`` block ends without an error."""
+        taken = (int(version.name.partition("-")[0]) for version in self._all())
+        version = self.folder / f"{max(taken, default=0) + 1:08}-{kind}"
+        yield version
+        (version / _COMPLETE).create()
+
+    def live(self) -> list[Folder]:
+        """The latest complete full version and the complete patches since, oldest first."""
+        live = []
+        for version in reversed(self._all()):
+            if (version / _COMPLETE).exists():
+                live.insert(0, version)
+                if version.name.endswith(FULL):
+                    break
+        return live
+
+    def superseded(self) -> list[Folder]:
+        """The folders that the table no longer reads. A version that may still be in the making is left out."""
+        live, superseded = self.live(), []
+        current = set(partitions_of(live).values())
+        for version in (version for version in self._all() if live and version.name < live[-1].name):
+            partitions = partitions_of([version]).values()
+            # The live full version stays even when emptied, since it is what hides everything before it.
+            if version == live[0] or current.intersection(partitions):
+                superseded += [partition for partition in partitions if partition not in current]
+            else:
+                superseded.append(version)
+        return superseded
+
+    def _all(self) -> list[Folder]:
+        return self.folder.glob(f"[0-9]*-{{{FULL},{PATCH}}}")
+
+
+def partitions_of(versions: Iterable[Folder]) -> dict[str, Folder]:
+    """The last folder that the versions have for each partition, by its name ``column=value``."""
+    return {partition.name: partition for version in versions for partition in version.glob("*=*")}

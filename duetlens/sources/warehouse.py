@@ -5,39 +5,41 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duetlens.functions.predicates import one_of
 from duetlens.operators.joins import join_on
 from duetlens.operators.sizing import group_into_files, narrow_to
 from duetlens.sources.file_stream import stream_folder
-from duetlens.sources.folders import Folder, OwnFolder
+from duetlens.sources.folders import Folder
 from duetlens.sources.inputs import Inputs
-from duetlens.sources.scratch import scratch_folder, write_and_read
+from duetlens.sources.named_table import NamedTable, partition_name, sql_string
+from duetlens.sources.scratch import scratch_folder
+from duetlens.sources.versions import FULL, PATCH, Versions, partitions_of
 from duetlens.tables import Table
 
 log = logging.getLogger(__name__)
 
 APPEND_ID = "append_id"
 
-# Set on each table so that no session default can change them. A log's new partitions are staged apart and
-# renamed into place, and an empty append leaves no file. A derived table is replaced whole and marked.
+# In dynamic mode an append is staged apart from other writers' and renamed into place. Its partitions are
+# always new, so nothing is in fact overwritten. Without a success marker, an empty append leaves no file.
 _LOG_OPTIONS = "partitionOverwriteMode = 'dynamic', mapreduce.fileoutputcommitter.marksuccessfuljobs = 'false'"
-_DERIVED_OPTIONS = "partitionOverwriteMode = 'static', mapreduce.fileoutputcommitter.marksuccessfuljobs = 'true'"
 
-_FOLDER_PROPERTY = "duetlens.folder"
+_VERSION_PROPERTY = "duetlens.version"
 
 
 class Warehouse:
     """A database in the session's catalog whose tables are folders under ``location``.
 
+    Stored files are never changed or removed: logs grow by appends, and derived tables by new versions.
+    Several writers may append to a log at once, but a derived table must have one writer at a time.
+
     ``history`` attaches the bronze tables of an input folder, read-only and without copying them: a log
     then reads as that history followed by the warehouse's own appends.
-
-    Several writers may append to a log at once, as each append has partitions of its own. Plain Parquet has
-    no transactions, so a derived table must have one writer at a time.
     """
 
     def __init__(
@@ -47,38 +49,65 @@ class Warehouse:
         self.root = Folder(spark, str(location)).qualified()
         self.database = database or f"duetlens_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}"
         self._history = history
-        self._sources: dict[str, list[str]] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root.path)}")
+        self._registered: set[str] = set()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_string(self.root.path)}")
 
     @classmethod
     def temporary(cls, spark: SparkSession, history: Inputs | None = None) -> Warehouse:
         """An empty warehouse in the shared scratch folder, which lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse").path, history=history)
 
+    # Names
+
     def qualify(self, name: str) -> str:
         """The name under which SQL finds one of the warehouse's tables or views."""
         return f"`{self.database}`.{name}"
 
     def ensure(self, table: Table) -> str:
         """Create the table if it is absent, keeping any rows in its folder, and return its full name."""
-        if table.name not in self._sources:
-            self._sources[table.name] = [self._register_own(table), *self._register_history(table)]
+        if table.name not in self._registered:
+            folder = self.root / table.name
+            had_folder = folder.exists()
+            folder.create()
+            is_new_entry = self._entry(table.name).create(_definition(table), folder)
+            self._registered.add(table.name)
+            if is_new_entry and had_folder:
+                self.rescan(table)
         return self.qualify(table.name)
 
+    def rescan(self, table: Table) -> None:
+        """Make the catalog show all that is stored, including what other sessions or a stopped run wrote."""
+        name = self.ensure(table)
+        if table.append_only:
+            self.spark.catalog.recoverPartitions(name)
+        else:
+            self._point_at_live_versions(table)
+        if history := self._history_name(table):
+            self.spark.catalog.refreshTable(history)
+
+    def publish_view(self, name: str, select: str) -> DataFrame:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {select}")
+        return self.spark.table(self.qualify(name))
+
+    # Reading
+
     def select_sql(self, table: Table) -> str:
         """A SELECT of all the table's rows, attached history included."""
-        self.ensure(table)
-        columns = ", ".join(table.columns)
-        return " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in self._sources[table.name])
+        select = f"SELECT {', '.join(table.columns)} FROM"
+        sql = f"{select} {self.ensure(table)}"
+        if table.partition_by:
+            # Only under a partition filter does the planner size a partitioned table by its files.
+            sql += f" WHERE {table.partition_by} IS NULL OR {table.partition_by} IS NOT NULL"
+        if history := self._history_name(table):
+            sql += f" UNION ALL {select} {history}"
+        return sql
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.sql(self.select_sql(table))
 
     def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in. No other partition is opened."""
-        # One value per partition is collected: as many as there are days, or hash buckets.
-        values = [row[0] for row in rows.select(table.partition_by).distinct().collect()]
-        return self.read(table).where(one_of(table.partition_by, values))
+        return self.read(table).where(one_of(table.partition_by, _partition_values(table, rows)))
 
     def read_covering(self, table: Table, keys: DataFrame) -> DataFrame:
         """The stored rows of the distinct ``keys`` if those are few, or else their whole partitions."""
@@ -92,21 +121,17 @@ class Warehouse:
         """A log as a stream of its files, those of an attached history included."""
         stored_schema = self.spark.table(self.ensure(table)).schema
         own = stream_folder(self.root / table.name, stored_schema, max_files).select(table.columns)
-        return own.union(self._history.stream(table, max_files)) if self._has_history(table) else own
-
-    def rescan(self, table: Table) -> None:
-        """Take in the files that other sessions and outside writers have added to a log."""
-        self.spark.catalog.recoverPartitions(self.ensure(table))
-        if self._has_history(table):
-            self.spark.catalog.refreshTable(self._history_name(table))
+        return own.union(self._history.stream(table, max_files)) if self._history_name(table) else own
 
     def is_built(self, table: Table) -> bool:
-        """Whether the latest :meth:`replace` of the table ran to its end."""
-        return (self.root / table.name / "_SUCCESS").exists()
+        """Whether a derived table was ever written to the end."""
+        return bool(self._versions(table).live())
 
-    def publish_view(self, name: str, select: str) -> DataFrame:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {select}")
-        return self.spark.table(self.qualify(name))
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table reads any more. Whoever runs the warehouse may remove them."""
+        return [folder.path for table in self.root.glob("*") for folder in Versions(table).superseded()]
+
+    # Writing
 
     def append(self, table: Table, rows: DataFrame, append_id: str | None = None) -> int:
         """Add the rows to a log and return their number. The rows of one date appear all at once.
@@ -116,125 +141,101 @@ class Warehouse:
         """
         if not table.append_only:
             raise ValueError(f"{table.name} is not a log")
-        stamped, partitions = rows.withColumn(APPEND_ID, F.lit(append_id or new_append_id())), _partition_columns(table)
+        name, partitions = self.ensure(table), _partition_columns(table)
+        stamped = rows.withColumn(APPEND_ID, F.lit(append_id or new_append_id()))
         if append_id and (self.root / table.name).glob("*/" * (len(partitions) - 1) + f"{APPEND_ID}={append_id}"):
             self.rescan(table)
-            done = self.spark.table(self.ensure(table)).where(F.col(APPEND_ID) == append_id)
-            stamped = join_on(stamped, done.select(partitions).distinct(), partitions, "left_anti")
-        return self._insert(table, stamped)
+            done = self.spark.table(name).where(F.col(APPEND_ID) == append_id).select(partitions).distinct()
+            stamped = join_on(stamped, done, partitions, "left_anti")
+        count = _write(table, stamped, lambda writer: writer.insertInto(name, overwrite=True))
+        # A stream's batch is written by a session of its own, which does not update this one's file listing.
+        self.spark.catalog.refreshTable(name)
+        return count
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Rebuild a derived table in full and return its number of rows."""
-        _require_derived(table)
-        self.recover(table)
-        return self._insert(table, rows)
+        """Rebuild a derived table in full and return its number of rows. Until then, it keeps its old ones."""
+        return self._add_version(table, rows, FULL)
 
     def merge(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that match ``keys``, rewriting only their partitions.
+        """Put ``rows`` in place of the stored rows that match ``keys``, all at once or not at all.
 
-        ``keys`` must hold the partition column and cover all of ``rows``, and no partition may end up
-        empty. Spark swaps a partition by deleting it and renaming its successor, so a stop in between
-        would lose it. The new partitions are therefore written down first, for :meth:`recover` to find.
+        ``keys`` must hold the partition column and cover all of ``rows``. Only their partitions are written.
         """
-        _require_derived(table)
-        self.recover(table)
-        kept = join_on(self.read_partitions_of(table, keys), keys, keys.columns, "left_anti")
-        pending = OwnFolder.create_in(self._pending(table), "merge")
-        partitions = write_and_read(kept.unionByName(rows.select(table.columns)), pending / "rows")
-        (pending / "ready").create()
-        self._swap_in(table, partitions)
-        pending.remove(first="ready")
-
-    def recover(self, table: Table) -> None:
-        """Finish a merge that an earlier run wrote down but did not apply. Call before reading to merge."""
-        for pending in self._pending(table).glob("*"):
-            if (pending / "ready").exists() and not (pending / "applied").exists():
-                log.warning("%s: finishing the interrupted merge in %s", table.name, pending.path)
-                self._swap_in(table, self.spark.read.schema(table.schema).parquet((pending / "rows").path))
-                (pending / "applied").create()
-
-    def _pending(self, table: Table) -> Folder:
-        return self.root / "pending" / table.name
-
-    def _history_name(self, table: Table) -> str:
-        return self.qualify(f"{table.name}_history")
-
-    def _has_history(self, table: Table) -> bool:
-        return self._history_name(table) in self._sources[table.name]
-
-    def _register_own(self, table: Table) -> str:
-        name, folder, partitions = self.qualify(table.name), self.root / table.name, _partition_columns(table)
+        if values := _partition_values(table, keys):
+            self.rescan(table)
+            kept = join_on(self.read(table).where(one_of(table.partition_by, values)), keys, keys.columns, "left_anti")
+            self._add_version(table, kept.unionByName(rows.select(table.columns)), PATCH, *values)
+
+    def _add_version(self, table: Table, rows: DataFrame, kind: str, *patched: object) -> int:
         if table.append_only:
-            definition = f"({table.schema}, {APPEND_ID} string) USING parquet OPTIONS ({_LOG_OPTIONS})"
+            raise ValueError(f"{table.name} is a log and is never rewritten")
+        self.ensure(table)
+        partitions = _partition_columns(table)
+        with self._versions(table).writing(kind) as version:
+            count = _write(table, rows, lambda writer: writer.partitionBy(partitions).parquet(version.path))
+            # A partition that has lost all its rows still needs a folder, to take the place of the old one.
+            for value in patched:
+                (version / partition_name(table.partition_by, value)).create()
+        self.rescan(table)
+        return count
+
+    def _point_at_live_versions(self, table: Table) -> None:
+        entry, live = self._entry(table.name), self._versions(table).live()
+        shown = entry.get_property(_VERSION_PROPERTY) or ""
+        if not (unseen := [version for version in live if version.name > shown]):
+            return
+        if table.partition_by:
+            moved = partitions_of(unseen)
+            entry.point_partitions_at(moved, unchanged=partitions_of(live[: -len(unseen)]).keys() - moved.keys())
         else:
-            definition = f"({table.schema}) USING parquet OPTIONS ({_DERIVED_OPTIONS})"
-        if partitions:
-            definition += f" PARTITIONED BY ({', '.join(partitions)})"
+            entry.point_at(unseen[-1])
+        entry.set_property(_VERSION_PROPERTY, unseen[-1].name)
+        self.spark.catalog.refreshTable(entry.name)
 
-        had_folder = folder.exists()
-        folder.create()
-        if self._create_table(name, definition, folder) and had_folder and partitions:
-            self.spark.catalog.recoverPartitions(name)
-        if not partitions:
-            return name
-        # Only under a partition filter does the planner size a partitioned table by its files.
-        return f"(SELECT * FROM {name} WHERE {partitions[-1]} IS NULL OR {partitions[-1]} IS NOT NULL)"
-
-    def _register_history(self, table: Table) -> list[str]:
-        if self._history is None or not table.append_only or not self._history.location(table).exists():
-            return []
-        name = self._history_name(table)
-        self._create_table(name, f"({table.schema}) USING parquet", self._history.location(table).qualified())
-        return [name]
-
-    def _create_table(self, name: str, definition: str, folder: Folder) -> bool:
-        """Return whether the table had to be created. Someone else's table of that name is never adopted."""
-        if self.spark.catalog.tableExists(name):
-            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-            if properties.get(_FOLDER_PROPERTY) != folder.path:
-                raise ValueError(f"{name} already exists and is not the table in {folder.path}")
-            return False
-        path = _quoted(folder.path)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} {definition} "
-            f"LOCATION {path} TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {path})"
-        )
-        return True
-
-    def _insert(self, table: Table, rows: DataFrame) -> int:
-        name, written = self.ensure(table), Observation()
-        counted = _laid_out(table, rows).observe(written, F.count("*").alias("rows"))
-        counted.write.insertInto(name, overwrite=True)
-        # A stream's batch is written by a session of its own, which does not update this one's file listing.
-        self.spark.catalog.refreshTable(name)
-        log.info("%s: wrote %d rows", table.name, written.get["rows"])
-        return written.get["rows"]
+    def _entry(self, name: str) -> NamedTable:
+        return NamedTable(self.spark, self.qualify(name))
+
+    def _versions(self, table: Table) -> Versions:
+        return Versions(self.root / table.name)
 
-    def _swap_in(self, table: Table, partitions: DataFrame) -> None:
-        name, writer = self.ensure(table), _laid_out(table, partitions).write.partitionBy(table.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet((self.root / table.name).path, mode="overwrite")
-        self.spark.catalog.recoverPartitions(name)
+    def _history_name(self, table: Table) -> str | None:
+        """The name of a log's attached history, if it has one."""
+        name = f"{table.name}_history"
+        if name not in self._registered:
+            if self._history is None or not table.append_only or not self._history.location(table).exists():
+                return None
+            self._entry(name).create(f"({table.schema}) USING parquet", self._history.location(table).qualified())
+            self._registered.add(name)
+        return self.qualify(name)
 
 
 def new_append_id() -> str:
     return f"run-{uuid.uuid4().hex}"
 
 
-def _require_derived(table: Table) -> None:
-    if table.append_only:
-        raise ValueError(f"{table.name} is a log and is never rewritten")
-
-
 def _partition_columns(table: Table) -> list[str]:
     return [name for name in (table.partition_by, APPEND_ID if table.append_only else None) if name]
 
 
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows in stored column order, ready to be written."""
-    partitions = _partition_columns(table)
-    ordered = rows.select(*(name for name in table.columns if name not in partitions), *partitions)
-    return group_into_files(ordered, table.partition_by) if table.partition_by else ordered
+def _partition_values(table: Table, rows: DataFrame) -> list:
+    """One value per partition that the rows fall in: at most as many as there are days, or hash buckets."""
+    return [row[0] for row in rows.select(table.partition_by).distinct().collect()]
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _definition(table: Table) -> str:
+    layout = f"PARTITIONED BY ({', '.join(_partition_columns(table))})" if _partition_columns(table) else ""
+    if table.append_only:
+        return f"({table.schema}, {APPEND_ID} string) USING parquet OPTIONS ({_LOG_OPTIONS}) {layout}"
+    return f"({table.schema}) USING parquet {layout}"
+
+
+def _write(table: Table, rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
+    """Save the rows in the table's column order and types, counting them on the way."""
+    partitions, written = _partition_columns(table), Observation()
+    data = (F.col(name).cast(kind) for name, kind in table.types.items() if name not in partitions)
+    ordered = rows.select(*data, *partitions)
+    if table.partition_by:
+        ordered = group_into_files(ordered, table.partition_by)
+    save(ordered.observe(written, F.count("*").alias("rows")).write)
+    log.info("%s: wrote %d rows", table.name, written.get["rows"])
+    return written.get["rows"]

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 
 from duetlens.functions.predicates import present
 from duetlens.jobs import refresh
-from duetlens.operators.joins import join_on
 from duetlens.plans.models import silver, timelines
 from duetlens.plans.models.timelines import PAIRING_DAY
 from duetlens.sources.scratch import staged
 from duetlens.sources.warehouse import Warehouse
 from duetlens.streaming.runner import bucket_of, consume
-from duetlens.tables import BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST, CURRENT_COUNTERS, PAIRING_DAY_SIGNALS
+from duetlens.tables import BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST, CURRENT_COUNTERS, ENGAGEMENT_WITH_INTEREST
 
 _LOGS = (BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST)
 
@@ -48,7 +47,7 @@ def track_current_counters(warehouse: Warehouse, max_files: int | None = None) -
 
 
 def combine_signals(warehouse: Warehouse, max_files: int | None = None) -> DataFrame:
-    """Keep and return the view ``engagement_with_interest``: both logs side by side, per pairing and day.
+    """Keep and return the table that has both logs side by side, per pairing and day.
 
     The logs are stacked into one stream rather than joined, so neither ever waits for the other.
     """
@@ -58,11 +57,8 @@ def combine_signals(warehouse: Warehouse, max_files: int | None = None) -> DataF
             warehouse.rescan(log)
         with staged(rows.distinct(), warehouse.spark) as days:
             combined = timelines.engagement_beside_interest(*(warehouse.read_covering(log, days) for log in _LOGS))
-            # A correction can take away a day's only score. The day then stays as an empty row, hidden by the view.
-            warehouse.merge(PAIRING_DAY_SIGNALS, join_on(days, combined, PAIRING_DAY, "left"), days)
+            warehouse.merge(ENGAGEMENT_WITH_INTEREST, combined.join(days, list(PAIRING_DAY), "left_semi"), days)
 
-    visible = f"{warehouse.select_sql(PAIRING_DAY_SIGNALS)} WHERE has_engagement OR has_interest"
-    warehouse.publish_view("engagement_with_interest", visible)
     engagement, interest = (warehouse.stream(log, max_files).select(*PAIRING_DAY) for log in _LOGS)
     consume(engagement.union(interest).where(present(*PAIRING_DAY)), warehouse, "combine_signals", absorb)
-    return warehouse.spark.sql(visible)
+    return warehouse.read(ENGAGEMENT_WITH_INTEREST)

@@ -18,9 +18,13 @@ class Table:
     partition_by: str | None = None
     append_only: bool = False
 
+    @property
+    def types(self) -> dict[str, str]:
+        return dict(field.split() for field in self.schema.split(","))
+
     @property
     def columns(self) -> list[str]:
-        return [field.split()[0] for field in self.schema.split(",")]
+        return list(self.types)
 
 
 # The catalog of what is tracked.
@@ -159,8 +163,8 @@ BLOCKED_SPELLS = Table(
     keyword_count bigint, bucket int""",
     partition_by="bucket",
 )
-PAIRING_DAY_SIGNALS = Table(
-    "pairing_day_signals",
+ENGAGEMENT_WITH_INTEREST = Table(
+    "engagement_with_interest",
     """snapshot_date date, pairing_id string, has_engagement boolean, has_interest boolean, total_views bigint,
     total_likes bigint, total_comments bigint, keyword string, interest_score bigint""",
     partition_by="snapshot_date",

@@ -9,13 +9,13 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
-from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from duetlens.operators.sizing import SMALL_INPUT_SETTING
+from duetlens.sources.named_table import NamedTable
 from duetlens.sources.warehouse import Warehouse
 from duetlens.tables import Table
 
@@ -72,17 +72,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def stop_during_swap() -> Iterator[None]:
-    """Make a merge die at the worst moment: its old partitions deleted, and the new ones not yet in place."""
-
-    def die(warehouse: Warehouse, table: Table, partitions: DataFrame) -> None:
-        for (value,) in partitions.select(table.partition_by).distinct().collect():
-            folder = Path(urlparse(warehouse.root.path).path, table.name, f"{table.partition_by}={value}")
-            for file in folder.glob("part-*"):
-                file.unlink()
-        warehouse.spark.catalog.refreshTable(warehouse.ensure(table))
+    """Make a write die at the worst moment: the old partitions out of the catalog, and the new ones not yet in."""
+    original = NamedTable.point_partitions_at
+
+    def die(entry: NamedTable, _: object, unchanged: set[str]) -> None:
+        original(entry, {}, unchanged)
         raise RuntimeError("stopped on purpose")
 
-    with patch.object(Warehouse, "_swap_in", die), pytest.raises(Exception, match="stopped on purpose"):
+    with patch.object(NamedTable, "point_partitions_at", die), pytest.raises(Exception, match="stopped on purpose"):
         yield
 
 

@@ -15,7 +15,7 @@ from duetlens.sources.scratch import materialize, scratch_folder, staged
 from duetlens.sources.warehouse import Warehouse
 from duetlens.tables import Table
 from tests import odd_tables
-from tests.support import bag, data_files, day, frame, session_settings, stop_during_swap
+from tests.support import bag, data_files, day, frame, stop_during_swap
 
 LOG = Table("events", "snapshot_date date, name string", partition_by="snapshot_date", append_only=True)
 DERIVED = Table("totals", "snapshot_date date, name string, total int", partition_by="snapshot_date")
@@ -79,39 +79,57 @@ def test_a_log_cannot_be_replaced(spark, warehouse):
         warehouse.replace(LOG, frame(spark, LOG, []))
 
 
-def test_replace_is_whole_whatever_the_session_default(spark, warehouse):
+def test_replace_is_whole_and_a_failed_one_changes_nothing(spark, warehouse):
     assert not warehouse.is_built(DERIVED)
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        warehouse.replace(DERIVED, frame(spark, DERIVED, TOTALS))
-        warehouse.replace(DERIVED, frame(spark, DERIVED, TOTALS[:1]))
-    assert warehouse.is_built(DERIVED)
-    assert bag(warehouse.read(DERIVED)) == Counter(TOTALS[:1])
+    warehouse.replace(DERIVED, frame(spark, DERIVED, TOTALS))
+    warehouse.replace(DERIVED, frame(spark, DERIVED, TOTALS[:1]))
+    failing = spark.range(1).selectExpr("current_date() AS snapshot_date", "'a' AS name", "raise_error('no') AS total")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        warehouse.replace(DERIVED, failing)
+
+    reopened = Warehouse(spark, warehouse.root.path, database="after_a_failure")
+    assert reopened.is_built(DERIVED)
+    assert bag(warehouse.read(DERIVED)) == bag(reopened.read(DERIVED)) == Counter(TOTALS[:1])
 
 
-def test_merge_rewrites_only_the_partitions_of_its_keys(spark, warehouse, tmp_path):
+def test_merge_writes_only_the_partitions_of_its_keys_and_may_empty_one(spark, warehouse, tmp_path):
     warehouse.replace(DERIVED, frame(spark, DERIVED, TOTALS))
     before = data_files(tmp_path)
-    new = [(day(2), "a", 20), (None, None, 40), (day(3), "c", 5)]
-    keys = frame(spark, LOG, [row[:2] for row in new] + [(day(2), "b")])
+    new = [(day(2), "a", 20), (day(3), "c", 5)]
+    keys = frame(spark, LOG, [row[:2] for row in new] + [(None, None)])
     warehouse.merge(DERIVED, frame(spark, DERIVED, new), keys)
-    assert bag(warehouse.read(DERIVED)) == Counter(TOTALS[:1] + new)
-    assert {path.parent.name for path in before & data_files(tmp_path)} == {"snapshot_date=2026-07-01"}
-    assert not data_files(tmp_path / "warehouse" / "pending")
+    assert bag(warehouse.read(DERIVED)) == Counter([TOTALS[0], TOTALS[2], *new])
+    assert before < data_files(tmp_path)
+    assert {path.parent.name[-2:] for path in data_files(tmp_path) - before} == {"02", "03"}
 
 
-def test_a_merge_that_stops_with_a_partition_gone_loses_nothing(spark, warehouse):
+def test_a_merge_that_stops_while_the_catalog_is_updated_loses_nothing(spark, warehouse):
     warehouse.replace(DERIVED, frame(spark, DERIVED, TOTALS))
 
-    def set_total(total):
-        rows = frame(spark, DERIVED, [(day(2), "a", total)])
+    def upsert(row):
+        rows = frame(spark, DERIVED, [row])
         warehouse.merge(DERIVED, rows, rows.drop("total"))
 
     with stop_during_swap():
-        set_total(20)
-    assert (day(2), "b", 3) not in bag(warehouse.read(DERIVED))
-    set_total(21)
-    warehouse.recover(DERIVED)
-    assert bag(warehouse.read(DERIVED)) == Counter([TOTALS[0], (day(2), "a", 21), *TOTALS[2:]])
+        upsert((day(2), "a", 20))
+    upsert((day(2), "b", 30))
+    assert bag(warehouse.read(DERIVED), "total") == Counter([(1,), (20,), (30,), (4,)])
+
+
+def test_exactly_the_files_that_no_table_reads_are_listed_as_superseded(spark, warehouse, tmp_path):
+    rows = frame(spark, DERIVED, TOTALS)
+    flat = Table("flat", DERIVED.schema)
+    warehouse.append(LOG, frame(spark, LOG, EVENTS))
+    for table in (DERIVED, flat, DERIVED, flat):
+        warehouse.replace(table, rows)
+    warehouse.merge(DERIVED, rows.where("total = 1"), frame(spark, LOG, EVENTS[:1]))
+
+    def local(paths):
+        return {Path(urlparse(path).path) for path in paths}
+
+    read = local(file for table in (LOG, DERIVED, flat) for file in warehouse.read(table).inputFiles())
+    listed = {file for folder in local(warehouse.superseded_folders()) for file in folder.rglob("part-*")}
+    assert listed == set(tmp_path.rglob("part-*")) - read
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
