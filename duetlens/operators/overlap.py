@@ -12,22 +12,16 @@ from duetlens.operators.sizing import shuffle_partitions
 def set_overlaps(memberships: DataFrame, owner: str, member: str, block_size: int = 256) -> DataFrame:
     """One row ``(a, b, shared, size_a, size_b)`` per two owners, ``a < b``, that have a member in common.
 
-    ``memberships`` holds distinct non-null ``(owner, member)`` rows. Only owners that do overlap ever meet,
-    so the work is the sum of ``shared`` over the result. The owners of a widely held member are dealt into
-    blocks of about ``block_size``, and each two blocks meet in a tile of their own: the member is spread
-    over the cluster and nothing is capped.
+    ``memberships`` holds distinct non-null ``(owner, member)`` rows. Two owners meet only if they are a row of
+    the result. The owners of a widely held member are dealt into blocks of about ``block_size``, and each two
+    blocks meet in a tile of their own, so that member is spread over the cluster and nothing is capped.
     """
     sizes = memberships.groupBy(owner).agg(F.count("*").alias("size"))
-    shared_members = (
-        memberships.groupBy(member)
-        .count()
-        .where(F.col("count") > 1)
-        .select(member, F.ceil(F.col("count") / block_size).alias("blocks"))
-    )
+    blocks = F.ceil(F.col("owners") / block_size)
     placed = (
-        join_on(join_on(memberships, shared_members, [member]), sizes, [owner])
-        .withColumn("block", F.pmod(F.xxhash64(owner), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        join_on(join_on(memberships, _shared_members(memberships, owner, member), [member]), sizes, [owner])
+        .withColumn("block", F.pmod(F.xxhash64(owner), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
     )
 
@@ -37,16 +31,33 @@ def set_overlaps(memberships: DataFrame, owner: str, member: str, block_size: in
     # Tiles are small going in and large coming out, so their partitions must not be coalesced by input size.
     meetings = (
         placed.repartition(shuffle_partitions(placed), member, "row", "column")
-        .groupBy(member, "row", "column")
+        .groupBy(member, "row", "column", "weight")
         .agg(owners_of("row").alias("down"), owners_of("column").alias("across"))
         .withColumn("x", F.explode("down"))
         .withColumn("y", F.explode("across"))
         .where((F.col("row") != F.col("column")) | (F.col("x.id") < F.col("y.id")))
-        .select(F.least("x", "y").alias("first"), F.greatest("x", "y").alias("second"))
+        .select(F.least("x", "y").alias("first"), F.greatest("x", "y").alias("second"), "weight")
     )
     return (
-        meetings.selectExpr("first.id AS a", "second.id AS b", "first.size AS size_a", "second.size AS size_b")
+        meetings.selectExpr("first.id AS a", "second.id AS b", "first.size AS size_a", "second.size AS size_b", "*")
         .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("weight").alias("shared"))
         .select("a", "b", "shared", "size_a", "size_b")
     )
+
+
+def _shared_members(memberships: DataFrame, owner: str, member: str) -> DataFrame:
+    """Of the members that the same several ``owners`` hold, one stands for all, with their number as ``weight``.
+
+    A cast that shares a thousand videos thus meets once. Sets of owners are told apart by a 128-bit
+    fingerprint, so that none has to be gathered.
+    """
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), owner)).alias(f"half_{half}") for half in (0, 1)]
+    return (
+        memberships.groupBy(member)
+        .agg(F.count("*").alias("owners"), *fingerprint)
+        .where(F.col("owners") > 1)
+        .groupBy("owners", "half_0", "half_1")
+        .agg(F.min(member).alias(member), F.count("*").alias("weight"))
+        .select(member, "owners", "weight")
+    )

@@ -20,6 +20,12 @@ def strict_response_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.bad_responses(responses.decode(Inputs(spark, data_dir).responses))
 
 
+def attribute_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze rows that result if each video's last counters of a day go to every pairing that lists it."""
+    inputs = Inputs(spark, data_dir)
+    return responses.pooled_bronze_rows(materialize(responses.decode(inputs.responses)), inputs.pairings)
+
+
 def engagement_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video run's responses, failures, duration and yield."""
     inputs = Inputs(spark, data_dir)
@@ -49,6 +55,11 @@ def interest_series_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.trailing_month(inputs.attempts, inputs.points)
 
 
+def present_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searches whose answer does hold their keyword, and by how many days its series falls short."""
+    return searches.series_extents(interest_series_scan(spark, data_dir))
+
+
 def interest_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What allowing one, two or three attempts per search would yield on each day."""
     inputs = Inputs(spark, data_dir)

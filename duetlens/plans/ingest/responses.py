@@ -16,6 +16,7 @@ from duetlens.functions.predicates import present
 from duetlens.functions.statistics import or_zero
 from duetlens.functions.strict_json import integer_or_null, parse_object
 from duetlens.operators.joins import join_on, lookup
+from duetlens.operators.latest import latest_per_key
 from duetlens.operators.sizing import measured, spread_if_small
 from duetlens.plans.catalog import entries
 
@@ -86,9 +87,17 @@ def returned_items(decoded: DataFrame) -> DataFrame:
 
 def bronze_rows(decoded: DataFrame, pairings: DataFrame) -> DataFrame:
     """The accepted runs' counters, under each label and genre for which the pairing lists the video."""
-    items = returned_items(accepted(decoded)).withColumnRenamed("fetched_at", "ingested_at")
-    listings = entries.video_links(pairings, "label_id", "genre")
-    return items.join(listings, ["pairing_id", "video_id"]).select(tables.BRONZE_ENGAGEMENT.columns)
+    return _credited(returned_items(accepted(decoded)), pairings, ["pairing_id", "video_id"])
+
+
+def pooled_bronze_rows(decoded: DataFrame, pairings: DataFrame) -> DataFrame:
+    """Each video's last counters of the day, for every pairing that lists it, whoever's request returned them.
+
+    A poller then needs to ask for a shared video only once, and its pairings agree on its counters.
+    """
+    items = returned_items(accepted(decoded)).drop("pairing_id")
+    last_of_day = latest_per_key(items, ["snapshot_date", "video_id"], ["fetched_at", *_COUNTER_FIELDS])
+    return _credited(last_of_day, pairings, ["video_id"])
 
 
 def run_report(decoded: DataFrame, pairings: DataFrame) -> DataFrame:
@@ -129,3 +138,8 @@ def unreturned_videos(decoded: DataFrame, pairings: DataFrame) -> DataFrame:
         .where(F.col("runs_missing") > 0)
         .select("pairing_id", "video_id", "runs_asked", "runs_missing", "last_returned_at")
     )
+
+
+def _credited(items: DataFrame, pairings: DataFrame, keys: list[str]) -> DataFrame:
+    listed = items.join(entries.video_links(pairings, "label_id", "genre"), keys)
+    return listed.withColumnRenamed("fetched_at", "ingested_at").select(tables.BRONZE_ENGAGEMENT.columns)

@@ -96,6 +96,15 @@ def trailing_month(
     )
 
 
+def series_extents(monthly_points: DataFrame) -> DataFrame:
+    """Per request with any score in its :func:`trailing_month`: how many, and how stale the last one is."""
+    return (
+        monthly_points.groupBy(*ATTEMPT, "fetched_at")
+        .agg(F.count("*").alias("point_count"), F.max("point_ts").alias("last_point_ts"))
+        .withColumn("days_short", F.datediff(utc_date("fetched_at"), F.col("last_point_ts").cast("date")))
+    )
+
+
 def retry_outcomes(
     attempts: DataFrame, points: DataFrame, max_attempts: int = MAX_ATTEMPTS, country: str = HOME_COUNTRY
 ) -> DataFrame:

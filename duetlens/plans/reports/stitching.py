@@ -2,43 +2,49 @@
 
 Each series is rescaled to agree with the one before it where they overlap, so its factor is a running
 product along the keyword. To keep a much-polled keyword out of a single task, the product is taken in two
-levels: within each day of fetching, and then over one summary row per day.
+levels: within each slot of fetch time, and then over one summary row per slot.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duetlens.functions.clock import utc_date
 from duetlens.functions.predicates import present
 from duetlens.functions.statistics import or_zero
 from duetlens.operators.joins import join_on
 from duetlens.sources.scratch import materialize
 
-_DAY = ["keyword", "fetch_date"]
+_SLOT = ["keyword", "slot"]
 _ORDER = ["fetched_at", "run_id"]
 
 
-def stitch(monthly_points: DataFrame) -> DataFrame:
-    """Per keyword, chain and day, the mean rescaled score. A series without a usable overlap opens a chain."""
+def stitch(monthly_points: DataFrame, slot: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """Per keyword, chain and day, the mean rescaled score. A series without a usable overlap opens a chain.
+
+    The length of a ``slot`` only divides the work and does not affect the result.
+    """
+    slot_no = F.floor(F.unix_seconds("fetched_at") / slot.total_seconds())
     series = materialize(
         monthly_points.groupBy("keyword", "run_id", "attempt", "fetched_at")
         .agg(F.map_from_entries(F.collect_list(F.struct("point_ts", "score"))).alias("scores"))
-        .select("keyword", utc_date("fetched_at").alias("fetch_date"), *_ORDER, "scores")
+        .select("keyword", slot_no.alias("slot"), *_ORDER, "scores")
     )
-    within_day = materialize(_chained(_with_step(series), _DAY, _ORDER))
+    within_slot = materialize(_chained(_with_step(series), _SLOT, _ORDER))
 
-    day_ends = within_day.groupBy(*_DAY).agg(
+    slot_ends = within_slot.groupBy(*_SLOT).agg(
         F.max("chain_no").alias("breaks"), F.max_by("factor", F.struct(*_ORDER)).alias("step")
     )
-    daily = Window.partitionBy("keyword").orderBy("fetch_date")
-    day_starts = _chained(day_ends, ["keyword"], ["fetch_date"]).select(
-        *_DAY, F.lag("chain_no").over(daily).alias("chains_before"), F.lag("factor").over(daily).alias("inherited")
+    slots = Window.partitionBy("keyword").orderBy("slot")
+    slot_starts = _chained(slot_ends, ["keyword"], ["slot"]).select(
+        *_SLOT, F.lag("chain_no").over(slots).alias("chains_before"), F.lag("factor").over(slots).alias("inherited")
     )
+    # Until a slot's first break, its series continue the chain of the slot before.
     factor = F.when(F.col("chain_no") == 0, F.col("inherited")).otherwise(1.0) * F.col("factor")
     return (
-        join_on(within_day, day_starts, _DAY)
+        join_on(within_slot, slot_starts, _SLOT)
         .select(
             "keyword",
             (or_zero("chains_before") + F.col("chain_no")).cast("int").alias("chain_no"),
@@ -52,17 +58,17 @@ def stitch(monthly_points: DataFrame) -> DataFrame:
 
 def _with_step(series: DataFrame) -> DataFrame:
     """Add the ``step`` that rescales a series to its predecessor, or 1 in ``breaks`` if there is none."""
-    # The last series of each day is lent to the keyword's next day, to be the predecessor of its first.
+    # The last series of each slot is lent to the keyword's next slot, to be the predecessor of its first.
     lent = (
-        series.groupBy(*_DAY)
+        series.groupBy(*_SLOT)
         .agg(F.max_by(F.struct(*_ORDER, "scores"), F.struct(*_ORDER)).alias("last"))
-        .withColumn("fetch_date", F.lead("fetch_date").over(Window.partitionBy("keyword").orderBy("fetch_date")))
-        .where(present("fetch_date"))
-        .select(*_DAY, "last.*", F.lit(True).alias("is_lent"))
+        .withColumn("slot", F.lead("slot").over(Window.partitionBy("keyword").orderBy("slot")))
+        .where(present("slot"))
+        .select(*_SLOT, "last.*", F.lit(True).alias("is_lent"))
     )
     return (
         series.unionByName(lent, allowMissingColumns=True)
-        .withColumn("earlier", F.lag("scores").over(Window.partitionBy(*_DAY).orderBy(*_ORDER)))
+        .withColumn("earlier", F.lag("scores").over(Window.partitionBy(*_SLOT).orderBy(*_ORDER)))
         .where(F.col("is_lent").isNull())
         .select(*series.columns, _overlap_ratio("earlier", "scores").alias("step"))
         .withColumns({"breaks": F.col("step").isNull().cast("int"), "step": F.coalesce("step", F.lit(1.0))})

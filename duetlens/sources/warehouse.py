@@ -145,8 +145,10 @@ class Warehouse:
         stamped = rows.withColumn(APPEND_ID, F.lit(append_id or new_append_id()))
         if append_id and (self.root / table.name).glob("*/" * (len(partitions) - 1) + f"{APPEND_ID}={append_id}"):
             self.rescan(table)
-            done = self.spark.table(name).where(F.col(APPEND_ID) == append_id).select(partitions).distinct()
-            stamped = join_on(stamped, done, partitions, "left_anti")
+            if not table.partition_by:
+                return 0
+            done = self.read_append(table, append_id).select(table.partition_by).distinct()
+            stamped = join_on(stamped, done, done.columns, "left_anti")
         count = _write(table, stamped, lambda writer: writer.insertInto(name, overwrite=True))
         # A stream's batch is written by a session of its own, which does not update this one's file listing.
         self.spark.catalog.refreshTable(name)

@@ -10,12 +10,16 @@ from random import Random
 import numpy as np
 import pytest
 
+from duetlens import plain_sql
 from duetlens.operators.clustering import fit_kmeans
 from duetlens.operators.components import connected_components
 from duetlens.operators.joins import asof_join, join_on, lookup
 from duetlens.operators.order_statistics import exact_quantiles, with_descending_rank
 from duetlens.operators.overlap import set_overlaps
 from duetlens.operators.sessions import with_session_start
+from duetlens.plans.reports.stitching import stitch
+from duetlens.registry import QUERIES
+from tests.comparison import assert_same_table, run_sql
 from tests.support import bag, day, frame, instant
 
 
@@ -67,7 +71,7 @@ def test_components_of_a_long_chain_a_hub_and_noise(spark, edges_per_task):
 @pytest.mark.parametrize("block_size", [3, 1000])
 def test_overlaps_are_whole_when_everyone_holds_one_member(spark, block_size):
     random = Random(3)
-    sets = {f"o{number:02}": {"hot", *random.sample("abcdefgh", number % 4)} for number in range(30)}
+    sets = {f"o{number:02}": {"hot", "also hot", *random.sample("abcdefgh", number % 4)} for number in range(30)}
     sets |= {"apart": {"own"}, "near": {"a"}}
     rows = [(owner, member) for owner, members in sets.items() for member in members]
     expected = Counter(
@@ -123,3 +127,9 @@ def test_kmeans_finds_planted_groups_and_numbers_them_from_high_to_low(spark):
 def test_kmeans_accepts_fewer_distinct_points_than_clusters(spark):
     points = frame(spark, "x double", [(0.5,)] * 3)
     assert bag(points.select(fit_kmeans(points, ["x"], 4).alias("cluster"))) == Counter({(0,): 3})
+
+
+@pytest.mark.parametrize("slot", [timedelta(days=1), timedelta(days=30)])
+def test_stitching_does_not_depend_on_how_the_work_is_divided(spark, odd_dir, slot):
+    stitched = stitch(QUERIES["interest_series_scan"](spark, odd_dir), slot)
+    assert_same_table(stitched.toArrow(), run_sql(plain_sql.statement("interest_series_stitch"), odd_dir))
