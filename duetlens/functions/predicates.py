@@ -17,7 +17,8 @@ def present(*columns: str) -> Column:
 
 def one_of(column: str, values: Collection) -> Column:
     """The column holds one of the values, among which ``None`` stands for null."""
-    listed = F.col(column).isin([value for value in values if value is not None])
+    known = [value for value in values if value is not None]
+    listed = F.col(column).isin(known) if known else F.lit(False)
     return listed | F.col(column).isNull() if None in values else listed
 
 

@@ -1,2 +1,2 @@
--- uses: judged_lines
-SELECT * EXCLUDE (fault) FROM judged_lines QUALIFY count(fault) OVER (PARTITION BY load_id) = 0
+-- uses: decoded_lines
+SELECT * EXCLUDE (fault) FROM decoded_lines QUALIFY count(fault) OVER (PARTITION BY load_id) = 0

@@ -30,16 +30,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> Dat
         edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node != parent")
     )
     tasks = max(1, math.ceil(links.count() / edges_per_task))
-    links = materialize(_contract_within_tasks(links.repartition(tasks)))
+    links = materialize(_collapse_within_tasks(links.repartition(tasks)))
     while not _is_star_forest(links):
         links = materialize(_small_star(_large_star(links)))
     return links.withColumnRenamed("parent", "component")
 
 
-def _contract_within_tasks(links: DataFrame) -> DataFrame:
+def _collapse_within_tasks(links: DataFrame) -> DataFrame:
     """Replace each task's share of the links by stars that connect the same nodes, to save passes."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = list(batches)
         if not frames:
             return
@@ -55,7 +55,7 @@ def _contract_within_tasks(links: DataFrame) -> DataFrame:
         leaves = root != np.arange(len(names))
         yield pd.DataFrame({"node": names[leaves], "parent": names[root[leaves]]})
 
-    return links.mapInPandas(contract, links.schema)
+    return links.mapInPandas(collapse, links.schema)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

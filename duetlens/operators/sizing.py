@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duetlens.functions.predicates import one_of
 from duetlens.operators.joins import join_on
 from duetlens.sources.scratch import materialize
 
@@ -56,10 +59,22 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     Keys that are measured to be small are broadcast as a filter. Otherwise all rows are returned, since
     shuffling raw rows just to drop some of them would cost more than reducing them all.
     """
-    key_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
-    if (keys.agg(F.sum(key_bytes)).first()[0] or 0) > _small_bytes(rows):
+    if (keys.agg(_broadcast_bytes(keys)).first()[0] or 0) > _small_bytes(rows):
         return rows
-    return join_on(rows, F.broadcast(keys), keys.columns, "left_semi")
+    return _filter_by_broadcast(rows, keys)
+
+
+def narrow_partitions_to(rows: DataFrame, keys: DataFrame, partition: str) -> DataFrame:
+    """Like :func:`narrow_to`, but decided per ``partition``, of which those without a key are not read at all.
+
+    A day's new rows touch nearly all of that day and a little of many earlier ones. The partitions with the
+    fewest keys are filtered for as long as their keys together stay small, and the others are returned whole.
+    """
+    sizes = sorted(keys.groupBy(partition).agg(_broadcast_bytes(keys)).collect(), key=lambda row: row[1])
+    values = [value for value, _ in sizes]
+    affordable = bisect_right(list(accumulate(size for _, size in sizes)), _small_bytes(rows))
+    is_sparse, is_dense = one_of(partition, values[:affordable]), one_of(partition, values[affordable:])
+    return rows.where(is_dense).union(_filter_by_broadcast(rows.where(is_sparse), keys.where(is_sparse)))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -72,6 +87,14 @@ def _deal_out(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return rows.repartition(min(shuffle_partitions(rows), cores, _MAX_TASKS), *keys)
 
 
+def _broadcast_bytes(keys: DataFrame) -> Column:
+    return F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES)
+
+
+def _filter_by_broadcast(rows: DataFrame, measured_keys: DataFrame) -> DataFrame:
+    return join_on(rows, F.broadcast(measured_keys), measured_keys.columns, "left_semi")
+
+
 def _looks_small(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _small_bytes(rows)
 

@@ -15,6 +15,7 @@ from duetlens import tables
 from duetlens.functions.clock import utc_date
 from duetlens.functions.predicates import present
 from duetlens.operators.joins import lookup
+from duetlens.operators.sizing import spread_if_small
 from duetlens.plans.catalog import entries
 from duetlens.settings import DAILY_ATTEMPT_LIMIT, HOME_COUNTRY, MAX_ATTEMPTS
 
@@ -88,9 +89,10 @@ def trailing_month(
 ) -> DataFrame:
     """Every answered request's scores over the calendar month that ends on the UTC date of its fetch."""
     fetch_date = utc_date("fetched_at")
+    scores = spread_if_small(_scored(points, country).select(*ATTEMPT, "point_ts", "score"), *ATTEMPT).distinct()
     return (
         first_successes(attempts, attempt_limit)
-        .join(_scored(points, country).select(*ATTEMPT, "point_ts", "score").distinct(), ATTEMPT)
+        .join(scores, ATTEMPT)
         .where(F.col("point_ts").cast("date").between(F.add_months(fetch_date, -1), fetch_date))
         .select(*ATTEMPT, "fetched_at", "point_ts", "score")
     )

@@ -1,2 +1,2 @@
--- uses: judged_lines
-SELECT load_id, line_no, writer, fault FROM judged_lines WHERE fault IS NOT NULL
+-- uses: decoded_lines
+SELECT load_id, line_no, writer, fault FROM decoded_lines WHERE fault IS NOT NULL

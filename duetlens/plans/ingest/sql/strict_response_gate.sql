@@ -1,2 +1,2 @@
--- uses: judged_responses
-SELECT * EXCLUDE (items) FROM judged_responses WHERE fault IS NOT NULL
+-- uses: decoded_responses
+SELECT * EXCLUDE (items) FROM decoded_responses WHERE fault IS NOT NULL

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from duetlens.functions.predicates import change_outcome
 from duetlens.operators.joins import join_on
 from duetlens.operators.series import change
-from duetlens.operators.sizing import gather_by, spread_if_small
+from duetlens.operators.sizing import gather_by, narrow_partitions_to, spread_if_small
 from duetlens.plans.models import silver
+from duetlens.sources.scratch import materialize
 
 KEY = ("snapshot_date", "pairing_id", "label_id", "genre")
 TOTALS = {"total_views": "view_count", "total_likes": "like_count", "total_comments": "comment_count"}
@@ -24,6 +25,12 @@ def daily_totals(bronze: DataFrame) -> DataFrame:
     return silver.ENGAGEMENT.latest(bronze).groupBy(*KEY).agg(*sums)
 
 
+def closing_totals(bronze: DataFrame) -> DataFrame:
+    """At least the :func:`daily_totals` of each pairing's last day, which a scan of two columns finds first."""
+    last_days = materialize(bronze.groupBy("pairing_id").agg(F.max("snapshot_date").alias("snapshot_date")))
+    return daily_totals(narrow_partitions_to(bronze, last_days, "snapshot_date"))
+
+
 def with_deltas(totals: DataFrame) -> DataFrame:
     """Add the change since the pairing's previous row, however many days back that lies.
 

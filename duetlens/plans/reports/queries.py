@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duetlens.plans.ingest import searches
-from duetlens.plans.models import gains, interest, silver
+from duetlens.plans.models import gains, gold, interest, silver
 from duetlens.plans.models.queries import daily_gains, daily_totals, latest_snapshot, video_daily_gains
 from duetlens.plans.reports import (
     attribution,
@@ -22,12 +22,12 @@ from duetlens.sources.inputs import Inputs
 
 def overview_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairings' latest totals by label and genre, by label, and overall."""
-    return rankings.overview(gains.latest_pairing_days(daily_totals(spark, data_dir)))
+    return rankings.overview(_latest_pairing_days(spark, data_dir))
 
 
 def top_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's four most viewed pairings, the ones worth tracking."""
-    return rankings.top_pairings(gains.latest_pairing_days(daily_totals(spark, data_dir)))
+    return rankings.top_pairings(_latest_pairing_days(spark, data_dir))
 
 
 def weekly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +141,7 @@ def video_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_gain_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the exceptional daily view gain of a video, per label and genre."""
     return estimates.gain_quantiles(video_daily_gains(spark, data_dir))
+
+
+def _latest_pairing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gains.latest_pairing_days(gold.closing_totals(Inputs(spark, data_dir).engagement))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from duetlens.functions.predicates import one_of
 from duetlens.operators.joins import join_on
-from duetlens.operators.sizing import group_into_files, narrow_to
+from duetlens.operators.sizing import group_into_files, narrow_partitions_to
 from duetlens.sources.file_stream import stream_folder
 from duetlens.sources.folders import Folder
 from duetlens.sources.inputs import Inputs
@@ -110,8 +110,8 @@ class Warehouse:
         return self.read(table).where(one_of(table.partition_by, _partition_values(table, rows)))
 
     def read_covering(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows of the distinct ``keys`` if those are few, or else their whole partitions."""
-        return narrow_to(self.read_partitions_of(table, keys), keys)
+        """The stored rows of the distinct ``keys``, and the whole of any partition that has very many of them."""
+        return narrow_partitions_to(self.read(table), keys, table.partition_by)
 
     def read_append(self, table: Table, append_id: str) -> DataFrame:
         """The rows that one append added to a log."""

@@ -17,10 +17,11 @@ from duetlens.operators.joins import asof_join, join_on, lookup
 from duetlens.operators.order_statistics import exact_quantiles, with_descending_rank
 from duetlens.operators.overlap import set_overlaps
 from duetlens.operators.sessions import with_session_start
+from duetlens.operators.sizing import SMALL_INPUT_SETTING, narrow_partitions_to
 from duetlens.plans.reports.stitching import stitch
 from duetlens.registry import QUERIES
 from tests.comparison import assert_same_table, run_sql
-from tests.support import bag, day, frame, instant
+from tests.support import bag, day, frame, instant, session_settings
 
 
 def grouped_values() -> list[tuple]:
@@ -102,6 +103,17 @@ def test_null_keys_match_in_a_join_but_not_in_a_lookup(spark):
     assert bag(lookup(left, right, ["k"])) == Counter([("x", 1, None), (None, 2, None)])
 
 
+@pytest.mark.parametrize(("budget", "rows_per_day"), [(10_000, (8, 1, 1)), (200, (10, 1, 1)), (0, (10, 10, 10))])
+def test_partitions_are_filtered_only_while_their_keys_are_small(spark, budget, rows_per_day):
+    days = [day(1), day(2), None]
+    rows = frame(spark, "d date, k int", [(d, k) for d in [*days, day(3)] for k in range(10)])
+    keys = frame(spark, "d date, k int", [(day(1), k) for k in range(8)] + [(day(2), 0), (None, 0)])
+    with session_settings(spark, {SMALL_INPUT_SETTING: str(budget)}):
+        narrowed = bag(narrow_partitions_to(rows, keys, "d"))
+    assert narrowed >= bag(keys)
+    assert Counter(d for d, _ in narrowed.elements()) == dict(zip(days, rows_per_day, strict=True))
+
+
 def test_asof_join_never_looks_ahead(spark):
     expected = [("a", day(1), None), ("a", day(2), 20), ("a", day(4), 20), ("a", day(9), None), ("a", None, None)]
     expected += [(None, day(9), None), ("b", day(9), None)]
