@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from duetlens.jobs import build, ingest
 from duetlens.jobs.arguments import as_date
-from duetlens.operators.sizing import narrow_to
 from duetlens.plans.models import gold, silver
 from duetlens.sources.scratch import materialize, staged
 from duetlens.sources.warehouse import Warehouse
@@ -30,8 +29,8 @@ def refresh_gold(warehouse: Warehouse, appended: DataFrame) -> DataFrame:
 
     with staged(appended.select("snapshot_date", "pairing_id").distinct(), warehouse.spark) as touched:
         fresh_totals = gold.daily_totals(warehouse.read_covering(BRONZE_ENGAGEMENT, touched))
-        stored = narrow_to(warehouse.read(FACT_CONTENT_ENGAGEMENT), touched.select("pairing_id").distinct())
-        changes = materialize(gold.changes(stored, fresh_totals))
+        pairings = touched.select("pairing_id").distinct()
+        changes = materialize(gold.changes(warehouse.read(FACT_CONTENT_ENGAGEMENT), fresh_totals, pairings))
     warehouse.merge(FACT_CONTENT_ENGAGEMENT, changes.where(F.col("outcome") != "removed"), changes.select(*gold.KEY))
     return changes
 

@@ -3,7 +3,7 @@
 Each pairing and candidate day gets a score that is 1 in ordinary circumstances: the product of
 
 * ``buzz``: how far last week's comments, views and searches are above the last four weeks'. It counts in full
-  on the day when the label's comments usually show in its views, and halves with each week away from that;
+  on the day when the label's comments usually show in its views, and fades by half with each week from then;
 * ``weekday_index``: how the label's views fare on that weekday;
 * ``rival_factor``: below 1 on the weekdays that other labels favour for releases in the same genre.
 

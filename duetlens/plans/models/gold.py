@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duetlens.functions.predicates import change_outcome
 from duetlens.operators.joins import join_on
 from duetlens.operators.series import change
-from duetlens.operators.sizing import gather_by, narrow_partitions_to, spread_if_small
+from duetlens.operators.sizing import gather_by, narrow_partitions_to, narrow_to, spread_if_small
 from duetlens.plans.models import silver
 from duetlens.sources.scratch import materialize
 
@@ -48,20 +48,21 @@ def content_engagement(bronze: DataFrame) -> DataFrame:
     return with_deltas(daily_totals(bronze))
 
 
-def changes(stored: DataFrame, fresh_totals: DataFrame) -> DataFrame:
-    """The rows of ``stored`` gold that change when ``fresh_totals`` restate whole days of some pairings.
+def changes(stored: DataFrame, fresh_totals: DataFrame, pairings: DataFrame) -> DataFrame:
+    """The rows of ``stored`` gold that change when ``fresh_totals`` restate whole days of the ``pairings``.
 
-    ``stored`` must hold all rows of those pairings. Besides the restated days, this finds the following rows
-    whose deltas move. ``outcome`` is 'added', 'replaced' or 'removed'; a removed row shows its old values.
+    Besides the restated days, this finds the following rows whose deltas move. ``outcome`` is 'added',
+    'replaced' or 'removed'; a removed row shows its old values.
     """
     measures = F.struct(*TOTALS, *DELTAS)
     old = stored.select(*KEY, *TOTALS, measures.alias("old"), F.lit(False).alias("is_fresh"))
     stacked = old.unionByName(fresh_totals.withColumn("is_fresh", F.lit(True)), allowMissingColumns=True)
 
-    # Every step from here on works within a pairing, so they share one shuffle.
+    # Both sides are narrowed together, so no day is restated without its pairing's history. Every step after
+    # that works within a pairing, and they share one shuffle.
     day_restated = F.max("is_fresh").over(Window.partitionBy("pairing_id", "snapshot_date"))
     return (
-        gather_by(stacked, "pairing_id")
+        gather_by(narrow_to(stacked, pairings), "pairing_id")
         .withColumn("survives", F.col("is_fresh") | ~day_restated)
         .withColumns(_deltas("pairing_id", "survives"))
         .groupBy(*KEY)

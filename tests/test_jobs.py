@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from duetlens import plain_sql, tables
 from duetlens.jobs import audit, build, compaction, daily, dashboard, refresh
+from duetlens.operators.sizing import SMALL_INPUT_SETTING
 from duetlens.plans.models import gold, silver
 from duetlens.plans.quality import checks
 from duetlens.sources.inputs import Inputs
@@ -24,6 +25,7 @@ from tests.support import (
     frame,
     instant,
     response,
+    session_settings,
     snapshot,
     stop_after,
     stop_during_swap,
@@ -106,6 +108,17 @@ def test_a_gold_refresh_rewrites_only_changed_dates_and_survives_a_stop(spark, w
     assert dates_of(data_files(folder) - before) == {"02", "04"}
 
 
+def test_a_day_that_is_read_whole_does_not_disturb_its_untouched_pairings(spark, warehouse):
+    build.rebuild_gold(warehouse)
+    late = frame(spark, BRONZE_ENGAGEMENT, [snapshot(number, "p", "v", 7, at=instant(30)) for number in (2, 4)])
+    warehouse.append(BRONZE_ENGAGEMENT, late)
+    # Room to broadcast the one pairing, but not both of its days.
+    with session_settings(spark, {SMALL_INPUT_SETTING: "100"}):
+        changes = refresh.refresh_gold(warehouse, late)
+    assert set(bag(changes, "pairing_id")) == {("p",)}
+    assert_gold_is_current(warehouse)
+
+
 def test_a_silver_upsert_keeps_newer_rows_and_survives_a_stop(spark, warehouse, tmp_path):
     refresh.upsert_silver(warehouse, frame(spark, BRONZE_ENGAGEMENT, []))
     folder = tmp_path / "warehouse" / STORED_SILVER_ENGAGEMENT.name

@@ -127,7 +127,8 @@ def test_applying_the_changes_gives_a_full_rebuild(spark, old, late):
     stored = gold.content_engagement(frame(spark, BRONZE_ENGAGEMENT, old))
 
     table = {row[:4]: row for row in bag(stored)}
-    for *values, outcome in bag(gold.changes(stored, gold.daily_totals(restated))):
+    changes = gold.changes(stored, gold.daily_totals(restated), restated.select("pairing_id").distinct())
+    for *values, outcome in bag(changes):
         key, row = tuple(values[:4]), tuple(values)
         before = table.pop(key, None)
         assert outcome == ("added" if before is None else "removed" if before == row else "replaced")
