@@ -18,6 +18,9 @@ KEY = ("snapshot_date", "pairing_id", "label_id", "genre")
 TOTALS = {"total_views": "view_count", "total_likes": "like_count", "total_comments": "comment_count"}
 DELTAS = {"views_delta_1d": "total_views", "comments_delta_1d": "total_comments"}
 
+# A pairing may have two labels or genres on one day, so the date alone does not order its rows.
+_SERIES_ORDER = ("snapshot_date", "label_id", "genre")
+
 
 def daily_totals(bronze: DataFrame) -> DataFrame:
     """Sum silver's snapshots over each pairing's videos. A shared video counts in full for each."""
@@ -65,7 +68,7 @@ def changes(stored: DataFrame, fresh_totals: DataFrame, pairings: DataFrame) ->
         gather_by(narrow_to(stacked, pairings), "pairing_id")
         .withColumn("survives", F.col("is_fresh") | ~day_restated)
         .withColumns(_deltas("pairing_id", "survives"))
-        .groupBy(*KEY)
+        .groupBy("pairing_id", *_SERIES_ORDER)
         .agg(F.max("old").alias("old"), F.max(F.when(F.col("survives"), measures)).alias("new"))
         .withColumns({"outcome": change_outcome(F.col("old"), F.col("new")), "shown": F.coalesce("new", "old")})
         .where(F.col("outcome") != "kept")
@@ -86,7 +89,7 @@ def as_of(bronze: DataFrame, instant: datetime | None = None, hours_back: int =
 
 
 def _deltas(*series: str) -> dict[str, Column]:
-    in_order = Window.partitionBy(*series).orderBy("snapshot_date", "label_id", "genre")
+    in_order = Window.partitionBy(*series).orderBy(*_SERIES_ORDER)
     return {delta: change(total, in_order) for delta, total in DELTAS.items()}
 
 

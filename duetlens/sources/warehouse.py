@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import logging
 import uuid
@@ -55,7 +56,10 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession, history: Inputs | None = None) -> Warehouse:
         """An empty warehouse in the shared scratch folder, which lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse").path, history=history)
+        warehouse = cls(spark, scratch_folder(spark, "warehouse").path, history=history)
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_temporary_database, spark, warehouse.database)
+        return warehouse
 
     # Names
 
@@ -215,6 +219,12 @@ def new_append_id() -> str:
     return f"run-{uuid.uuid4().hex}"
 
 
+def _drop_temporary_database(spark: SparkSession, database: str) -> None:
+    """A lasting metastore would otherwise keep entries for folders that are gone."""
+    if SparkSession.getActiveSession() is not None:
+        spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
+
+
 def _partition_columns(table: Table) -> list[str]:
     return [name for name in (table.partition_by, APPEND_ID if table.append_only else None) if name]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -65,3 +66,8 @@ class TestEmptyTables:
 
 def test_every_query_says_what_it_is_for():
     assert all(inspect.getdoc(query) for query in QUERIES.values())
+
+
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []
