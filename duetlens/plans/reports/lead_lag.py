@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duetlens.functions.predicates import present
 from duetlens.functions.statistics import correlation, varies
-from duetlens.operators.series import lagged_pairs
+from duetlens.operators.series import calendar_days, lagged_pairs
 from duetlens.settings import FOCUS_GENRE
 
 MAX_LAG_DAYS = 7
@@ -25,9 +25,29 @@ def comments_by_label(
     daily_gains: DataFrame, genre: str | None = FOCUS_GENRE, max_lag: int = MAX_LAG_DAYS
 ) -> DataFrame:
     """The same over each label's pooled pairs, in one genre or in all. The comments' day decides both."""
-    if genre is not None:
-        daily_gains = daily_gains.withColumn("label_id", F.when(F.col("genre") == genre, F.col("label_id")))
-    return _correlations(daily_gains, "comment_gain", "label_id", max_lag)
+    series = daily_gains if genre is None else _labelled_in(daily_gains, genre)
+    return _correlations(series, "comment_gain", "label_id", max_lag)
+
+
+def comments_within_videos(
+    video_gains: DataFrame, genre: str = FOCUS_GENRE, max_lag: int = MAX_LAG_DAYS, usual_days: int = 7
+) -> DataFrame:
+    """Like :func:`comments_by_label`, but pooling each video's departures from its own recent pace.
+
+    A pairing's sums jump in both counters at once when a video comes or goes, and a few giants decide a pooled
+    correlation. Here a one-day gain counts by its distance, on the log scale, from the video's mean over the
+    ``usual_days`` before. Losses and the return of a hidden counter are left out.
+    """
+
+    def surprise(gain: str, counter: str) -> Column:
+        is_growth = (F.col("gap_days") == 1) & (F.col(gain) >= 0) & (F.col(gain) < F.col(counter))
+        logarithm = F.when(is_growth, F.log1p(gain))
+        return logarithm - F.avg(logarithm).over(calendar_days(-usual_days, -1, "video_id"))
+
+    surprises = video_gains.withColumns(
+        {"view_gain": surprise("view_gain", "view_count"), "comment_gain": surprise("comment_gain", "comment_count")}
+    )
+    return _correlations(_labelled_in(surprises, genre), "comment_gain", "label_id", max_lag, along="video_id")
 
 
 def searches_by_pairing(daily_scores: DataFrame, daily_gains: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
@@ -82,14 +102,19 @@ def search_elasticity(
     )
 
 
+def _labelled_in(series: DataFrame, genre: str) -> DataFrame:
+    """Days in another genre lose their label. They start no pair, but can still end one."""
+    return series.withColumn("label_id", F.when(F.col("genre") == genre, F.col("label_id")))
+
+
 def _stacked(daily_scores: DataFrame, daily_gains: DataFrame) -> DataFrame:
     view_gains = daily_gains.select("pairing_id", "snapshot_date", "view_gain")
     return daily_scores.unionByName(view_gains, allowMissingColumns=True)
 
 
-def _correlations(series: DataFrame, signal: str, group: str, max_lag: int) -> DataFrame:
+def _correlations(series: DataFrame, signal: str, group: str, max_lag: int, along: str = "pairing_id") -> DataFrame:
     return (
-        lagged_pairs(series, "pairing_id", present(signal, group), "view_gain", range(-max_lag, max_lag + 1))
+        lagged_pairs(series, along, present(signal, group), "view_gain", range(-max_lag, max_lag + 1))
         .groupBy(group, "lag_days")
         .agg(F.count("*").alias("pairs"), correlation(signal, "lagged_value").alias("correlation"))
     )

@@ -90,6 +90,11 @@ def release_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_lag.release_timing(lead_lag_by_label(spark, data_dir))
 
 
+def video_release_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label, the days by which comments lead views within single videos, whatever their size and trend."""
+    return lead_lag.release_timing(lead_lag.comments_within_videos(video_daily_gains(spark, data_dir)))
+
+
 def interest_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pairing, how search interest correlates with view gain up to a week earlier or later."""
     scores = interest.daily_scores(Inputs(spark, data_dir).interest)

@@ -77,6 +77,16 @@ class TestLeadLag:
         [timing] = lead_lag.release_timing(lead_lag.comments_by_label(planted)).collect()
         assert (timing.label_id, timing.best_lag_days, timing.correlation) == ("la", 2, pytest.approx(1))
 
+    def test_single_videos_show_the_lag_that_a_flickering_video_hides(self, spark):
+        comments = Random(2).choices(range(1, 99), k=62)
+        counters = zip(np.cumsum(comments[:-2]).tolist(), np.cumsum(comments[2:]).tolist(), strict=True)
+        rows = [snapshot(n, "p", "steady", 10 * views, 0, said) for n, (views, said) in enumerate(counters, start=1)]
+        rows += [snapshot(n, "p", "flickering", 10**6, 0, 10**4) for n in range(1, 61) if n % 11]
+        bronze = frame(spark, tables.BRONZE_ENGAGEMENT, rows)
+        summed = lead_lag.comments_by_label(gains.daily_gains(gold.daily_totals(bronze)))
+        single = lead_lag.comments_within_videos(gains.video_gains(bronze))
+        assert [lead_lag.release_timing(found).first().best_lag_days for found in (summed, single)] == [0, 2]
+
     def test_the_regression_finds_it_too_and_copes_with_constants(self, planted):
         fits = {row.label_id: row for row in comment_lead.compare_models(planted).collect()}
         assert (fits["la"].strongest_lag_days, fits["la"].r2_with_comments) == (2, pytest.approx(1))
