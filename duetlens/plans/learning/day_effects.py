@@ -75,8 +75,16 @@ def _normal_equations(gains: DataFrame) -> DataFrame:
 
 def _solve_centred(system: np.ndarray, right_side: np.ndarray) -> np.ndarray:
     """Solve a system that fixes each connected set of days only up to a constant, making each set's mean 0."""
-    linked = (system != 0) | np.eye(len(system), dtype=bool)
-    component = np.arange(len(system))
-    while (component != (lowest := np.where(linked, component, len(system)).min(axis=1, initial=len(system)))).any():
-        component = lowest[lowest]
-    return np.linalg.solve(system + (component[:, None] == component), right_side)
+    sets = _connected_sets(system)
+    return np.linalg.solve(system + (sets[:, None] == sets), right_side)
+
+
+def _connected_sets(system: np.ndarray) -> np.ndarray:
+    """For each day, the first day that the system's non-zero cells connect it with."""
+    size = len(system)
+    linked, first = (system != 0) | np.eye(size, dtype=bool), np.arange(size)
+    while True:
+        lowest = np.where(linked, first, size).min(axis=1, initial=size)
+        if np.array_equal(lowest, first):
+            return first
+        first = lowest[lowest]

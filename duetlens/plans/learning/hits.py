@@ -44,8 +44,15 @@ def quality(predictions: DataFrame) -> DataFrame:
 
     The curve is drawn through 10,001 thresholds, so no task sorts the videos themselves.
     """
+
+    def climb(state: Column, step: Column) -> Column:
+        """Count the pairs in which a hit is above a miss, ties as half, and the misses passed so far."""
+        pairs, misses_below = state[0], state[1]
+        return F.array(pairs + step["hits"] * (misses_below + step["misses"] / 2), misses_below + step["misses"])
+
     error = F.col("hit_probability") - F.col("is_hit").cast("int")
-    misses_below = F.sum("misses").over(Window.orderBy("threshold")) - F.col("misses") / 2
+    steps = F.sort_array(F.collect_list(F.struct("threshold", "hits", "misses")))
+    well_ordered = F.aggregate(steps, F.lit([0.0, 0.0]), climb)[0]
     return (
         predictions.where(present("is_hit"))
         .groupBy(F.round("hit_probability", 4).alias("threshold"))
@@ -54,11 +61,10 @@ def quality(predictions: DataFrame) -> DataFrame:
             F.count_if(~F.col("is_hit")).alias("misses"),
             F.sum(error**2).alias("squared_error"),
         )
-        .withColumn("well_ordered", F.col("hits") * misses_below)
         .agg(
             F.sum("hits").alias("hits"),
             F.sum("misses").alias("misses"),
-            F.try_divide(F.try_divide(F.sum("well_ordered"), F.sum("hits")), F.sum("misses")).alias("roc_area"),
+            F.try_divide(F.try_divide(well_ordered, F.sum("hits")), F.sum("misses")).alias("roc_area"),
             F.try_divide(F.sum("squared_error"), F.sum("hits") + F.sum("misses")).alias("brier_score"),
         )
     )

@@ -25,7 +25,6 @@ def refresh_gold(warehouse: Warehouse, max_files: int | None = None) -> None:
     """Bring stored gold up to date after each batch of new bronze files."""
 
     def absorb(rows: DataFrame, _: str) -> None:
-        warehouse.rescan(BRONZE_ENGAGEMENT)
         refresh.refresh_gold(warehouse, rows)
 
     consume(warehouse.stream(BRONZE_ENGAGEMENT, max_files).select(*PAIRING_DAY), warehouse, "refresh_gold", absorb)

@@ -333,6 +333,21 @@ class TestRecommendation:
         assert {row.release_date.strftime("%a") for row in advice} == {"Sun"}
         assert all(day(56) < row.release_date <= day(70) for row in advice)
 
+    def test_higher_scores_fall_on_better_days_in_two_held_out_weeks(self, spark, sample_dir):
+        actual, inputs = from_sql("daily_gains", sample_dir).query("view_gain > 0"), Inputs(spark, sample_dir)
+        today = actual["snapshot_date"].max() - pd.Timedelta(days=14)
+        is_known = F.col("snapshot_date") <= today.date()
+        bronze, scores = inputs.engagement.where(is_known), interest.daily_scores(inputs.interest.where(is_known))
+        proposals = recommendation.recommend(
+            gains.daily_gains(gold.daily_totals(bronze)), scores, gains.launches(bronze), inputs.pairings
+        ).withColumnRenamed("release_date", "snapshot_date")
+
+        last_month = actual[actual["snapshot_date"].between(today - pd.Timedelta(days=27), today)]
+        outcome = proposals.toArrow().to_pandas(date_as_object=False).merge(actual, on=["pairing_id", "snapshot_date"])
+        pace = outcome["view_gain"] / outcome["pairing_id"].map(last_month.groupby("pairing_id")["view_gain"].median())
+        # The rank correlation must lie two standard errors above that of a random order.
+        assert outcome["score"].rank().corr(pace.rank()) > 2 / np.sqrt(len(outcome))
+
     def test_odd_rows_give_one_complete_proposal_per_pairing(self, spark, odd_dir):
         advice = from_spark(spark, "release_recommendation", odd_dir)
         assert len(advice) and advice["pairing_id"].is_unique and advice.drop(columns="genre").notna().all(axis=None)
