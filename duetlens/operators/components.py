@@ -25,17 +25,26 @@ def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> Dat
     ``edges`` has two non-null columns of one type, and ``component`` is the component's smallest node. Each
     pass is written to the shared scratch folder, so a lost executor costs one pass at most.
     """
-    ends = edges.columns
-    links = materialize(
-        edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node != parent")
-    )
+    links = _downward_links(edges)
     tasks = max(1, math.ceil(links.count() / edges_per_task))
-    links = materialize(_collapse_within_tasks(links.repartition(tasks)))
+    return components_by_joins(_collapse_within_tasks(links.repartition(tasks)))
+
+
+def components_by_joins(edges: DataFrame) -> DataFrame:
+    """:func:`connected_components` with no Python on the executors, at the price of a few more passes."""
+    links = _downward_links(edges)
     while not _is_star_forest(links):
         links = materialize(_small_star(_large_star(links)))
     return links.withColumnRenamed("parent", "component")
 
 
+def _downward_links(edges: DataFrame) -> DataFrame:
+    ends = edges.columns
+    return materialize(
+        edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node != parent")
+    )
+
+
 def _collapse_within_tasks(links: DataFrame) -> DataFrame:
     """Replace each task's share of the links by stars that connect the same nodes, to save passes."""
 

@@ -35,7 +35,7 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
 
 
 def _write_and_read(rows: DataFrame, target: Folder) -> DataFrame:
-    rows.write.parquet(target.path)
+    rows.write.parquet(target.path, compression="zstd")
     return target.spark.read.schema(rows.schema).parquet(target.path)
 
 
