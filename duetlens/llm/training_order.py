@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,15 +158,14 @@ def _tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame
     """Each document's ids, and the number of tokens before it in its ``part`` of the input."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = vocabulary.encoder(), 0
+        encoder, part, before = vocabulary.encoder(), TaskContext.get().partitionId(), 0
         for batch in sliced_batches(batches, ENCODE_BYTES):
             ids = encoder.encode_documents(batch["text"], end_id)
-            columns = [batch["doc_id"], batch["part"], before + ids.bounds[:-1], ids.sizes, ids.to_binary()]
+            columns = [batch["doc_id"], np.full(len(batch), part), before + ids.bounds[:-1], ids.sizes, ids.to_binary()]
             yield pa.record_batch(columns, ["doc_id", "part", "start", "n_tokens", "ids"])
             before += len(ids.values)
 
-    parts = ids_and_texts(docs).withColumn("part", F.spark_partition_id())
-    return parts.mapInArrow(tokenize, "doc_id long, part int, start long, n_tokens long, ids binary")
+    return ids_and_texts(docs).mapInArrow(tokenize, "doc_id long, part long, start long, n_tokens long, ids binary")
 
 
 def _place_in_stream(tokens: DataFrame) -> tuple[DataFrame, int]:
