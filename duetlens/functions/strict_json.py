@@ -7,6 +7,8 @@ these, without raising an error that would stop the other runs.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,25 +18,29 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+_SEAL = f"seal_{secrets.token_hex(16)}"
+
 _INTEGER = r"[+-]?\d+"
-_DATE = r"\d{4}-\d{2}-\d{2}"
+_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _INSTANT = _DATE + r"T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)"
 
 
 def parse_object(text: Column | str, fields: str) -> Column:
     """A struct of ``fields``, or null unless the text is exactly one JSON object that fits them.
 
-    The text is parsed inside an envelope, so that anything trailing the object breaks the envelope.
+    The text is parsed inside an array, before a seal whose key no text can know. Whatever trails the object, or
+    closes the array early, keeps the seal from being the second and last element.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')),
-        f"content array<struct<{fields}>>, closed boolean, corrupt string",
+        F.concat(F.lit('{"content":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"content array<struct<{fields}, {_SEAL} boolean>>, corrupt string",
         _OPTIONS,
     )
 
     def unwrap(parsed: Column) -> Column:
-        whole = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["content"]) == 1)
-        return F.when(whole, F.get(parsed["content"], 0))
+        content = parsed["content"]
+        whole = parsed["corrupt"].isNull() & (F.size(content) == 2) & F.get(content, 1)[_SEAL]
+        return F.when(whole, F.get(content, 0).dropFields(_SEAL))
 
     # Handing the envelope to a lambda parses it once, however often it is inspected.
     return F.get(F.transform(F.array(envelope), unwrap), 0)
@@ -46,7 +52,7 @@ def integer_or_null(text: Column) -> Column:
 
 
 def date_or_null(text: Column) -> Column:
-    """The real calendar date that the text spells as YYYY-MM-DD."""
+    """The real calendar date that the text spells as YYYY-MM-DD. There is no year 0."""
     return _cast_if_matching(text, _DATE, "date")
 
 

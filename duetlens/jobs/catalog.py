@@ -51,7 +51,7 @@ def import_catalog(file: DataFrame, target: Inputs) -> None:
     """Make one catalog file the label and pairing tables of an input folder that has none yet."""
     with staged(documents.decode(file)) as decoded:
         if decoded.count() != 1 or not _unreadable(decoded).isEmpty():
-            raise ValueError("expected exactly one readable catalog file")
+            raise ValueError("expected one readable catalog file that lists videos under the chosen key")
         pairings = documents.pairing_entries(decoded).withColumnRenamed("entry_position", "catalog_position")
         for table, rows in ((tables.MEDIA_LABELS, documents.label_entries(decoded)), (tables.PAIRINGS, pairings)):
             rows.to(StructType.fromDDL(table.schema)).write.parquet(target.location(table).path)

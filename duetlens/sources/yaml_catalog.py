@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 def read_yaml_catalog(spark: SparkSession, path: str, video_field: str = "video_ids") -> DataFrame:
     """The UTF-8 file as document 0 of a ``catalog_documents`` table, saved when it was last modified.
 
-    ``video_field`` is the key under which the file lists a pairing's videos. Broken YAML gives a null body,
-    so it is reported like any other unreadable document. Needs PyYAML on the executors.
+    ``video_field`` is the key under which the file lists a pairing's videos. A file that is broken, or in which
+    no entry has that key, gives a null body and is reported as unreadable: nothing would ever be polled from it.
+    Needs PyYAML on the executors.
     """
 
     def as_json(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -23,6 +24,8 @@ def read_yaml_catalog(spark: SparkSession, path: str, video_field: str = "video_
         def convert(text: str) -> str | None:
             try:
                 catalog = yaml.safe_load(text)
+                if catalog["pairings"] and not any(video_field in entry for entry in catalog["pairings"]):
+                    return None
                 catalog["pairings"] = [{**e, "video_ids": e.get(video_field)} for e in catalog["pairings"]]
                 return json.dumps(catalog, default=str)
             except (yaml.YAMLError, KeyError, TypeError, ValueError):

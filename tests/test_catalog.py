@@ -78,3 +78,9 @@ def test_edits_are_reported_and_a_second_application_changes_nothing(spark, ware
     stored = frame(spark, tables.PAIRINGS, [(position, *row[:-2]) for position, row in enumerate(merged)])
     catalog.merge_catalog(warehouse, stored, files)
     assert bag(warehouse.read(tables.MERGED_PAIRINGS), "outcome") == Counter({("kept",): 3})
+
+
+def test_a_yaml_file_that_lists_its_videos_under_another_key_is_refused(spark, tmp_path):
+    (tmp_path / "catalog.yaml").write_text(YAML_CATALOG, encoding="utf-8")
+    with pytest.raises(ValueError, match="chosen key"):
+        catalog.import_catalog(read_yaml_catalog(spark, tmp_path / "catalog.yaml"), Inputs(spark, tmp_path / "data"))
