@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # Shares lie between 0 and 1, so four of them fall into at most 21 ** 4 cells, whatever the number of points.
 _GRID_STEPS = 20
 _SEEDING_PASSES = 100
+_MAX_PASSES = 100
 
 
 def fit_kmeans(points: DataFrame, shares: Sequence[str], clusters: int, tolerance: float = 0.01) -> Column:
@@ -22,7 +23,7 @@ def fit_kmeans(points: DataFrame, shares: Sequence[str], clusters: int, toleranc
     """
     centres = _seed_centres(points, shares, clusters)
     previous = F.lit(-1)
-    while True:
+    for _ in range(_MAX_PASSES):
         nearest = _nearest(shares, centres.tolist())
         summary = (
             points.groupBy(nearest.alias("cluster"))
@@ -38,6 +39,7 @@ def fit_kmeans(points: DataFrame, shares: Sequence[str], clusters: int, toleranc
         for row in summary:
             centres[row.cluster] = row.mean
         previous = nearest
+    raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes")
 
 
 def _seed_centres(points: DataFrame, shares: Sequence[str], clusters: int) -> np.ndarray:

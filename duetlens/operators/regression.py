@@ -1,26 +1,40 @@
-"""Linear models fitted by MLlib and handed back as column expressions, so that scoring is plain SQL."""
+"""Linear models that are handed back as column expressions, so that scoring is plain SQL."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_linear(training: DataFrame, features: Sequence[Column], target: Column, fallback: Column) -> Column:
-    """The least-squares prediction of ``target``, or ``fallback`` if there are too few rows to learn from.
+def fit_linear(
+    training: DataFrame, features: Sequence[Column], target: Column, prior: Column, ridge: float = 25.0
+) -> Column:
+    """``prior``, a prediction of ``target`` that needs no training, plus a ridge regression of what it misses.
 
-    The normal equations are summed in one distributed pass. A slight ridge keeps them solvable when
-    features coincide. Features must not be null.
+    The penalty is fixed, so the correction is 0 without rows and nears least squares as they accumulate. Each task
+    sums the normal equations of its own rows. Features must not be null.
     """
-    if training.count() < 10 * len(features):
-        return fallback
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(_labelled(training, features, target))
-    return _weighted_sum(features, model.coefficients, model.intercept)
+    inputs = [F.lit(1), *features, target - prior]
+    size = len(inputs)
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (np.column_stack(batch.columns) for batch in batches)
+        total = sum((matrix.T @ matrix for matrix in matrices), np.zeros((size, size)))
+        yield pa.record_batch({"cell": np.arange(size * size), "product": total.reshape(-1)})
+
+    numbers = training.select(*(value.cast("double").alias(f"x{place}") for place, value in enumerate(inputs)))
+    sums = numbers.mapInArrow(products, "cell long, product double").groupBy("cell").sum("product")
+    moments = np.zeros((size, size))
+    for cell, total in sums.collect():
+        moments.flat[cell] = total
+    intercept, *weights = np.linalg.solve(moments[:-1, :-1] + ridge * np.eye(size - 1), moments[:-1, -1])
+    return prior + _weighted_sum(features, weights, float(intercept))
 
 
 def fit_logistic(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column:

@@ -76,7 +76,7 @@ def _normal_equations(gains: DataFrame) -> DataFrame:
 def _solve_centred(system: np.ndarray, right_side: np.ndarray) -> np.ndarray:
     """Solve a system that fixes each connected set of days only up to a constant, making each set's mean 0."""
     sets = _connected_sets(system)
-    return np.linalg.solve(system + (sets[:, None] == sets), right_side)
+    return np.linalg.pinv(system + (sets[:, None] == sets), hermitian=True) @ right_side
 
 
 def _connected_sets(system: np.ndarray) -> np.ndarray:

@@ -21,15 +21,15 @@ _MAX_LOG_GAIN = 44.0
 def backtest(daily_gains: DataFrame, test_days: int = 14) -> Fitted:
     """Learn from all but the last ``test_days`` and predict each of those from the rows before it.
 
-    One linear model on the log scale serves all pairings. The summary holds its root mean squared error on
-    that scale, beside the error of simply repeating the previous gain.
+    The median of a pairing's last few gains is corrected by one linear model for all pairings, on the log scale.
+    The summary holds the root mean squared error on that scale, beside that of repeating the previous gain.
     """
     days = materialize(_with_past(daily_gains.where(present("view_gain"))))
     latest, examples = days.agg(F.max("snapshot_date")).first()[0], days.where(present("naive_gain"))
     is_test = F.datediff(F.lit(latest), "snapshot_date") < test_days
 
     actual, naive = log_gain(F.col("view_gain")), log_gain(F.col("naive_gain"))
-    predicted = fit_linear(examples.where(~is_test), _features(), actual, fallback=naive)
+    predicted = fit_linear(examples.where(~is_test), _features(), actual, prior=F.col("recent_level"))
     rows = examples.where(is_test).select(
         "snapshot_date",
         "pairing_id",

@@ -39,7 +39,7 @@ def impute(daily_scores: DataFrame, held_out_days: Sequence[int] = HELD_OUT_DAYS
 
     baseline, features = F.col("baseline_score"), [F.col(f"within_{reach}") for reach in _REACHES]
     deviation = fit_linear(
-        examples.where(present("visible")), features, F.col("visible") - baseline, fallback=F.col("within_2")
+        examples.where(present("visible")), features, F.col("visible") - baseline, prior=F.col("within_2")
     )
     rows = examples.where(F.col("visible").isNull()).select(
         "snapshot_date",

@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import math
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetlens.functions.predicates import present
 from duetlens.functions.statistics import or_zero
-from duetlens.operators.joins import lookup
-from duetlens.operators.sizing import shuffle_partitions
 from duetlens.settings import FOCUS_GENRE
 from duetlens.sources.scratch import materialize
 
+# The chance that a Poisson variable with mean 1 is at most 0, 1, ..., 11.
+_POISSON_STEPS = tuple(accumulate(1 / math.e / math.factorial(count) for count in range(12)))
+
 
 def bootstrap(
-    latest_videos: DataFrame,
-    genre: str = FOCUS_GENRE,
-    resamples: int = 4000,
-    min_videos: int = 30,
-    shard_size: int = 5000,
+    latest_videos: DataFrame, genre: str = FOCUS_GENRE, resamples: int = 4000, min_videos: int = 30
 ) -> DataFrame:
     """Per label, (likes + comments) / views over its videos, with a 95% bootstrap interval.
 
-    A label of up to ``shard_size`` videos is resampled as a whole. A larger one is dealt by hash into shards
-    of about that size, and a resample draws from each shard as many videos as it has. Random strata this
-    large give the same interval to a small fraction of a percent, and no task holds more than a shard.
+    In each resample a video counts a Poisson number of times, fixed by a hash of the two. No video needs to know
+    of any other, so tasks add up their own and only one row per label and resample is shuffled.
     """
     videos = materialize(
         latest_videos.where((F.col("genre") == genre) & present("label_id") & (F.col("view_count") > 0)).select(
@@ -36,38 +33,25 @@ def bootstrap(
             (or_zero("like_count") + or_zero("comment_count")).alias("reactions"),
         )
     )
-    rate = F.sum("reactions") / F.sum("views")
-    labels = videos.groupBy("label_id").agg(F.count("*").alias("video_count"), rate.alias("engagement_rate"))
-
-    shard = F.pmod("video_hash", F.ceil(F.col("video_count") / shard_size))
-    sharded = lookup(videos, labels.where(F.col("video_count") >= min_videos), ["label_id"], "inner").select(
-        "label_id", F.xxhash64("label_id", shard).alias("shard"), "views", "reactions"
-    )
+    labels = videos.groupBy("label_id").agg(F.count("*").alias("video_count"), _rate(F.lit(1)).alias("engagement_rate"))
     ends = F.percentile("rate", [0.025, 0.975])
     intervals = (
-        _resampled_sums(sharded, resamples)
+        videos.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumn("times", _poisson(F.xxhash64("video_hash", "resample")))
         .groupBy("label_id", "resample")
-        .agg(rate.alias("rate"))
+        .agg(_rate(F.col("times")).alias("rate"))
         .groupBy("label_id")
         .agg(ends[0].alias("rate_low"), ends[1].alias("rate_high"))
     )
-    return labels.join(intervals, "label_id", "left")
+    has_enough = F.col("video_count") >= min_videos
+    estimated = labels.join(intervals, "label_id")
+    return estimated.withColumns({end: F.when(has_enough, F.col(end)) for end in ("rate_low", "rate_high")})
 
 
-def _resampled_sums(sharded: DataFrame, resamples: int) -> DataFrame:
-    """Each shard's sums in each resample. Sorted rows and a seed per shard make any retry draw the same."""
+def _rate(times: Column) -> Column:
+    return F.try_divide(F.sum(F.col("reactions") * times), F.sum(F.col("views") * times))
 
-    def resample(shard: pd.DataFrame) -> pd.DataFrame:
-        ordered = shard.sort_values(["views", "reactions"])
-        views, reactions = ordered["views"].to_numpy(), ordered["reactions"].to_numpy()
-        random = np.random.default_rng(abs(int(shard["shard"].iat[0])))
-        draws = (random.integers(len(shard), size=len(shard)) for _ in range(resamples))
-        sums = pd.DataFrame([(views[d].sum(), reactions[d].sum()) for d in draws], columns=["views", "reactions"])
-        return sums.assign(label_id=shard["label_id"].iat[0], resample=range(resamples))
 
-    # Shards are few bytes and much work, so their partitions must not be coalesced by size.
-    return (
-        sharded.repartition(shuffle_partitions(sharded), "label_id", "shard")
-        .groupBy("label_id", "shard")
-        .applyInPandas(resample, "views bigint, reactions bigint, label_id string, resample bigint")
-    )
+def _poisson(hashed: Column) -> Column:
+    draw = F.shiftrightunsigned(hashed, 32)
+    return sum((draw >= round(step * 2**32)).cast("int") for step in _POISSON_STEPS)
