@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duetlens.plans.catalog import documents, entries, sharing, validation
+from duetlens.plans.catalog import documents, entries, releases, sharing, validation
 from duetlens.sources.inputs import Inputs
 
 
@@ -47,3 +47,8 @@ def pairing_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of pairings tied by shared videos, whose reach can be added without counting a video twice."""
     return sharing.ensembles(Inputs(spark, data_dir).pairings)
+
+
+def release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The announced releases that still stand, with how far each has moved and how many rivals share its day."""
+    return releases.calendar(Inputs(spark, data_dir).announcements)

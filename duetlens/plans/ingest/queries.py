@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duetlens.plans.ingest import records, responses, searches
+from duetlens.plans.ingest import quota, records, responses, searches
 from duetlens.settings import MAX_ATTEMPTS
 from duetlens.sources.inputs import Inputs
 from duetlens.sources.scratch import materialize
@@ -75,3 +75,9 @@ def writer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, what the primary and the backup writer each delivered, and where they disagree."""
     lines = records.accepted(materialize(records.decode(Inputs(spark, data_dir).records)))
     return records.reconcile_writers(lines)
+
+
+def poll_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video run's requests against the daily quota, and the saving from asking for a shared video once."""
+    inputs = Inputs(spark, data_dir)
+    return quota.quota_usage(inputs.responses, inputs.pairings)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duetlens.plans.catalog import releases
 from duetlens.plans.ingest import searches
 from duetlens.plans.models import gains, gold, interest, silver
 from duetlens.plans.models.queries import daily_gains, daily_totals, latest_snapshot, video_daily_gains
 from duetlens.plans.reports import (
     attribution,
     comparison,
+    conversion,
     estimates,
     launches,
     lead_lag,
@@ -95,6 +97,13 @@ def video_release_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_lag.release_timing(lead_lag.comments_within_videos(video_daily_gains(spark, data_dir)))
 
 
+def music_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon after a pairing's trailer each label brings out a music video, and how their first weeks compare."""
+    inputs = Inputs(spark, data_dir)
+    videos = releases.video_dimension(inputs.publications, inputs.pairings, video_daily_gains(spark, data_dir))
+    return conversion.music_conversion(videos)
+
+
 def interest_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pairing, how search interest correlates with view gain up to a week earlier or later."""
     scores = interest.daily_scores(Inputs(spark, data_dir).interest)

@@ -10,6 +10,9 @@ FOCUS_GENRE = "GL"
 # The most video ids that the statistics service accepts in one request.
 REQUEST_SIZE = 50
 
+# The requests that it allows per UTC day.
+DAILY_QUOTA = 10_000
+
 # The daily search job uses first attempts only; the poller logs up to three per keyword.
 DAILY_ATTEMPT_LIMIT = 1
 MAX_ATTEMPTS = 3

@@ -40,6 +40,14 @@ class Inputs:
     def pairings(self) -> DataFrame:
         return self.read(tables.PAIRINGS)
 
+    @property
+    def publications(self) -> DataFrame:
+        return self.read(tables.VIDEO_PUBLICATIONS)
+
+    @property
+    def announcements(self) -> DataFrame:
+        return self.read(tables.RELEASE_ANNOUNCEMENTS)
+
     @property
     def catalog_documents(self) -> DataFrame:
         return self.read(tables.CATALOG_DOCUMENTS)

@@ -10,13 +10,15 @@ class Table:
     """A named table.
 
     ``schema`` is a comma-separated list of ``name type`` pairs. A table marked ``append_only`` is a log:
-    its rows are never rewritten, and each append is stored apart so that it can be safely replayed.
+    its rows are never rewritten, and each append is stored apart so that it can be safely replayed. A derived
+    table with a ``key`` can also be merged into, one value of the key at a time.
     """
 
     name: str
     schema: str
     partition_by: str | None = None
     append_only: bool = False
+    key: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -39,6 +41,15 @@ PAIRINGS = Table(
     """catalog_position bigint, pairing_id string, label_id string, genre string, artist_1 string,
     artist_2 string, trend_keyword string, series string, video_ids array<string>""",
 )
+VIDEO_PUBLICATIONS = Table(
+    "video_publications",
+    "record_id bigint, video_id string, pairing_id string, content_type string, published_at timestamp",
+)
+RELEASE_ANNOUNCEMENTS = Table(
+    "release_announcements",
+    """announcement_id bigint, release_id bigint, announced_at timestamp, label_id string, pairing_id string,
+    genre string, release_date date""",
+)
 
 # What the pollers and the catalog's editors land.
 
@@ -83,6 +94,7 @@ STORED_SILVER_ENGAGEMENT = Table(
     """snapshot_date date, pairing_id string, label_id string, genre string, video_id string,
     view_count bigint, like_count bigint, comment_count bigint, ingested_at_ict timestamp_ntz""",
     partition_by="snapshot_date",
+    key=("snapshot_date", "pairing_id", "video_id"),
 )
 
 # Gold: the star schema.
@@ -92,6 +104,7 @@ FACT_CONTENT_ENGAGEMENT = Table(
     """snapshot_date date, pairing_id string, label_id string, genre string, total_views bigint,
     total_likes bigint, total_comments bigint, views_delta_1d bigint, comments_delta_1d bigint""",
     partition_by="snapshot_date",
+    key=("snapshot_date", "pairing_id", "label_id", "genre"),
 )
 FACT_SEARCH_INTEREST = Table(
     "fact_search_interest",
@@ -109,6 +122,11 @@ DIM_PAIRING = Table(
     """pairing_id string, label_id string, label_name string, has_mascot_program boolean, genre string,
     artist_1 string, artist_2 string, series string, keyword string, video_count bigint""",
 )
+DIM_VIDEO = Table(
+    "dim_video",
+    """video_id string, pairing_id string, label_id string, genre string, content_type string,
+    published_at timestamp, release_date date, first_date date, tracking_delay_days int, first_week_views bigint""",
+)
 BRIDGE_PAIRING_VIDEO = Table(
     "bridge_pairing_video", "pairing_id string, video_id string, share_count bigint, weight double"
 )
@@ -146,8 +164,8 @@ MERGED_PAIRINGS = Table(
 
 CURRENT_COUNTERS = Table(
     "current_counters",
-    f"{BRONZE_ENGAGEMENT.schema}, first_date date, rows_seen bigint, bucket int",
-    partition_by="bucket",
+    f"{BRONZE_ENGAGEMENT.schema}, first_date date, rows_seen bigint",
+    key=("pairing_id", "video_id"),
 )
 INGEST_VOLUME = Table(
     "ingest_volume",
@@ -160,12 +178,21 @@ FAILED_ATTEMPTS = Table(
 BLOCKED_SPELLS = Table(
     "blocked_spells",
     """run_id string, first_failure_at timestamp, last_failure_at timestamp, failures bigint,
-    keyword_count bigint, bucket int""",
-    partition_by="bucket",
+    keyword_count bigint""",
+    key=("run_id",),
 )
 ENGAGEMENT_WITH_INTEREST = Table(
     "engagement_with_interest",
     """snapshot_date date, pairing_id string, has_engagement boolean, has_interest boolean, total_views bigint,
     total_likes bigint, total_comments bigint, keyword string, interest_score bigint""",
     partition_by="snapshot_date",
+    key=("snapshot_date", "pairing_id"),
+)
+
+MERGED_INTO = (
+    STORED_SILVER_ENGAGEMENT,
+    FACT_CONTENT_ENGAGEMENT,
+    CURRENT_COUNTERS,
+    BLOCKED_SPELLS,
+    ENGAGEMENT_WITH_INTEREST,
 )

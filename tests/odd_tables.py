@@ -78,6 +78,8 @@ def generate(seed: int) -> dict[Table, list[tuple]]:
         tables.STATISTICS_RESPONSES: _responses(random, catalog),
         tables.INTEREST_ATTEMPTS: attempts,
         tables.INTEREST_POINTS: points,
+        tables.VIDEO_PUBLICATIONS: _publications(random),
+        tables.RELEASE_ANNOUNCEMENTS: _announcements(random),
     }
 
 
@@ -224,3 +226,23 @@ def _searches(random: _Dice) -> tuple[list[tuple], list[tuple]]:
                     for back in range(-1, 34)
                 ]
     return random.with_copies(attempts), random.with_copies(points)
+
+
+def _publications(random: _Dice) -> list[tuple]:
+    videos, kinds = [*_VIDEOS[3:], *(f"unpolled-{n}" for n in range(20))], ["trailer", "music"] * 4 + ["Music", "clip"]
+
+    def record() -> tuple:
+        pairing = random.choice(["busy"] * 12 + [*_PAIRINGS, "stray"])
+        published = random.fetch_time(random.choice([-40, 0, 0, 3, 9, 9, 12, 20]))
+        return random.holed((random.choice(videos), pairing, random.choice(kinds), published), 0.05)
+
+    return [(record_id, *record()) for record_id in random.sample(range(999), 150)]
+
+
+def _announcements(random: _Dice) -> list[tuple]:
+    def notice() -> tuple:
+        names = (random.choice(pool) for pool in (_LABELS, _PAIRINGS, _GENRES))
+        announced = random.holed((*names, _date(_DAYS + random.randint(-1, 3))), 0.15)
+        return (random.randrange(50), random.fetch_time(0), *announced)
+
+    return [(announcement_id, *notice()) for announcement_id in random.sample(range(999), 120)]
