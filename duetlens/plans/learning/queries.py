@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duetlens.plans.catalog import releases
 from duetlens.plans.learning import (
     comment_lead,
     day_effects,
@@ -16,7 +17,7 @@ from duetlens.plans.learning import (
     recommendation,
 )
 from duetlens.plans.models import gains, interest
-from duetlens.plans.models.queries import daily_gains
+from duetlens.plans.models.queries import daily_gains, video_daily_gains
 from duetlens.sources.inputs import Inputs
 
 
@@ -58,7 +59,8 @@ def interest_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best day in the next two weeks for each active pairing to release, and whether it should."""
+    """A release schedule for the next two weeks: a day for each active pairing, and whether it should release."""
     inputs = Inputs(spark, data_dir)
     scores, launches = interest.daily_scores(inputs.interest), gains.launches(inputs.engagement)
-    return recommendation.recommend(daily_gains(spark, data_dir), scores, launches, inputs.pairings)
+    series = daily_gains(spark, data_dir), video_daily_gains(spark, data_dir)
+    return recommendation.recommend(*series, scores, launches, releases.standing(inputs.announcements), inputs.pairings)

@@ -3,9 +3,13 @@
 Each pairing and candidate day gets a score that is 1 in ordinary circumstances: the product of
 
 * ``buzz``: how far last week's comments, views and searches are above the last four weeks'. It counts in full
-  on the day when the label's comments usually show in its views, and fades by half with each week from then;
+  on the day when the label's comments usually show in a video's views, and halves with each week from then;
 * ``weekday_index``: how the label's views fare on that weekday;
-* ``rival_factor``: below 1 on the weekdays that other labels favour for releases in the same genre.
+* ``rival_factor``: below 1 on days for which many releases of the genre are announced, and on the weekdays that
+  other labels favour, since not every release is announced.
+
+If every pairing took its best day, a label would release them all at once. So each day gets a share of the label's
+releases that grows steeply with its score, and the pairings take these places from the hottest down.
 
 The score is a rule of thumb for ordering options. It is not a forecast of views.
 """
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 from duetlens.functions.clock import iso_weekday
 from duetlens.functions.predicates import present
 from duetlens.functions.statistics import clamp, or_zero
-from duetlens.operators.joins import lookup
+from duetlens.operators.joins import join_on, lookup
 from duetlens.operators.order_statistics import with_descending_rank
 from duetlens.plans.catalog import entries
 from duetlens.plans.reports import lead_lag, momentum
@@ -32,33 +36,51 @@ _BUZZ_HALF_LIFE_DAYS = 7
 # Rival releases assumed on every weekday, so that a handful of real ones cannot dictate the day.
 _PRIOR_RELEASES = 5
 _WEEKDAYS = range(1, 8)
+# A day's share of a label's releases goes with this power of its score: a fifth more score, twice the releases.
+_CROWDING_POWER = 4
 
 
 def recommend(
-    daily_gains: DataFrame, daily_scores: DataFrame, launches: DataFrame, pairings: DataFrame, horizon_days: int = 14
+    daily_gains: DataFrame,
+    video_gains: DataFrame,
+    daily_scores: DataFrame,
+    launches: DataFrame,
+    calendar: DataFrame,
+    pairings: DataFrame,
+    horizon_days: int = 14,
 ) -> DataFrame:
-    """For each catalog pairing with gains in the last week, its best day and its rank within its label.
+    """For each catalog pairing with gains in the last week, its day in its label's schedule and its rank there.
 
-    ``is_recommended`` marks the pairings that are heating up and have a better than ordinary day ahead.
+    ``is_recommended`` marks the pairings that are heating up and get a better than ordinary day. Those that are not
+    heating up are scheduled apart, so that they take no good day from the others.
     """
     pace = materialize(_relative_pace(daily_gains))
     today = pace.agg(F.max("snapshot_date")).first()[0]
     roster = entries.current_pairings(pairings).where(present("label_id")).select("pairing_id", "label_id", "genre")
 
-    candidates = roster.join(_heat(pace, daily_scores, today), "pairing_id")
+    heated = roster.join(_heat(pace, daily_scores, today), "pairing_id")
+    # The hash settles the order of equally hot pairings.
+    priority = F.col("heat") + F.pmod(F.xxhash64("pairing_id"), F.lit(10**6)) * 1e-12
+    candidates = materialize(heated.withColumns({"is_heating": F.col("heat") > 1, "priority": priority}))
+
+    queue = ["label_id", "genre", "is_heating"]
+    queues = candidates.groupBy(*queue).agg(F.count("*").alias("queued"), F.avg("heat").alias("heat"))
     releases = materialize(_releases_by_weekday(launches))
     for facts, keys in (
-        (_lead_days(pace), ["label_id"]),
+        (_lead_days(video_gains), ["label_id"]),
         (_weekday_rhythm(pace), ["label_id"]),
+        (_announced_by_day(calendar, today, horizon_days), ["genre"]),
         (_weekly_array(releases, ["genre"], "releases", "genre_releases"), ["genre"]),
         (_weekly_array(releases, ["genre", "label_id"], "releases", "own_releases"), ["genre", "label_id"]),
     ):
-        candidates = lookup(candidates, facts, keys)
-
+        queues = lookup(queues, facts, keys)
     options = F.transform(F.sequence(F.lit(1), F.lit(horizon_days)), lambda ahead: _option(today, ahead))
+    queues = queues.fillna({"lead_days": 0}).withColumn("options", F.sort_array(options, asc=False)).drop("heat")
+
+    queued = join_on(with_descending_rank(candidates, queue, "priority", "place"), materialize(queues), queue)
     best = materialize(
-        candidates.fillna({"lead_days": 0})
-        .withColumn("best", F.array_max(options))
+        queued.withColumn("days_ahead", _allotted_day((F.col("place") - 1) / F.col("queued")))
+        .withColumn("best", _option(today, F.col("days_ahead")))
         .select(*roster.columns, "heat", "lead_days", "best.*")
     )
     return with_descending_rank(best, ["label_id"], "score", "label_rank").select(
@@ -74,6 +96,17 @@ def recommend(
     )
 
 
+def _allotted_day(share_ahead: Column) -> Column:
+    """In days from today, the best of the ``options`` that the share of the queue ahead has not filled."""
+    room = F.transform("options.score", lambda score: score**_CROWDING_POWER)
+
+    def room_in_best(days: Column) -> Column:
+        return F.aggregate(F.slice(room, 1, days), F.lit(0.0), lambda total, more: total + more)
+
+    taken = share_ahead * room_in_best(F.size("options"))
+    return -F.filter("options", lambda _, index: room_in_best(index + 1) > taken)[0]["promptness"]
+
+
 def _option(today: date | None, days_ahead: Column) -> Column:
     """A candidate day as a struct that sorts by score, and then with the sooner day higher."""
     day = F.date_add(F.lit(today), days_ahead)
@@ -81,15 +114,19 @@ def _option(today: date | None, days_ahead: Column) -> Column:
     def on_that_day(week: str) -> Column:
         return F.get(week, F.weekday(day))
 
-    def weekly_mean(week: str) -> Column:
-        return or_zero(F.aggregate(week, F.lit(0.0), lambda total, count: total + or_zero(count))) / len(_WEEKDAYS)
+    def mean(days: str) -> Column:
+        return or_zero(F.aggregate(days, F.lit(0.0), lambda total, count: total + or_zero(count)) / F.size(days))
+
+    def elbow_room(releases: Column, usual: Column) -> Column:
+        return F.sqrt((usual + _PRIOR_RELEASES) / (releases + _PRIOR_RELEASES))
 
     rivals = or_zero(on_that_day("genre_releases")) - or_zero(on_that_day("own_releases"))
-    usual_rivals = weekly_mean("genre_releases") - weekly_mean("own_releases")
+    by_habit = elbow_room(rivals, mean("genre_releases") - mean("own_releases"))
+    as_announced = elbow_room(or_zero(F.get("announced", days_ahead - 1)), mean("announced"))
     factors = {
         "buzz": F.col("heat") ** (0.5 ** (F.abs(days_ahead - F.col("lead_days")) / _BUZZ_HALF_LIFE_DAYS)),
         "weekday_index": F.coalesce(on_that_day("rhythm"), F.lit(1.0)),
-        "rival_factor": F.sqrt((usual_rivals + _PRIOR_RELEASES) / (rivals + _PRIOR_RELEASES)),
+        "rival_factor": F.sqrt(by_habit * as_announced),
     }
     return F.struct(
         (factors["buzz"] * factors["weekday_index"] * factors["rival_factor"]).alias("score"),
@@ -134,8 +171,15 @@ def _heat(pace: DataFrame, daily_scores: DataFrame, today: date | None) -> DataF
     )
 
 
-def _lead_days(pace: DataFrame) -> DataFrame:
-    timing = lead_lag.release_timing(lead_lag.comments_by_label(pace, genre=None))
+def _announced_by_day(calendar: DataFrame, today: date | None, horizon_days: int) -> DataFrame:
+    """Per genre, the releases that stand for each of the coming days."""
+    ahead = F.datediff("release_date", F.lit(today))
+    counts = (F.count_if(ahead == days) for days in range(1, horizon_days + 1))
+    return calendar.groupBy("genre").agg(F.array(*counts).alias("announced"))
+
+
+def _lead_days(video_gains: DataFrame) -> DataFrame:
+    timing = lead_lag.release_timing(lead_lag.comments_within_videos(video_gains, genre=None))
     return timing.select("label_id", F.col("best_lag_days").alias("lead_days"))
 
 

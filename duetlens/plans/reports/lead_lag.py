@@ -30,7 +30,7 @@ def comments_by_label(
 
 
 def comments_within_videos(
-    video_gains: DataFrame, genre: str = FOCUS_GENRE, max_lag: int = MAX_LAG_DAYS, usual_days: int = 7
+    video_gains: DataFrame, genre: str | None = FOCUS_GENRE, max_lag: int = MAX_LAG_DAYS, usual_days: int = 7
 ) -> DataFrame:
     """Like :func:`comments_by_label`, but pooling each video's departures from its own recent pace.
 
@@ -47,7 +47,8 @@ def comments_within_videos(
     surprises = video_gains.withColumns(
         {"view_gain": surprise("view_gain", "view_count"), "comment_gain": surprise("comment_gain", "comment_count")}
     )
-    return _correlations(_labelled_in(surprises, genre), "comment_gain", "label_id", max_lag, along="video_id")
+    series = surprises if genre is None else _labelled_in(surprises, genre)
+    return _correlations(series, "comment_gain", "label_id", max_lag, along="video_id")
 
 
 def searches_by_pairing(daily_scores: DataFrame, daily_gains: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:

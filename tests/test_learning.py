@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duetlens import plain_sql, tables
+from duetlens.plans.catalog import releases
 from duetlens.plans.learning import (
     comment_lead,
     day_effects,
@@ -25,7 +26,7 @@ from duetlens.plans.reports import estimates, lead_lag
 from duetlens.registry import QUERIES
 from duetlens.sources.inputs import Inputs
 from tests.comparison import run_sql
-from tests.support import bag, day, entry, frame, score, snapshot
+from tests.support import bag, day, entry, frame, instant, score, snapshot
 
 GAINS = """snapshot_date date, pairing_id string, label_id string, genre string, gap_days int, view_gain double,
     comment_gain double"""
@@ -145,6 +146,13 @@ class TestForecast:
         assert np.isfinite(predicted).all() and (found["predicted_gain"] >= 0).all()
         assert np.linalg.norm(predicted - actual) <= 0.9 * np.linalg.norm(naive - actual)
 
+    def test_it_beats_the_last_gain_even_without_days_to_learn_from(self, spark, sample_dir):
+        bronze = Inputs(spark, sample_dir).engagement
+        latest = bronze.agg(F.max("snapshot_date")).first()[0]
+        young = bronze.where(F.datediff(F.lit(latest), "snapshot_date") < 16)
+        summary = forecast.backtest(gains.daily_gains(gold.daily_totals(young))).summary.first()
+        assert summary.rows >= 1000 and summary.model_error <= 0.9 * summary.naive_error
+
     def test_it_knows_nothing_of_the_day_that_it_predicts(self, spark, odd_dir):
         honest = QUERIES["daily_gains"](spark, odd_dir)
         factor = F.when(F.col("snapshot_date") >= "2025-12-31", 1000).otherwise(1)
@@ -253,13 +261,13 @@ class TestRateIntervals:
             else:
                 assert found.loc[label, ["rate_low", "rate_high"]].isna().all()
 
-    def test_a_sharded_label_gets_the_same_interval_in_any_row_order(self, spark):
+    def test_a_label_gets_the_same_interval_in_any_row_order(self, spark):
         random = np.random.default_rng(1)
         views = random.lognormal(9, 2, 900).astype(int) + 1
         likes = (views * random.uniform(0, 0.1, 900)).astype(int)
         rows = [snapshot(1, "p", f"v{n}", int(views[n]), int(likes[n]), None) for n in range(900)]
         first, second = (
-            rate_intervals.bootstrap(frame(spark, tables.BRONZE_ENGAGEMENT, order), shard_size=300).first()
+            rate_intervals.bootstrap(frame(spark, tables.BRONZE_ENGAGEMENT, order)).first()
             for order in (rows, rows[::-1])
         )
         assert first == second
@@ -307,6 +315,28 @@ class TestRecommendation:
         totals = np.cumsum([pace(number) for number in range(1, 57)]).tolist()
         return [snapshot(n, pairing, pairing, 100 * total, 0, total, label) for n, total in enumerate(totals, start=1)]
 
+    @staticmethod
+    def recommend(bronze, searches, pairings, announcements=None):
+        if announcements is None:
+            announcements = frame(bronze.sparkSession, tables.RELEASE_ANNOUNCEMENTS, [])
+        series = gains.daily_gains(gold.daily_totals(bronze)), gains.video_gains(bronze)
+        context = interest.daily_scores(searches), gains.launches(bronze), releases.standing(announcements)
+        return recommendation.recommend(*series, *context, pairings)
+
+    def test_a_label_spreads_its_releases_and_shuns_a_crowded_day(self, spark):
+        names, crowded = [f"p{number}" for number in range(28)], day(58)
+        rows = [row for name in names for row in self.history(name, "la", lambda n: 20 if n > 49 else 10)]
+        announced = [(number, number, instant(1), "lb", "rival", "GL", crowded) for number in range(200)]
+        proposals = self.recommend(
+            frame(spark, tables.BRONZE_ENGAGEMENT, rows),
+            frame(spark, tables.BRONZE_SEARCH_INTEREST, []),
+            frame(spark, tables.PAIRINGS, [entry(number, name) for number, name in enumerate(names)]),
+            frame(spark, tables.RELEASE_ANNOUNCEMENTS, announced),
+        )
+        per_day = bag(proposals.where("is_recommended"), "release_date")
+        assert per_day.total() == 28 and len(per_day) >= 10 and max(per_day.values()) <= 7
+        assert (crowded,) not in per_day
+
     def test_it_follows_momentum_rhythm_and_rivals(self, spark):
         def weekends(number):
             return 30 if day(number).weekday() >= 5 else 10
@@ -321,12 +351,8 @@ class TestRecommendation:
         catalog = [entry(n, pairing) for n, pairing in enumerate(["rising", "fading", "searched", "silent", None])]
 
         bronze = frame(spark, tables.BRONZE_ENGAGEMENT, rows)
-        proposals = recommendation.recommend(
-            gains.daily_gains(gold.daily_totals(bronze)),
-            interest.daily_scores(frame(spark, tables.BRONZE_SEARCH_INTEREST, scores)),
-            gains.launches(bronze),
-            frame(spark, tables.PAIRINGS, catalog),
-        )
+        searches = frame(spark, tables.BRONZE_SEARCH_INTEREST, scores)
+        proposals = self.recommend(bronze, searches, frame(spark, tables.PAIRINGS, catalog))
         advice = proposals.orderBy("label_rank").collect()
         verdicts = [(row.pairing_id, row.is_recommended) for row in advice]
         assert verdicts == [("rising", True), ("searched", True), ("fading", False)]
@@ -337,9 +363,9 @@ class TestRecommendation:
         actual, inputs = from_sql("daily_gains", sample_dir).query("view_gain > 0"), Inputs(spark, sample_dir)
         today = actual["snapshot_date"].max() - pd.Timedelta(days=14)
         is_known = F.col("snapshot_date") <= today.date()
-        bronze, scores = inputs.engagement.where(is_known), interest.daily_scores(inputs.interest.where(is_known))
-        proposals = recommendation.recommend(
-            gains.daily_gains(gold.daily_totals(bronze)), scores, gains.launches(bronze), inputs.pairings
+        announced = inputs.announcements.where(F.to_date("announced_at") <= today.date())
+        proposals = self.recommend(
+            inputs.engagement.where(is_known), inputs.interest.where(is_known), inputs.pairings, announced
         ).withColumnRenamed("release_date", "snapshot_date")
 
         last_month = actual[actual["snapshot_date"].between(today - pd.Timedelta(days=27), today)]
