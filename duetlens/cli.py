@@ -18,7 +18,8 @@ from pyspark.sql import SparkSession
 from duetlens import tables
 from duetlens.jobs import audit, build, catalog, compaction, daily, dashboard, ingest, refresh
 from duetlens.jobs.arguments import as_date
-from duetlens.plans.ingest import records
+from duetlens.plans.ingest import records, searches
+from duetlens.plans.models import silver
 from duetlens.plans.quality import checks
 from duetlens.registry import QUERIES
 from duetlens.session import local_session, submitted_session
@@ -80,7 +81,8 @@ def _ingest_engagement(call: Invocation) -> int:
 
 def _ingest_interest(call: Invocation) -> int:
     """Append landed search answers to bronze."""
-    landed = (call.inputs.attempts, call.inputs.points, call.inputs.pairings)
+    wide = call.args.wide_points and call.spark.read.parquet(call.args.wide_points, mergeSchema=True)
+    landed = (call.inputs.attempts, searches.long_points(wide) if wide else call.inputs.points, call.inputs.pairings)
     return _conclude(call, ingest.ingest_search_interest(call.warehouse, *landed, call.args.date, call.args.attempts))
 
 
@@ -95,6 +97,13 @@ def _load_records(call: Invocation) -> int:
     return _conclude(call, report)
 
 
+def _load_interest_records(call: Invocation) -> int:
+    """Append JSON lines of search interest to bronze."""
+    table = tables.BRONZE_SEARCH_INTEREST
+    with staged(records.decode(read_record_files(call.spark, call.args.files), table)) as decoded:
+        return _conclude(call, ingest.load_records(call.warehouse, decoded, table))
+
+
 def _load_catalog(call: Invocation) -> None:
     """Store catalog files as typed tables and apply them to the pairings."""
     yaml_file = call.args.yaml and read_yaml_catalog(call.spark, call.args.yaml, call.args.video_field)
@@ -114,8 +123,8 @@ def _build(call: Invocation) -> None:
 
 
 def _dashboard(call: Invocation) -> None:
-    """Store the tables behind the dashboard's pages."""
-    _print_rows_written(dashboard.publish(call.warehouse, call.inputs))
+    """Rebuild the star schema and the tables behind the dashboard's pages from one state of the inputs."""
+    dashboard.refresh(call.warehouse, call.inputs).show(truncate=False)
 
 
 def _test(call: Invocation) -> int:
@@ -138,9 +147,17 @@ def _backfill(call: Invocation) -> None:
 
 
 def _compact(call: Invocation) -> None:
-    """Write bronze engagement without its duplicates to a new folder."""
-    report = compaction.compact_bronze(call.warehouse.read(tables.BRONZE_ENGAGEMENT), call.args.output)
-    report.groupBy().sum().show()
+    """Write both bronze logs without their duplicates to a new folder."""
+    for model in (silver.ENGAGEMENT, silver.INTEREST):
+        print(model.source.name)
+        compaction.compact_bronze(call.warehouse.read(model.source), call.args.output, model).groupBy().sum().show()
+
+
+def _fold(call: Invocation) -> None:
+    """Rewrite each table that is kept current by merges as one build, so that its readers have no changes to apply."""
+    store = call.warehouse
+    built = filter(store.is_built, tables.MERGED_INTO)
+    _print_rows_written({table.name: store.replace(table, store.read(table)) for table in built})
 
 
 def _superseded(call: Invocation) -> None:
@@ -157,7 +174,10 @@ def _spot_check(call: Invocation) -> None:
 def _stream(call: Invocation) -> None:
     """Run a stream over what has landed since its last run."""
     stream, folders = _STREAMS[call.args.name]
-    stream(call.warehouse, max_files=call.args.max_files, **{name: call.inputs for name in folders})
+    limit = {"max_files": call.args.max_files} if call.args.max_files else {}
+    if limit and "max_files" not in inspect.signature(stream).parameters:
+        raise SystemExit(f"duetlens: {call.args.name} takes no --max-files, which could cut a run in two")
+    stream(call.warehouse, **limit, **{name: call.inputs for name in folders})
 
 
 def _query(call: Invocation) -> None:
@@ -220,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--date", **only_date)
     option("--strict", **strict)
     option("--attempts", type=int, default=DAILY_ATTEMPT_LIMIT, help="attempts allowed per keyword")
+    option("--wide-points", help="read the series from this Parquet folder, which has one score column per keyword")
 
     option = command("load-records", _load_records, data=False)
     option("--data", help="the input folder with the landed lines")
@@ -227,6 +248,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--strict", **strict)
     option("--stored-silver", action="store_true", help="also merge the rows into stored silver")
 
+    option = command("load-interest-records", _load_interest_records, data=False)
+    option("--files", required=True, help="read JSON-lines files from FILES/<writer>/")
+    option("--strict", **strict)
+
     video_field = {"default": "video_ids", "help": "the key under which the YAML file lists a pairing's videos"}
     option = command("import-catalog", _import_catalog, warehouse=False)
     option("file", help="the YAML file")
@@ -241,13 +266,14 @@ def _parser() -> argparse.ArgumentParser:
     command("test", _test)
     command("backfill", _backfill)("--date", type=as_date, required=True, help="the date (YYYY-MM-DD)")
     command("compact", _compact, data=False)("--output", required=True, help="the new folder")
+    command("fold", _fold, data=False)
     command("superseded", _superseded, data=False)
     command("spot-check", _spot_check, data=False)
 
     option = command("stream", _stream, data=False)
     option("name", choices=_STREAMS)
     option("--data", help="the input folder, for the streams of landed answers")
-    option("--max-files", type=int, help="files per batch; by default all that are new")
+    option("--max-files", type=int, help="files per batch, except for the two ingests; by default all")
 
     option = command("query", _query, warehouse=False)
     option("name", choices=QUERIES, metavar="NAME", help="see the list command")

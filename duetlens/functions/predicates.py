@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column
@@ -15,13 +14,6 @@ def present(*columns: str) -> Column:
     return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
 
 
-def one_of(column: str, values: Collection) -> Column:
-    """The column holds one of the values, among which ``None`` stands for null."""
-    known = [value for value in values if value is not None]
-    listed = F.col(column).isin(known) if known else F.lit(False)
-    return listed | F.col(column).isNull() if None in values else listed
-
-
 def any_blank(*columns: str) -> Column:
     """At least one of the columns is null, empty or only spaces."""
     return reduce(operator.or_, (F.coalesce(F.trim(column), F.lit("")) == "" for column in columns))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from duetlens import tables
-from duetlens.plans.catalog import dimensions
-from duetlens.plans.models import gold, interest, silver, timelines
+from duetlens.functions.statistics import or_zero
+from duetlens.plans.catalog import dimensions, releases
+from duetlens.plans.models import gains, gold, interest, silver, timelines
 from duetlens.plans.models.silver import SilverModel
 from duetlens.plans.reports import estimates
 from duetlens.sources.inputs import Inputs
@@ -16,16 +19,31 @@ from duetlens.sources.warehouse import Warehouse
 from duetlens.tables import BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST, Table
 
 
-def publish_silver(warehouse: Warehouse, model: SilverModel) -> DataFrame:
-    """Publish the model as a named view of its bronze log. Later appends show without any rebuild."""
-    return warehouse.publish_view(model.name, model.view_sql(warehouse.select_sql(model.source)))
+@dataclass(frozen=True)
+class GoldReport:
+    """The rows written to gold, the silver rows behind them, and how many of those have no video."""
 
+    rows: int
+    snapshots: int
+    snapshots_without_video: int
 
-def rebuild_gold(warehouse: Warehouse) -> int:
-    """Publish silver, replace the engagement fact in full from its rows, and return the fact's number of rows."""
+
+def publish_silver(warehouse: Warehouse, model: SilverModel) -> str:
+    """Publish the model as a view of its bronze log and return its name. Any writer's appends show at once."""
+    warehouse.publish_view(model.name, model.view_sql(warehouse.ensure(model.source)))
+    return warehouse.qualify(model.name)
+
+
+def rebuild_gold(warehouse: Warehouse) -> GoldReport:
+    """Publish silver and replace the engagement fact in full from its rows, which are counted in the same pass."""
     publish_silver(warehouse, silver.ENGAGEMENT)
-    fact = gold.content_engagement(warehouse.read(BRONZE_ENGAGEMENT))
-    return warehouse.replace(tables.FACT_CONTENT_ENGAGEMENT, fact)
+    tallies = {"snapshots": F.count("*"), "snapshots_without_video": F.count_if(F.col("video_id").isNull())}
+    snapshots = silver.ENGAGEMENT.latest(warehouse.read(BRONZE_ENGAGEMENT))
+    totals = gold.sum_snapshots(snapshots, *(tally.alias(name) for name, tally in tallies.items()))
+    seen, sums = Observation(), [or_zero(F.sum(name)).alias(name) for name in tallies]
+    fact = gold.with_deltas(totals)
+    written = warehouse.replace(tables.FACT_CONTENT_ENGAGEMENT, fact, lambda rows: rows.observe(seen, *sums))
+    return GoldReport(written, **seen.get)
 
 
 # The other derived tables, each from the warehouse's bronze logs and the catalog in the input folder.
@@ -33,6 +51,9 @@ DERIVED_TABLES: dict[Table, Callable[[Warehouse, Inputs], DataFrame]] = {
     tables.FACT_SEARCH_INTEREST: lambda store, _: interest.search_interest(store.read(BRONZE_SEARCH_INTEREST)),
     tables.DIM_LABEL: lambda _, catalog: dimensions.label_dimension(catalog.labels, catalog.pairings),
     tables.DIM_PAIRING: lambda _, catalog: dimensions.pairing_dimension(catalog.pairings, catalog.labels),
+    tables.DIM_VIDEO: lambda store, catalog: releases.video_dimension(
+        catalog.publications, catalog.pairings, gains.video_gains(store.read(BRONZE_ENGAGEMENT))
+    ),
     tables.BRIDGE_PAIRING_VIDEO: lambda _, catalog: dimensions.video_bridge(catalog.pairings),
     tables.DIM_CALENDAR: lambda store, _: timelines.calendar(
         store.read(BRONZE_ENGAGEMENT), store.read(BRONZE_SEARCH_INTEREST)
@@ -48,6 +69,11 @@ def rebuild(warehouse: Warehouse, catalog: Inputs, targets: Iterable[Table]) ->
 
 
 def rebuild_all(warehouse: Warehouse, catalog: Inputs) -> dict[str, int]:
-    """Publish both silver views, replace every derived table, and return the rows written to each."""
+    """Publish both silver views, replace every derived table, and return the rows written to each.
+
+    The video dimension is left out if the catalog has no register of publications.
+    """
     publish_silver(warehouse, silver.INTEREST)
-    return {tables.FACT_CONTENT_ENGAGEMENT.name: rebuild_gold(warehouse), **rebuild(warehouse, catalog, DERIVED_TABLES)}
+    fact = {tables.FACT_CONTENT_ENGAGEMENT.name: rebuild_gold(warehouse).rows}
+    has_register = catalog.location(tables.VIDEO_PUBLICATIONS).exists()
+    return fact | rebuild(warehouse, catalog, (t for t in DERIVED_TABLES if has_register or t != tables.DIM_VIDEO))

@@ -1,22 +1,21 @@
-"""Shrinking the bronze log, which grows by a full copy of a day with every rerun."""
+"""Shrinking a bronze log, which grows by a full copy of a day with every rerun."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from duetlens.operators.sizing import group_into_files
 from duetlens.plans.models import silver
+from duetlens.plans.models.silver import SilverModel
 from duetlens.sources.inputs import Inputs
-from duetlens.tables import BRONZE_ENGAGEMENT
 
 
-def compact_bronze(bronze: DataFrame, target_dir: str) -> DataFrame:
-    """Write the rows that silver keeps to a new folder, and return what each day sheds.
+def compact_bronze(bronze: DataFrame, target_dir: str, model: SilverModel = silver.ENGAGEMENT) -> DataFrame:
+    """Write the rows that the silver ``model`` keeps to a new folder, and return what each day sheds.
 
     The source is left as it is, and an existing table in ``target_dir`` is an error. The folder can serve as
     a warehouse's history, and gives the same silver and gold as the original.
     """
-    target = Inputs(bronze.sparkSession, target_dir)
-    kept = group_into_files(silver.ENGAGEMENT.latest(bronze), "snapshot_date")
-    kept.write.partitionBy("snapshot_date").parquet(target.location(BRONZE_ENGAGEMENT).path)
-    return silver.compaction_report(bronze, target.engagement)
+    target, table = Inputs(bronze.sparkSession, target_dir), model.source
+    kept = model.latest(bronze).hint("rebalance", "snapshot_date")
+    kept.write.partitionBy("snapshot_date").parquet(target.location(table).path)
+    return silver.compaction_report(bronze.select(table.columns), target.read(table))

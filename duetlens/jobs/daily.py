@@ -45,10 +45,12 @@ def run_daily(warehouse: Warehouse, inputs: Inputs, snapshot_date: date | str |
         interest_error = str(error)
 
     build.publish_silver(warehouse, silver.INTEREST)
+    built = build.rebuild_gold(warehouse)
     rows_written = {
         tables.BRONZE_ENGAGEMENT.name: engagement.rows_appended,
         tables.BRONZE_SEARCH_INTEREST.name: interest_rows,
-        tables.FACT_CONTENT_ENGAGEMENT.name: build.rebuild_gold(warehouse),
+        tables.FACT_CONTENT_ENGAGEMENT.name: built.rows,
     }
-    tests = audit.run_suite(checks.not_null_suite(audit.stored_layers(warehouse)))
+    silver_counts = (built.snapshots, built.snapshots_without_video)
+    tests = audit.run_suite(checks.not_null_suite(audit.stored_layers(warehouse), silver_counts))
     return DailyReport(rows_written, tests, interest_error)

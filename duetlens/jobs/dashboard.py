@@ -1,12 +1,16 @@
-"""The tables that the dashboard's pages read, stored so that opening a page never touches bronze."""
+"""The reporting cycle: the star schema and the dashboard's pages, stored so that no page ever touches bronze."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duetlens import tables
+from duetlens.plans.catalog import dimensions, releases
 from duetlens.plans.learning import recommendation
-from duetlens.plans.models import gains, interest, silver
+from duetlens.plans.models import gains, gold, interest, silver, timelines
 from duetlens.plans.reports import comparison, lead_lag, rankings
 from duetlens.settings import HOME_COUNTRY
 from duetlens.sources.inputs import Inputs
@@ -15,28 +19,56 @@ from duetlens.sources.warehouse import Warehouse
 from duetlens.tables import BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST, FACT_CONTENT_ENGAGEMENT, Table
 
 
-def publish(warehouse: Warehouse, catalog: Inputs) -> dict[str, int]:
-    """Replace the six ``page_*`` tables and return their numbers of rows. Stored gold should be current.
+def refresh(warehouse: Warehouse, catalog: Inputs) -> DataFrame:
+    """Replace the seven tables of the star schema and the six pages, and return what each now holds.
 
-    Series per pairing come from gold, and each bronze log is deduplicated once for all pages.
+    All input files are listed before the first write, so the tables agree even while writers go on appending. Each
+    bronze log is deduplicated once for all of them. After a stop, run it again.
     """
-    fact = warehouse.read(FACT_CONTENT_ENGAGEMENT)
-    daily_gains = gains.daily_gains(fact)
-    with (
-        staged(silver.ENGAGEMENT.latest(warehouse.read(BRONZE_ENGAGEMENT))) as snapshots,
-        staged(interest.country_scores(warehouse.read(BRONZE_SEARCH_INTEREST))) as scores,
-    ):
-        home_scores, launches = scores.where(F.col("country") == HOME_COUNTRY), gains.launches(snapshots)
+    engagement, searches = warehouse.read(BRONZE_ENGAGEMENT), warehouse.read(BRONZE_SEARCH_INTEREST)
+    labels, pairings, publications = catalog.labels, catalog.pairings, catalog.publications
+    announced = releases.standing(catalog.announcements)
+    with staged(silver.ENGAGEMENT.latest(engagement)) as snapshots, staged(interest.country_scores(searches)) as scores:
+        warehouse.replace(FACT_CONTENT_ENGAGEMENT, gold.with_deltas(gold.sum_snapshots(snapshots)))
+        fact, home_scores = warehouse.read(FACT_CONTENT_ENGAGEMENT), scores.where(F.col("country") == HOME_COUNTRY)
+        daily_gains, video_gains = gains.daily_gains(fact), gains.video_gains(snapshots)
+        star = {
+            tables.FACT_SEARCH_INTEREST: interest.with_delta(home_scores),
+            tables.DIM_LABEL: dimensions.label_dimension(labels, pairings),
+            tables.DIM_PAIRING: dimensions.pairing_dimension(pairings, labels),
+            tables.DIM_VIDEO: releases.video_dimension(publications, pairings, video_gains),
+            tables.DIM_CALENDAR: timelines.calendar(engagement, searches),
+            tables.BRIDGE_PAIRING_VIDEO: dimensions.video_bridge(pairings),
+        }
         pages = {
-            "page_overview": rankings.overview(gains.latest_pairing_days(fact)),
-            "page_lead_lag": lead_lag.comments_by_label(daily_gains),
-            "page_comparison": comparison.by_label(snapshots),
-            "page_global_reach": comparison.country_reach(scores),
-            "page_mascot": comparison.by_mascot_program(snapshots, catalog.labels),
-            "page_recommendation": recommendation.recommend(daily_gains, home_scores, launches, catalog.pairings),
+            "overview_rollup": rankings.overview(gains.latest_pairing_days(fact)),
+            "lead_lag_by_label": lead_lag.comments_by_label(daily_gains),
+            "label_comparison": comparison.by_label(snapshots),
+            "country_reach": comparison.country_reach(scores),
+            "mascot_comparison": comparison.by_mascot_program(snapshots, labels),
+            "release_recommendation": recommendation.recommend(
+                daily_gains, video_gains, home_scores, gains.launches(snapshots), announced, pairings
+            ),
         }
-        return {name: warehouse.replace(_table_for(name, rows), rows) for name, rows in pages.items()}
+        contents = star | {_table_for(name, rows): rows for name, rows in pages.items()}
+        for table, rows in contents.items():
+            warehouse.replace(table, rows)
+    summaries = (_summary(table, warehouse.read(table)) for table in (FACT_CONTENT_ENGAGEMENT, *contents))
+    return reduce(lambda stack, more: stack.union(more), summaries)
 
 
 def _table_for(name: str, rows: DataFrame) -> Table:
     return Table(name, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes))
+
+
+def _summary(table: Table, stored: DataFrame) -> DataFrame:
+    def if_it_has(column: str, figure: Column, kind: str) -> Column:
+        return figure if column in table.columns else F.lit(None).cast(kind)
+
+    return stored.agg(
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        if_it_has("pairing_id", F.count_distinct("pairing_id"), "bigint").alias("pairing_count"),
+        if_it_has("label_id", F.count_distinct("label_id"), "bigint").alias("label_count"),
+        if_it_has("snapshot_date", F.max("snapshot_date"), "date").alias("latest_date"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from duetlens import tables
 from duetlens.jobs import rejections
 from duetlens.jobs.arguments import as_date
+from duetlens.operators.skipping import rows_of
 from duetlens.plans.catalog import entries
 from duetlens.plans.ingest import records, responses, searches
 from duetlens.settings import DAILY_ATTEMPT_LIMIT
@@ -64,27 +65,30 @@ def ingest_search_interest(
     snapshot_date: date | str | None = None,
     attempt_limit: int = DAILY_ATTEMPT_LIMIT,
     append_id: str | None = None,
+    report_catalog: bool = True,
 ) -> IngestReport:
-    """Append each answered keyword's latest score, of one snapshot date or of all.
+    """Append each answered keyword's latest score, of one snapshot date or of all. Only those runs' points are read.
 
-    Keywords that were given up on and catalog entries without a keyword are reported, and fail nothing.
+    Keywords that were given up on are reported and fail nothing. With ``report_catalog``, so are the catalog's
+    entries that have no keyword.
     """
-    rows = searches.bronze_rows(attempts, points, pairings, attempt_limit).where(_stamped(snapshot_date))
+    own_points = rows_of(points, attempts.where(_stamped(snapshot_date)), "run_id")
+    rows = searches.bronze_rows(attempts, own_points, pairings, attempt_limit).where(_stamped(snapshot_date))
     given_up = searches.given_up(attempts, attempt_limit).where(_stamped(snapshot_date))
-    unsearchable = entries.entry_keywords(pairings).where(F.col("keyword").isNull())
-    skipped = rejections.describe(given_up, "run_id", "keyword", F.lit("given_up")).unionByName(
-        rejections.describe(unsearchable, "catalog_position", "pairing_id", F.lit("no_keyword"))
-    )
+    skipped = rejections.describe(given_up, "run_id", "keyword", F.lit("given_up"))
+    if report_catalog:
+        nameless = entries.entry_keywords(pairings).where(F.col("keyword").isNull())
+        skipped = skipped.union(rejections.describe(nameless, "catalog_position", "pairing_id", F.lit("no_keyword")))
     return _append(warehouse, "ingest_search_interest", tables.BRONZE_SEARCH_INTEREST, rows, skipped, append_id)
 
 
-def load_records(warehouse: Warehouse, decoded: DataFrame) -> IngestReport:
-    """Append both writers' decoded JSON lines. A load with a bad line adds nothing and is reported.
+def load_records(warehouse: Warehouse, decoded: DataFrame, table: Table = tables.BRONZE_ENGAGEMENT) -> IngestReport:
+    """Append both writers' JSON lines, decoded for ``table``. A load with a bad line adds nothing and is reported.
 
     ``decoded`` is read several times and should be materialized.
     """
     bad_lines = rejections.describe(records.bad_lines(decoded), "load_id", "line_no", F.col("fault"))
-    return _append(warehouse, "load_records", tables.BRONZE_ENGAGEMENT, records.accepted(decoded), bad_lines)
+    return _append(warehouse, "load_records", table, records.accepted(decoded), bad_lines)
 
 
 def _stamped(snapshot_date: date | str | None) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetlens import tables
-from duetlens.jobs import audit, build, catalog, compaction, daily, ingest, refresh
+from duetlens.jobs import audit, build, catalog, compaction, daily, dashboard, ingest, refresh
 from duetlens.plans.ingest import records
 from duetlens.plans.models import silver
 from duetlens.plans.quality import checks
@@ -66,13 +66,13 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver view: the newest snapshot per day, video and pairing, in Bangkok time."""
     _, warehouse = _with_history(spark, data_dir)
-    return build.publish_silver(warehouse, silver.ENGAGEMENT)
+    return spark.table(build.publish_silver(warehouse, silver.ENGAGEMENT))
 
 
 def silver_search_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver view of interest: the newest score per day, pairing, keyword and country."""
     _, warehouse = _with_history(spark, data_dir)
-    return build.publish_silver(warehouse, silver.INTEREST)
+    return spark.table(build.publish_silver(warehouse, silver.INTEREST))
 
 
 def fact_content_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +97,11 @@ def dim_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built(spark, data_dir, tables.DIM_PAIRING)
 
 
+def dim_video(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The video dimension, with real release dates, how late polling began and the first week's views."""
+    return _built(spark, data_dir, tables.DIM_VIDEO)
+
+
 def bridge_pairing_video(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge from pairings to videos, with weights that let a report count a shared video once."""
     return _built(spark, data_dir, tables.BRIDGE_PAIRING_VIDEO)
@@ -176,6 +181,18 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction.compact_bronze(Inputs(spark, data_dir).engagement, target.path)
 
 
+def interest_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day of the search-interest log sheds when it is rewritten without its duplicates."""
+    target = scratch_folder(spark, "compacted")
+    return compaction.compact_bronze(Inputs(spark, data_dir).interest, target.path, silver.INTEREST)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each table of the star schema and of the six dashboard pages holds after the whole reporting cycle."""
+    inputs, warehouse = _with_history(spark, data_dir)
+    return dashboard.refresh(warehouse, inputs)
+
+
 def _with_history(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:
     inputs = Inputs(spark, data_dir)
     return inputs, Warehouse.temporary(spark, history=inputs)

@@ -9,44 +9,45 @@ from pyspark.sql import functions as F
 
 from duetlens.jobs import build, ingest
 from duetlens.jobs.arguments import as_date
+from duetlens.operators.joins import join_on
 from duetlens.plans.models import gold, silver
 from duetlens.sources.scratch import materialize, staged
 from duetlens.sources.warehouse import Warehouse
 from duetlens.tables import BRONZE_ENGAGEMENT, FACT_CONTENT_ENGAGEMENT, STORED_SILVER_ENGAGEMENT
 
+# A pairing's previous and next rows are first sought within this many days of a restated one.
+_NEAR_DAYS = 3
+
 
 def refresh_gold(warehouse: Warehouse, appended: DataFrame) -> DataFrame:
-    """Make stored gold equal to a full rebuild after ``appended`` was added to bronze. Safe to repeat.
+    """Restate exactly the pairings and days of ``appended``, which was added to bronze. Safe to repeat.
 
-    Only the appended rows' dates are read from bronze. The neighbouring days, which the deltas need, come
-    from gold itself, and dates without a change keep their files. Gold that was never built is built in
-    full. Returns the rows that changed, with their ``outcome``.
+    Only those dates are read from bronze. The neighbouring rows, which the deltas need, come from gold itself, and
+    only rows that change are written. Gold that was never built is built in full. Returns the rows that changed,
+    with their ``outcome``.
     """
-    warehouse.rescan(BRONZE_ENGAGEMENT)
-    warehouse.rescan(FACT_CONTENT_ENGAGEMENT)
     if not warehouse.is_built(FACT_CONTENT_ENGAGEMENT):
         build.rebuild_gold(warehouse)
         return warehouse.read(FACT_CONTENT_ENGAGEMENT).withColumn("outcome", F.lit("added"))
 
     with staged(appended.select("snapshot_date", "pairing_id").distinct(), warehouse.spark) as touched:
-        fresh_totals = gold.daily_totals(warehouse.read_covering(BRONZE_ENGAGEMENT, touched))
-        pairings = touched.select("pairing_id").distinct()
-        changes = materialize(gold.changes(warehouse.read(FACT_CONTENT_ENGAGEMENT), fresh_totals, pairings))
-    warehouse.merge(FACT_CONTENT_ENGAGEMENT, changes.where(F.col("outcome") != "removed"), changes.select(*gold.KEY))
+        totals = gold.daily_totals(warehouse.read_partitions_of(BRONZE_ENGAGEMENT, touched))
+        fresh_totals = join_on(totals, touched, touched.columns, "left_semi")
+        changes = materialize(gold.changes(_gold_around(warehouse, touched), fresh_totals))
+    warehouse.merge(FACT_CONTENT_ENGAGEMENT, changes.where(F.col("outcome") != "removed"), changes)
     return changes
 
 
 def upsert_silver(warehouse: Warehouse, new_bronze: DataFrame) -> DataFrame:
     """Merge rows into stored silver and return those that were added or replaced. Safe to repeat.
 
-    An older row never overwrites a newer one, and dates without a change keep their files.
+    An older row never overwrites a newer one, and only rows that change are written.
     """
-    warehouse.rescan(STORED_SILVER_ENGAGEMENT)
     if not warehouse.is_built(STORED_SILVER_ENGAGEMENT):
         warehouse.replace(STORED_SILVER_ENGAGEMENT, silver.ENGAGEMENT.rows(warehouse.read(BRONZE_ENGAGEMENT)))
     stored = warehouse.read_partitions_of(STORED_SILVER_ENGAGEMENT, new_bronze)
     changes = materialize(silver.engagement_changes(stored, new_bronze))
-    warehouse.merge(STORED_SILVER_ENGAGEMENT, changes, changes.select(*silver.ENGAGEMENT.key))
+    warehouse.merge(STORED_SILVER_ENGAGEMENT, changes)
     return changes
 
 
@@ -56,11 +57,32 @@ def backfill(warehouse: Warehouse, landed: DataFrame, pairings: DataFrame, snaps
     The date is only a stamp: counters that were fetched long after it are stored as they are.
     """
     day = as_date(snapshot_date)
+    the_day = warehouse.spark.range(1).select(F.lit(day).alias("snapshot_date"))
 
     def silver_of_the_day() -> DataFrame:
-        return silver.ENGAGEMENT.rows(warehouse.read(BRONZE_ENGAGEMENT).where(F.col("snapshot_date") == day))
+        return silver.ENGAGEMENT.rows(warehouse.read_partitions_of(BRONZE_ENGAGEMENT, the_day))
 
-    before = materialize(silver_of_the_day())
+    before = silver_of_the_day()
     appended = ingest.ingest_engagement(warehouse, landed, pairings, day).appended
     refresh_gold(warehouse, appended)
     return silver.with_outcome(silver_of_the_day(), silver.engagement_changes(before, appended))
+
+
+def _gold_around(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
+    """Stored rows of the touched pairings, among them those of each touched day, the last before and the next after.
+
+    Distant dates are read only for the pairings that have no row nearby, and only on the side where it is missing.
+    """
+    day = F.col("snapshot_date")
+    around = F.explode_outer(F.sequence(F.date_sub(day, _NEAR_DAYS), F.date_add(day, _NEAR_DAYS)))
+    near_dates = touched.select(day).distinct().select(around.alias("snapshot_date")).distinct()
+    near = warehouse.read_partitions_of(FACT_CONTENT_ENGAGEMENT, near_dates)
+    near = materialize(join_on(near, touched.select("pairing_id").distinct(), ["pairing_id"], "left_semi"))
+
+    gaps = materialize(gold.missing_neighbours(near, touched, _NEAR_DAYS))
+    before, after = gaps.agg(F.max("seek_before"), F.min("seek_after")).first()
+    if before is None and after is None:
+        return near
+    is_sought = (gold.day_number() < F.lit(before)) | (gold.day_number() > F.lit(after))
+    far = join_on(warehouse.read(FACT_CONTENT_ENGAGEMENT).where(is_sought), gaps, ["pairing_id"], "left_semi")
+    return near.union(join_on(far, near_dates, ["snapshot_date"], "left_anti"))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetlens.operators.joins import join_on
-from duetlens.operators.sizing import shuffle_partitions
 
 
 def set_overlaps(memberships: DataFrame, owner: str, member: str, block_size: int = 256) -> DataFrame:
@@ -28,9 +27,10 @@ def set_overlaps(memberships: DataFrame, owner: str, member: str, block_size: in
     def owners_of(side: str) -> Column:
         return F.collect_list(F.when(F.col("block") == F.col(side), F.struct(F.col(owner).alias("id"), "size")))
 
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Tiles are small going in and large coming out, so their partitions must not be coalesced by input size.
     meetings = (
-        placed.repartition(shuffle_partitions(placed), member, "row", "column")
+        placed.repartition(tasks, member, "row", "column")
         .groupBy(member, "row", "column", "weight")
         .agg(owners_of("row").alias("down"), owners_of("column").alias("across"))
         .withColumn("x", F.explode("down"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from duetlens.functions.predicates import change_outcome, present
 from duetlens.functions.strict_json import is_text, parse_object
 from duetlens.operators.latest import latest_per_key
-from duetlens.operators.sizing import spread_if_small
 from duetlens.plans.catalog import entries
 
 _TEXT_FIELDS = ("pairing_id", "label_id", "genre", "artist_1", "artist_2", "trend_keyword", "series")
@@ -37,7 +36,7 @@ def decode(documents: DataFrame) -> DataFrame:
         texts = (entry[field].cast("string").alias(field) for field in _TEXT_FIELDS)
         return F.struct(*texts, entry["video_ids"].cast("array<string>").alias("video_ids"))
 
-    parsed = spread_if_small(documents, "document_id").select(
+    parsed = documents.select(
         "document_id",
         "saved_at",
         parse_object("body", _LABEL_LIST)["labels"].alias("labels"),

@@ -9,38 +9,38 @@ from duetlens import tables
 from duetlens.functions import strict_json
 from duetlens.functions.predicates import present
 from duetlens.operators.joins import join_on
-from duetlens.operators.sizing import measured, spread_if_small
 from duetlens.plans.models import silver
+from duetlens.sources.scratch import materialize
+from duetlens.tables import Table
 
-# The fields that arrive as text and are converted. All others must be JSON strings and are kept as they are.
+# The types that arrive as text and are converted. All other fields must be JSON strings and are kept as they are.
 _CONVERSIONS = {
-    "snapshot_date": strict_json.date_or_null,
-    **dict.fromkeys(silver.COUNTERS, strict_json.integer_or_null),
-    "ingested_at": strict_json.instant_or_null,
+    "date": strict_json.date_or_null,
+    "bigint": strict_json.integer_or_null,
+    "timestamp": strict_json.instant_or_null,
 }
-_FIELDS = tables.BRONZE_ENGAGEMENT.columns
-_PAYLOAD = ", ".join(f"{field} {'string' if field in _CONVERSIONS else 'variant'}" for field in _FIELDS)
 
 
-def decode(records: DataFrame) -> DataFrame:
-    """Each line under bronze's types, with its ``fault``, which is null if it is sound. Missing means null."""
+def decode(records: DataFrame, table: Table = tables.BRONZE_ENGAGEMENT) -> DataFrame:
+    """Each line under the table's types, with its ``fault``, which is null if it is sound. Missing means null."""
+    converted = {field: _CONVERSIONS[kind] for field, kind in table.types.items() if kind in _CONVERSIONS}
+    payload = ", ".join(f"{field} {'string' if field in converted else 'variant'}" for field in table.columns)
 
     def value(field: str) -> Column:
         raw = F.col("payload")[field]
-        return _CONVERSIONS[field](raw) if field in _CONVERSIONS else raw.cast("string")
+        return converted[field](raw) if field in converted else raw.cast("string")
 
     def is_wrong(field: str) -> Column:
         raw = F.col("payload")[field]
-        return raw.isNotNull() & F.col(field).isNull() if field in _CONVERSIONS else ~strict_json.is_text(raw)
+        return raw.isNotNull() & F.col(field).isNull() if field in converted else ~strict_json.is_text(raw)
 
     fault = F.coalesce(
         F.when(F.col("payload").isNull(), "unreadable_line"),
-        *(F.when(is_wrong(field), f"bad_{field}") for field in _FIELDS),
+        *(F.when(is_wrong(field), f"bad_{field}") for field in table.columns),
     )
     return (
-        spread_if_small(records, "load_id", "line_no")
-        .withColumn("payload", strict_json.parse_object("payload", _PAYLOAD))
-        .withColumns({field: value(field) for field in _FIELDS})
+        records.withColumn("payload", strict_json.parse_object("payload", payload))
+        .withColumns({field: value(field) for field in table.columns})
         .withColumn("fault", fault)
         .drop("payload")
     )
@@ -53,7 +53,8 @@ def bad_lines(decoded: DataFrame) -> DataFrame:
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The lines of the loads that have no bad one, repeats included."""
-    rejected_loads = measured(bad_lines(decoded).select("load_id").distinct())
+    # Written down so that Spark knows how few they are before it plans the join.
+    rejected_loads = materialize(bad_lines(decoded).select("load_id").distinct())
     return join_on(decoded, rejected_loads, ["load_id"], "left_anti").drop("fault")
 
 

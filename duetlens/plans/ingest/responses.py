@@ -17,8 +17,9 @@ from duetlens.functions.statistics import or_zero
 from duetlens.functions.strict_json import integer_or_null, parse_object
 from duetlens.operators.joins import join_on, lookup
 from duetlens.operators.latest import latest_per_key
-from duetlens.operators.sizing import measured, spread_if_small
+from duetlens.operators.skipping import rows_of
 from duetlens.plans.catalog import entries
+from duetlens.sources.scratch import materialize
 
 # The service's names for the three counters.
 _COUNTER_FIELDS = {"view_count": "viewCount", "like_count": "likeCount", "comment_count": "commentCount"}
@@ -55,8 +56,7 @@ def decode(responses: DataFrame) -> DataFrame:
         .when(F.exists("body.items", has_bad_counter), "bad_counter")
     )
     return (
-        spread_if_small(responses, "run_id", "pairing_id", "batch_no")
-        .withColumn("body", parse_object("body", _BODY))
+        responses.withColumn("body", parse_object("body", _BODY))
         .withColumns({"items": F.transform("body.items", typed), "fault": fault})
         .drop("body")
     )
@@ -64,8 +64,7 @@ def decode(responses: DataFrame) -> DataFrame:
 
 def runs_stamped(responses: DataFrame, snapshot_date: date) -> DataFrame:
     """All responses of the runs that have any for the date, since a run is judged as a whole."""
-    runs = responses.where(F.col("snapshot_date") == snapshot_date).select("run_id").distinct()
-    return join_on(responses, measured(runs), ["run_id"], "left_semi")
+    return rows_of(responses, responses.where(F.col("snapshot_date") == snapshot_date), "run_id")
 
 
 def bad_responses(decoded: DataFrame) -> DataFrame:
@@ -75,7 +74,8 @@ def bad_responses(decoded: DataFrame) -> DataFrame:
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The responses of runs that have no bad one. ``decoded`` is read twice and should be materialized."""
-    failed_runs = measured(bad_responses(decoded).select("run_id").distinct())
+    # Written down so that Spark knows how few they are before it plans the join.
+    failed_runs = materialize(bad_responses(decoded).select("run_id").distinct())
     return join_on(decoded, failed_runs, ["run_id"], "left_anti")
 
 

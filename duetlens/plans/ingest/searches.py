@@ -10,23 +10,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from duetlens import tables
 from duetlens.functions.clock import utc_date
 from duetlens.functions.predicates import present
 from duetlens.operators.joins import lookup
-from duetlens.operators.sizing import spread_if_small
 from duetlens.plans.catalog import entries
 from duetlens.settings import DAILY_ATTEMPT_LIMIT, HOME_COUNTRY, MAX_ATTEMPTS
 
 ATTEMPT = ["run_id", "keyword", "attempt"]
 
 
-def long_points(wide: DataFrame, keywords: Sequence[str]) -> DataFrame:
+def long_points(wide: DataFrame, keywords: Sequence[str] | None = None) -> DataFrame:
     """``interest_points`` rows from answers in the service's own shape, one score column per keyword.
 
-    A requested keyword that the answer lacks gives no rows.
+    A requested keyword that the answer lacks gives no rows. By default, every further column of numbers is one.
     """
+    if keywords is None:
+        keywords = [f.name for f in wide.schema if isinstance(f.dataType, NumericType) and f.name not in ATTEMPT]
     answered = [keyword for keyword in dict.fromkeys(keywords) if keyword in wide.columns]
     # Keywords are free text, which column references would misread; the columns are taken by position.
     numbered = wide.toDF(*(f"score_{answered.index(c)}" if c in answered else c for c in wide.columns))
@@ -89,7 +91,7 @@ def trailing_month(
 ) -> DataFrame:
     """Every answered request's scores over the calendar month that ends on the UTC date of its fetch."""
     fetch_date = utc_date("fetched_at")
-    scores = spread_if_small(_scored(points, country).select(*ATTEMPT, "point_ts", "score"), *ATTEMPT).distinct()
+    scores = _scored(points, country).select(*ATTEMPT, "point_ts", "score").distinct()
     return (
         first_successes(attempts, attempt_limit)
         .join(scores, ATTEMPT)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from duetlens.functions.predicates import present
 from duetlens.operators.latest import latest_per_key
 from duetlens.operators.series import change, in_date_order
-from duetlens.operators.sizing import gather_by, spread_if_small
 from duetlens.plans.models import gold, silver
 
 # A video seen within this many days of the start of tracking may be old; one that appears later is new.
@@ -29,7 +28,8 @@ def pairing_days(totals: DataFrame) -> DataFrame:
     and aggregates along a pairing add no shuffle.
     """
     return (
-        gather_by(totals.where(present("snapshot_date", "pairing_id")), "pairing_id")
+        totals.where(present("snapshot_date", "pairing_id"))
+        .repartition("pairing_id")
         .groupBy("pairing_id", "snapshot_date")
         .agg(
             F.max("label_id").alias("label_id"),
@@ -84,7 +84,7 @@ def video_rows(bronze: DataFrame) -> DataFrame:
 
 
 def _best_video_rows(bronze: DataFrame, keys: Sequence[str], *leading: str) -> DataFrame:
-    return latest_per_key(spread_if_small(video_rows(bronze), "video_id"), keys, [*leading, *_VIDEO_PRECEDENCE])
+    return latest_per_key(video_rows(bronze), keys, [*leading, *_VIDEO_PRECEDENCE])
 
 
 def _is_launch(bronze: DataFrame) -> Column:

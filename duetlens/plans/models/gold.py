@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from duetlens.functions.predicates import change_outcome
 from duetlens.operators.joins import join_on
 from duetlens.operators.series import change
-from duetlens.operators.sizing import gather_by, narrow_partitions_to, narrow_to, spread_if_small
 from duetlens.plans.models import silver
 from duetlens.sources.scratch import materialize
 
@@ -24,14 +23,18 @@ _SERIES_ORDER = ("snapshot_date", "label_id", "genre")
 
 def daily_totals(bronze: DataFrame) -> DataFrame:
     """Sum silver's snapshots over each pairing's videos. A shared video counts in full for each."""
-    sums = (F.sum(counter).alias(total) for total, counter in TOTALS.items())
-    return silver.ENGAGEMENT.latest(bronze).groupBy(*KEY).agg(*sums)
+    return sum_snapshots(silver.ENGAGEMENT.latest(bronze))
+
+
+def sum_snapshots(snapshots: DataFrame, *tallies: Column) -> DataFrame:
+    """:func:`daily_totals` of rows that are already deduplicated, with any further aggregates over them."""
+    return snapshots.groupBy(*KEY).agg(*(F.sum(counter).alias(total) for total, counter in TOTALS.items()), *tallies)
 
 
 def closing_totals(bronze: DataFrame) -> DataFrame:
-    """At least the :func:`daily_totals` of each pairing's last day, which a scan of two columns finds first."""
+    """The :func:`daily_totals` of each pairing's last day, which a scan of two columns finds first."""
     last_days = materialize(bronze.groupBy("pairing_id").agg(F.max("snapshot_date").alias("snapshot_date")))
-    return daily_totals(narrow_partitions_to(bronze, last_days, "snapshot_date"))
+    return join_on(daily_totals(bronze), last_days, last_days.columns, "left_semi")
 
 
 def with_deltas(totals: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def with_deltas(totals: DataFrame) -> DataFrame:
 
     A video that appears or vanishes moves a delta by its whole count, and nothing is clamped.
     """
-    return spread_if_small(totals, "pairing_id").withColumns(_deltas("pairing_id"))
+    return totals.withColumns(_deltas("pairing_id"))
 
 
 def content_engagement(bronze: DataFrame) -> DataFrame:
@@ -51,23 +54,25 @@ def content_engagement(bronze: DataFrame) -> DataFrame:
     return with_deltas(daily_totals(bronze))
 
 
-def changes(stored: DataFrame, fresh_totals: DataFrame, pairings: DataFrame) -> DataFrame:
-    """The rows of ``stored`` gold that change when ``fresh_totals`` restate whole days of the ``pairings``.
+def changes(stored: DataFrame, fresh_totals: DataFrame) -> DataFrame:
+    """The rows of ``stored`` gold that change when ``fresh_totals`` restate whole days of some pairings.
 
-    Besides the restated days, this finds the following rows whose deltas move. ``outcome`` is 'added',
-    'replaced' or 'removed'; a removed row shows its old values.
+    ``stored`` needs only those days and each pairing's nearest ones on either side. Besides the restated days,
+    this finds the following rows whose deltas move. ``outcome`` is 'added', 'replaced' or 'removed'; a removed
+    row shows its old values.
     """
     measures = F.struct(*TOTALS, *DELTAS)
     old = stored.select(*KEY, *TOTALS, measures.alias("old"), F.lit(False).alias("is_fresh"))
     stacked = old.unionByName(fresh_totals.withColumn("is_fresh", F.lit(True)), allowMissingColumns=True)
 
-    # Both sides are narrowed together, so no day is restated without its pairing's history. Every step after
-    # that works within a pairing, and they share one shuffle.
     day_restated = F.max("is_fresh").over(Window.partitionBy("pairing_id", "snapshot_date"))
+    follows_fresh = F.lag("is_fresh").over(Window.partitionBy("pairing_id", "survives").orderBy(*_SERIES_ORDER))
+    # Every step works within a pairing, so they share one shuffle.
     return (
-        gather_by(narrow_to(stacked, pairings), "pairing_id")
+        stacked.repartition("pairing_id")
         .withColumn("survives", F.col("is_fresh") | ~day_restated)
-        .withColumns(_deltas("pairing_id", "survives"))
+        .withColumns({**_deltas("pairing_id", "survives"), "may_move": F.col("is_fresh") | follows_fresh})
+        .where(F.col("may_move") | ~F.col("survives"))
         .groupBy("pairing_id", *_SERIES_ORDER)
         .agg(F.max("old").alias("old"), F.max(F.when(F.col("survives"), measures)).alias("new"))
         .withColumns({"outcome": change_outcome(F.col("old"), F.col("new")), "shown": F.coalesce("new", "old")})
@@ -76,6 +81,36 @@ def changes(stored: DataFrame, fresh_totals: DataFrame, pairings: DataFrame) ->
     )
 
 
+def day_number() -> Column:
+    """The snapshot date as a number. A null date comes long before all others, as it does in a pairing's series."""
+    return F.coalesce(F.unix_date("snapshot_date").cast("long"), F.lit(-(1 << 40)))
+
+
+def missing_neighbours(stored: DataFrame, days: DataFrame, reach: int) -> DataFrame:
+    """The pairings for which one of their ``days`` has no ``stored`` row within ``reach`` days on some side.
+
+    ``seek_before`` is the :func:`day_number` of the last day that lacks an earlier row, and ``seek_after`` that
+    of the first that lacks a later one.
+    """
+    timeline = Window.partitionBy("pairing_id").orderBy("day")
+
+    def marked(rows: DataFrame, is_stored: bool) -> DataFrame:
+        return rows.select("pairing_id", day_number().alias("day"), F.lit(is_stored).alias("is_stored"))
+
+    def if_none_between(first: int, last: int) -> Column:
+        is_alone = F.count_if("is_stored").over(timeline.rangeBetween(first, last)) == 0
+        return F.when(~F.col("is_stored") & is_alone, F.col("day"))
+
+    return (
+        marked(stored, True)
+        .union(marked(days, False))
+        .withColumns({"seek_before": if_none_between(-reach, -1), "seek_after": if_none_between(1, reach)})
+        .groupBy("pairing_id")
+        .agg(F.max("seek_before").alias("seek_before"), F.min("seek_after").alias("seek_after"))
+        .dropna(how="all", subset=["seek_before", "seek_after"])
+    )
+
+
 def as_of(bronze: DataFrame, instant: datetime | None = None, hours_back: int = 720) -> DataFrame:
     """Gold as it stood at ``instant``, by default ``hours_back`` before the latest ingest.
 

@@ -30,11 +30,16 @@ def daily_scores(bronze: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
 
 
 def search_interest(bronze: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
-    """:func:`daily_scores` with the change since the previous score, if that was for the same keyword."""
+    """The interest fact, straight from bronze."""
+    return with_delta(daily_scores(bronze, country))
+
+
+def with_delta(scores: DataFrame) -> DataFrame:
+    """Add to :func:`daily_scores` the change since the previous score, if that was for the same keyword."""
     in_order = in_date_order("pairing_id")
     same_keyword = F.col("keyword") == F.lag("keyword").over(in_order)
     delta = F.when(same_keyword, change("interest_score", in_order))
-    return daily_scores(bronze, country).withColumn("interest_delta", delta)
+    return scores.withColumn("interest_delta", delta)
 
 
 def newest_rows(bronze: DataFrame, count: int = 20) -> DataFrame:

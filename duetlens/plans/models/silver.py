@@ -16,7 +16,6 @@ from duetlens.functions.clock import wall_clock_sql
 from duetlens.functions.predicates import change_outcome, present
 from duetlens.operators.joins import join_on
 from duetlens.operators.latest import latest_per_key, precedence_rank_sql
-from duetlens.operators.sizing import spread_if_small
 from duetlens.settings import HOME_TIME_ZONE
 from duetlens.tables import Table
 
@@ -38,15 +37,15 @@ class SilverModel:
 
     def latest(self, bronze: DataFrame) -> DataFrame:
         """The winning rows, still in bronze's schema."""
-        return latest_per_key(spread_if_small(bronze, "snapshot_date", "pairing_id"), self.key, self.precedence)
+        return latest_per_key(bronze, self.key, self.precedence)
 
     def rows(self, bronze: DataFrame) -> DataFrame:
         """The winning rows as published, with the ingest time on the home market's clock."""
         return self.latest(bronze).selectExpr(*self._published_columns())
 
-    def view_sql(self, bronze_sql: str) -> str:
-        """:meth:`rows` as the text of a view over a SELECT of bronze."""
-        ranked = f"SELECT *, {precedence_rank_sql(self.key, self.precedence)} AS place FROM ({bronze_sql})"
+    def view_sql(self, bronze_name: str) -> str:
+        """:meth:`rows` as the text of a view over the named bronze log."""
+        ranked = f"SELECT *, {precedence_rank_sql(self.key, self.precedence)} AS place FROM {bronze_name}"
         return f"SELECT {', '.join(self._published_columns())} FROM ({ranked}) WHERE place = 1"
 
     def _published_columns(self) -> list[str]:
@@ -114,8 +113,7 @@ def with_outcome(merged: DataFrame, changes: DataFrame) -> DataFrame:
 def compaction_report(bronze: DataFrame, compacted: DataFrame) -> DataFrame:
     """Per day, how many bronze rows were exact repeats, were superseded, or made it into ``compacted``."""
     before = (
-        spread_if_small(bronze, "snapshot_date")
-        .groupBy(*tables.BRONZE_ENGAGEMENT.columns)
+        bronze.groupBy(*bronze.columns)
         .count()
         .groupBy("snapshot_date")
         .agg(F.sum("count").alias("rows_before"), F.count("*").alias("distinct_rows"))

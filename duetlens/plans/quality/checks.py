@@ -41,15 +41,8 @@ class Suite:
 
 def null_counts(table_name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with its number of nulls, from one scan of the table."""
-    per_column = (
-        F.struct(F.lit(column).alias("column_name"), F.count_if(F.col(column).isNull()).alias("failures"))
-        for column in columns
-    )
-    return (
-        rows.agg(F.count("*").alias("row_count"), F.array(*per_column).alias("columns"))
-        .select(F.lit(table_name).alias("table_name"), "row_count", F.inline("columns"))
-        .select("table_name", "column_name", "row_count", "failures", (F.col("failures") == 0).alias("passed"))
-    )
+    nulls = (F.count_if(F.col(column).isNull()).alias(column) for column in columns)
+    return _null_findings(table_name, rows.agg(F.count("*").alias("row_count"), *nulls))
 
 
 def repeated_keys(check_name: str, rows: DataFrame, column: str, per_day: bool = False) -> DataFrame:
@@ -74,16 +67,23 @@ def orphans(table_name: str, children: DataFrame, parents: DataFrame, column: st
     )
 
 
-def not_null_suite(layers: Layers) -> Suite:
-    """The columns without which a row cannot be placed."""
-    required = [
-        ("bronze_engagement", layers.bronze_engagement, ["snapshot_date", "video_id"]),
-        ("bronze_search_interest", layers.bronze_interest, ["snapshot_date"]),
-        ("silver_engagement", layers.silver_engagement, ["video_id"]),
-        ("fact_content_engagement", layers.gold, ["pairing_id"]),
-    ]
-    names = [f"{table}.{column}" for table, _, columns in required for column in columns]
-    return Suite(names, _stacked(null_counts(*check) for check in required), failures_sql="failures")
+def not_null_suite(layers: Layers, silver_counts: tuple[int, int] | None = None) -> Suite:
+    """The columns without which a row cannot be placed.
+
+    ``silver_counts`` are silver's rows and those without a video. If they are known, bronze is not ranked again.
+    """
+    required = {
+        "bronze_engagement": (layers.bronze_engagement, ["snapshot_date", "video_id"]),
+        "bronze_search_interest": (layers.bronze_interest, ["snapshot_date"]),
+        "silver_engagement": (layers.silver_engagement, ["video_id"]),
+        "fact_content_engagement": (layers.gold, ["pairing_id"]),
+    }
+    findings = {table: null_counts(table, *check) for table, check in required.items()}
+    if silver_counts:
+        known = layers.gold.sparkSession.range(1).select(*(F.lit(count).cast("long") for count in silver_counts))
+        findings["silver_engagement"] = _null_findings("silver_engagement", known.toDF("row_count", "video_id"))
+    names = [f"{table}.{column}" for table, (_, columns) in required.items() for column in columns]
+    return Suite(names, _stacked(findings.values()), failures_sql="failures")
 
 
 def unique_suite(layers: Layers, labels: DataFrame, pairings: DataFrame) -> Suite:
@@ -110,5 +110,16 @@ def relationship_suite(layers: Layers, labels: DataFrame, pairings: DataFrame) -
     return Suite([f"{table}.{column}" for table, _, _, column in links], _stacked(orphans(*link) for link in links))
 
 
+def _null_findings(table_name: str, counts: DataFrame) -> DataFrame:
+    """``counts`` is one row: the ``row_count``, and under each column's name its nulls."""
+    return counts.unpivot("row_count", None, "column_name", "failures").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        "row_count",
+        "failures",
+        (F.col("failures") == 0).alias("passed"),
+    )
+
+
 def _stacked(findings: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stack, more: stack.unionByName(more), findings)

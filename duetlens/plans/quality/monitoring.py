@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from duetlens.functions.clock import utc_date
 from duetlens.functions.predicates import present
 from duetlens.operators.series import in_date_order
-from duetlens.operators.sizing import gather_by
 from duetlens.plans.models import silver
 from duetlens.settings import HOME_COUNTRY
 
@@ -68,7 +67,7 @@ def counter_drops(bronze: DataFrame) -> DataFrame:
     readings = F.sort_array(F.collect_list(F.struct("snapshot_date", *silver.COUNTERS)))
     snapshots = silver.ENGAGEMENT.latest(bronze.where(present(*silver.ENGAGEMENT.key)))
     return (
-        gather_by(snapshots, "video_id", "pairing_id")
+        snapshots.repartition("video_id", "pairing_id")
         .groupBy("video_id", "pairing_id")
         .agg(readings.alias("readings"))
         .withColumns({counter: _known_readings(counter) for counter in silver.COUNTERS})

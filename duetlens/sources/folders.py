@@ -23,6 +23,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
     def qualified(self) -> Folder:
         """The same folder under its absolute path, scheme included."""
         return Folder(self.spark, self._file_system.makeQualified(self._handle).toString())
@@ -38,6 +42,10 @@ class Folder:
         matches = self._file_system.globStatus((self / pattern)._handle) or []
         return [Folder(self.spark, path) for path in sorted(match.getPath().toString() for match in matches)]
 
+    def count(self, pattern: str) -> int:
+        """How much :meth:`glob` would find."""
+        return len(self._file_system.globStatus((self / pattern)._handle) or [])
+
     def create(self) -> None:
         """Make the folder and its parents, unless it exists."""
         if not self.exists() and not self._file_system.mkdirs(self._handle):

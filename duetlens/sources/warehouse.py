@@ -1,4 +1,12 @@
-"""Named Parquet tables under one location."""
+"""Parquet folders under one location, published as views.
+
+Every write goes to a hidden folder and appears by one rename, so a reader finds all of it or none. Stored files
+are never changed or removed. The views name folders, not files, and so show what any writer has added since.
+
+    <log>/append_id=<id>/                  one per append
+    <table>/build-<n>/rows/                a derived table as it was last rebuilt
+    <table>/build-<n>/changes/change=<n>/  the rows merged in since; for each key, the last change counts
+"""
 
 from __future__ import annotations
 
@@ -8,35 +16,26 @@ import logging
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from duetlens.functions.predicates import one_of
 from duetlens.operators.joins import join_on
-from duetlens.operators.sizing import group_into_files, narrow_partitions_to
 from duetlens.sources.file_stream import stream_folder
-from duetlens.sources.folders import Folder
+from duetlens.sources.folders import Folder, OwnFolder
 from duetlens.sources.inputs import Inputs
-from duetlens.sources.named_table import NamedTable, partition_name, sql_string
 from duetlens.sources.scratch import scratch_folder
-from duetlens.sources.versions import FULL, PATCH, Versions, partitions_of
 from duetlens.tables import Table
 
 log = logging.getLogger(__name__)
 
-APPEND_ID = "append_id"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# In dynamic mode an append is staged apart from other writers' and renamed into place. Its partitions are
-# always new, so nothing is in fact overwritten. Without a success marker, an empty append leaves no file.
-_LOG_OPTIONS = "partitionOverwriteMode = 'dynamic', mapreduce.fileoutputcommitter.marksuccessfuljobs = 'false'"
-
-_VERSION_PROPERTY = "duetlens.version"
+Step = Callable[[DataFrame], DataFrame]
 
 
 class Warehouse:
-    """A database in the session's catalog whose tables are folders under ``location``.
+    """A database in the session's catalog whose views read the folders under ``location``.
 
-    Stored files are never changed or removed: logs grow by appends, and derived tables by new versions.
     Several writers may append to a log at once, but a derived table must have one writer at a time.
 
     ``history`` attaches the bronze tables of an input folder, read-only and without copying them: a log
@@ -48,10 +47,11 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.root = Folder(spark, str(location)).qualified()
-        self.database = database or f"duetlens_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}"
+        self._signature = f"duetlens_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}"
+        self.database = database or self._signature
         self._history = history
-        self._registered: set[str] = set()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_string(self.root.path)}")
+        self._published: dict[str, str] = {}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_string(self.root.path)}")
 
     @classmethod
     def temporary(cls, spark: SparkSession, history: Inputs | None = None) -> Warehouse:
@@ -69,150 +69,129 @@ class Warehouse:
 
     def ensure(self, table: Table) -> str:
         """Create the table if it is absent, keeping any rows in its folder, and return its full name."""
-        if table.name not in self._registered:
-            folder = self.root / table.name
-            had_folder = folder.exists()
-            folder.create()
-            is_new_entry = self._entry(table.name).create(_definition(table), folder)
-            self._registered.add(table.name)
-            if is_new_entry and had_folder:
-                self.rescan(table)
+        if table.append_only and not (blank := self.root / table.name / "append_id=schema").exists():
+            _write(table, self._empty(table), blank, keep_empty=True)
+        stored, changes = self._sources(table)
+        filled = [_files_sql(folder) for folder in stored if folder.is_file() or folder.count("[!_.]*")]
+        self.publish_view(table.name, _select(table, filled, changes and _files_sql(changes)))
         return self.qualify(table.name)
 
-    def rescan(self, table: Table) -> None:
-        """Make the catalog show all that is stored, including what other sessions or a stopped run wrote."""
-        name = self.ensure(table)
-        if table.append_only:
-            self.spark.catalog.recoverPartitions(name)
-        else:
-            self._point_at_live_versions(table)
-        if history := self._history_name(table):
-            self.spark.catalog.refreshTable(history)
-
-    def publish_view(self, name: str, select: str) -> DataFrame:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {select}")
-        return self.spark.table(self.qualify(name))
+    def publish_view(self, name: str, select: str) -> None:
+        """Create or replace a view in one statement. Someone else's table or view of that name is left alone."""
+        if self._published.get(name) != select:
+            view, catalog = self.qualify(name), self.spark.catalog
+            if catalog.tableExists(view) and catalog.getTable(view).description != self._signature:
+                raise ValueError(f"{view} already exists and does not belong to {self.root.path}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{self._signature}' AS {select}")
+            self._published[name] = select
 
     # Reading
 
-    def select_sql(self, table: Table) -> str:
-        """A SELECT of all the table's rows, attached history included."""
-        select = f"SELECT {', '.join(table.columns)} FROM"
-        sql = f"{select} {self.ensure(table)}"
-        if table.partition_by:
-            # Only under a partition filter does the planner size a partitioned table by its files.
-            sql += f" WHERE {table.partition_by} IS NULL OR {table.partition_by} IS NOT NULL"
-        if history := self._history_name(table):
-            sql += f" UNION ALL {select} {history}"
-        return sql
-
     def read(self, table: Table) -> DataFrame:
-        return self.spark.sql(self.select_sql(table))
+        """The rows that are stored now. Later writes do not change the result."""
+        return self._read(table, None)
 
     def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in. No other partition is opened."""
-        return self.read(table).where(one_of(table.partition_by, _partition_values(table, rows)))
-
-    def read_covering(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows of the distinct ``keys``, and the whole of any partition that has very many of them."""
-        return narrow_partitions_to(self.read(table), keys, table.partition_by)
+        """The stored rows of the dates that ``rows`` fall on. The files of no other date are listed or opened."""
+        dates = rows.select(F.col(table.partition_by).cast("string")).distinct().collect()
+        return self._read(table, [date or _NULL_PARTITION for (date,) in dates]) if dates else self._empty(table)
 
     def read_append(self, table: Table, append_id: str) -> DataFrame:
         """The rows that one append added to a log."""
-        return self.spark.table(self.ensure(table)).where(F.col(APPEND_ID) == append_id).select(table.columns)
+        folder = self.root / table.name / f"append_id={append_id}"
+        return self.spark.read.schema(table.schema).parquet(*[folder.path] * folder.exists()).select(table.columns)
 
     def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
         """A log as a stream of its files, those of an attached history included."""
-        stored_schema = self.spark.table(self.ensure(table)).schema
-        own = stream_folder(self.root / table.name, stored_schema, max_files).select(table.columns)
-        return own.union(self._history.stream(table, max_files)) if self._history_name(table) else own
+        self.ensure(table)
+        own = stream_folder(self.root / table.name, f"{table.schema}, append_id string", max_files)
+        own = own.select(table.columns)
+        return own.union(self._history.stream(table, max_files)) if self._history_folder(table) else own
 
     def is_built(self, table: Table) -> bool:
         """Whether a derived table was ever written to the end."""
-        return bool(self._versions(table).live())
+        return bool(_builds(self.root / table.name))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no table reads any more. Whoever runs the warehouse may remove them."""
-        return [folder.path for table in self.root.glob("*") for folder in Versions(table).superseded()]
+        return [build.path for table in self.root.glob("*") for build in _builds(table)[:-1]]
 
     # Writing
 
     def append(self, table: Table, rows: DataFrame, append_id: str | None = None) -> int:
-        """Add the rows to a log and return their number. The rows of one date appear all at once.
+        """Add the rows to a log, all at once or not at all, and return their number.
 
-        Under an ``append_id`` that was used before, only the dates that it did not get to are added, which
-        makes the replay of a stream's batch harmless. Without one, every call adds its rows.
+        An ``append_id`` that was used before adds nothing, which makes the replay of a stream's batch harmless.
         """
         if not table.append_only:
             raise ValueError(f"{table.name} is not a log")
-        name, partitions = self.ensure(table), _partition_columns(table)
-        stamped = rows.withColumn(APPEND_ID, F.lit(append_id or new_append_id()))
-        if append_id and (self.root / table.name).glob("*/" * (len(partitions) - 1) + f"{APPEND_ID}={append_id}"):
-            self.rescan(table)
-            if not table.partition_by:
-                return 0
-            done = self.read_append(table, append_id).select(table.partition_by).distinct()
-            stamped = join_on(stamped, done, done.columns, "left_anti")
-        count = _write(table, stamped, lambda writer: writer.insertInto(name, overwrite=True))
-        # A stream's batch is written by a session of its own, which does not update this one's file listing.
-        self.spark.catalog.refreshTable(name)
-        return count
-
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Rebuild a derived table in full and return its number of rows. Until then, it keeps its old ones."""
-        return self._add_version(table, rows, FULL)
+        self.ensure(table)
+        target = self.root / table.name / f"append_id={append_id or new_append_id()}"
+        return 0 if target.exists() else _write(table, rows, target)
 
-    def merge(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that match ``keys``, all at once or not at all.
+    def replace(self, table: Table, rows: DataFrame, last_step: Step | None = None) -> int:
+        """Rebuild a derived table in full and return its number of rows. Until then, it keeps its old ones.
 
-        ``keys`` must hold the partition column and cover all of ``rows``. Only their partitions are written.
+        ``last_step`` runs in the tasks that write, where an ``Observation`` counts each row exactly once.
         """
-        if values := _partition_values(table, keys):
-            self.rescan(table)
-            kept = join_on(self.read(table).where(one_of(table.partition_by, values)), keys, keys.columns, "left_anti")
-            self._add_version(table, kept.unionByName(rows.select(table.columns)), PATCH, *values)
-
-    def _add_version(self, table: Table, rows: DataFrame, kind: str, *patched: object) -> int:
         if table.append_only:
             raise ValueError(f"{table.name} is a log and is never rewritten")
+        folder = self.root / table.name
+        number = max((int(build.name.removeprefix("build-")) for build in _builds(folder)), default=0) + 1
+        count = _write(table, rows, folder / f"build-{number:08}" / "rows", keep_empty=True, last_step=last_step)
         self.ensure(table)
-        partitions = _partition_columns(table)
-        with self._versions(table).writing(kind) as version:
-            count = _write(table, rows, lambda writer: writer.partitionBy(partitions).parquet(version.path))
-            # A partition that has lost all its rows still needs a folder, to take the place of the old one.
-            for value in patched:
-                (version / partition_name(table.partition_by, value)).create()
-        self.rescan(table)
         return count
 
-    def _point_at_live_versions(self, table: Table) -> None:
-        entry, live = self._entry(table.name), self._versions(table).live()
-        shown = entry.get_property(_VERSION_PROPERTY) or ""
-        if not (unseen := [version for version in live if version.name > shown]):
+    def merge(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of the stored rows of their keys, and remove those of any other ``keys``.
+
+        Only the change is written, all at once. ``replace(table, read(table))`` folds all changes into a new build.
+        """
+        if not (builds := _builds(self.root / table.name)):
+            self.replace(table, rows)
             return
-        if table.partition_by:
-            moved = partitions_of(unseen)
-            entry.point_partitions_at(moved, unchanged=partitions_of(live[: -len(unseen)]).keys() - moved.keys())
-        else:
-            entry.point_at(unseen[-1])
-        entry.set_property(_VERSION_PROPERTY, unseen[-1].name)
-        self.spark.catalog.refreshTable(entry.name)
-
-    def _entry(self, name: str) -> NamedTable:
-        return NamedTable(self.spark, self.qualify(name))
-
-    def _versions(self, table: Table) -> Versions:
-        return Versions(self.root / table.name)
-
-    def _history_name(self, table: Table) -> str | None:
-        """The name of a log's attached history, if it has one."""
-        name = f"{table.name}_history"
-        if name not in self._registered:
-            if self._history is None or not table.append_only or not self._history.location(table).exists():
-                return None
-            self._entry(name).create(f"({table.schema}) USING parquet", self._history.location(table).qualified())
-            self._registered.add(name)
-        return self.qualify(name)
+        change = rows.select(*table.columns, F.lit(False).alias("is_removed"))
+        if keys is not None:
+            removed = join_on(keys.select(*table.key), rows.select(*table.key), table.key, "left_anti")
+            change = change.unionByName(removed.withColumn("is_removed", F.lit(True)), allowMissingColumns=True)
+        changes = builds[-1] / "changes"
+        _write(_change_table(table), change, changes / f"change={changes.count('change=*')}")
+        self.ensure(table)
+
+    def _sources(self, table: Table) -> tuple[list[Folder], Folder | None]:
+        """The folders whose rows make up the table, and that of the changes to them if there are any."""
+        if table.append_only:
+            return [folder for folder in (self.root / table.name, self._history_folder(table)) if folder], None
+        if not (builds := _builds(self.root / table.name)):
+            return [], None
+        changes = builds[-1] / "changes"
+        return [builds[-1] / "rows"], changes if changes.count("change=*") else None
+
+    def _read(self, table: Table, dates: list[str] | None) -> DataFrame:
+        def scan(folder: Folder, schema: str, parents: str) -> DataFrame:
+            reader = self.spark.read.schema(schema)
+            if dates is None or folder == self._history_folder(table):
+                return reader.parquet(*[folder.path] * folder.exists())
+            pattern = f"{parents}{table.partition_by}={{{','.join(dates)}}}"
+            if not folder.count(pattern):
+                return reader.parquet()
+            return reader.option("basePath", folder.path).parquet((folder / pattern).path)
+
+        stored, changes = self._sources(table)
+        parents = "append_id=*/" if table.append_only else ""
+        scans = {f"stored_{number}": scan(folder, table.schema, parents) for number, folder in enumerate(stored)}
+        sql = _select(table, [f"{{{name}}}" for name in scans], changes and "{changes}")
+        if changes:
+            scans["changes"] = scan(changes, f"{_change_table(table).schema}, change int", "change=*/")
+        rows = self.spark.sql(sql, **scans)
+        return rows if dates is None else rows.where(_dated_sql(table.partition_by, dates))
+
+    def _empty(self, table: Table) -> DataFrame:
+        return self.spark.sql(_select(table, [], None))
+
+    def _history_folder(self, table: Table) -> Folder | None:
+        folder = self._history and table.append_only and self._history.location(table)
+        return folder.qualified() if folder and folder.exists() else None
 
 
 def new_append_id() -> str:
@@ -225,29 +204,64 @@ def _drop_temporary_database(spark: SparkSession, database: str) -> None:
         spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
 
 
-def _partition_columns(table: Table) -> list[str]:
-    return [name for name in (table.partition_by, APPEND_ID if table.append_only else None) if name]
+def _builds(folder: Folder) -> list[Folder]:
+    return [rows.parent for rows in folder.glob("build-*/rows")]
+
+
+def _change_table(table: Table) -> Table:
+    return Table(table.name, f"{table.schema}, is_removed boolean", table.partition_by, key=table.key)
 
 
-def _partition_values(table: Table, rows: DataFrame) -> list:
-    """One value per partition that the rows fall in: at most as many as there are days, or hash buckets."""
-    return [row[0] for row in rows.select(table.partition_by).distinct().collect()]
+def _select(table: Table, stored: list[str], changes: str | None) -> str:
+    """SQL for the rows of the ``stored`` relations, with the last of the ``changes`` to each key applied."""
+    if not stored:
+        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in table.types.items())} LIMIT 0"
+    select = f"SELECT {', '.join(f'CAST({name} AS {kind}) AS {name}' for name, kind in table.types.items())} FROM"
+    rows = " UNION ALL ".join(f"{select} {relation} AS old" for relation in stored)
+    if not changes:
+        return rows
+    same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in table.key)
+    age = f"rank() OVER (PARTITION BY {', '.join(table.key)} ORDER BY change DESC)"
+    latest = f"{select} (SELECT *, {age} AS age FROM {changes}) WHERE age = 1 AND NOT is_removed"
+    return f"{rows} LEFT ANTI JOIN {changes} AS new ON {same_key} UNION ALL {latest}"
 
 
-def _definition(table: Table) -> str:
-    layout = f"PARTITIONED BY ({', '.join(_partition_columns(table))})" if _partition_columns(table) else ""
-    if table.append_only:
-        return f"({table.schema}, {APPEND_ID} string) USING parquet OPTIONS ({_LOG_OPTIONS}) {layout}"
-    return f"({table.schema}) USING parquet {layout}"
+def _dated_sql(column: str, dates: list[str]) -> str:
+    known = "".join(f", DATE'{date}'" for date in dates if date != _NULL_PARTITION)
+    tests = [f"{column} IN ({known[2:]})"] * bool(known) + [f"{column} IS NULL"] * (_NULL_PARTITION in dates)
+    return " OR ".join(tests)
 
 
-def _write(table: Table, rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
-    """Save the rows in the table's column order and types, counting them on the way."""
-    partitions, written = _partition_columns(table), Observation()
-    data = (F.col(name).cast(kind) for name, kind in table.types.items() if name not in partitions)
-    ordered = rows.select(*data, *partitions)
+def _files_sql(folder: Folder) -> str:
+    return "parquet.`" + folder.path.replace("`", "``") + "`"
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _write(
+    table: Table, rows: DataFrame, target: Folder, keep_empty: bool = False, last_step: Step | None = None
+) -> int:
+    """Make the new folder ``target`` appear with the rows in it, and return their number.
+
+    Without rows nothing appears, or with ``keep_empty`` a file from which a view can still learn the columns.
+    """
     if table.partition_by:
-        ordered = group_into_files(ordered, table.partition_by)
-    save(ordered.observe(written, F.count("*").alias("rows")).write)
-    log.info("%s: wrote %d rows", table.name, written.get["rows"])
-    return written.get["rows"]
+        # A small date becomes one file and a large one many. Sorted by key, their row groups can be skipped.
+        rows = rows.hint("rebalance", table.partition_by).sortWithinPartitions(table.partition_by, *table.key)
+    written, draft = Observation(), OwnFolder.create_in(target.parent, "_draft")
+    counted = (last_step(rows) if last_step else rows).observe(written, F.count("*").alias("rows"))
+    typed = counted.select(*(F.col(name).cast(kind) for name, kind in table.types.items()))
+    try:
+        typed.write.mode("append").parquet(draft.path, partitionBy=table.partition_by)
+        count = written.get["rows"]
+        if not count and keep_empty and table.partition_by:
+            blank = target.spark.sql(_select(table, [], None)).drop(table.partition_by)
+            blank.write.parquet((draft / f"{table.partition_by}=1970-01-01").path)
+        if count or keep_empty:
+            draft.move_to(target)
+    finally:
+        draft.remove()
+    log.info("%s: wrote %d rows", table.name, count)
+    return count

@@ -15,7 +15,7 @@ from duetlens.plans.models import silver, timelines
 from duetlens.plans.models.timelines import PAIRING_DAY
 from duetlens.sources.scratch import staged
 from duetlens.sources.warehouse import Warehouse
-from duetlens.streaming.runner import bucket_of, consume
+from duetlens.streaming.runner import consume
 from duetlens.tables import BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST, CURRENT_COUNTERS, ENGAGEMENT_WITH_INTEREST
 
 _LOGS = (BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST)
@@ -33,16 +33,15 @@ def refresh_gold(warehouse: Warehouse, max_files: int | None = None) -> None:
 def track_current_counters(warehouse: Warehouse, max_files: int | None = None) -> DataFrame:
     """Keep and return the table of each pairing's videos with their counters of the latest snapshot date.
 
-    The state store holds one row per pairing and video, and only the changed ones leave it.
+    The state store holds one row per pairing and video, and only the changed ones leave it and are written.
     """
 
     def upsert(changed: DataFrame, _: str) -> None:
-        with staged(changed.withColumn("bucket", bucket_of("pairing_id")), warehouse.spark) as rows:
-            warehouse.merge(CURRENT_COUNTERS, rows, rows.select("bucket", "pairing_id", "video_id"))
+        warehouse.merge(CURRENT_COUNTERS, changed)
 
     counters = silver.current_counters(warehouse.stream(BRONZE_ENGAGEMENT, max_files))
     consume(counters, warehouse, "current_counters", upsert, output_mode="update")
-    return warehouse.read(CURRENT_COUNTERS).drop("bucket")
+    return warehouse.read(CURRENT_COUNTERS)
 
 
 def combine_signals(warehouse: Warehouse, max_files: int | None = None) -> DataFrame:
@@ -52,11 +51,10 @@ def combine_signals(warehouse: Warehouse, max_files: int | None = None) -> DataF
     """
 
     def absorb(rows: DataFrame, _: str) -> None:
-        for log in _LOGS:
-            warehouse.rescan(log)
         with staged(rows.distinct(), warehouse.spark) as days:
-            combined = timelines.engagement_beside_interest(*(warehouse.read_covering(log, days) for log in _LOGS))
-            warehouse.merge(ENGAGEMENT_WITH_INTEREST, combined.join(days, list(PAIRING_DAY), "left_semi"), days)
+            logs = (warehouse.read_partitions_of(log, days).join(days, days.columns, "left_semi") for log in _LOGS)
+            with staged(timelines.engagement_beside_interest(*logs)) as combined:
+                warehouse.merge(ENGAGEMENT_WITH_INTEREST, combined, days)
 
     engagement, interest = (warehouse.stream(log, max_files).select(*PAIRING_DAY) for log in _LOGS)
     consume(engagement.union(interest).where(present(*PAIRING_DAY)), warehouse, "combine_signals", absorb)

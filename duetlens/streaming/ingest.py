@@ -1,7 +1,7 @@
 """The two daily ingests, fed as answers land.
 
-All rows of a run must land together. By default a batch takes everything that is new; set ``max_files`` to
-work off a backlog in steps only if no run is spread over several files.
+All rows of a run must land together. A batch takes everything that is new, since any limit could cut a
+failed run in two and let its sound half through.
 
 Each batch is appended under its own id, so bronze gets every run exactly once however often a batch comes.
 """
@@ -17,7 +17,7 @@ from duetlens.sources.warehouse import Warehouse
 from duetlens.streaming.runner import consume
 
 
-def ingest_engagement(warehouse: Warehouse, landing: Inputs, static: Inputs, max_files: int | None = None) -> None:
+def ingest_engagement(warehouse: Warehouse, landing: Inputs, static: Inputs) -> None:
     """Append landed statistics responses to bronze, reading the catalog in ``static`` anew for each batch.
 
     A failed run goes to the ``rejections`` log. Raising instead would replay it for ever.
@@ -26,13 +26,15 @@ def ingest_engagement(warehouse: Warehouse, landing: Inputs, static: Inputs, max
     def append(responses: DataFrame, batch_id: str) -> None:
         ingest.ingest_engagement(warehouse, responses, static.pairings, append_id=batch_id)
 
-    consume(landing.stream(tables.STATISTICS_RESPONSES, max_files), warehouse, "ingest_engagement", append)
+    consume(landing.stream(tables.STATISTICS_RESPONSES), warehouse, "ingest_engagement", append)
 
 
-def ingest_search_interest(warehouse: Warehouse, landing: Inputs, static: Inputs, max_files: int | None = None) -> None:
+def ingest_search_interest(warehouse: Warehouse, landing: Inputs, static: Inputs) -> None:
     """Append the scores of landed search attempts to bronze. A run's points must be in ``static`` by then."""
 
     def append(attempts: DataFrame, batch_id: str) -> None:
-        ingest.ingest_search_interest(warehouse, attempts, static.points, static.pairings, append_id=batch_id)
+        ingest.ingest_search_interest(
+            warehouse, attempts, static.points, static.pairings, append_id=batch_id, report_catalog=False
+        )
 
-    consume(landing.stream(tables.INTEREST_ATTEMPTS, max_files), warehouse, "ingest_search_interest", append)
+    consume(landing.stream(tables.INTEREST_ATTEMPTS), warehouse, "ingest_search_interest", append)

@@ -6,12 +6,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from duetlens.operators.joins import join_on
+from duetlens.operators.skipping import rows_of
 from duetlens.plans.ingest import blocking
 from duetlens.plans.quality import monitoring
 from duetlens.sources.inputs import Inputs
 from duetlens.sources.warehouse import Warehouse
-from duetlens.streaming.runner import bucket_of, consume
+from duetlens.streaming.runner import consume
 from duetlens.tables import BLOCKED_SPELLS, BRONZE_ENGAGEMENT, FAILED_ATTEMPTS, INGEST_VOLUME, INTEREST_ATTEMPTS
 
 
@@ -40,10 +40,9 @@ def detect_blocked_spells(
 
     def absorb(failures: DataFrame, batch_id: str) -> None:
         warehouse.append(FAILED_ATTEMPTS, failures, batch_id)
-        runs = failures.select("run_id", bucket_of("run_id").alias("bucket")).distinct()
-        spells = blocking.blocked_spells(join_on(warehouse.read(FAILED_ATTEMPTS), runs, ["run_id"], "left_semi"), gap)
-        warehouse.merge(BLOCKED_SPELLS, spells.withColumn("bucket", bucket_of("run_id")), runs)
+        known = rows_of(warehouse.read(FAILED_ATTEMPTS), warehouse.read_append(FAILED_ATTEMPTS, batch_id), "run_id")
+        warehouse.merge(BLOCKED_SPELLS, blocking.blocked_spells(known, gap))
 
     attempts = landing.stream(INTEREST_ATTEMPTS, max_files)
     consume(blocking.failed_attempts(attempts), warehouse, "blocked_spells", absorb)
-    return warehouse.read(BLOCKED_SPELLS).drop("bucket")
+    return warehouse.read(BLOCKED_SPELLS)

@@ -14,13 +14,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from duetlens.operators.sizing import SMALL_INPUT_SETTING
-from duetlens.sources.named_table import NamedTable
+from duetlens.sources.folders import Folder
 from duetlens.sources.warehouse import Warehouse
 from duetlens.tables import Table
 
-# Plan as for a huge input: nothing counts as small, so nothing is spread early or broadcast.
-AS_IF_LARGE = {SMALL_INPUT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Plan as for a huge input: Spark finds nothing small enough to broadcast.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -71,18 +70,31 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 @contextmanager
-def stop_during_swap() -> Iterator[None]:
-    """Make a write die at the worst moment: the old partitions out of the catalog, and the new ones not yet in."""
-    original = NamedTable.point_partitions_at
+def stop_during_swap(renamed: bool = True) -> Iterator[None]:
+    """Make a write die just after its folder is renamed into place, before any view changes, or just before."""
+    original = Folder.move_to
 
-    def die(entry: NamedTable, _: object, unchanged: set[str]) -> None:
-        original(entry, {}, unchanged)
+    def die(draft: Folder, target: Folder) -> None:
+        if renamed:
+            original(draft, target)
         raise RuntimeError("stopped on purpose")
 
-    with patch.object(NamedTable, "point_partitions_at", die), pytest.raises(Exception, match="stopped on purpose"):
+    with patch.object(Folder, "move_to", die), pytest.raises(Exception, match="stopped on purpose"):
         yield
 
 
+def files_listed(spark: SparkSession) -> int:
+    """How many data files Spark has come across so far while listing the folders that it was to read."""
+    return spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED().getCount()
+
+
+def spoil_rows(file: Path) -> None:
+    """Overwrite a Parquet file's rows but not its footer, so that a scan fails unless it skips them."""
+    content = file.read_bytes()
+    footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    file.write_bytes(content[:4] + b"\xff" * (footer_start - 4) + content[footer_start:])
+
+
 @contextmanager
 def stop_after(method: str) -> Iterator[None]:
     """Make a job die just after its first successful call of a warehouse method."""

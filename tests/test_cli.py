@@ -11,7 +11,7 @@ from duetlens import tables
 from duetlens.cli import main
 from duetlens.registry import QUERIES
 from tests import odd_tables
-from tests.support import day, instant, response
+from tests.support import day, entry, instant, response
 
 CATALOG = """
 labels: [{label_id: la}]
@@ -44,6 +44,7 @@ def test_a_warehouse_from_start_to_finish(spark, tmp_path, capsys):
     (tmp_path / "loads" / "backup" / "1.jsonl").write_text(json.dumps({"snapshot_date": "2026-07-03", "video_id": "v"}))
     assert "1 rows appended" in run("load-records", "--files", tmp_path / "loads", *data, *store)
     assert "FAIL fact_content_engagement.pairing_id (1)" in run("test", *data, *store, status=1)
+    assert "fact_content_engagement: 3 rows written" in run("fold", *store)
     assert spark.sql("SELECT sum(views_delta_1d) FROM from_the_command_line.fact_content_engagement").first()[0] == 5
 
     run("query", "request_batches", "--output", tmp_path / "requests", *data)
@@ -68,3 +69,26 @@ def test_a_malformed_date_stops_the_command_before_it_starts(capsys):
     with pytest.raises(SystemExit):
         main(["backfill", "--data", "in", "--warehouse", "out", "--date", "07/01/2026"])
     assert "--date" in capsys.readouterr().err
+
+
+def test_no_batch_limit_can_cut_a_run_in_two():
+    with pytest.raises(SystemExit, match="cut a run"):
+        main(["stream", "ingest-engagement", "--data", "in", "--warehouse", "out", "--max-files", "1"])
+
+
+def test_interest_comes_in_as_wide_answers_or_as_json_lines(spark, tmp_path):
+    landed = {
+        tables.PAIRINGS: [entry(0, "p", keyword="mr. x")],
+        tables.INTEREST_ATTEMPTS: [("r", day(2), "mr. x", 1, True, instant(2))],
+    }
+    data, wide = odd_tables.write(tmp_path / "data", landed), str(tmp_path / "wide")
+    store = ["--warehouse", str(tmp_path / "warehouse"), "--database", "two_ways_in"]
+    answer = "'r' run_id, 1 attempt, 'TH' country, TIMESTAMP_NTZ'2026-07-02' point_ts, 42 `mr. x`, false isPartial"
+    spark.sql(f"SELECT {answer}").write.parquet(wide)
+    assert main(["ingest-interest", "--data", data, "--wide-points", wide, *store]) == 0
+
+    (tmp_path / "loads" / "backup").mkdir(parents=True)
+    (tmp_path / "loads" / "backup" / "1.jsonl").write_text(json.dumps({"pairing_id": "q", "interest_score": 7}))
+    assert main(["load-interest-records", "--files", str(tmp_path / "loads"), *store]) == 0
+    stored = spark.sql("SELECT pairing_id, interest_score FROM two_ways_in.bronze_search_interest")
+    assert dict(stored.collect()) == {"p": 42, "q": 7}

@@ -128,3 +128,34 @@ def test_json_lines_files_are_loaded_whole_or_not_at_all(spark, warehouse, tmp_p
     assert bag(report.rejections, "item", "reason") == Counter([("31", "unreadable_line")])
     numbered = bag(records.accepted(decoded), "writer", "line_no", "view_count", "like_count")
     assert numbered == Counter(("primary", number, number, None) for number in range(1, 41))
+
+
+def test_text_that_closes_brackets_it_never_opened_is_not_an_object(spark):
+    # These broken texts are made up for the test.
+    texts = ['{"items":[]}],"x":[1', '{"view_count":1}],"closed":true} <html>', "{},{}]} more", '{}],"y":[{}']
+    landed = frame(spark, tables.STATISTICS_RESPONSES, [("r", day(1), "p", 0, 200, text, instant(1)) for text in texts])
+    lines = frame(spark, tables.ENGAGEMENT_RECORDS, [(1, 1, "primary", text) for text in texts])
+    assert bag(responses.decode(landed), "fault") == Counter({("unreadable_body",): 4})
+    assert bag(records.decode(lines), "fault") == Counter({("unreadable_line",): 4})
+
+
+def test_there_is_no_year_zero(spark):
+    faults = {
+        '{"snapshot_date": "0000-01-01"}': "bad_snapshot_date",
+        '{"ingested_at": "0000-01-01T00:00:00Z"}': "bad_ingested_at",
+        '{"snapshot_date": "0001-01-01"}': None,
+    }
+    lines = frame(spark, tables.ENGAGEMENT_RECORDS, [(1, n, "primary", text) for n, text in enumerate(faults)])
+    assert bag(records.decode(lines), "line_no", "fault") == Counter(enumerate(faults.values()))
+
+
+def test_interest_lines_are_typed_and_loaded_whole_or_not_at_all(spark, warehouse):
+    sound = {"snapshot_date": "2026-07-01", "keyword": "ฟ้า ", "ingested_at": "2026-07-01T08:00:00+07:00"}
+    scores = [(1, 1, 0), (1, 2, "7"), (2, 1, 50), (2, 2, "n/a")]
+    lines = [(load, line, "primary", json.dumps(sound | {"interest_score": value})) for load, line, value in scores]
+    table = tables.BRONZE_SEARCH_INTEREST
+    decoded = records.decode(frame(spark, tables.ENGAGEMENT_RECORDS, lines), table)
+    report = ingest.load_records(warehouse, decoded, table)
+    expected = Counter((day(1), None, None, None, "ฟ้า ", None, value, instant(1)) for value in (0, 7))
+    assert bag(warehouse.read(table)) == expected
+    assert bag(report.rejections, "unit", "item", "reason") == Counter([("2", "2", "bad_interest_score")])

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from duetlens import plain_sql, tables
 from duetlens.jobs import audit, build, compaction, daily, dashboard, refresh
-from duetlens.operators.sizing import SMALL_INPUT_SETTING
 from duetlens.plans.models import gold, silver
 from duetlens.plans.quality import checks
+from duetlens.registry import QUERIES
 from duetlens.sources.inputs import Inputs
 from duetlens.sources.warehouse import Warehouse
 from duetlens.tables import BRONZE_ENGAGEMENT, FACT_CONTENT_ENGAGEMENT, STORED_SILVER_ENGAGEMENT
@@ -22,10 +24,11 @@ from tests.support import (
     data_files,
     day,
     entry,
+    files_listed,
     frame,
     instant,
     response,
-    session_settings,
+    score,
     snapshot,
     stop_after,
     stop_during_swap,
@@ -108,14 +111,67 @@ def test_a_gold_refresh_rewrites_only_changed_dates_and_survives_a_stop(spark, w
     assert dates_of(data_files(folder) - before) == {"02", "04"}
 
 
-def test_a_day_that_is_read_whole_does_not_disturb_its_untouched_pairings(spark, warehouse):
+def test_both_silver_views_and_a_rebuild_see_the_appends_of_another_catalog(spark, warehouse):
+    views = [build.publish_silver(warehouse, model) for model in (silver.ENGAGEMENT, silver.INTEREST)]
+    assert [spark.table(view).count() for view in views] == [8, 0]
+    backup = Warehouse(spark.newSession(), warehouse.root.path, database="second_writer")
+    for table, row in {BRONZE_ENGAGEMENT: snapshot(9, "p", "v", 1), silver.INTEREST.source: score(9, "p", 1)}.items():
+        backup.append(table, frame(backup.spark, table, [row]))
+    assert [spark.table(view).count() for view in views] == [9, 1]
+    assert build.rebuild_gold(warehouse).rows == 9
+
+
+def test_the_daily_run_counts_silver_while_it_builds_gold(spark, odd_dir, tmp_path):
+    inputs = Inputs(spark, odd_dir)
+    warehouse = Warehouse(spark, tmp_path, history=inputs)
+    findings = daily.run_daily(warehouse, inputs).tests.findings
+    layers = audit.stored_layers(warehouse)
+    assert bag(findings) == bag(checks.not_null_suite(layers).findings)
+    assert "Window" not in checks.not_null_suite(layers, (0, 0)).findings._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("plan", ["spark", "as_if_large"])
+def test_a_refresh_restates_only_its_own_pairings_when_bronze_is_ahead(spark, warehouse, request, plan):
+    request.getfixturevalue(plan)
     build.rebuild_gold(warehouse)
-    late = frame(spark, BRONZE_ENGAGEMENT, [snapshot(number, "p", "v", 7, at=instant(30)) for number in (2, 4)])
+    late = frame(spark, BRONZE_ENGAGEMENT, [snapshot(2, pairing, "v", 7, at=instant(30)) for pairing in "pq"])
     warehouse.append(BRONZE_ENGAGEMENT, late)
-    # Room to broadcast the one pairing, but not both of its days.
-    with session_settings(spark, {SMALL_INPUT_SETTING: "100"}):
-        changes = refresh.refresh_gold(warehouse, late)
-    assert set(bag(changes, "pairing_id")) == {("p",)}
+    changes = refresh.refresh_gold(warehouse, late.where("pairing_id = 'p'"))
+    assert bag(changes, "pairing_id", "views_delta_1d") == Counter([("p", -93), ("p", 393)])
+
+
+def test_refreshes_across_long_gaps_and_null_dates_equal_a_rebuild(spark, warehouse):
+    build.rebuild_gold(warehouse)
+    random, dates = Random(4), [None, *map(day, [-50, 1, 3, 8, 9, 13, 40, 44, 90])]
+    for batch in range(3):
+        names = ((random.choice(["p", "q", "r", None]), random.choice("vw"), random.randrange(999)) for _ in range(12))
+        rows = [(random.choice(dates), *snapshot(100 + batch, *n, label=random.choice("ab"))[1:]) for n in names]
+        warehouse.append(BRONZE_ENGAGEMENT, frame(spark, BRONZE_ENGAGEMENT, rows))
+        refresh.refresh_gold(warehouse, frame(spark, BRONZE_ENGAGEMENT, rows))
+        assert_gold_is_current(warehouse)
+
+
+def test_a_stored_date_that_python_cannot_hold_does_not_stop_a_refresh(spark, warehouse):
+    build.rebuild_gold(warehouse)
+    ancient = frame(spark, BRONZE_ENGAGEMENT, LATE[:1]).withColumn("snapshot_date", F.expr("DATE'0000-01-01'"))
+    warehouse.append(BRONZE_ENGAGEMENT, ancient)
+    changes = refresh.refresh_gold(warehouse, ancient)
+    assert bag(changes, "outcome", "views_delta_1d") == Counter([("added", None), ("replaced", -50)])
+
+
+def test_the_files_for_one_late_row_do_not_grow_with_earlier_batches(spark, warehouse, tmp_path):
+    def files_for(*rows) -> tuple[int, int]:
+        warehouse.append(BRONZE_ENGAGEMENT, frame(spark, BRONZE_ENGAGEMENT, rows))
+        listed, stored = files_listed(spark), data_files(tmp_path)
+        refresh.refresh_gold(warehouse, frame(spark, BRONZE_ENGAGEMENT, rows))
+        return files_listed(spark) - listed, len(data_files(tmp_path) - stored)
+
+    files_for(*(snapshot(number, "p", "v", number) for number in range(10, 50)))
+    files_for(snapshot(45, "p", "w", 1))
+    early = files_for(snapshot(15, "p", "w", 1))
+    for first in (60, 70, 80):
+        files_for(*(snapshot(number, "p", "v", number) for number in range(first, first + 10)))
+    assert files_for(snapshot(30, "p", "w", 1)) == early
     assert_gold_is_current(warehouse)
 
 
@@ -159,16 +215,25 @@ def test_every_check_gets_a_verdict(spark, inputs):
         assert {check for check, failures in report.failures.items() if failures} == failing
 
 
-def test_the_dashboard_pages_equal_their_reports(spark, odd_dir, tmp_path):
+def test_a_compacted_interest_log_gives_the_same_silver_and_sheds_nothing_more(spark, odd_dir, tmp_path):
+    original, compacted = Inputs(spark, odd_dir).interest, Inputs(spark, tmp_path / "once")
+    compaction.compact_bronze(original, compacted.data_dir, silver.INTEREST)
+    assert bag(silver.INTEREST.rows(compacted.interest)) == bag(silver.INTEREST.rows(original))
+    again = compaction.compact_bronze(compacted.interest, tmp_path / "twice", silver.INTEREST)
+    assert set(bag(again, "exact_repeats", "superseded")) == {(0, 0)}
+
+
+def test_the_dashboard_tables_equal_their_queries_and_are_measured_as_stored(spark, odd_dir, tmp_path):
     inputs = Inputs(spark, odd_dir)
     warehouse = Warehouse(spark, tmp_path, history=inputs)
-    build.rebuild_gold(warehouse)
-    assert dashboard.publish(warehouse, inputs)["page_recommendation"] > 0
-    for page, report in {
-        "page_overview": "overview_rollup",
-        "page_lead_lag": "lead_lag_by_label",
-        "page_comparison": "label_comparison",
-        "page_global_reach": "country_reach",
-        "page_mascot": "mascot_comparison",
-    }.items():
-        assert_same_table(spark.table(warehouse.qualify(page)).toArrow(), run_sql(plain_sql.statement(report), odd_dir))
+    summary = {row[0]: row[1:] for row in dashboard.refresh(warehouse, inputs).collect()}
+    assert len(summary) == 13
+    for name, figures in summary.items():
+        if plain_sql.has_statement(name):
+            expected = run_sql(plain_sql.statement(name), odd_dir)
+        else:
+            expected = QUERIES[name](spark, odd_dir).toArrow()
+        assert_same_table(spark.table(warehouse.qualify(name)).toArrow(), expected)
+        values = {column: set(listed) - {None} for column, listed in expected.to_pydict().items()}
+        measures = {"pairing_id": len, "label_id": len, "snapshot_date": max}
+        assert figures == (len(expected), *(of(values[c]) if c in values else None for c, of in measures.items()))

@@ -12,16 +12,17 @@ import pytest
 
 from duetlens import plain_sql
 from duetlens.operators.clustering import fit_kmeans
-from duetlens.operators.components import connected_components
+from duetlens.operators.components import components_by_joins, connected_components
 from duetlens.operators.joins import asof_join, join_on, lookup
 from duetlens.operators.order_statistics import exact_quantiles, with_descending_rank
 from duetlens.operators.overlap import set_overlaps
 from duetlens.operators.sessions import with_session_start
-from duetlens.operators.sizing import SMALL_INPUT_SETTING, narrow_partitions_to
+from duetlens.operators.skipping import rows_of
+from duetlens.plans.catalog import sharing
 from duetlens.plans.reports.stitching import stitch
 from duetlens.registry import QUERIES
 from tests.comparison import assert_same_table, run_sql
-from tests.support import bag, day, frame, instant, session_settings
+from tests.support import bag, day, frame, instant
 
 
 def grouped_values() -> list[tuple]:
@@ -54,8 +55,18 @@ def test_quantiles_are_exact(spark):
         assert row[1:] == pytest.approx(expected, rel=1e-12)
 
 
-@pytest.mark.parametrize("edges_per_task", [12, 10_000])
-def test_components_of_a_long_chain_a_hub_and_noise(spark, edges_per_task):
+def in_small_shares(edges):
+    return connected_components(edges, edges_per_task=12)
+
+
+def test_ensemble_groups_are_the_same_through_the_distributed_passes(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(sharing, "connected_components", in_small_shares)
+    groups = QUERIES["ensemble_groups"](spark, odd_dir).toArrow()
+    assert_same_table(groups, run_sql(plain_sql.statement("ensemble_groups"), odd_dir))
+
+
+@pytest.mark.parametrize("components", [in_small_shares, connected_components, components_by_joins])
+def test_components_of_a_long_chain_a_hub_and_noise(spark, components):
     random = Random(2)
     chain = random.sample(range(200), 200)
     edges = [*pairwise(chain), *((399, leaf) for leaf in range(300, 399)), (500, 500), (501, 502), (502, 501)]
@@ -66,7 +77,7 @@ def test_components_of_a_long_chain_a_hub_and_noise(spark, edges_per_task):
         united = members[a] | members[b]
         members.update(dict.fromkeys(united, united))
     expected = Counter((node, min(group)) for node, group in members.items() if node != min(group))
-    assert bag(connected_components(frame(spark, "a bigint, b bigint", edges), edges_per_task)) == expected
+    assert bag(components(frame(spark, "a bigint, b bigint", edges))) == expected
 
 
 @pytest.mark.parametrize("block_size", [3, 1000])
@@ -103,15 +114,11 @@ def test_null_keys_match_in_a_join_but_not_in_a_lookup(spark):
     assert bag(lookup(left, right, ["k"])) == Counter([("x", 1, None), (None, 2, None)])
 
 
-@pytest.mark.parametrize(("budget", "rows_per_day"), [(10_000, (8, 1, 1)), (200, (10, 1, 1)), (0, (10, 10, 10))])
-def test_partitions_are_filtered_only_while_their_keys_are_small(spark, budget, rows_per_day):
-    days = [day(1), day(2), None]
-    rows = frame(spark, "d date, k int", [(d, k) for d in [*days, day(3)] for k in range(10)])
-    keys = frame(spark, "d date, k int", [(day(1), k) for k in range(8)] + [(day(2), 0), (None, 0)])
-    with session_settings(spark, {SMALL_INPUT_SETTING: str(budget)}):
-        narrowed = bag(narrow_partitions_to(rows, keys, "d"))
-    assert narrowed >= bag(keys)
-    assert Counter(d for d, _ in narrowed.elements()) == dict(zip(days, rows_per_day, strict=True))
+@pytest.mark.parametrize("keys", [[], [None, 7, 7], list(range(0, 300, 3))])
+def test_exactly_the_wanted_rows_are_picked_however_many_keys_there_are(spark, keys):
+    rows = frame(spark, "k int", [(key,) for key in [None, *range(300)]])
+    picked = rows_of(rows, frame(spark, "k int", [(key,) for key in keys]), "k")
+    assert bag(picked) == Counter((key,) for key in set(keys) - {None})
 
 
 def test_asof_join_never_looks_ahead(spark):

@@ -7,7 +7,6 @@ import re
 import pytest
 
 from duetlens.jobs import build
-from duetlens.operators import sizing
 from duetlens.operators.joins import lookup
 from duetlens.plans.models import gold, silver
 from duetlens.registry import QUERIES
@@ -23,21 +22,15 @@ def plan_of(rows, run: bool = False) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]
 
 
-def test_gold_shrinks_its_rows_before_every_shuffle(spark, odd_dir, as_if_large):
+def test_gold_shrinks_its_rows_before_every_shuffle(spark, odd_dir):
     plan = plan_of(gold.content_engagement(Inputs(spark, odd_dir).engagement))
     steps = re.findall(r"Exchange|1, Partial|\[partial_sum", plan)
     assert steps[::-1] == ["1, Partial", "Exchange", "[partial_sum", "Exchange", "Exchange"]
 
 
-def test_only_an_input_of_checked_size_is_spread_early(spark, odd_dir):
-    small, large = Inputs(spark, odd_dir).engagement, spark.range(10**7)
-    assert sizing.spread_if_small(small, "pairing_id") is not small
-    assert sizing.spread_if_small(large, "id") is large
-
-
 def test_key_filters_on_the_silver_view_reach_the_files(spark, warehouse):
     warehouse.append(BRONZE_ENGAGEMENT, frame(spark, BRONZE_ENGAGEMENT, [snapshot(1, "p", "v", 1)]))
-    view = build.publish_silver(warehouse, silver.ENGAGEMENT)
+    view = spark.table(build.publish_silver(warehouse, silver.ENGAGEMENT))
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(view.where("snapshot_date = '2026-07-01' AND pairing_id = 'p' AND genre = 'GL'"))
     assert re.search(r"PartitionFilters: \[[^]]*snapshot_date#\d+ = 2026-07-01", plan)

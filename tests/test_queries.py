@@ -60,8 +60,12 @@ class TestEmptyTables:
 
     @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])
     def test_has_nothing_to_estimate(self, results, name):
-        grand_total = [(None, None, 0, 0)] if name == "approx_tracked_videos" else []
-        assert [tuple(row.values()) for row in results[name].result().to_pylist()] == grand_total
+        found = results[name].result()
+        if name == "dashboard_refresh":
+            assert found["row_count"].to_pylist() == [0] * 13
+        else:
+            grand_total = [(None, None, 0, 0)] if name == "approx_tracked_videos" else []
+            assert [tuple(row.values()) for row in found.to_pylist()] == grand_total
 
 
 def test_every_query_says_what_it_is_for():

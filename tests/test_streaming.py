@@ -18,6 +18,7 @@ from tests import odd_tables
 from tests.support import (
     arrow_table,
     bag,
+    data_files,
     day,
     entry,
     frame,
@@ -25,6 +26,7 @@ from tests.support import (
     response,
     score,
     snapshot,
+    spoil_rows,
     stop_after,
     stop_during_swap,
 )
@@ -48,7 +50,8 @@ def land(tmp_path):
     def add_file(table, *rows):
         folder = tmp_path / "landing" / f"{table.name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table, rows), folder / f"{next(numbers)}.parquet")
+        pq.write_table(arrow_table(table, rows), file := folder / f"{next(numbers)}.parquet")
+        return file
 
     return add_file
 
@@ -61,9 +64,10 @@ def test_each_run_reaches_bronze_once_and_the_catalog_is_read_anew(warehouse, la
     ingest.ingest_engagement(warehouse, landing, landing)
 
     land(tables.PAIRINGS, entry(1, "p", ["w"]))
+    land(tables.STATISTICS_RESPONSES, response("failed", 6, "p", {"v": 8}))
     land(tables.STATISTICS_RESPONSES, response("failed", 6, "p", {"v": 9}, status=None))
     land(tables.STATISTICS_RESPONSES, response("rerun", 1, "p", {"w": 3}))
-    ingest.ingest_engagement(warehouse, landing, landing, max_files=1)
+    ingest.ingest_engagement(warehouse, landing, landing)
     assert bag(warehouse.read(BRONZE_ENGAGEMENT), "view_count") == Counter({(1,): 2, (3,): 1})
     assert bag(warehouse.read(tables.REJECTIONS), "unit") == Counter([("failed",)])
 
@@ -148,3 +152,31 @@ def test_a_late_failure_joins_two_spells(warehouse, landing, land):
     land(tables.INTEREST_ATTEMPTS, failure("c", 5), failure("a", 0))
     spells = monitors.detect_blocked_spells(warehouse, landing)
     assert bag(spells) == Counter([("run", instant(1, 0), instant(1, 10 / 60), 3, 3)])
+
+
+def test_a_batch_reads_only_its_own_points_and_does_not_report_the_catalog(warehouse, landing, land):
+    land(tables.PAIRINGS, entry(0, "p", keyword="k"), entry(1, "nameless", artists=(None, None)))
+    spoil_rows(land(tables.INTEREST_POINTS, ("earlier", "k", 1, "TH", datetime(2026, 7, 1), 7)))
+    land(tables.INTEREST_POINTS, ("own", "k", 1, "TH", datetime(2026, 7, 1), 42))
+    land(tables.INTEREST_ATTEMPTS, ("own", day(1), "k", 1, True, instant(1)))
+    ingest.ingest_search_interest(warehouse, landing, landing)
+    assert bag(warehouse.read(BRONZE_SEARCH_INTEREST), "interest_score") == Counter([(42,)])
+    assert warehouse.read(tables.REJECTIONS).isEmpty()
+
+
+def test_a_batch_reads_only_the_failures_of_its_own_runs(warehouse, landing, land, tmp_path):
+    earlier = tmp_path / "warehouse" / tables.FAILED_ATTEMPTS.name / "append_id=earlier" / "part-0.parquet"
+    earlier.parent.mkdir(parents=True)
+    pq.write_table(arrow_table(tables.FAILED_ATTEMPTS, [("earlier", "k", 1, instant(1))]), earlier)
+    spoil_rows(earlier)
+    land(tables.INTEREST_ATTEMPTS, ("own", day(1), "k", 1, False, instant(1)))
+    assert bag(monitors.detect_blocked_spells(warehouse, landing), "run_id") == Counter([("own",)])
+
+
+def test_a_small_batch_writes_only_the_counters_that_it_changes(warehouse, land, tmp_path):
+    land(BRONZE_ENGAGEMENT, *(snapshot(1, f"p{number}", "v", 1) for number in range(100)))
+    facts.track_current_counters(warehouse)
+    before = data_files(tmp_path)
+    land(BRONZE_ENGAGEMENT, snapshot(2, "p7", "v", 2))
+    assert bag(facts.track_current_counters(warehouse), "view_count") == Counter({(1,): 99, (2,): 1})
+    assert sum(pq.read_metadata(tmp_path / path).num_rows for path in data_files(tmp_path) - before) == 1

@@ -8,6 +8,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from duetlens.sources.inputs import Inputs
@@ -18,7 +19,7 @@ from tests import odd_tables
 from tests.support import bag, data_files, day, frame, stop_during_swap
 
 LOG = Table("events", "snapshot_date date, name string", partition_by="snapshot_date", append_only=True)
-DERIVED = Table("totals", "snapshot_date date, name string, total int", partition_by="snapshot_date")
+DERIVED = Table("totals", f"{LOG.schema}, total int", partition_by="snapshot_date", key=("snapshot_date", "name"))
 
 EVENTS = [(day(1), "a"), (day(2), "b"), (None, None)]
 TOTALS = [(day(1), "a", 1), (day(2), "a", 2), (day(2), "b", 3), (None, None, 4)]
@@ -31,12 +32,14 @@ def test_an_append_adds_its_rows_again_unless_it_is_a_replay(spark, warehouse):
     assert bag(warehouse.read_append(LOG, "x")) == Counter(EVENTS)
 
 
-def test_a_replay_completes_a_partial_append_without_touching_its_files(spark, warehouse, tmp_path):
-    warehouse.append(LOG, frame(spark, LOG, EVENTS[:1]), "x")
-    before = data_files(tmp_path)
-    assert warehouse.append(LOG, frame(spark, LOG, EVENTS), "x") == 2
-    assert bag(warehouse.read(LOG)) == Counter(EVENTS)
-    assert before < data_files(tmp_path)
+@pytest.mark.parametrize("renamed", [False, True])
+def test_a_stopped_append_leaves_all_its_dates_or_none_and_a_replay_settles_it(spark, warehouse, renamed):
+    name, rows = warehouse.ensure(LOG), frame(spark, LOG, EVENTS)
+    with stop_during_swap(renamed):
+        warehouse.append(LOG, rows, "x")
+    assert bag(spark.table(name)) == bag(warehouse.read(LOG)) == Counter(EVENTS * renamed)
+    assert warehouse.append(LOG, rows, "x") == (0 if renamed else 3)
+    assert bag(spark.table(name)) == Counter(EVENTS)
 
 
 def test_two_writers_can_append_at_once(spark, warehouse):
@@ -46,10 +49,10 @@ def test_two_writers_can_append_at_once(spark, warehouse):
     assert bag(warehouse.read(LOG)) == Counter(EVENTS * 2)
 
 
-def test_an_empty_append_creates_the_table_and_no_file(spark, warehouse, tmp_path):
+def test_an_empty_append_creates_the_table_and_adds_no_file(spark, warehouse, tmp_path):
     assert warehouse.append(LOG, frame(spark, LOG, [])) == 0
-    assert spark.catalog.tableExists(warehouse.qualify("events"))
-    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
+    assert spark.table(warehouse.qualify("events")).dtypes == list(LOG.types.items())
+    assert [path.name for path in (tmp_path / "warehouse" / "events").iterdir()] == ["append_id=schema"]
 
 
 def test_a_fresh_catalog_finds_the_stored_rows(spark, tmp_path):
@@ -92,15 +95,28 @@ def test_replace_is_whole_and_a_failed_one_changes_nothing(spark, warehouse):
     assert bag(warehouse.read(DERIVED)) == bag(reopened.read(DERIVED)) == Counter(TOTALS[:1])
 
 
-def test_merge_writes_only_the_partitions_of_its_keys_and_may_empty_one(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("renamed", [False, True])
+@pytest.mark.parametrize("write", ["replace", "merge"])
+def test_straight_after_a_stop_readers_find_all_old_or_all_new_rows(spark, warehouse, write, renamed):
+    warehouse.replace(DERIVED, frame(spark, DERIVED, TOTALS))
+    doubled = [(*row[:2], 2 * row[2]) for row in TOTALS]
+    with stop_during_swap(renamed):
+        getattr(warehouse, write)(DERIVED, frame(spark, DERIVED, doubled))
+    assert bag(spark.table(warehouse.qualify("totals"))) == Counter(TOTALS)
+    assert bag(Warehouse(spark, warehouse.root.path).read(DERIVED)) == Counter(doubled if renamed else TOTALS)
+
+
+def test_merge_writes_only_its_own_rows_and_may_empty_a_date(spark, warehouse, tmp_path):
     warehouse.replace(DERIVED, frame(spark, DERIVED, TOTALS))
     before = data_files(tmp_path)
     new = [(day(2), "a", 20), (day(3), "c", 5)]
     keys = frame(spark, LOG, [row[:2] for row in new] + [(None, None)])
     warehouse.merge(DERIVED, frame(spark, DERIVED, new), keys)
-    assert bag(warehouse.read(DERIVED)) == Counter([TOTALS[0], TOTALS[2], *new])
+    expected = Counter([TOTALS[0], TOTALS[2], *new])
+    assert bag(warehouse.read(DERIVED)) == bag(spark.table(warehouse.qualify("totals"))) == expected
+    assert bag(warehouse.read_partitions_of(DERIVED, keys)) == expected - Counter(TOTALS[:1])
     assert before < data_files(tmp_path)
-    assert {path.parent.name[-2:] for path in data_files(tmp_path) - before} == {"02", "03"}
+    assert sum(pq.read_metadata(tmp_path / path).num_rows for path in data_files(tmp_path) - before) == 3
 
 
 def test_a_merge_that_stops_while_the_catalog_is_updated_loses_nothing(spark, warehouse):
