@@ -122,7 +122,7 @@ def fit_chain(
 
 
 def fit_from_verdicts(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityChain:
-    """A chain for labels that only say whether a document is ``toxic``: the :data:`SEED_WORDS` categories, then that."""
+    """For labels that only say whether a document is ``toxic``: the :data:`SEED_WORDS` categories, then that."""
     examples = with_seeded_categories(labelled_sample(docs, labels, max_examples=max_examples))
     return fit_chain(examples, (*SEED_WORDS, "toxic"))
 
