@@ -29,11 +29,12 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def prefilter(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """All rows that match a row of ``keys`` in the columns of ``keys``, and some that do not, without a shuffle.
 
     It goes before an exact join, so that the many rows with no partner are not shuffled. What is broadcast is a
-    Bloom filter of fixed size: with very many keys it only lets more rows through.
+    Bloom filter of fixed size: with very many keys it only lets more rows through. With ``how`` as
+    ``left_anti``, it returns exactly the other rows.
     """
     hashed = F.xxhash64(*keys.columns)
     word = F.pmod(F.shiftright(hashed, 12), F.lit(_FILTER_WORDS))
@@ -41,7 +42,7 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     word_name, bits_name = spare_name(rows, "filter_word"), spare_name(rows, "filter_bits")
     bloom = keys.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name))
     passes = (word == F.col(word_name)) & (F.col(bits_name).bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    return rows.join(F.broadcast(bloom), passes, how)
 
 
 def unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
