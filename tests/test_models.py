@@ -127,7 +127,7 @@ def test_applying_the_changes_gives_a_full_rebuild(spark, old, late):
     stored = gold.content_engagement(frame(spark, BRONZE_ENGAGEMENT, old))
 
     table = {row[:4]: row for row in bag(stored)}
-    changes = gold.changes(stored, gold.daily_totals(restated), restated.select("pairing_id").distinct())
+    changes = gold.changes(stored, gold.daily_totals(restated))
     for *values, outcome in bag(changes):
         key, row = tuple(values[:4]), tuple(values)
         before = table.pop(key, None)

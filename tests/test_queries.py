@@ -62,7 +62,8 @@ class TestEmptyTables:
     def test_has_nothing_to_estimate(self, results, name):
         found = results[name].result()
         if name == "dashboard_refresh":
-            assert found["row_count"].to_pylist() == [0] * 13
+            filled = {row["table_name"]: row["row_count"] for row in found.to_pylist() if row["row_count"]}
+            assert len(found) == 13 and filled == {"overview_rollup": 1}
         else:
             grand_total = [(None, None, 0, 0)] if name == "approx_tracked_videos" else []
             assert [tuple(row.values()) for row in found.to_pylist()] == grand_total
