@@ -9,7 +9,9 @@ import numpy as np
 
 from duetlens.llm.batches import Ragged
 
-# A term is used only if it leans towards the positive class with at least this G statistic (p = 0.0001).
+# A term is used only if it multiplies the odds of the positive class by this much, with this G statistic
+# (p = 0.0001). Evidence alone would admit every word of a language in which the class is more common.
+_MIN_ODDS_RATIO = 8.0
 _MIN_EVIDENCE = 15.0
 _PENALTY = 0.1
 _NEWTON_STEPS = 30
@@ -79,7 +81,8 @@ def _telling_terms(terms: Ragged, n_terms: int, is_positive: np.ndarray, is_used
     base_rate = is_positive[is_used].mean()
     rate = np.clip(positive / np.maximum(positive + negative, 1), 1e-9, 1 - 1e-9)
     evidence = 2 * (positive * np.log(rate / base_rate) + negative * np.log((1 - rate) / (1 - base_rate)))
-    return (rate > base_rate) & (evidence >= _MIN_EVIDENCE)
+    odds_ratio = rate / (1 - rate) * (1 - base_rate) / base_rate
+    return (odds_ratio >= _MIN_ODDS_RATIO) & (evidence >= _MIN_EVIDENCE)
 
 
 def _solve(product: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
