@@ -125,7 +125,7 @@ def _full_sets(texts: DataFrame, members: DataFrame, shingle_words: int) -> Data
             yield pa.record_batch({"node": batch["doc_id"], "shingles": sets.to_binary()})
 
     wanted = members.select(F.col("node").alias("doc_id"))
-    candidates = prefilter(texts, wanted).join(wanted, "doc_id", "left_semi")
+    candidates = prefilter(texts, wanted).join(wanted, "doc_id", "left_semi").distinct()
     return candidates.mapInArrow(shingle, "node long, shingles binary")
 
 

@@ -46,7 +46,8 @@ def test_the_groups_are_those_of_comparing_all_pairs(spark, block_shingles):
 
 def test_one_unchanged_row_of_each_group_stays(spark):
     text = prose(Random(2), 50)
-    docs = documents(spark, [(5, text), (3, text), (3, text), (None, text), (6, None), (7, None), (8, "")])
+    copies = [(5, text), (4, f"{text} more"), *[(3, text)] * 50_000]
+    docs = documents(spark, [*copies, (None, text), (6, None), (7, None), (8, "")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "rank") == Counter((doc_id, "theirs") for doc_id in (3, None, 6, 7, 8))
