@@ -70,7 +70,9 @@ class Warehouse:
     def ensure(self, table: Table) -> str:
         """Create the table if it is absent, keeping any rows in its folder, and return its full name."""
         if table.append_only and not (blank := self.root / table.name / "append_id=schema").exists():
-            _write(table, self._empty(table), blank, keep_empty=True)
+            draft = OwnFolder.create_in(blank.parent, "_draft")
+            _write_columns(table, draft)
+            draft.move_to(blank)
         stored, changes = self._sources(table)
         filled = [_files_sql(folder) for folder in stored if folder.is_file() or folder.count("[!_.]*")]
         self.publish_view(table.name, _select(table, filled, changes and _files_sql(changes)))
@@ -98,8 +100,9 @@ class Warehouse:
 
     def read_append(self, table: Table, append_id: str) -> DataFrame:
         """The rows that one append added to a log."""
-        folder = self.root / table.name / f"append_id={append_id}"
-        return self.spark.read.schema(table.schema).parquet(*[folder.path] * folder.exists()).select(table.columns)
+        if not (folder := self.root / table.name / f"append_id={append_id}").exists():
+            return self._empty(table)
+        return self.spark.read.schema(table.schema).parquet(folder.path).select(table.columns)
 
     def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
         """A log as a stream of its files, those of an attached history included."""
@@ -171,7 +174,7 @@ class Warehouse:
         def scan(folder: Folder, schema: str, parents: str) -> DataFrame:
             reader = self.spark.read.schema(schema)
             if dates is None or folder == self._history_folder(table):
-                return reader.parquet(*[folder.path] * folder.exists())
+                return reader.parquet(folder.path)
             pattern = f"{parents}{table.partition_by}={{{','.join(dates)}}}"
             if not folder.count(pattern):
                 return reader.parquet()
@@ -227,9 +230,9 @@ def _select(table: Table, stored: list[str], changes: str | None) -> str:
 
 
 def _dated_sql(column: str, dates: list[str]) -> str:
-    known = "".join(f", DATE'{date}'" for date in dates if date != _NULL_PARTITION)
-    tests = [f"{column} IN ({known[2:]})"] * bool(known) + [f"{column} IS NULL"] * (_NULL_PARTITION in dates)
-    return " OR ".join(tests)
+    literals = ", ".join(f"DATE'{date}'" for date in dates if date != _NULL_PARTITION)
+    is_listed = f"{column} IN ({literals})" if literals else "false"
+    return f"{is_listed} OR {column} IS NULL" if _NULL_PARTITION in dates else is_listed
 
 
 def _files_sql(folder: Folder) -> str:
@@ -240,12 +243,20 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _write_columns(table: Table, folder: Folder) -> None:
+    """Write a file without rows, from which a view over the folder can learn the columns."""
+    blank = folder.spark.sql(_select(table, [], None))
+    if table.partition_by:
+        blank, folder = blank.drop(table.partition_by), folder / f"{table.partition_by}=1970-01-01"
+    blank.write.mode("append").parquet(folder.path)
+
+
 def _write(
     table: Table, rows: DataFrame, target: Folder, keep_empty: bool = False, last_step: Step | None = None
 ) -> int:
     """Make the new folder ``target`` appear with the rows in it, and return their number.
 
-    Without rows nothing appears, or with ``keep_empty`` a file from which a view can still learn the columns.
+    Without rows, nothing appears unless ``keep_empty`` is set.
     """
     if table.partition_by:
         # A small date becomes one file and a large one many. Sorted by key, their row groups can be skipped.
@@ -257,8 +268,7 @@ def _write(
         typed.write.mode("append").parquet(draft.path, partitionBy=table.partition_by)
         count = written.get["rows"]
         if not count and keep_empty and table.partition_by:
-            blank = target.spark.sql(_select(table, [], None)).drop(table.partition_by)
-            blank.write.parquet((draft / f"{table.partition_by}=1970-01-01").path)
+            _write_columns(table, draft)
         if count or keep_empty:
             draft.move_to(target)
     finally:
