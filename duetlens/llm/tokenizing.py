@@ -16,12 +16,13 @@ from duetlens.llm.batches import SPACE, Ragged, ranges
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# The more text is encoded at once, the more of its words are repeats.
+# How much text to hand to an encoder at once.
 ENCODE_BYTES = 6 << 20
 
 # The bytes with which a Unicode white-space character can begin in UTF-8.
 _WHITESPACE_LEADS = (*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 1_000_000
 
 
 class Vocabulary:
@@ -63,7 +64,7 @@ class Encoder:
 
 
 class WordByWordEncoder(Encoder):
-    """The same ids several times faster, by encoding each distinct word of a batch once.
+    """The same ids several times faster, by encoding only the words that it has not met lately.
 
     Byte-level BPE always starts a new token at a space that precedes a visible character. Texts can be cut
     there, and the parts joined in any other order, without changing the ids of any part.
@@ -79,18 +80,32 @@ class WordByWordEncoder(Encoder):
         for token_id, token in tokenizer.get_added_tokens_decoder().items():
             spelling = token.content.encode()
             self._token_bytes[token_id], self._opens_word[spelling[0]] = len(spelling), False
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
         raw = Ragged.of_binary(texts)
         is_cut = self._word_starts(raw)
         is_cut[raw.bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = Ragged(raw.values, cuts).to_binary().dictionary_encode()
-        distinct, which = self._encode_words(Ragged.of_binary(words.dictionary)), words.indices.to_numpy()
-        sizes = distinct.sizes[which]
-        ids = Ragged.of_sizes(distinct.values[ranges(distinct.bounds[which], sizes)], sizes)
+        which = self._remember(Ragged(raw.values, cuts).to_binary())
+        sizes = self._word_ids.sizes[which]
+        ids = Ragged.of_sizes(self._word_ids.values[ranges(self._word_ids.bounds[which], sizes)], sizes)
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._forget()
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, raw.bounds)])
 
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Each word's position among the remembered ones, to which the new ones are added."""
+        known, old = len(self._words), self._word_ids
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = self._encode_words(Ragged.of_binary(coded.dictionary[known:]))
+        self._words = coded.dictionary
+        self._word_ids = Ragged.of_sizes(np.append(old.values, new.values), np.append(old.sizes, new.sizes))
+        return coded.indices[known:].to_numpy()
+
+    def _forget(self) -> None:
+        self._words, self._word_ids = pa.array([], pa.binary()), Ragged.of_sizes(np.empty(0, self._dtype), [])
+
     def _encode_words(self, words: Ragged) -> Ragged:
         """Encode many words per call, and tell their ids apart by the bytes that each id stands for."""
         opens_call = ~self._word_starts(words)[words.bounds]
