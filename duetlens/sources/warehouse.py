@@ -164,7 +164,8 @@ class Warehouse:
     def _sources(self, table: Table) -> tuple[list[Folder], Folder | None]:
         """The folders whose rows make up the table, and that of the changes to them if there are any."""
         if table.append_only:
-            return [folder for folder in (self.root / table.name, self._history_folder(table)) if folder], None
+            folders = (self.root / table.name, self._history_folder(table))
+            return [folder for folder in folders if folder and folder.exists()], None
         if not (builds := _builds(self.root / table.name)):
             return [], None
         changes = builds[-1] / "changes"

@@ -55,6 +55,10 @@ def test_an_empty_append_creates_the_table_and_adds_no_file(spark, warehouse, tm
     assert [path.name for path in (tmp_path / "warehouse" / "events").iterdir()] == ["append_id=schema"]
 
 
+def test_a_table_that_was_never_written_is_empty(warehouse):
+    assert warehouse.read(LOG).isEmpty() and warehouse.read(DERIVED).isEmpty()
+
+
 def test_a_fresh_catalog_finds_the_stored_rows(spark, tmp_path):
     location = tmp_path / "it's a folder"
     Warehouse(spark, location).append(LOG, frame(spark, LOG, EVENTS))
