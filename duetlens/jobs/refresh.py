@@ -31,8 +31,8 @@ def refresh_gold(warehouse: Warehouse, appended: DataFrame) -> DataFrame:
         return warehouse.read(FACT_CONTENT_ENGAGEMENT).withColumn("outcome", F.lit("added"))
 
     with staged(appended.select("snapshot_date", "pairing_id").distinct(), warehouse.spark) as touched:
-        totals = gold.daily_totals(warehouse.read_partitions_of(BRONZE_ENGAGEMENT, touched))
-        fresh_totals = join_on(totals, touched, touched.columns, "left_semi")
+        bronze = warehouse.read_partitions_of(BRONZE_ENGAGEMENT, touched)
+        fresh_totals = gold.daily_totals(join_on(bronze, touched, touched.columns, "left_semi"))
         changes = materialize(gold.changes(_gold_around(warehouse, touched), fresh_totals))
     warehouse.merge(FACT_CONTENT_ENGAGEMENT, changes.where(F.col("outcome") != "removed"), changes)
     return changes

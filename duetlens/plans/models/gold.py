@@ -34,7 +34,7 @@ def sum_snapshots(snapshots: DataFrame, *tallies: Column) -> DataFrame:
 def closing_totals(bronze: DataFrame) -> DataFrame:
     """The :func:`daily_totals` of each pairing's last day, which a scan of two columns finds first."""
     last_days = materialize(bronze.groupBy("pairing_id").agg(F.max("snapshot_date").alias("snapshot_date")))
-    return join_on(daily_totals(bronze), last_days, last_days.columns, "left_semi")
+    return daily_totals(join_on(bronze, last_days, last_days.columns, "left_semi"))
 
 
 def with_deltas(totals: DataFrame) -> DataFrame:
