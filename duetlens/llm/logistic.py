@@ -25,7 +25,8 @@ class LogisticModel:
     intercept: float
 
     def predict(self, terms: Ragged, inputs: np.ndarray) -> np.ndarray:
-        from_terms = Ragged(self.term_weights[terms.values], terms.bounds).sums()
+        rows, found = _occurrences(terms, self.term_weights != 0)
+        from_terms = np.bincount(rows, self.term_weights[found], len(inputs))
         return _sigmoid(from_terms + inputs @ self.input_weights + self.intercept)
 
 
@@ -40,9 +41,8 @@ def fit_logistic(
     if len(np.unique(is_positive[is_used])) < 2:
         return LogisticModel(term_weights, np.zeros(n_dense - 1), np.inf if is_positive[is_used].any() else -np.inf)
     is_telling = _telling_terms(terms, n_terms, is_positive, is_used)
-    entries = np.flatnonzero(is_telling[terms.values])
-    rows = np.searchsorted(terms.bounds, entries, side="right") - 1
-    columns, n_columns = (np.cumsum(is_telling) - 1)[terms.values[entries]], int(is_telling.sum())
+    rows, found = _occurrences(terms, is_telling)
+    columns, n_columns = (np.cumsum(is_telling) - 1)[found], int(is_telling.sum())
     dense = np.column_stack([inputs, np.ones(len(inputs))])
 
     def margins(weights: np.ndarray) -> np.ndarray:
@@ -73,11 +73,19 @@ def fit_logistic(
     return LogisticModel(term_weights, weights[n_columns:-1], weights[-1])
 
 
+def _occurrences(terms: Ragged, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the term of each occurrence of the wanted terms, which are a small share of all."""
+    entries = np.flatnonzero(is_wanted[terms.values])
+    return np.searchsorted(terms.bounds, entries, side="right") - 1, terms.values[entries]
+
+
 def _telling_terms(terms: Ragged, n_terms: int, is_positive: np.ndarray, is_used: np.ndarray) -> np.ndarray:
-    positive, negative = (
-        np.bincount(terms.values[np.repeat(is_used & side, terms.sizes)], minlength=n_terms)
-        for side in (is_positive, ~is_positive)
-    )
+    def counts(rows: np.ndarray) -> np.ndarray:
+        # In parts, since ``bincount`` first widens all that it is given to 64 bits.
+        parts = np.array_split(terms.values[np.repeat(rows, terms.sizes)], 32)
+        return sum(np.bincount(part, minlength=n_terms) for part in parts)
+
+    positive, negative = counts(is_used & is_positive), counts(is_used & ~is_positive)
     base_rate = is_positive[is_used].mean()
     rate = np.clip(positive / np.maximum(positive + negative, 1), 1e-9, 1 - 1e-9)
     evidence = 2 * (positive * np.log(rate / base_rate) + negative * np.log((1 - rate) / (1 - base_rate)))

@@ -108,16 +108,19 @@ def fit_chain(
     hashed = materialize(examples.select("doc_id", targets.alias("targets"), terms_of(valid_text()).alias("terms")))
     counts = hashed.select(F.explode("terms").alias("term")).groupBy("term").count().where("count > 1")
     vocabulary = np.sort(counts.orderBy(F.desc("count"), "term").limit(max_terms).toArrow()["term"].to_numpy())
+    number_type = np.min_scalar_type(max_terms - 1)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def numbered(terms: pa.Array) -> pa.Array:
-        return _known(Ragged.of_lists(terms), vocabulary).to_lists()
+        numbers, bounds = _known(Ragged.of_lists(terms), vocabulary)
+        return Ragged(numbers.astype(number_type), bounds).to_binary()
 
     # Copies of a text share a fold, or they would give each other's labels away.
     fold = F.pmod(F.xxhash64("terms"), F.lit(folds)).alias("fold")
     sample = hashed.select("doc_id", "targets", fold, numbered("terms").alias("terms")).toArrow().sort_by("doc_id")
     labels = Ragged.of_lists(sample["targets"]).values.reshape(-1, len(categories))
-    models = _fit_models(Ragged.of_lists(sample["terms"]), len(vocabulary), labels, sample["fold"].to_numpy())
+    terms = Ragged.of_binary(sample["terms"], number_type)
+    models = _fit_models(terms, len(vocabulary), labels, sample["fold"].to_numpy())
     return ToxicityChain(tuple(categories), vocabulary, models)
 
 
