@@ -30,9 +30,9 @@ class Vocabulary:
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-        highest_id = max(Tokenizer.from_str(definition).get_vocab().values())
-        self.dtype = np.dtype("<u2" if highest_id < 1 << 16 else "<u4")
-        self._by_word = _encodes_word_by_word(json.loads(definition))
+        parsed = json.loads(definition)
+        self.dtype = np.dtype("<u2" if _highest_id(parsed) < 1 << 16 else "<u4")
+        self._by_word = _encodes_word_by_word(parsed)
         self._definition = spark.sparkContext.broadcast(definition)
 
     def encoder(self, match_special_tokens: bool = True) -> Encoder:
@@ -124,6 +124,12 @@ class WordByWordEncoder(Encoder):
         return starts
 
 
+def _highest_id(definition: dict) -> int:
+    tokens = definition["model"]["vocab"]
+    ids = tokens.values() if isinstance(tokens, dict) else range(len(tokens))
+    return max(chain(ids, (token["id"] for token in definition["added_tokens"])))
+
+
 def _encodes_word_by_word(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
