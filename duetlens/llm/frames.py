@@ -45,6 +45,12 @@ def prefilter(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataF
     return rows.join(F.broadcast(bloom), passes, how)
 
 
+def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` may occur twice, and all others. Only ids are shuffled to tell them apart."""
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    return prefilter(rows, repeated), prefilter(rows, repeated, "left_anti")
+
+
 def unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The ``(bucket, node, ...)`` rows of those buckets that still span several of the ``(node, component)``.
 

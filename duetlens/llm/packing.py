@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetlens.llm.batches import Ragged, ranges, sliced_batches
-from duetlens.llm.frames import ids_and_texts
+from duetlens.llm.frames import ids_and_texts, split_by_repeats
 from duetlens.llm.tokenizing import ENCODE_BYTES, Vocabulary
 
 ID_TYPE = np.dtype("<u4")
 
+_COPIES_PER_RUN = 10_000
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _PIECE = ", ".join(f"{name}: long" for name in _PIECE_FIELDS)
 _SEQUENCES = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{_PIECE}>>"
@@ -36,7 +37,8 @@ def pack(
     ``doc_id``, ``start`` in the document, ``length``, the ``doc_tokens`` in all, and ``offset`` in the sequence.
 
     A seeded hash deals the documents into groups of about ``group_bytes`` of text, whatever their source, and each
-    group is packed on its own. Tokens are shuffled once, and the result does not depend on the partitioning.
+    group is packed on its own. Copies of one row are dealt apart, so no flood of them swells a group. Tokens are
+    shuffled once, and the result does not depend on the partitioning.
 
     A null or empty text is the one token ``end_id``. Every row is packed, also a repeated one or one without an
     id. Equally long pieces are placed by id, then by tokens. Other columns are ignored; no rows give no sequences.
@@ -44,7 +46,7 @@ def pack(
     vocabulary, texts = Vocabulary(docs.sparkSession, tokenizer_path), ids_and_texts(docs)
     # A row costs memory even if its text is empty.
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(math.ceil(total_bytes / group_bytes)))
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text", "copy"), F.lit(math.ceil(total_bytes / group_bytes)))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.encoder()
@@ -55,7 +57,8 @@ def pack(
     def pack_group(rows: pa.Table) -> pa.Table:
         return _pack_group(rows, vocabulary.dtype, sequence_length, end_id)
 
-    tokens = texts.withColumn("group", group).mapInArrow(tokenize, "doc_id long, group long, ids binary")
+    dealt = _numbered_copies(texts).select("doc_id", "text", group.alias("group"))
+    tokens = dealt.mapInArrow(tokenize, "doc_id long, group long, ids binary")
     return tokens.groupBy("group").applyInArrow(pack_group, _SEQUENCES)
 
 
@@ -88,6 +91,24 @@ def first_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
+def _numbered_copies(texts: DataFrame) -> DataFrame:
+    """All rows, with those equal in id and text numbered from 0 in ``copy``.
+
+    Copies are counted before the shuffle and written out again in runs, so that no task holds a whole flood.
+    """
+    repeated, single = split_by_repeats(texts)
+    # The rows multiply after the shuffle, so its partitions must not be merged by their size.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = (
+        repeated.groupBy("doc_id", "text")
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_RUN))))
+        .repartition(tasks, "doc_id", "text", "first")
+    )
+    numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_RUN, "count") - 1)
+    return single.withColumn("copy", F.lit(0).cast("long")).union(runs.select("doc_id", "text", F.explode(numbers)))
+
+
 def _pack_group(rows: pa.Table, dtype: np.dtype, capacity: int, pad_id: int) -> pa.Table:
     rows = rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
     docs = Ragged.of_binary(rows["ids"], dtype)

@@ -11,6 +11,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from duetlens.llm.packing import ID_TYPE, first_fit, pack, pieces_of
 from duetlens.llm.tokenizing import Vocabulary
@@ -66,6 +67,15 @@ def test_every_token_is_packed_once_without_gaps_and_with_little_padding(spark,
     assert sorted(reordered.collect()) == sequences
 
 
+def test_a_flood_of_equal_rows_is_packed_whole_in_even_groups(spark):
+    copies = {7: 25_001, None: 20_000, 8: 1}
+    docs = documents(spark, [(doc_id, "again") for doc_id, count in copies.items() for _ in range(count)])
+    pieces = pieces_of(pack(docs, group_bytes=200_000)).select("doc_id", F.shiftright("sequence_id", 32)).collect()
+    assert Counter(doc_id for doc_id, _ in pieces) == copies
+    group_sizes = Counter(group for _, group in pieces).values()
+    assert len(group_sizes) == 16 and max(group_sizes) < 1.2 * min(group_sizes)
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 5, 16, 17, 1000])
 def test_the_permutation_fills_every_slot_once_and_can_be_undone(size):
     order, numbers = Permutation(size, "key"), np.arange(size)
