@@ -51,22 +51,42 @@ def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return prefilter(rows, repeated), prefilter(rows, repeated, "left_anti")
 
 
-def unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The ``(bucket, node, ...)`` rows of those buckets that still span several of the ``(node, component)``.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys ahead of a step that multiplies the rows, into partitions that are not merged by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
-    Each gets its ``component``, and is an ``outsider`` unless that is the one with most members in the bucket.
-    Only a pair with an outsider in it can join two components, so a large group of copies costs no pairs.
+
+def unsettled(members: DataFrame, components: DataFrame, block_load: int) -> DataFrame:
+    """The ``(bucket, node, load, ...)`` rows of those buckets that still span several of the ``(node, component)``.
+
+    Each gets its ``component``, and is an ``outsider`` unless that is the one with most load in the bucket. Only
+    a pair with an outsider in it can join two components, so a large group of copies costs no pairs. A bucket's
+    outsiders fill ``outer_blocks`` blocks of ``block_load``, and its other members ``inner_blocks``. Loads are
+    integers, so that a task which is run again sums them to the same blocks.
     """
     placed = join_on(members, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
     placed = materialize(placed)
-    shares = placed.groupBy("bucket", "component").count()
+    shares = placed.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
     mixed = (
         shares.groupBy("bucket")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
-        .where("components > 1")
+        .agg(
+            F.max(F.struct("load", "component"))["component"].alias("largest"),
+            F.ceil((F.sum("load") - F.max("load")) / block_load).alias("outer_blocks"),
+            F.ceil(F.max("load") / block_load).alias("inner_blocks"),
+        )
+        .where("outer_blocks > 0")
     )
     flagged = join_on(placed, mixed, ["bucket"]).withColumn("outsider", F.col("component") != F.col("largest"))
-    return flagged.drop("largest", "components")
+    return flagged.drop("largest")
+
+
+def own_block(blocks: Column) -> Column:
+    """The one of so many blocks, numbered from 0, into which a row's ``node`` falls."""
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def all_blocks(blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
 
 
 def _bit(hashed: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duetlens.llm.batches import Ragged, sliced_batches
-from duetlens.llm.frames import ids_and_texts, prefilter, spare_name, unsettled
+from duetlens.llm.frames import all_blocks, ids_and_texts, own_block, prefilter, spare_name, unsettled
 from duetlens.llm.sketching import band_keys, bands_needed, shingle_sets
 from duetlens.operators.components import connected_components
 from duetlens.operators.joins import join_on
@@ -60,19 +60,19 @@ def near_duplicate_groups(
     bands = bands_needed(threshold, band_rows, miss_probability)
     profiles = materialize(_profiles(texts, shingle_words, bands, band_rows, seed))
     linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
-    # A node's load is the share of a block that it takes, by its shingles or by its row of the comparison matrix.
-    load = F.greatest(F.max("n_shingles") / block_shingles, F.lit(1 / _BLOCK_NODES))
+    # A node's load is the room that it takes in a block, by its shingles or by its row of the comparison matrix.
+    load = F.greatest(F.max("n_shingles"), F.lit(block_shingles // _BLOCK_NODES))
     nodes = materialize(
         linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), load.alias("load"), F.first("keys").alias("keys"))
     )
     copies = linkable.select("digest", "doc_id").join(nodes.select("digest", "node"), "digest").drop("digest")
 
-    members = materialize(_bucket_members(nodes))
+    members = materialize(_bucket_members(nodes, block_shingles))
     sets = materialize(_full_sets(texts, members, shingle_words))
     links = _verified_links(_own_blocks(members), sets, least)
     if not (large := members.where("blocks > 1")).isEmpty():
         links = connected_components(links)
-        links = links.union(_verified_links(_outsider_blocks(materialize(unsettled(large, links))), sets, least))
+        links = links.union(_verified_links(_outsider_blocks(unsettled(large, links, block_shingles)), sets, least))
     components = connected_components(links.union(copies)).toDF("doc_id", "component")
 
     component = F.coalesce("component", "doc_id")
@@ -109,13 +109,14 @@ def _profiles(texts: DataFrame, shingle_words: int, bands: int, band_rows: int,
     return texts.mapInArrow(profile, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
+def _bucket_members(nodes: DataFrame, block_load: int) -> DataFrame:
     """``(bucket, node, load, blocks)``, where a bucket is named after its smallest node."""
     keyed = nodes.select("node", "load", F.explode("keys").alias("key"))
     occupied = keyed.groupBy("key").agg(F.min("node").alias("bucket"), F.count("*").alias("nodes"))
     shared = materialize(occupied.where("nodes > 1").drop("nodes"))
     members = materialize(prefilter(keyed, shared.select("key")).join(shared, "key").drop("key").distinct())
-    return join_on(members, members.groupBy("bucket").agg(F.ceil(F.sum("load")).alias("blocks")), ["bucket"])
+    sizes = members.groupBy("bucket").agg(F.ceil(F.sum("load") / block_load).alias("blocks"))
+    return join_on(members, sizes, ["bucket"])
 
 
 def _full_sets(texts: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
@@ -131,26 +132,18 @@ def _full_sets(texts: DataFrame, members: DataFrame, shingle_words: int) -> Data
 
 def _own_blocks(members: DataFrame) -> DataFrame:
     """Each node in one block of its bucket, and the bucket's smallest in all of them."""
-    all_blocks, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_one_of(F.col("blocks")))
-    tiles = F.when(F.col("node") == F.col("bucket"), all_blocks).otherwise(own_block)
+    blocks = F.col("blocks")
+    tiles = F.when(F.col("node") == F.col("bucket"), all_blocks(blocks)).otherwise(F.array(own_block(blocks)))
     return members.select("bucket", "node", tiles.alias("tiles"))
 
 
 def _outsider_blocks(members: DataFrame) -> DataFrame:
     """One tile for each two blocks of a bucket of which one at least holds outsiders. Theirs are numbered first."""
     outsider, outer, inner = F.col("outsider"), F.col("outer_blocks"), F.col("inner_blocks")
-    sizes = members.groupBy("bucket").agg(
-        F.ceil(F.sum(F.when(outsider, F.col("load")))).alias("outer_blocks"),
-        F.ceil(F.sum(F.when(~outsider, F.col("load")))).alias("inner_blocks"),
-    )
-    own = F.when(outsider, _one_of(outer)).otherwise(outer + _one_of(inner))
-    others = F.sequence(F.lit(0), F.when(outsider, outer + inner).otherwise(outer) - 1)
+    own = F.when(outsider, own_block(outer)).otherwise(outer + own_block(inner))
+    others = all_blocks(F.when(outsider, outer + inner).otherwise(outer))
     tiles = F.transform(others, lambda other: F.least(own, other) * (outer + inner) + F.greatest(own, other))
-    return join_on(members, sizes, ["bucket"]).select("bucket", "node", tiles.alias("tiles"))
-
-
-def _one_of(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), blocks)
+    return members.select("bucket", "node", tiles.alias("tiles"))
 
 
 def _verified_links(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetlens.llm.batches import Ragged, ranges, sliced_batches
-from duetlens.llm.frames import ids_and_texts, split_by_repeats
+from duetlens.llm.frames import ids_and_texts, split_by_repeats, spread
 from duetlens.llm.tokenizing import ENCODE_BYTES, Vocabulary
 
 ID_TYPE = np.dtype("<u4")
@@ -97,13 +97,11 @@ def _numbered_copies(texts: DataFrame) -> DataFrame:
     Copies are counted before the shuffle and written out again in runs, so that no task holds a whole flood.
     """
     repeated, single = split_by_repeats(texts)
-    # The rows multiply after the shuffle, so its partitions must not be merged by their size.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = (
         repeated.groupBy("doc_id", "text")
         .count()
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_RUN))))
-        .repartition(tasks, "doc_id", "text", "first")
+        .transform(spread, "doc_id", "text", "first")
     )
     numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_RUN, "count") - 1)
     return single.withColumn("copy", F.lit(0).cast("long")).union(runs.select("doc_id", "text", F.explode(numbers)))
