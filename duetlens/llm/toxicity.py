@@ -29,6 +29,7 @@ SEED_WORDS = {
 }
 
 _STEM_BYTES = 4
+_SCREEN_ODDS_RATIO = 2
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 
 
@@ -94,10 +95,10 @@ def fit_chain(
 ) -> ToxicityChain:
     """Learn the ``categories``, in that order, from a :func:`labelled_sample`.
 
-    Terms are lower-cased words and their first bytes, which stand in for their stems. The ``max_terms`` that most
-    examples have are counted on the cluster, and only the numbers of each example's terms are gathered. An example
-    is left out of the model of a category in which it is null. A category without a positive example, as with no
-    examples at all, gets a probability of 0.
+    Terms are lower-cased words and their first bytes, which stand in for their stems. They are counted and screened
+    on the cluster, and of each example only the numbers of its terms among the ``max_terms`` that pass are gathered.
+    An example is left out of the model of a category in which it is null. A category without a positive example,
+    as with no examples at all, gets a probability of 0.
     """
 
     @F.arrow_udf("array<long>")
@@ -106,8 +107,7 @@ def fit_chain(
 
     targets = F.array(*(F.coalesce(F.col(name).cast("int"), F.lit(-1)) for name in categories))
     hashed = materialize(examples.select("doc_id", targets.alias("targets"), terms_of(valid_text()).alias("terms")))
-    counts = hashed.select(F.explode("terms").alias("term")).groupBy("term").count().where("count > 1")
-    vocabulary = np.sort(counts.orderBy(F.desc("count"), "term").limit(max_terms).toArrow()["term"].to_numpy())
+    vocabulary = _screened_terms(hashed, len(categories), max_terms)
     number_type = np.min_scalar_type(max_terms - 1)
 
     @F.arrow_udf("binary")
@@ -130,6 +130,29 @@ def fit_from_verdicts(docs: DataFrame, labels: DataFrame, max_examples: int = 20
     return fit_chain(examples, (*SEED_WORDS, "toxic"))
 
 
+def _screened_terms(examples: DataFrame, n_categories: int, max_terms: int) -> np.ndarray:
+    """The commonest of the terms that recur in some category's positive examples and double its odds, sorted.
+
+    That rules out the ordinary words, which are nearly all of a text. A model asks four times as much of a term,
+    so a fold's choice does not hinge on the labels that the screen has seen and the fold has not.
+    """
+    targets = [F.col("targets")[number] for number in range(n_categories)]
+    base_rates = examples.agg(*(F.avg(F.when(target >= 0, F.sign(target))) for target in targets)).first()
+
+    def speaks_for(target: Column, base_rate: float) -> Column:
+        positive, negative = F.count_if(target > 0), F.count_if(target == 0)
+        return (positive > 1) & (positive * (1 - base_rate) >= _SCREEN_ODDS_RATIO * negative * base_rate)
+
+    verdicts = F.array(*(speaks_for(target, rate or 0.0) for target, rate in zip(targets, base_rates, strict=True)))
+    passing = (
+        examples.select("targets", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("count"), F.array_contains(verdicts, True).alias("passes"))
+        .where("passes")
+    )
+    return np.sort(passing.orderBy(F.desc("count"), "term").limit(max_terms).toArrow()["term"].to_numpy())
+
+
 def _fit_models(terms: Ragged, n_terms: int, labels: np.ndarray, folds: np.ndarray) -> tuple[LogisticModel, ...]:
     models, earlier = [], np.empty((len(labels), 0))
     for target in labels.T:

@@ -45,6 +45,15 @@ class TestToxicity:
         assert kept.columns == docs.columns
         assert bag(kept, "doc_id", "text", "toxicity") == Counter((*row, "theirs") for row in odd_rows())
 
+    def test_words_that_both_classes_use_alike_are_never_gathered(self, spark):
+        ordinary = prose(Random(5), 300)
+        docs = documents(spark, [(number, ordinary + " nitwit" * (number < 20)) for number in range(100)])
+        labels = frame(spark, LABELS, [(number, None, None, int(number < 20)) for number in range(100)])
+        chain = toxicity.fit_from_verdicts(docs, labels)
+        # The word and its stem.
+        assert len(chain.vocabulary) == 2
+        assert sorted(row.doc_id for row in chain.drop_toxic(docs).collect()) == list(range(20, 100))
+
     def test_the_sample_is_bounded_and_without_labels_nothing_is_toxic(self, spark):
         docs = documents(spark, [(number, "you idiot") for number in range(30)])
         labels = frame(spark, LABELS, [(number, 1, 1, 1) for number in range(90)])
