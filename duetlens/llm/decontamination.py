@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 import ahocorasick
 import pyarrow as pa
@@ -32,6 +34,29 @@ _ARROW_OVERLAP = pa.struct(
 )
 
 
+@dataclass(frozen=True)
+class _Patterns:
+    """Benchmark items as they are broadcast. Their automaton is hundreds of times larger, so each worker builds it."""
+
+    items: list[tuple[str | None, str]]
+    window: int
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton | None:
+        """Finds every window, and gives its number of words and the ids of the items that have it."""
+        owners: dict[str, set[str]] = {}
+        for item_id, text in self.items:
+            if words := _words(text):
+                for first in range(max(len(words) - self.window, 0) + 1):
+                    pattern = _normal_form(words[first : first + self.window])
+                    owners.setdefault(pattern, set()).update({item_id} - {None})
+        automaton = ahocorasick.Automaton()
+        for pattern, item_ids in owners.items():
+            automaton.add_word(pattern, (pattern.count(" ") - 1, frozenset(item_ids)))
+        automaton.make_automaton()
+        return automaton if owners else None
+
+
 def with_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -48,9 +73,9 @@ def with_overlap(
     the ``item_ids`` that matched, as sorted strings, and the ``spans`` of hit words: ``first_word`` to
     ``end_word`` in words and ``start`` to ``end`` in characters of the original text, ends excluded.
 
-    All windows go into one automaton, which is broadcast and reads each text once; no document is shuffled. If
-    they are measured at more than ``automaton_bytes``, the items are taken in shares of that size, with one such
-    pass per share and the same result.
+    The items are broadcast, and all their windows go into one automaton that reads each text once; no document is
+    shuffled. If the windows are measured at more than ``automaton_bytes``, the items are taken in shares of that
+    size, with one such pass per share and the same result.
 
     A null text, in a document or an item, has no words. An item without an id hits words but is not listed, and a
     repeated item counts once. Every document row keeps its columns, except that one named ``output`` is replaced.
@@ -65,8 +90,8 @@ def with_overlap(
         if share:
             docs, known = materialize(docs), F.col(output)
         own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shares)) == share).where("text != ''")
-        automaton = docs.sparkSession.sparkContext.broadcast(_automaton(own_items.collect(), window))
-        docs = docs.withColumn(output, _scan(automaton, valid_text(), known))
+        patterns = docs.sparkSession.sparkContext.broadcast(_Patterns(list(map(tuple, own_items.collect())), window))
+        docs = docs.withColumn(output, _scan(patterns, valid_text(), known))
     return docs
 
 
@@ -85,24 +110,11 @@ def _normal_form(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _automaton(items: Iterable[tuple[str | None, str]], window: int) -> ahocorasick.Automaton | None:
-    owners: dict[str, set[str]] = {}
-    for item_id, text in items:
-        if words := _words(text):
-            for first in range(max(len(words) - window, 0) + 1):
-                owners.setdefault(_normal_form(words[first : first + window]), set()).update({item_id} - {None})
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in owners.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, frozenset(item_ids)))
-    automaton.make_automaton()
-    return automaton if owners else None
-
-
-def _scan(automaton: Broadcast, text: Column, known: Column) -> Column:
+def _scan(patterns: Broadcast, text: Column, known: Column) -> Column:
     @F.arrow_udf(_OVERLAP)
     def benchmark_overlap(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        rows = zip(texts, earlier.to_pylist(), strict=True)
-        return pa.array([_overlap(automaton.value, text.as_py(), found) for text, found in rows], _ARROW_OVERLAP)
+        automaton, rows = patterns.value.automaton, zip(texts, earlier.to_pylist(), strict=True)
+        return pa.array([_overlap(automaton, text.as_py(), found) for text, found in rows], _ARROW_OVERLAP)
 
     return benchmark_overlap(text, known)
 
