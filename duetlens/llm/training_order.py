@@ -188,7 +188,9 @@ def _parcels(batch: pa.RecordBatch, layout: Layout) -> pa.RecordBatch:
     origin = docs.bounds[doc] + begin - begins[doc]
     shard, row = np.divmod(layout.order.forward(number), layout.shard_sequences)
 
-    by_shard, compressor = np.argsort(shard, kind="stable"), zstandard.ZstdCompressor()
+    # Most repeats are words of two 16-bit ids, which zstd overlooks unless it seeks matches of four bytes.
+    settings = zstandard.ZstdCompressionParameters.from_level(5, min_match=4)
+    by_shard, compressor = np.argsort(shard, kind="stable"), zstandard.ZstdCompressor(compression_params=settings)
     shards, counts = np.unique(shard, return_counts=True)
     contents = [
         compressor.compress(b"".join(docs.values[origin[piece] : origin[piece] + length[piece]] for piece in pieces))
