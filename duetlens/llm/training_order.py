@@ -27,7 +27,7 @@ from duetlens.sources.folders import Folder
 from duetlens.sources.scratch import staged
 
 _FEISTEL_STEPS = 8
-_PARCELS = "shard long, positions array<long>, lengths array<long>, ids binary"
+_PARCELS = "shard int, positions array<long>, lengths array<long>, ids binary"
 _SEQUENCES = "slot long, sequence_no long, shard long, byte_offset long, n_tokens long, ids_crc32 long"
 
 
@@ -83,6 +83,10 @@ class Layout:
     def n_sequences(self) -> int:
         return -(-self.n_tokens // self.sequence_length)
 
+    @property
+    def n_shards(self) -> int:
+        return -(-self.n_sequences // self.shard_sequences)
+
     @property
     def stride(self) -> int:
         return self.sequence_length * np.dtype(self.dtype).itemsize
@@ -133,7 +137,9 @@ def write_training_order(
             return _write_shard(parcels, layout, path)
 
         parcels = placed.select("stream_start", "ids").mapInArrow(address, _PARCELS)
-        parcels.groupBy("shard").applyInArrow(write, _SEQUENCES).write.parquet(f"{path}/sequences")
+        # The slots are dense, so the bounds of the range partitions are known without a sample: one per shard.
+        slot_ranges = parcels.repartitionById(max(layout.n_shards, 1), "shard")
+        slot_ranges.groupBy("shard").applyInArrow(write, _SEQUENCES).write.parquet(f"{path}/sequences")
         placed.select("doc_id", "stream_start", "n_tokens").write.parquet(f"{path}/documents")
     settings = (F.lit(value).alias(name) for name, value in asdict(layout).items())
     spark.range(1, numPartitions=1).select(*settings).write.parquet(f"{path}/layout")
@@ -198,7 +204,7 @@ def _parcels(batch: pa.RecordBatch, layout: Layout) -> pa.RecordBatch:
     ]
     return pa.record_batch(
         {
-            "shard": shards,
+            "shard": shards.astype(np.int32),
             "positions": Ragged.of_sizes((row * width + begin % width)[by_shard], counts).to_lists(),
             "lengths": Ragged.of_sizes(length[by_shard], counts).to_lists(),
             "ids": pa.array(contents, pa.binary()),
