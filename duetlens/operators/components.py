@@ -23,10 +23,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> Dat
     """``(node, component)`` for every node that is not itself the smallest of its component.
 
     ``edges`` has two non-null columns of one type, and ``component`` is the component's smallest node. Each
-    pass is written to the shared scratch folder, so a lost executor costs one pass at most.
+    pass is written to the shared scratch folder, so a lost executor costs one pass at most. Even a small graph
+    is dealt over all cores, and a large one over as many more tasks as ``edges_per_task`` asks for.
     """
     links = _downward_links(edges)
-    tasks = max(1, math.ceil(links.count() / edges_per_task))
+    tasks = max(2, edges.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / edges_per_task))
     return components_by_joins(_collapse_within_tasks(links.repartition(tasks)))
 
 

@@ -80,6 +80,18 @@ def test_components_of_a_long_chain_a_hub_and_noise(spark, components):
     assert bag(components(frame(spark, "a bigint, b bigint", edges))) == expected
 
 
+def test_no_task_gets_the_whole_of_a_small_graph(spark, monkeypatch):
+    shares = Counter()
+
+    def count_shares(links):
+        shares.update(bag(links.selectExpr("spark_partition_id() AS task")))
+        return links
+
+    monkeypatch.setattr("duetlens.operators.components._collapse_within_tasks", count_shares)
+    assert connected_components(spark.range(1, 401, numPartitions=1).selectExpr("id", "0L AS hub")).count() == 400
+    assert shares.total() == 400 and max(shares.values()) <= 200
+
+
 @pytest.mark.parametrize("block_size", [3, 1000])
 def test_overlaps_are_whole_when_everyone_holds_one_member(spark, block_size):
     random = Random(3)
