@@ -1,61 +1,56 @@
-"""Each stream replayed over the tables of an input folder, in a temporary warehouse, for its final result."""
+"""Each stream run over the tables of an input folder, in a temporary warehouse, for its final result."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duetlens import tables
-from duetlens.functions.clock import utc_date
 from duetlens.sources.inputs import Inputs
+from duetlens.sources.warehouse import Warehouse
 from duetlens.streaming import facts, ingest, monitors
-from duetlens.streaming.replay import Replay
-from duetlens.tables import BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST, Table
+from duetlens.tables import BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST
 
 
 def stream_ingest_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze engagement after all statistics responses have streamed in, run by run."""
-    inputs = Inputs(spark, data_dir)
-    replay = Replay(inputs, {tables.STATISTICS_RESPONSES: F.col("run_id")})
-    replay.run(ingest.ingest_engagement, replay.landing, inputs)
-    return replay.warehouse.read(BRONZE_ENGAGEMENT)
+    """Bronze engagement after all statistics responses have streamed in."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    ingest.ingest_engagement(warehouse, inputs, inputs)
+    return warehouse.read(BRONZE_ENGAGEMENT)
 
 
 def stream_ingest_search_interest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze interest after all search attempts have streamed in, run by run."""
-    inputs = Inputs(spark, data_dir)
-    replay = Replay(inputs, {tables.INTEREST_ATTEMPTS: F.col("run_id")})
-    replay.run(ingest.ingest_search_interest, replay.landing, inputs)
-    return replay.warehouse.read(BRONZE_SEARCH_INTEREST)
+    """Bronze interest after all search attempts have streamed in."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    ingest.ingest_search_interest(warehouse, inputs, inputs)
+    return warehouse.read(BRONZE_SEARCH_INTEREST)
 
 
 def stream_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored gold after it was refreshed batch by batch as bronze grew."""
-    replay = _by_ingest_day(spark, data_dir, BRONZE_ENGAGEMENT)
-    replay.run(facts.refresh_gold)
-    return replay.warehouse.read(tables.FACT_CONTENT_ENGAGEMENT)
+    warehouse = _over_history(spark, data_dir)
+    facts.refresh_gold(warehouse)
+    return warehouse.read(tables.FACT_CONTENT_ENGAGEMENT)
 
 
 def stream_current_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of every pairing's videos with their current counters."""
-    return _by_ingest_day(spark, data_dir, BRONZE_ENGAGEMENT).run(facts.track_current_counters)
+    return facts.track_current_counters(_over_history(spark, data_dir))
 
 
 def stream_engagement_with_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both bronze logs combined into one row per pairing and day as they grew."""
-    return _by_ingest_day(spark, data_dir, BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST).run(facts.combine_signals)
+    return facts.combine_signals(_over_history(spark, data_dir))
 
 
 def stream_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze engagement's rows per hour and label, with reruns and rows that fail the null tests."""
-    return _by_ingest_day(spark, data_dir, BRONZE_ENGAGEMENT).run(monitors.count_ingest_volume)
+    return monitors.count_ingest_volume(_over_history(spark, data_dir))
 
 
 def stream_blocked_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which a search poller was being blocked."""
-    replay = Replay(Inputs(spark, data_dir), {tables.INTEREST_ATTEMPTS: F.col("keyword")})
-    return replay.run(monitors.detect_blocked_spells, replay.landing)
+    return monitors.detect_blocked_spells(Warehouse.temporary(spark), Inputs(spark, data_dir))
 
 
-def _by_ingest_day(spark: SparkSession, data_dir: str, *logs: Table) -> Replay:
-    return Replay(Inputs(spark, data_dir), dict.fromkeys(logs, utc_date("ingested_at")))
+def _over_history(spark: SparkSession, data_dir: str) -> Warehouse:
+    return Warehouse.temporary(spark, history=Inputs(spark, data_dir))
