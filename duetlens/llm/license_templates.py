@@ -1,5 +1,7 @@
 """The wording of common licences and of their usual notices, by SPDX identifier."""
 
+from importlib.resources import files
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -47,6 +49,16 @@ of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more
 copy of the {name} along with this program.
 """
 
+_NETWORK_CLAUSE = """
+13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of this
+License, if you modify the Program, your modified version must prominently offer all users interacting with it remotely
+through a computer network (if your version supports such interaction) an opportunity to receive the Corresponding
+Source of your version by providing access to the Corresponding Source from a network server at no charge, through some
+standard or customary means of facilitating copying of software. This Corresponding Source shall include the
+Corresponding Source for any work covered by version 3 of the GNU General Public License that is incorporated pursuant
+to the following paragraph.
+"""
+
 _MOZILLA = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -61,6 +73,13 @@ def _gnu(name: str, version: str) -> tuple[str, ...]:
     return _GNU.format(name=name, version=version), *_notices(f"the {name}, version {version}")
 
 
+def _affero(gpl: str) -> str:
+    """Close to the Affero licence, though not word for word: the GPL renamed, less preamble, plus a network clause."""
+    shared = gpl[: gpl.index("To protect your rights")] + gpl[gpl.index("The precise terms") :]
+    renamed = shared.replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    return renamed.replace("13. Use with the GNU Affero General Public License.", _NETWORK_CLAUSE)
+
+
 def _creative_commons(code: str, name: str) -> tuple[str, ...]:
     return *_notices(f"CC {code} 4.0"), *_notices(f"a Creative Commons {name} 4.0 International License")
 
@@ -72,6 +91,7 @@ _WORDINGS = {
     "BSD-3-Clause": (_BSD.format(third_clause=_NO_ENDORSEMENT), *_notices("the BSD 3-Clause License")),
     "GPL-2.0": _gnu("GNU General Public License", "2"),
     "GPL-3.0": _gnu("GNU General Public License", "3"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
     "MPL-2.0": (_MOZILLA, *_notices("the Mozilla Public License 2.0")),
@@ -81,7 +101,16 @@ _WORDINGS = {
     "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
 }
 
+# Earlier versions are among these, or their texts would pass for those of their successors.
+_FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in (files(__package__) / "license_texts").iterdir()
+    if file.name.endswith(".txt")
+}
+
 # Pairs of a licence and one way to state it.
-TEMPLATES = tuple(
-    (name, text) for name, texts in _WORDINGS.items() for text in (*texts, f"SPDX-License-Identifier: {name}")
+TEMPLATES = (
+    *((name, text) for name, texts in _WORDINGS.items() for text in (*texts, f"SPDX-License-Identifier: {name}")),
+    *sorted(_FULL_TEXTS.items()),
+    ("AGPL-3.0", _affero(_FULL_TEXTS["GPL-3.0"])),
 )

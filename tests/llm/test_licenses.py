@@ -1,10 +1,11 @@
-"""Licence scans on a hand-built tree, and their cosines against dense vectors. All files are made up."""
+"""Licence scans on a hand-built tree, and their cosines against dense vectors. All trees are made up."""
 
 from __future__ import annotations
 
 import math
 import re
 from collections import Counter
+from importlib import resources
 from itertools import pairwise
 from random import Random
 
@@ -46,6 +47,15 @@ def test_a_header_wins_and_otherwise_the_nearest_licence_file(spark):
     assert found == Counter((path, name, origin, "theirs") for path, _, name, origin in tree)
 
 
+def test_a_whole_licence_text_is_told_from_its_relatives_and_inherited(spark):
+    names = ["Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0"]
+    texts = resources.files("duetlens.llm") / "license_texts"
+    tree = [(f"{name}/COPYING", "Copyright 2031 Someone\n\n" + (texts / f"{name}.txt").read_text()) for name in names]
+    tree += [(f"{name}/src/main.c", "int a;") for name in names]
+    found = bag(scan_licenses(frame(spark, FILES, tree)), "path", "license")
+    assert found == Counter((path, path.partition("/")[0]) for path, _ in tree)
+
+
 def test_the_root_governs_all_paths_and_a_tie_goes_to_the_greater_name(spark):
     files = frame(spark, FILES, [("LICENSE", "same terms"), ("a/b/c", None), ("", None), (None, None)])
     scanned = scan_licenses(files, [("one", "same terms"), ("two", "same terms")])
