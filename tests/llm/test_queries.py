@@ -17,7 +17,7 @@ from duetlens.sources.scratch import materialize
 from duetlens.tables import Table
 from tests import odd_tables
 from tests.comparison import assert_same_table, run_sql
-from tests.llm.corpus import edited, odd_rows, plain_ids, prose, with_clashes
+from tests.llm.corpus import documents, edited, odd_rows, plain_ids, prose, with_clashes
 from tests.support import bag
 
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
@@ -86,5 +86,16 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert dict(packed.collect()) == {row.doc_id: len(plain_ids(row.text)) + 1 for row in docs.collect()}
 
 
+def test_a_near_copy_with_every_line_edited_leaves_no_fragment(spark, tmp_path):
+    # The document and its corrupted copy are made up for the test.
+    random = Random(2)
+    lines = [prose(random, random.randint(50, 120)) for _ in range(30)]
+    original, copy = "\n".join(lines), "\n".join(edited(random, line, random.choice([1, 2])) for line in lines)
+    docs, stages = documents(spark, [(1, original), (2, copy)]), dict(corpus_pipeline.STAGES)
+    for name in ("line_dedup", "near_dedup"):
+        docs = materialize(stages[name](spark, docs, str(tmp_path)))
+    assert bag(docs, "doc_id", "text") == Counter([(1, original)])
+
+
 def test_empty_tables_pass_through_the_whole_pipeline(spark, tmp_path):
     assert corpus_pipeline.run(spark, odd_tables.write(tmp_path, {DOCUMENTS: [], LABELS: [], BENCHMARK: []})).isEmpty()
