@@ -76,3 +76,12 @@ def plain_tokenizer(file: str = "byte_bpe_50k.json") -> Tokenizer:
 
 def plain_ids(text: str | None, file: str = "byte_bpe_50k.json") -> list[int]:
     return plain_tokenizer(file).encode(text or "", add_special_tokens=False).ids
+
+
+def lines_with_a_stock_phrase(pairs: int) -> list[str]:
+    """Made-up lines that open with one phrase, each followed by a copy with a typing error in every later word."""
+    random, phrase, lines = Random(5), "please write to the address given below for", []
+    for _ in range(pairs):
+        words = ["".join(random.choices("aeioubdgklmnrst", k=4)) for _ in range(24)]
+        lines += [" ".join([phrase, *words]), " ".join([phrase, *(f"{word[:3]}z" for word in words)])]
+    return lines

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from duetlens.llm.frames import unsettled
 from duetlens.llm.line_dedup import dedup_lines, outsider_pairs, simhashes
-from tests.llm.corpus import documents, edited, odd_rows, prose, smallest_linked
+from tests.llm.corpus import documents, edited, lines_with_a_stock_phrase, odd_rows, prose, smallest_linked
 from tests.support import bag, frame
 
 SPARK_HASH_SEED = 42
@@ -93,6 +93,11 @@ def test_a_copy_goes_if_plain_edit_similarity_says_so_at_every_length(spark):
     assert {row.doc_id for row in cleaned.collect() if row.removed_lines} == copies
 
 
+def test_a_copy_goes_however_many_lines_share_its_only_intact_passage(spark):
+    cleaned = dedup_lines(documents(spark, enumerate(lines_with_a_stock_phrase(100))), tile_lines=50)
+    assert {row.doc_id for row in cleaned.collect() if row.removed_lines} == set(range(1, 200, 2))
+
+
 def test_the_pairs_of_a_crowded_bucket_are_met_once_and_shared_by_all_tasks(spark):
     members = spark.range(300).selectExpr("7L AS bucket", "id AS node", "id AS fingerprint", "1 AS load")
     members = members.withColumn("length", F.lit(40))
