@@ -17,7 +17,7 @@ from duetlens.sources.scratch import materialize
 from duetlens.tables import Table
 from tests import odd_tables
 from tests.comparison import assert_same_table, run_sql
-from tests.llm.corpus import documents, edited, odd_rows, plain_ids, prose, with_clashes
+from tests.llm.corpus import documents, edited, lines_with_a_stock_phrase, odd_rows, plain_ids, prose, with_clashes
 from tests.support import bag
 
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
@@ -97,5 +97,11 @@ def test_a_near_copy_with_every_line_edited_leaves_no_fragment(spark, tmp_path):
     assert bag(docs, "doc_id", "text") == Counter([(1, original)])
 
 
+def test_the_line_stage_drops_mistyped_copies_in_a_crowd_of_lines_with_one_phrase(spark, tmp_path):
+    docs = documents(spark, enumerate(lines_with_a_stock_phrase(100)))
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 200, 2))
+
+
 def test_empty_tables_pass_through_the_whole_pipeline(spark, tmp_path):
     assert corpus_pipeline.run(spark, odd_tables.write(tmp_path, {DOCUMENTS: [], LABELS: [], BENCHMARK: []})).isEmpty()
