@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from duetlens.llm.frames import unsettled
 from duetlens.llm.line_dedup import dedup_lines, outsider_pairs, simhashes
 from tests.llm.corpus import documents, edited, lines_with_a_stock_phrase, odd_rows, prose, smallest_linked
-from tests.support import bag, frame
+from tests.support import bag, data_files, frame
 
 SPARK_HASH_SEED = 42
 
@@ -116,3 +117,18 @@ def test_odd_rows_keep_their_columns_and_all_but_their_repeats(spark):
     assert cleaned.columns == [*docs.columns, "removed_lines"]
     assert bag(cleaned, "doc_id", "text") == Counter([*untouched, (2, "\n--\nnew\n"), (3, "")])
     assert not re.search("Python|Pandas|InArrow", cleaned._jdf.queryExecution().executedPlan().toString())
+
+
+def test_neither_a_copy_of_the_text_nor_a_shuffle_stays_on_disk(spark):
+    random, scratch = Random(3), Path(spark.conf.get("spark.checkpoint.dir"))
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        shuffles = {file for folder in blocks for file in Path(folder).rglob("shuffle_*.data")}
+        return shuffles | {scratch / file for file in data_files(scratch)}
+
+    texts, before, settings = [prose(random, 100) for _ in range(2000)], files(), spark.conf.getAll
+    cleaned = dedup_lines(documents(spark, enumerate(texts)))
+    assert sum(file.stat().st_size for file in files() - before if file.exists()) < sum(map(len, texts)) / 10
+    assert bag(cleaned, "doc_id", "text") == Counter(enumerate(texts))
+    assert spark.conf.getAll == settings
