@@ -7,12 +7,14 @@ from collections import Counter
 from itertools import combinations
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from duetlens.llm import line_dedup
 from duetlens.llm.frames import unsettled
 from duetlens.llm.line_dedup import dedup_lines, outsider_pairs, simhashes
 from tests.llm.corpus import documents, edited, lines_with_a_stock_phrase, odd_rows, prose, smallest_linked
@@ -132,3 +134,28 @@ def test_neither_a_copy_of_the_text_nor_a_shuffle_stays_on_disk(spark):
     assert sum(file.stat().st_size for file in files() - before if file.exists()) < sum(map(len, texts)) / 10
     assert bag(cleaned, "doc_id", "text") == Counter(enumerate(texts))
     assert spark.conf.getAll == settings
+
+
+def test_copies_that_are_close_only_to_their_original_are_not_compared_in_pairs(spark):
+    # The line and its corrupted copies are made up for the test.
+    random, listed = Random(4), []
+    original = prose(random, 100)
+    lines = [original, *(edited(random, original, 14) for _ in range(300))]
+
+    def counted(members):
+        listed.append((pairs := outsider_pairs(members)).count())
+        return pairs
+
+    with patch.object(line_dedup, "outsider_pairs", counted):
+        cleaned = dedup_lines(documents(spark, enumerate(lines)))
+    assert [row.doc_id for row in cleaned.collect() if not row.removed_lines] == [0]
+    assert sum(listed) < len(lines)
+
+
+def test_an_intact_passage_counts_when_all_edits_push_it_one_way_in_wide_characters(spark):
+    # The lines and their padded copies are made up for the test.
+    random = Random(6)
+    lines = [prose(random, 40).replace(" ", "")[:120] for _ in range(4)]
+    copies = ["漢" * 30 + lines[0], lines[1] + "漢" * 30, "漢" * 15 + lines[2] + "漢" * 15, "漢" * 31 + lines[3]]
+    cleaned = dedup_lines(documents(spark, enumerate(lines + copies)))
+    assert {row.doc_id for row in cleaned.collect() if row.removed_lines} == {4, 5, 6}
