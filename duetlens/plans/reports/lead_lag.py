@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duetlens.functions.predicates import present
 from duetlens.functions.statistics import correlation, varies
+from duetlens.operators.partitions import spread
 from duetlens.operators.series import calendar_days, lagged_pairs
 from duetlens.settings import FOCUS_GENRE
 
@@ -110,7 +111,7 @@ def _labelled_in(series: DataFrame, genre: str) -> DataFrame:
 
 def _stacked(daily_scores: DataFrame, daily_gains: DataFrame) -> DataFrame:
     view_gains = daily_gains.select("pairing_id", "snapshot_date", "view_gain")
-    return daily_scores.unionByName(view_gains, allowMissingColumns=True)
+    return spread(daily_scores.unionByName(view_gains, allowMissingColumns=True), "pairing_id")
 
 
 def _correlations(series: DataFrame, signal: str, group: str, max_lag: int, along: str = "pairing_id") -> DataFrame:

@@ -14,6 +14,11 @@ from duetlens.sources.inputs import Inputs
 from duetlens.tables import BRONZE_ENGAGEMENT
 from tests.support import frame, session_settings, snapshot
 
+MANY_SMALL_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+}
+
 
 def plan_of(rows, run: bool = False) -> str:
     """The physical plan; after a run, the one that adaptive execution settled on."""
@@ -54,6 +59,11 @@ def test_series_reports_add_no_shuffle_to_those_of_gold(spark, odd_dir, as_if_la
     assert plan_of(QUERIES[name](spark, odd_dir)).count("Exchange") == 3
 
 
+def test_lagged_search_pairs_are_not_merged_into_few_tasks(spark, odd_dir):
+    with session_settings(spark, MANY_SMALL_PARTITIONS):
+        assert QUERIES["interest_lead_lag"](spark, odd_dir).rdd.getNumPartitions() == 16
+
+
 def test_monitoring_reads_only_the_columns_that_it_needs(spark, odd_dir):
     assert "view_count" not in plan_of(QUERIES["ingest_lateness"](spark, odd_dir))
 
