@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duetlens.functions.predicates import present
 from duetlens.operators.latest import latest_per_key
+from duetlens.operators.partitions import spread
 from duetlens.operators.series import change, in_date_order
 from duetlens.plans.models import gold, silver
 
@@ -25,11 +26,11 @@ def pairing_days(totals: DataFrame) -> DataFrame:
     """One row per pairing and observed day, under the greatest label and genre it had that day.
 
     ``totals`` is stored gold or the daily totals behind it. The result is partitioned by pairing, so windows
-    and aggregates along a pairing add no shuffle.
+    and aggregates along a pairing add no shuffle. Each of them holds the task's rows once more, so the partitions
+    are not merged.
     """
     return (
-        totals.where(present("snapshot_date", "pairing_id"))
-        .repartition("pairing_id")
+        spread(totals.where(present("snapshot_date", "pairing_id")), "pairing_id")
         .groupBy("pairing_id", "snapshot_date")
         .agg(
             F.max("label_id").alias("label_id"),

@@ -64,6 +64,13 @@ def test_lagged_search_pairs_are_not_merged_into_few_tasks(spark, odd_dir):
         assert QUERIES["interest_lead_lag"](spark, odd_dir).rdd.getNumPartitions() == 16
 
 
+def test_the_windows_that_find_spikes_are_not_merged_into_few_tasks(spark, odd_dir):
+    with session_settings(spark, MANY_SMALL_PARTITIONS):
+        assert QUERIES["comment_spikes"](spark, odd_dir).rdd.getNumPartitions() == 16
+        plan = plan_of(QUERIES["spike_view_response"](spark, odd_dir))
+    assert re.search(r"hashpartitioning\(pairing_id#\d+, 16\), REPARTITION_BY_NUM", plan)
+
+
 def test_monitoring_reads_only_the_columns_that_it_needs(spark, odd_dir):
     assert "view_count" not in plan_of(QUERIES["ingest_lateness"](spark, odd_dir))
 
