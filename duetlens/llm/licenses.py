@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duetlens.llm.frames import spare_name
 from duetlens.llm.license_templates import TEMPLATES
 from duetlens.operators.joins import join_on
+from duetlens.operators.skipping import spare_name
 from duetlens.sources.scratch import materialize
 
 UNRECOGNISED = "NOASSERTION"

@@ -16,6 +16,7 @@ from duetlens.functions.clock import wall_clock_sql
 from duetlens.functions.predicates import change_outcome, present
 from duetlens.operators.joins import join_on
 from duetlens.operators.latest import latest_per_key, precedence_rank_sql
+from duetlens.operators.skipping import prefilter
 from duetlens.settings import HOME_TIME_ZONE
 from duetlens.tables import Table
 
@@ -95,7 +96,7 @@ def current_counters(bronze: DataFrame) -> DataFrame:
 def engagement_changes(stored: DataFrame, new_bronze: DataFrame) -> DataFrame:
     """The silver rows of ``new_bronze`` that are new to ``stored`` silver or beat its row, with ``outcome``."""
     standing = F.struct("ingested_at_ict", *ENGAGEMENT.tie_break)
-    holders = stored.select(*ENGAGEMENT.key, standing.alias("holder"))
+    holders = prefilter(stored, _keys_as_in(stored, new_bronze)).select(*ENGAGEMENT.key, standing.alias("holder"))
     return (
         join_on(ENGAGEMENT.rows(new_bronze), holders, ENGAGEMENT.key, "left")
         .where(F.col("holder").isNull() | (standing > F.col("holder")))
@@ -106,8 +107,10 @@ def engagement_changes(stored: DataFrame, new_bronze: DataFrame) -> DataFrame:
 
 def with_outcome(merged: DataFrame, changes: DataFrame) -> DataFrame:
     """Mark each silver row with its ``outcome`` in ``changes``, or as kept."""
-    marked = join_on(merged, changes.select(*ENGAGEMENT.key, "outcome"), ENGAGEMENT.key, "left")
-    return marked.fillna({"outcome": "kept"})
+    changed = _keys_as_in(merged, changes)
+    marked = join_on(prefilter(merged, changed), changes.select(*ENGAGEMENT.key, "outcome"), ENGAGEMENT.key, "left")
+    untouched = prefilter(merged, changed, "left_anti")
+    return marked.unionByName(untouched, allowMissingColumns=True).fillna({"outcome": "kept"})
 
 
 def compaction_report(bronze: DataFrame, compacted: DataFrame) -> DataFrame:
@@ -130,3 +133,8 @@ def compaction_report(bronze: DataFrame, compacted: DataFrame) -> DataFrame:
             "rows_kept",
         )
     )
+
+
+def _keys_as_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The keys of ``rows`` in the types of ``stored``, so that equal keys have equal hashes."""
+    return rows.select(*(F.col(name).cast(stored.schema[name].dataType) for name in ENGAGEMENT.key))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duetlens.operators.joins import join_on
+from duetlens.operators.skipping import prefilter
 from duetlens.sources.file_stream import stream_folder
 from duetlens.sources.folders import Folder, OwnFolder
 from duetlens.sources.inputs import Inputs
@@ -186,8 +187,13 @@ class Warehouse:
         scans = {f"stored_{number}": scan(folder, table.schema, parents) for number, folder in enumerate(stored)}
         sql = _select(table, [f"{{{name}}}" for name in scans], changes and "{changes}")
         if changes:
-            scans["changes"] = scan(changes, f"{_change_table(table).schema}, change int", "change=*/")
-        rows = self.spark.sql(sql, **scans)
+            merged = scan(changes, f"{_change_table(table).schema}, change int", "change=*/")
+            built, changed = scans["stored_0"].select(table.columns), merged.select(*table.key)
+            # Only the rows that a change may concern are shuffled to meet it.
+            rows = self.spark.sql(sql, stored_0=prefilter(built, changed), changes=merged)
+            rows = rows.union(prefilter(built, changed, "left_anti"))
+        else:
+            rows = self.spark.sql(sql, **scans)
         return rows if dates is None else rows.where(_dated_sql(table.partition_by, dates))
 
     def _empty(self, table: Table) -> DataFrame:

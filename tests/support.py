@@ -88,6 +88,12 @@ def files_listed(spark: SparkSession) -> int:
     return spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED().getCount()
 
 
+def rows_shuffled(spark: SparkSession) -> int:
+    """How many rows the tasks of a local session have written to shuffles so far."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return executor.METRIC_SHUFFLE_RECORDS_WRITTEN().getCount()
+
+
 def spoil_rows(file: Path) -> None:
     """Overwrite a Parquet file's rows but not its footer, so that a scan fails unless it skips them."""
     content = file.read_bytes()

@@ -28,6 +28,7 @@ from tests.support import (
     frame,
     instant,
     response,
+    rows_shuffled,
     score,
     snapshot,
     stop_after,
@@ -237,3 +238,14 @@ def test_the_dashboard_tables_equal_their_queries_and_are_measured_as_stored(spa
         values = {column: set(listed) - {None} for column, listed in expected.to_pydict().items()}
         measures = {"pairing_id": len, "label_id": len, "snapshot_date": max}
         assert figures == (len(expected), *(of(values[c]) if c in values else None for c, of in measures.items()))
+
+
+def test_a_silver_upsert_does_not_shuffle_the_rows_that_it_keeps(spark, warehouse, as_if_large):
+    stored = [snapshot(1, "p", video, 1) for video in (None, *map(str, range(5000)))]
+    warehouse.replace(STORED_SILVER_ENGAGEMENT, silver.ENGAGEMENT.rows(frame(spark, BRONZE_ENGAGEMENT, stored)))
+    before = rows_shuffled(spark)
+    late = [snapshot(1, "p", video, 2, at=instant(2)) for video in (None, "7", "new")]
+    changes = refresh.upsert_silver(warehouse, frame(spark, BRONZE_ENGAGEMENT, late))
+    marked = silver.with_outcome(warehouse.read(STORED_SILVER_ENGAGEMENT), changes)
+    assert bag(marked, "outcome", "view_count") == {("kept", 1): 4999, ("replaced", 2): 2, ("added", 2): 1}
+    assert rows_shuffled(spark) - before < 500
