@@ -2,36 +2,59 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetlens import tables
+from duetlens.functions.predicates import present
+from duetlens.operators.partitions import spread
+from duetlens.operators.skipping import prefilter
 from duetlens.plans.catalog import dimensions, releases
 from duetlens.plans.learning import recommendation
 from duetlens.plans.models import gains, gold, interest, silver, timelines
 from duetlens.plans.reports import comparison, lead_lag, rankings
 from duetlens.settings import HOME_COUNTRY
 from duetlens.sources.inputs import Inputs
-from duetlens.sources.scratch import staged
+from duetlens.sources.scratch import materialize, staged_in_buckets
 from duetlens.sources.warehouse import Warehouse
 from duetlens.tables import BRONZE_ENGAGEMENT, BRONZE_SEARCH_INTEREST, FACT_CONTENT_ENGAGEMENT, Table
 
+# So many raw rows of one key are light work for one task. No result depends on it.
+_FLOOD_ROWS = 100_000
+
 
 def refresh(warehouse: Warehouse, catalog: Inputs) -> DataFrame:
     """Replace the seven tables of the star schema and the six pages, and return what each now holds.
 
     All input files are listed before the first write, so the tables agree even while writers go on appending. Each
     bronze log is deduplicated once for all of them. After a stop, run it again.
+
+    Snapshots are shuffled by video, and scores and totals by pairing, once each. They are kept in those buckets, so
+    that the tables' many rankings and windows shuffle nothing again.
     """
     engagement, searches = warehouse.read(BRONZE_ENGAGEMENT), warehouse.read(BRONZE_SEARCH_INTEREST)
     labels, pairings, publications = catalog.labels, catalog.pairings, catalog.publications
     announced = releases.standing(catalog.announcements)
-    with staged(silver.ENGAGEMENT.latest(engagement)) as snapshots, staged(interest.country_scores(searches)) as scores:
-        warehouse.replace(FACT_CONTENT_ENGAGEMENT, gold.with_deltas(gold.sum_snapshots(snapshots)))
-        fact, home_scores = warehouse.read(FACT_CONTENT_ENGAGEMENT), scores.where(F.col("country") == HOME_COUNTRY)
-        daily_gains, video_gains = gains.daily_gains(fact), gains.video_gains(snapshots)
+    with ExitStack() as stages:
+
+        def in_buckets(rows: DataFrame, key: str) -> DataFrame:
+            return stages.enter_context(staged_in_buckets(rows, key, warehouse.database))
+
+        has_video = present("video_id")
+        by_video = _spread_without_floods(engagement.where(has_video), silver.ENGAGEMENT, "video_id")
+        snapshots = in_buckets(silver.ENGAGEMENT.latest(by_video), "video_id")
+        # Rows without a video count in the totals only, and would all fall into one bucket.
+        totals = gold.sum_snapshots(snapshots.unionByName(silver.ENGAGEMENT.latest(engagement.where(~has_video))))
+        totals = in_buckets(spread(totals, "pairing_id"), "pairing_id")
+        by_pairing = _spread_without_floods(searches, silver.INTEREST, "pairing_id")
+        scores = in_buckets(interest.country_scores(by_pairing), "pairing_id")
+
+        warehouse.replace(FACT_CONTENT_ENGAGEMENT, gold.with_deltas(totals))
+        home_scores = scores.where(F.col("country") == HOME_COUNTRY)
+        daily_gains, video_gains = gains.daily_gains(totals), gains.video_gains(snapshots)
         star = {
             tables.FACT_SEARCH_INTEREST: interest.with_delta(home_scores),
             tables.DIM_LABEL: dimensions.label_dimension(labels, pairings),
@@ -41,7 +64,7 @@ def refresh(warehouse: Warehouse, catalog: Inputs) -> DataFrame:
             tables.BRIDGE_PAIRING_VIDEO: dimensions.video_bridge(pairings),
         }
         pages = {
-            "overview_rollup": rankings.overview(gains.latest_pairing_days(fact)),
+            "overview_rollup": rankings.overview(gains.latest_pairing_days(totals)),
             "lead_lag_by_label": lead_lag.comments_by_label(daily_gains),
             "label_comparison": comparison.by_label(snapshots),
             "country_reach": comparison.country_reach(scores),
@@ -57,6 +80,12 @@ def refresh(warehouse: Warehouse, catalog: Inputs) -> DataFrame:
     return reduce(lambda stack, more: stack.union(more), summaries)
 
 
+def _spread_without_floods(bronze: DataFrame, model: silver.SilverModel, key: str) -> DataFrame:
+    """Shuffle a log by ``key``. The busiest keys are deduplicated beforehand, so no task gets a flood of copies."""
+    busiest = materialize(bronze.groupBy(key).count().where(F.col("count") > _FLOOD_ROWS).select(key))
+    return spread(model.latest(prefilter(bronze, busiest)).union(prefilter(bronze, busiest, "left_anti")), key)
+
+
 def _table_for(name: str, rows: DataFrame) -> Table:
     return Table(name, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes))
 

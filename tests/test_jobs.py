@@ -240,6 +240,15 @@ def test_the_dashboard_tables_equal_their_queries_and_are_measured_as_stored(spa
         assert figures == (len(expected), *(of(values[c]) if c in values else None for c, of in measures.items()))
 
 
+def test_the_dashboard_shuffles_each_snapshot_about_once(spark, warehouse, empty_dir):
+    rows = [snapshot(number, "p", f"v{video}", number * video) for number in range(1, 101) for video in range(200)]
+    warehouse.append(BRONZE_ENGAGEMENT, frame(spark, BRONZE_ENGAGEMENT, rows))
+    before = rows_shuffled(spark)
+    dashboard.refresh(warehouse, Inputs(spark, empty_dir))
+    assert len(rows) <= rows_shuffled(spark) - before < 1.5 * len(rows)
+    assert all(table.tableType != "EXTERNAL" for table in spark.catalog.listTables(warehouse.database))
+
+
 def test_a_silver_upsert_does_not_shuffle_the_rows_that_it_keeps(spark, warehouse, as_if_large):
     stored = [snapshot(1, "p", video, 1) for video in (None, *map(str, range(5000)))]
     warehouse.replace(STORED_SILVER_ENGAGEMENT, silver.ENGAGEMENT.rows(frame(spark, BRONZE_ENGAGEMENT, stored)))
