@@ -103,5 +103,22 @@ def test_the_line_stage_drops_mistyped_copies_in_a_crowd_of_lines_with_one_phras
     assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 200, 2))
 
 
+def test_documents_lose_the_same_lines_alone_and_among_many_with_their_phrase(spark, tmp_path):
+    lines, stages = lines_with_a_stock_phrase(1200), dict(corpus_pipeline.STAGES)
+    few = list(enumerate(lines[:20]))
+    # The crowd is made up for the test. It fills more than one tile, and none of it is like another line.
+    random = Random(3)
+    crowd = [(100 + number, f"{line} {prose(random, 20 + number % 60)}") for number, line in enumerate(lines[20::2])]
+
+    def survivors(rows: list[tuple]) -> Counter:
+        docs = documents(spark, rows)
+        for name in ("line_dedup", "near_dedup"):
+            docs = materialize(stages[name](spark, docs, str(tmp_path)))
+        return bag(docs, "doc_id", "text")
+
+    assert survivors(few) == Counter(few[::2])
+    assert survivors(few + crowd) == Counter(few[::2] + crowd)
+
+
 def test_empty_tables_pass_through_the_whole_pipeline(spark, tmp_path):
     assert corpus_pipeline.run(spark, odd_tables.write(tmp_path, {DOCUMENTS: [], LABELS: [], BENCHMARK: []})).isEmpty()
