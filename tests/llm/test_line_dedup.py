@@ -159,3 +159,32 @@ def test_an_intact_passage_counts_when_all_edits_push_it_one_way_in_wide_charact
     copies = ["漢" * 30 + lines[0], lines[1] + "漢" * 30, "漢" * 15 + lines[2] + "漢" * 15, "漢" * 31 + lines[3]]
     cleaned = dedup_lines(documents(spark, enumerate(lines + copies)))
     assert {row.doc_id for row in cleaned.collect() if row.removed_lines} == {4, 5, 6}
+
+
+def test_the_bounds_never_contradict_the_edit_distance(spark):
+    # The texts and their corrupted copies are made up for the test.
+    random, rows = Random(7), []
+    for letters in ("ab", "abcdefgh ", "aéñ漢字🌸 ") * 200:
+        one = other = "".join(random.choices(letters, k=random.randint(1, 200)))
+        for _ in range(random.randint(0, 12)):
+            at, inserted = random.choice([0, random.randint(0, len(other))]), random.choices(letters, k=3)
+            other = other[:at] + "".join(inserted[: random.randint(0, 3)]) + other[at + random.randint(0, 3) :] or "a"
+        rows.append((one, other, int(edit_distance(one, other))))
+
+    pairs, distance = frame(spark, "one string, other string, distance int", rows), F.col("distance")
+    for one, other in ((F.col("one"), F.col("other")), (F.col("other"), F.col("one"))):
+        assert pairs.where(line_dedup.needs_more_edits(one, other, distance)).isEmpty()
+        assert pairs.where(line_dedup.edits_by_stretches(one, other) >= distance).count() == len(rows)
+
+
+def test_the_bounds_settle_unrelated_lines_and_long_shifted_copies(spark):
+    # The lines, the stock phrase and the corrupted copy are made up for the test.
+    random, phrase, texts = Random(8), "please write to the address given below", (F.col("one"), F.col("other"))
+    lines = [f"{prose(random, 30)} {phrase} {prose(random, 30)}" for _ in range(12)]
+    unrelated = frame(spark, "one string, other string", list(combinations(lines, 2)))
+    assert unrelated.where(line_dedup.needs_more_edits(*texts, F.lit(85))).count() == 66
+
+    long_line = prose(random, 5000)
+    shifted = " ".join(word for number, word in enumerate(long_line.split()) if number % 50)
+    copy = frame(spark, "one string, other string", [(long_line, shifted)])
+    assert copy.select(line_dedup.edits_by_stretches(*texts)).first()[0] < 1.5 * (len(long_line) - len(shifted))
