@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from duetlens.llm import line_dedup
 from duetlens.llm.frames import unsettled
 from duetlens.llm.line_dedup import dedup_lines, outsider_pairs, simhashes
+from duetlens.sources import scratch
 from tests.llm.corpus import documents, edited, lines_with_a_stock_phrase, odd_rows, prose, smallest_linked
 from tests.support import bag, data_files, frame
 
@@ -188,3 +189,31 @@ def test_the_bounds_settle_unrelated_lines_and_long_shifted_copies(spark):
     shifted = " ".join(word for number, word in enumerate(long_line.split()) if number % 50)
     copy = frame(spark, "one string, other string", [(long_line, shifted)])
     assert copy.select(line_dedup.edits_by_stretches(*texts)).first()[0] < 1.5 * (len(long_line) - len(shifted))
+
+
+def test_the_pairs_of_lines_with_one_long_phrase_are_never_stored(spark):
+    # The lines and their stock phrase are made up for the test.
+    random, stored = Random(9), []
+    phrase, write = prose(random, 15), scratch._write_and_read
+    lines = [f"{phrase} {prose(random, 40).replace(' ', '')[:120]}" for _ in range(200)]
+
+    def counted_write(rows, target):
+        stored.append((written := write(rows, target)).count())
+        return written
+
+    with patch.object(scratch, "_write_and_read", counted_write):
+        cleaned = dedup_lines(documents(spark, enumerate(lines)))
+    assert bag(cleaned, "doc_id", "text") == Counter(enumerate(lines))
+    assert max(stored) < len(list(combinations(lines, 2))) / 2
+
+
+def test_two_lines_are_compared_once_if_any_of_their_passages_lines_up(spark):
+    # Equal texts make every comparison a link. The offsets are made up for the test.
+    offsets = {1: (0, 10, 20), 2: (0, 10, 20), 3: (2, 13, 24), 4: (70, 60, 20), 5: (70, 60, 50)}
+    rows = [(bucket, node, at, at) for node, own in offsets.items() for bucket, at in enumerate(own)]
+    members = frame(spark, "bucket bigint, node bigint, first int, last int", rows)
+    members = members.withColumns({"length": F.lit(100), "members": F.lit(5), "load": F.lit(1)})
+    others = line_dedup._with_anchors(unsettled(members, frame(spark, "node bigint, component bigint", []), 2))
+    wordings = frame(spark, "node bigint, wording string", [(node, "a" * 100) for node in offsets])
+    links = line_dedup._links_within_tiles(scratch.materialize(others), wordings, 0.8).collect()
+    assert sorted(tuple(sorted(link)) for link in links) == [*combinations((1, 2, 3, 4), 2), (4, 5)]
