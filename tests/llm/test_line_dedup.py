@@ -217,3 +217,44 @@ def test_two_lines_are_compared_once_if_any_of_their_passages_lines_up(spark):
     wordings = frame(spark, "node bigint, wording string", [(node, "a" * 100) for node in offsets])
     links = line_dedup._links_within_tiles(scratch.materialize(others), wordings, 0.8).collect()
     assert sorted(tuple(sorted(link)) for link in links) == [*combinations((1, 2, 3, 4), 2), (4, 5)]
+
+
+def test_the_pairs_of_a_few_long_lines_are_shared_by_several_tasks(spark):
+    # Equal texts make every comparison a link. They are made up for the test.
+    members = spark.range(24).selectExpr("7L AS bucket", "id AS node", "0 AS first", "0 AS last", "5000 AS length")
+    members = members.withColumns({"members": F.lit(24), "load": F.lit(3)})
+    others = line_dedup._with_anchors(unsettled(members, frame(spark, "node bigint, component bigint", []), 1000))
+    wordings, tasks = members.select("node", F.lit("a" * 5000).alias("wording")), Counter()
+
+    def counted(tiled):
+        pairs = outsider_pairs(tiled)
+        tasks.update(task for (task,) in pairs.select(F.spark_partition_id()).collect())
+        return pairs
+
+    with patch.object(line_dedup, "outsider_pairs", counted):
+        links = line_dedup._links_within_tiles(scratch.materialize(others), wordings, 0.8).collect()
+    assert sorted(tuple(sorted(link)) for link in links) == list(combinations(range(24), 2))
+    assert max(tasks.values()) < 0.6 * len(links)
+
+
+def test_normal_forms_and_their_omissions_follow_their_definitions(spark):
+    # The lines are made up for the test.
+    random = Random(11)
+    lines = ["".join(random.choices("abZ7É漢   ,-_\t\r\u00a0🌸", k=random.randint(0, 80))) for _ in range(300)]
+    forms = [" ".join(re.findall(r"[^\W_]+", line.lower())) for line in lines]
+    worded = line_dedup._with_wording(line_dedup._lines(documents(spark, enumerate(lines))))
+    assert bag(worded, "doc_id", "wording") == Counter(enumerate(forms))
+
+    def hashed(text: str) -> int:
+        return int.from_bytes(xxhash.xxh64_digest(text.encode(), SPARK_HASH_SEED), signed=True)
+
+    expected = Counter(
+        (hashed(left), hashed(form))
+        for form in filter(None, forms)
+        for parts, separator, percent in ((form.split(), " ", 50), (form, "", 80))
+        if len(parts) <= 14
+        for kept in range(max(0, len(parts) - 2), len(parts) + 1)
+        for left in map(separator.join, combinations(parts, kept))
+        if 100 * len(left) >= percent * len(form)
+    )
+    assert bag(line_dedup._omission_keys(worded.where("length > 0"), 0.8), "bucket", "node") == expected
